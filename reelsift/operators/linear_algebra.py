@@ -1,0 +1,30 @@
+"""Sums of vectors and matrices over the rows of a table."""
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ARRAY_ENTRIES = "slot bigint, amount double"
+
+
+def sum_vectors(rows: DataFrame, key: str, width: int) -> DataFrame:
+    """The sum of ``factors`` for each key. Sums per entry are combined before the shuffle."""
+    sums = ", ".join(f"sum(get(factors, {slot}))" for slot in range(width))
+    return rows.groupBy(key).agg(F.expr(f"CAST(array({sums}) AS array<double>)").alias("factors"))
+
+
+def summed_entries(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Within a task: the sum of equally shaped arrays, as rows for ``collect_sum``."""
+    total = np.ravel(sum(arrays, 0.0))
+    yield pa.record_batch({"slot": np.arange(len(total)), "amount": total})
+
+
+def collect_sum(entries: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """Add up the tasks' ``summed_entries`` on the cluster, and fetch the one array that results."""
+    sums = entries.groupBy("slot").agg(F.sum("amount").alias("amount")).toArrow()
+    total = np.zeros(shape)
+    total.flat[sums["slot"].to_numpy()] = sums["amount"].to_numpy()
+    return total

@@ -1,0 +1,82 @@
+"""Ranks and positions that never send a whole table, or a whole hot group, to one task."""
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from reelsift.functions.scores import best_first
+from reelsift.schema import require_positive
+from reelsift.session import task_count
+from reelsift.sources.scratch import materialize
+
+Order = Sequence[Column | str]
+
+# Up to this many distinct values are written into a plan; more are joined.
+_INLINE_VALUES = 256
+
+
+def first_per_group(
+    frame: DataFrame, group: Sequence[str], order: Order, count: int, rank: str = "rank_no"
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1.
+
+    Spark cuts every input partition to ``count`` rows per group before the shuffle, so a hot
+    group arrives small. It does so only for modest counts; larger ones get a salted first cut.
+    """
+
+    def cut(rows: DataFrame, *keys: Column | str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(rank, position).where(F.col(rank) <= count)
+
+    spark = frame.sparkSession
+    if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        frame = cut(frame, *group, F.pmod(F.xxhash64(*frame.columns), F.lit(task_count(spark))))
+    return cut(frame, *group)
+
+
+def top_k(scored: DataFrame, k: int, by: Sequence[str] = (), rounded: bool = False) -> DataFrame:
+    """Each user's ``k`` best movies with their ``rank_no``, separately for each value of ``by``."""
+    require_positive(k=k)
+    group = [*by, "user_id"]
+    others = [name for name in scored.columns if name not in (*group, "rank_no")]
+    return first_per_group(scored, group, best_first(rounded), k).select(*group, "rank_no", *others)
+
+
+def with_running_total(frame: DataFrame, order: Order, amount: Column, name: str) -> DataFrame:
+    """Add the sum of an integer ``amount`` over all rows up to each one, in a total order.
+
+    Ranges of the order are summed in parallel, and each is shifted by the totals of the ranges
+    before it. Only those totals, one per partition, are collected.
+    """
+    ranged = frame.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
+    ranged = materialize(ranged)
+    totals = dict(ranged.groupBy("range_no").agg(F.sum(amount)).collect())
+    shifts = accumulate((totals.get(no, 0) for no in range(max(totals, default=0))), initial=0)
+    shift = F.get(F.expr(f"array({', '.join(f'{n}L' for n in shifts)})"), "range_no")
+    so_far = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumn(name, shift + F.sum(amount).over(so_far)).drop("range_no")
+
+
+def with_position(frame: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 1 in a total order."""
+    return with_running_total(frame, order, F.lit(1), name)
+
+
+def for_each_value(frame: DataFrame, values: DataFrame) -> DataFrame:
+    """Repeat each row for every distinct value of a one-column table, to lay out a report."""
+    (field,) = values.schema
+    distinct = values.distinct()
+    few = [row[0] for row in distinct.take(_INLINE_VALUES + 1)]
+    if len(few) <= _INLINE_VALUES:
+        inline = F.lit(few).cast(f"array<{field.dataType.simpleString()}>")
+        return frame.withColumn(field.name, F.explode(inline))
+    numbered = with_position(distinct, [field.name], "value_no")
+    slots = F.explode(F.sequence(F.lit(1), F.lit(numbered.count())))
+    return frame.withColumn("value_no", slots).join(numbered, "value_no").drop("value_no")
+
+
+def spread_by(frame: DataFrame, column: str) -> DataFrame:
+    """Spread rows over all cores ahead of a step that computes or emits far more than it reads."""
+    return frame.repartition(task_count(frame.sparkSession), column)

@@ -1,0 +1,35 @@
+"""A uniform sample of an exact size, without sorting the population."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelsift.functions.hashing import seeded_hash
+from reelsift.schema import SEED
+
+_LOT_BITS = 60
+_BITS_PER_PASS = 10
+_LARGEST_SORTED_BIN = 100_000
+
+
+def sample_exactly(rows: DataFrame, key: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
+    """``size`` of the rows, which are distinct in ``key``; all of them if there are no more.
+
+    Every row draws a lot from its key, and the lowest lots win. Histograms of the lots close in on
+    the bin that holds the last winner, a thousandfold per pass, and only that bin is ordered.
+    """
+    lot = F.shiftrightunsigned(seeded_hash(seed, "sample", *key), 64 - _LOT_BITS)
+    undecided, missing = rows, size
+    for shift in range(_LOT_BITS - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
+        bin_no = F.shiftright(lot, shift)
+        for last_bin, held in sorted(undecided.groupBy(bin_no).count().collect()):
+            if held >= missing:
+                break
+            missing -= held
+        else:
+            return rows
+        undecided = rows.where(bin_no == last_bin)
+        if held <= _LARGEST_SORTED_BIN:
+            break
+    return rows.where(bin_no < last_bin).union(undecided.orderBy(lot, *key).limit(missing))

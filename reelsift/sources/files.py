@@ -1,0 +1,65 @@
+"""Small files and file listings on any file system that Spark can reach."""
+
+import json
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+def locate_path(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate_path(spark, path)
+    return file_system.exists(location)
+
+
+def require_path(spark: SparkSession, path: str) -> None:
+    if not exists(spark, path):
+        raise FileNotFoundError(f"input does not exist: {path}")
+
+
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How many folders lie between the root and the files that ``path`` names or holds."""
+    file_system, location = locate_path(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getPath().depth() - (0 if status.isDirectory() else 1)
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    file_system, location = locate_path(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write indented JSON with sorted keys, so that two runs can be compared line by line."""
+    text = json.dumps(content, indent=2, sort_keys=True) + "\n"
+    file_system, location = locate_path(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def rename_new(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a name that nothing has yet."""
+    file_system, location = locate_path(spark, target)
+    _, draft = locate_path(spark, source)
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"another writer has published {target}")
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A value that changes when a file under ``path`` is added, removed or rewritten."""
+    require_path(spark, path)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "/".join(map(str, listing.agg(F.count("*"), F.sum("length"), digest).first()))

@@ -1,0 +1,33 @@
+"""Saving and loading fitted state that consists of tables."""
+
+from dataclasses import fields
+from functools import partial
+from typing import Self
+
+from pyspark.sql import SparkSession
+
+from reelsift.schema import MissingModelError
+from reelsift.session import concurrently
+from reelsift.sources.files import exists
+
+
+def require_model(spark: SparkSession, path: str) -> str:
+    if not exists(spark, path):
+        raise MissingModelError(f"no fitted model at {path}; fit and save one first")
+    return path
+
+
+class TableModel:
+    """A base for dataclasses whose fields are DataFrames: each is kept as a Parquet table."""
+
+    def save(self, folder: str) -> None:
+        """Write the tables to a folder that does not hold a model yet."""
+        tables = {field.name: getattr(self, field.name) for field in fields(self)}
+        spark = next(iter(tables.values())).sparkSession
+        writes = (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items())
+        concurrently(spark, *writes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        paths = [require_model(spark, f"{folder}/{field.name}") for field in fields(cls)]
+        return cls(*(spark.read.parquet(path) for path in paths))

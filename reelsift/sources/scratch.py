@@ -1,0 +1,89 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A result that is used more than once is written out and read back. That cuts its lineage, survives
+the loss of any executor, and tells the optimizer its true size.
+"""
+
+import atexit
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
+
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
+
+from reelsift.session import is_local
+from reelsift.sources.files import locate_path
+
+_own_folders: dict[str, str] = {}
+_lock = threading.Lock()
+_scope: ContextVar[list | None] = ContextVar("scratch_scope", default=None)
+
+
+class ScratchTable:
+    """A written copy of a DataFrame that its owner can give up early, as iterative fits do."""
+
+    def __init__(self, frame: DataFrame, partition_by: str | None = None):
+        spark = frame.sparkSession
+        self._path = scratch_folder(spark, "table")
+        writer = frame.write.option("parquet.enable.dictionary", False)
+        writer.parquet(self._path, partitionBy=partition_by)
+        self.frame = spark.read.schema(frame.schema).parquet(self._path)
+        if _scope.get() is not None:
+            _scope.get().append(self)
+
+    def discard(self) -> None:
+        _remove(*locate_path(self.frame.sparkSession, self._path))
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` now; the copy lasts until its ``scratch_scope`` or this process ends."""
+    return ScratchTable(frame).frame
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch tables made within the block at its end, as a stream must per batch."""
+    tables = []
+    outer = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for table in tables:
+            table.discard()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, unused path that lasts until this process ends."""
+    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The folder that this process makes for itself in the shared one, and removes on exit."""
+    with _lock:
+        shared = _shared_folder(spark)
+        if shared not in _own_folders:
+            _own_folders[shared] = f"{shared.rstrip('/')}/reelsift-{uuid.uuid4().hex}"
+            atexit.register(_remove, *locate_path(spark, _own_folders[shared]))
+        return _own_folders[shared]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named
+    if not is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelsift-"))
+    return context.getCheckpointDir()
+
+
+def _remove(file_system, location) -> None:
+    # Scratch files that stay behind cost space, but must not fail a job that has done its work.
+    with suppress(Py4JError, OSError):
+        file_system.delete(location, True)

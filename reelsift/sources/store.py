@@ -1,0 +1,155 @@
+"""Outputs that a stop can never leave half written.
+
+Data always goes to a new folder, and counts only once a small numbered record names that folder.
+Readers follow the highest record, so they see the old state or the new one and nothing between.
+Nothing is overwritten or deleted. Each output takes one writer at a time.
+"""
+
+import uuid
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reelsift.sources.files import exists, read_json, rename_new, write_json
+
+# This many folders of like age are rewritten as one, so a table of n commits has O(log n) folders.
+_MERGE_WIDTH = 8
+
+
+class VersionedFolder:
+    """The numbered records of one output, and the data folders that they name."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, str(path)
+        self._known = 0
+
+    @property
+    def version(self) -> int:
+        """The highest published version; 0 before the first."""
+        stride = 1
+        while stride:
+            if exists(self.spark, self._record_path(self._known + stride)):
+                self._known += stride
+                stride *= 2
+            else:
+                stride //= 2
+        return self._known
+
+    def record(self, version: int | None = None) -> dict:
+        """What was published with a version, by default the highest; empty before the first."""
+        version = self.version if version is None else version
+        return read_json(self.spark, self._record_path(version)) if version else {}
+
+    def new_name(self) -> str:
+        return f"v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+
+    def resolve(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def write(self, fill: Callable[[str], dict | None]) -> str:
+        """Have ``fill`` write a new folder, and publish that with the facts that it returns."""
+        name = self.new_name()
+        self.publish({**(fill(self.resolve(name)) or {}), "folder": name})
+        return self.resolve(name)
+
+    def publish(self, record: dict) -> None:
+        draft = f"{self.path}/_versions/draft-{uuid.uuid4().hex}"
+        write_json(self.spark, draft, record)
+        rename_new(self.spark, draft, self._record_path(self.version + 1))
+
+    def _record_path(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:06d}.json"
+
+
+class StoredTable:
+    """A Parquet table that changes by writing only the rows that changed.
+
+    Without a ``key``, added rows are appended. With one, they replace all earlier rows of their
+    keys; a key may have a bounded group of rows, such as one user's list.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+        self.spark, self.key = spark, list(key)
+        self.schema = StructType.fromDDL(schema)
+        self.log = VersionedFolder(spark, path)
+
+    @property
+    def position(self) -> int | None:
+        """How far into its source the table has got, as told to the last ``add``."""
+        return self.log.record().get("position")
+
+    def read(self) -> DataFrame:
+        """The current rows. The DataFrame keeps showing them after later changes."""
+        return self._current(self._live_folders())
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows that match ``keys``, which holds some or all of the key columns."""
+        return self._newest(self._scan(self._live_folders()).join(keys, keys.columns, "left_semi"))
+
+    def added_since(self, version: int) -> DataFrame:
+        """All rows that were added after ``version``, including those replaced again since."""
+        records = map(self.log.record, range(version + 1, self.log.version + 1))
+        return self._load([record["added"] for record in records if record["added"]])
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        name = self._write(rows)
+        self.log.publish({"folders": [[name, 0]], "added": name, "position": None})
+
+    def add(self, rows: DataFrame, position: int | None = None) -> None:
+        """Add ``rows``, unless the table has reached this ``position`` in its source already."""
+        record = self.log.record()
+        reached = record.get("position")
+        if None not in (position, reached) and position <= reached:
+            return
+        name = self._write(rows)
+        folders = self._merge_recent([*record.get("folders", []), [name, 1]])
+        position = reached if position is None else position
+        self.log.publish({"folders": folders, "added": name, "position": position})
+
+    def compact(self) -> None:
+        """Rewrite the current rows as one folder, which is the quickest to read."""
+        folders = [[self._write(self.read()), 0]]
+        self.log.publish({"folders": folders, "added": None, "position": self.position})
+
+    def _live_folders(self) -> list[str]:
+        return [name for name, _ in self.log.record().get("folders", [])]
+
+    def _merge_recent(self, folders: list[list]) -> list[list]:
+        names, commits = zip(*folders[-_MERGE_WIDTH:])
+        if len(names) < _MERGE_WIDTH or len(set(commits)) > 1:
+            return folders
+        merged = [self._write(self._current(names)), sum(commits)]
+        return self._merge_recent([*folders[:-_MERGE_WIDTH], merged])
+
+    def _current(self, folders: Sequence[str]) -> DataFrame:
+        if not self.key or len(folders) < 2:
+            return self._load(folders)
+        # The oldest folder is by far the largest, so it is filtered rather than regrouped.
+        changes = self._scan(folders[1:])
+        untouched = self._load(folders[:1]).join(changes, self.key, "left_anti")
+        return self._newest(changes).unionByName(untouched)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        is_newest = F.col("folder_no") == F.max("folder_no").over(Window.partitionBy(*self.key))
+        return rows.withColumn("is_newest", is_newest).where("is_newest").select(self.schema.names)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        parts = [self._load([name]) for name in folders] or [self._load([])]
+        numbered = (part.withColumn("folder_no", F.lit(no)) for no, part in enumerate(parts))
+        return reduce(DataFrame.union, numbered)
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0).select(nulls).limit(0)
+        return self.spark.read.schema(self.schema).parquet(*map(self.log.resolve, folders))
+
+    def _write(self, rows: DataFrame) -> str:
+        name = self.log.new_name()
+        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
+        typed.write.parquet(self.log.resolve(name))
+        return name
