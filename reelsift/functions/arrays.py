@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from reelsift.functions.scores import SCORE_DECIMALS
@@ -41,6 +42,10 @@ def matrix_column(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matrix.ravel())
 
 
+def vector_batch(key: str, ids: np.ndarray | pa.Array, vectors: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({key: ids, "factors": matrix_column(vectors)})
+
+
 def ragged_column(rows: Sequence[np.ndarray]) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, rows)])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.concatenate(rows))
@@ -76,7 +81,7 @@ class SparseRows:
 
     def __init__(self, offsets: np.ndarray, column_ids: np.ndarray, values: np.ndarray):
         self.offsets, self.values = offsets, values
-        self.ids, self.columns = np.unique(column_ids, return_inverse=True)
+        self.columns, self.ids = pd.factorize(column_ids, sort=True)
 
     def combine(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weighted sum of some rows, as ascending ids and their non-zero sums."""

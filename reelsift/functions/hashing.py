@@ -4,11 +4,15 @@ Unlike ``rand()``, they come out the same when a task is retried or the rows are
 another order.
 """
 
-import math
+import zlib
 
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.functions.arrays import ragged_column
+
 
 def seeded_hash(seed: int, purpose: str, *values: Column | str) -> Column:
     """A uniform 64-bit number. Draws made for different purposes are independent."""
@@ -25,15 +29,21 @@ def draw_uniform(seed: int, purpose: str, *values: Column | str) -> Column:
     return (draw_below(1 << 52, seed, purpose, *values) + 0.5) / float(1 << 52)
 
 
-def normal_vector(width: int, deviation: float, seed: int, id_column: str) -> Column:
-    """An array of independent normal numbers for each id (Box-Muller)."""
+def seeded_generator(seed: int, purpose: str, *values: int) -> np.random.Generator:
+    """Within a task: a generator whose stream depends on these arguments alone."""
+    words = (seed, zlib.crc32(purpose.encode()), *values)
+    return np.random.default_rng(np.array(words, np.int64).view(np.uint32))
+
+
+def with_normal_factors(ids: DataFrame, width: int, deviation: float, seed: int) -> DataFrame:
+    """Give each id of a one-column table ``factors``: independent normal numbers around 0."""
+    (key,) = ids.columns
 
-    def entry(position: Column) -> Column:
-        radius = F.sqrt(-2 * F.log(draw_uniform(seed, f"{id_column} radius", id_column, position)))
-        angle = math.tau * draw_uniform(seed, f"{id_column} angle", id_column, position)
-        return deviation * radius * F.cos(angle)
+    def draw(owners: pa.Array) -> pa.Array:
+        generators = (seeded_generator(seed, key, owner) for owner in owners.to_pylist())
+        return ragged_column([random.normal(0.0, deviation, width) for random in generators])
 
-    return F.transform(F.sequence(F.lit(1), F.lit(width)), entry)
+    return ids.withColumn("factors", F.arrow_udf(draw, "array<double>")(key))
 
 
 def bucket_of(column: str, buckets: int) -> Column:

@@ -1,15 +1,12 @@
 """The nine ranking features, from statistics of the training ratings alone."""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.scores import share
-from reelsift.session import concurrently
 from reelsift.sources.models import TableModel
-from reelsift.sources.scratch import materialize
 
 # The ranker's inputs, in the order in which models and training tables hold them.
 USER_FEATURES = ("user_rating_count", "user_avg_rating")
@@ -92,10 +89,6 @@ class FeatureModel(TableModel):
         """Lazy plans over the train ratings and the clean catalog."""
         return cls(user_profiles(train, movies), movie_profiles(train, movies), overall_stats(train))
 
-    def materialized(self) -> "FeatureModel":
-        writes = (partial(materialize, table) for table in (self.users, self.movies, self.overall))
-        return FeatureModel(*concurrently(self.users.sparkSession, *writes))
-
     def transform(self, candidates: DataFrame) -> DataFrame:
         """Replace each candidate's ``score`` by the nine features; its other columns stay."""
         mean_rating = self.overall.select("mean_rating").scalar()

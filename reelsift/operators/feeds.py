@@ -54,7 +54,7 @@ def merge_feed(
     heads = list_heads(feed.where(F.col("retriever").isin(*retrievers)), count)
     source_no = F.array_position(F.lit(list(retrievers)), F.col("retriever")).cast("int") - 1
     lists = pack(heads, by=["retriever"]).withColumn("source_no", source_no).drop("retriever")
-    return blend(materialize(lists), weights, count)
+    return blend(lists, weights, count)
 
 
 def overlap(feed: DataFrame) -> DataFrame:

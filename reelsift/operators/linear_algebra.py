@@ -1,30 +1,100 @@
-"""Sums of vectors and matrices over the rows of a table."""
+"""Adding up the matrices that tasks compute, such as gradients and partial products.
+
+A task reports its matrix as one row of bytes, with an id for each matrix row. Reports that pass
+the size check together are fetched and added directly. More are first added within each task, then
+cut into parts by id and added on the cluster.
+"""
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-ARRAY_ENTRIES = "slot bigint, amount double"
+from reelsift.functions.arrays import NO_IDS, vector_batch
+from reelsift.session import shard_count, task_count
+
+REPORT = "report_ids binary, report_sums binary"
+
+_PART_BYTES = 1 << 18
+_HELD_BYTES = 1 << 27
+# Multiplying by this odd number scatters ids that differ by a regular step.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def report(matrix: np.ndarray, ids: np.ndarray | None = None) -> dict[str, list[bytes]]:
+    """Within a task: the columns of one report. Without ``ids``, rows go by their position."""
+    ids = np.arange(len(matrix)) if ids is None else ids
+    return {"report_ids": [ids.astype(np.int64).tobytes()], "report_sums": [matrix.tobytes()]}
+
+
+def report_sum(matrices: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Within a task: one report for the sum of equally shaped matrices, if there are any."""
+    total = sum(matrices)
+    if isinstance(total, np.ndarray):
+        yield pa.record_batch(report(total))
+
+
+def collect_sums(
+    reports: DataFrame, most_reports: int, most_ids: int, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending ids and their sums, for a total that the caller knows to be small."""
+    reports = reports.select("report_ids", "report_sums")
+    if shard_count(reports.sparkSession, most_reports * most_ids * width * 8) > 1:
+        reports = _added_by_part(reports, most_ids, width)
+    return _added(_unpacked(reports.toArrow().to_batches(), width), width)
+
+
+def sums_table(reports: DataFrame, key: str, most_ids: int, width: int) -> DataFrame:
+    """One row per id with its sum as ``factors``, for a total of any size."""
+
+    def as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (vector_batch(key, ids, sums) for ids, sums in _unpacked(batches, width))
+
+    parts = _added_by_part(reports.select("report_ids", "report_sums"), most_ids, width)
+    return parts.mapInArrow(as_rows, f"{key} bigint, factors array<double>")
+
+
+def _added_by_part(reports: DataFrame, most_ids: int, width: int) -> DataFrame:
+    parts, tasks = 1 + most_ids * width * 8 // _PART_BYTES, task_count(reports.sparkSession)
+
+    def add_and_cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = _unpacked(batches, width)
+        while len((held := _added(waiting, width, _HELD_BYTES))[0]):
+            ids, sums = held
+            part_nos = (ids.view(np.uint64) * _SCATTER >> 32) % parts
+            order = np.argsort(part_nos, kind="stable")
+            for rows in np.split(order, np.flatnonzero(np.diff(part_nos[order])) + 1):
+                part = {"part": [int(part_nos[rows[0]])]}
+                yield pa.record_batch(part | report(sums[rows], ids[rows]))
 
+    def add_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, sums = _added(_unpacked(batches, width), width)
+        yield pa.record_batch(report(sums, ids))
 
-def sum_vectors(rows: DataFrame, key: str, width: int) -> DataFrame:
-    """The sum of ``factors`` for each key. Sums per entry are combined before the shuffle."""
-    sums = ", ".join(f"sum(get(factors, {slot}))" for slot in range(width))
-    return rows.groupBy(key).agg(F.expr(f"CAST(array({sums}) AS array<double>)").alias("factors"))
+    cut = reports.coalesce(tasks).mapInArrow(add_and_cut, f"part bigint, {REPORT}")
+    return cut.repartition(tasks, "part").groupBy("part").applyInArrow(add_part, REPORT)
 
 
-def summed_entries(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Within a task: the sum of equally shaped arrays, as rows for ``collect_sum``."""
-    total = np.ravel(sum(arrays, 0.0))
-    yield pa.record_batch({"slot": np.arange(len(total)), "amount": total})
+def _unpacked(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple]:
+    for batch in batches:
+        for ids, sums in zip(batch["report_ids"], batch["report_sums"]):
+            matrix = np.frombuffer(sums.as_buffer()).reshape(-1, width)
+            yield np.frombuffer(ids.as_buffer(), np.int64), matrix
 
 
-def collect_sum(entries: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    """Add up the tasks' ``summed_entries`` on the cluster, and fetch the one array that results."""
-    sums = entries.groupBy("slot").agg(F.sum("amount").alias("amount")).toArrow()
-    total = np.zeros(shape)
-    total.flat[sums["slot"].to_numpy()] = sums["amount"].to_numpy()
-    return total
+def _added(
+    reports: Iterator[tuple], width: int, until_bytes: float = np.inf
+) -> tuple[np.ndarray, np.ndarray]:
+    """Take and add reports until they run out or their sum has outgrown ``until_bytes``."""
+    ids, sums = NO_IDS, np.zeros((0, width))
+    for more_ids, more_sums in reports:
+        all_ids = np.union1d(ids, more_ids)
+        if len(all_ids) > len(ids):
+            grown = np.zeros((len(all_ids), width))
+            grown[np.searchsorted(all_ids, ids)] = sums
+            ids, sums = all_ids, grown
+        sums[np.searchsorted(ids, more_ids)] += more_sums
+        if sums.nbytes > until_bytes:
+            break
+    return ids, sums

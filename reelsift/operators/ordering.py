@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelsift.functions.hashing import every_bucket
 from reelsift.functions.scores import best_first
 from reelsift.schema import require_positive
 from reelsift.session import task_count
@@ -44,24 +45,26 @@ def top_k(scored: DataFrame, k: int, by: Sequence[str] = (), rounded: bool = Fal
     return first_per_group(scored, group, best_first(rounded), k).select(*group, "rank_no", *others)
 
 
-def with_running_total(frame: DataFrame, order: Order, amount: Column, name: str) -> DataFrame:
-    """Add the sum of an integer ``amount`` over all rows up to each one, in a total order.
+def numbered(frame: DataFrame, order: Order, name: str, start: int = 1) -> tuple[DataFrame, int]:
+    """The rows numbered without gaps in a total order, and how many there are.
 
-    Ranges of the order are summed in parallel, and each is shifted by the totals of the ranges
-    before it. Only those totals, one per partition, are collected.
+    Ranges of the order are sorted in parallel and stored. Each is then shifted by the sizes of the
+    ranges before it, so only one number per partition is collected.
     """
-    ranged = frame.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
-    ranged = materialize(ranged)
-    totals = dict(ranged.groupBy("range_no").agg(F.sum(amount)).collect())
-    shifts = accumulate((totals.get(no, 0) for no in range(max(totals, default=0))), initial=0)
-    shift = F.get(F.expr(f"array({', '.join(f'{n}L' for n in shifts)})"), "range_no")
-    so_far = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranged.withColumn(name, shift + F.sum(amount).over(so_far)).drop("range_no")
+    serial = F.monotonically_increasing_id()
+    rows = materialize(frame.orderBy(*order).withColumns({**_range_no(), "serial": serial}))
+    before, count = _totals_before(rows, F.count("*"))
+    # Spark counts the rows of a partition in the low 33 bits of the serial.
+    position = before + F.col("serial") % (1 << 33) + start
+    return rows.withColumn(name, position).drop("range_no", "serial"), count
 
 
-def with_position(frame: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 1 in a total order."""
-    return with_running_total(frame, order, F.lit(1), name)
+def with_running_total(frame: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
+    """Add the sum of an integer column over all rows up to each one, by ranges like ``numbered``."""
+    rows = materialize(frame.repartitionByRange(*order).withColumns(_range_no()))
+    before, _ = _totals_before(rows, F.sum(amount))
+    so_far = Window.partitionBy("range_no").orderBy(*order)
+    return rows.withColumn(name, before + F.sum(amount).over(so_far)).drop("range_no")
 
 
 def for_each_value(frame: DataFrame, values: DataFrame) -> DataFrame:
@@ -72,11 +75,21 @@ def for_each_value(frame: DataFrame, values: DataFrame) -> DataFrame:
     if len(few) <= _INLINE_VALUES:
         inline = F.lit(few).cast(f"array<{field.dataType.simpleString()}>")
         return frame.withColumn(field.name, F.explode(inline))
-    numbered = with_position(distinct, [field.name], "value_no")
-    slots = F.explode(F.sequence(F.lit(1), F.lit(numbered.count())))
-    return frame.withColumn("value_no", slots).join(numbered, "value_no").drop("value_no")
+    many, count = numbered(distinct, [field.name], "value_no", 0)
+    return frame.withColumn("value_no", every_bucket(count)).join(many, "value_no").drop("value_no")
 
 
 def spread_by(frame: DataFrame, column: str) -> DataFrame:
     """Spread rows over all cores ahead of a step that computes or emits far more than it reads."""
     return frame.repartition(task_count(frame.sparkSession), column)
+
+
+def _range_no() -> dict[str, Column]:
+    return {"range_no": F.spark_partition_id()}
+
+
+def _totals_before(rows: DataFrame, total: Column) -> tuple[Column, int]:
+    """For a row, the sum of the totals of the ranges before its own; and the sum of all."""
+    totals = dict(rows.groupBy("range_no").agg(total).collect())
+    shifts = accumulate((totals.get(no, 0) for no in range(max(totals, default=0))), initial=0)
+    return F.expr(f"array({', '.join(f'{n}L' for n in shifts)})[range_no]"), sum(totals.values())

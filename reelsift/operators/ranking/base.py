@@ -1,24 +1,15 @@
 """What all rankers share."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from reelsift.schema import InvalidDataError, require_columns
+from reelsift.schema import InvalidDataError
 
+EXAMPLES = "the ranker's training table"
 # Written last by ``save``, so its presence marks a complete ranker.
 RANKER_FILE = "ranker.json"
 
 
-def count_labels(examples: DataFrame, features: Sequence[str]) -> tuple[int, int]:
-    """The numbers of negatives and of positives. Fails unless there are both, and nothing else."""
-    require_columns(examples, ["label", *features], "the ranker's training table")
-    counts = examples.agg(F.count("*"), *(F.count_if(F.col("label") == label) for label in (0, 1)))
-    rows, negatives, positives = counts.first()
+def check_labels(rows: int, negatives: int, positives: int) -> None:
     if not negatives or not positives or rows != negatives + positives:
         raise InvalidDataError(
             "a ranker needs both labels, 0 and 1, and no other: "
             f"{rows} rows hold {negatives} negatives and {positives} positives"
         )
-    return negatives, positives

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.hashing import draw_uniform
 from reelsift.operators.features import FEATURES
-from reelsift.operators.ranking.base import RANKER_FILE, count_labels
-from reelsift.schema import SEED, require_positive
+from reelsift.operators.ranking.base import EXAMPLES, RANKER_FILE, check_labels
+from reelsift.schema import SEED, require_columns, require_positive
 from reelsift.sources.files import write_json
 from reelsift.sources.models import require_model
 
 # Five levels give at most 32 leaves.
 _TREE_SETTINGS = {"stepSize": 0.05, "maxDepth": 5, "maxBins": 255, "minInstancesPerNode": 20}
 _HELD_BACK_SHARE = 0.1
+_FEWEST_HELD_BACK = 100
 # Boosting ends when a tree lowers the loss on the held-back rows by less than this share.
 _LEAST_GAIN = 0.01
 
@@ -32,9 +33,15 @@ class BoostedRanker:
     def fit(cls, examples: DataFrame, max_iter: int = 1000, seed: int = SEED) -> "BoostedRanker":
         """Add up to ``max_iter`` trees, stopping early by a tenth of the examples held back."""
         require_positive(max_iter=max_iter)
-        count_labels(examples, FEATURES)
+        require_columns(examples, ["label", *FEATURES], EXAMPLES)
         held_back = draw_uniform(seed, "early stopping", *examples.columns) < _HELD_BACK_SHARE
         rows = _with_vector(examples).select("label", "features", held_back.alias("held_back"))
+        conditions = "true", "label = 0", "label = 1", "held_back", "NOT held_back"
+        counts = rows.selectExpr(*(f"count_if({condition})" for condition in conditions)).first()
+        check_labels(*counts[:3])
+        if min(counts[3:]) < _FEWEST_HELD_BACK:
+            # With too few rows to spare any, the loss on the training rows decides when to stop.
+            rows = rows.withColumn("held_back", F.explode(F.lit([False, True])))
         booster = GBTClassifier(
             maxIter=max_iter,
             seed=seed,

@@ -17,16 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.operators.features import FEATURES
-from reelsift.operators.linear_algebra import ARRAY_ENTRIES, collect_sum, summed_entries
-from reelsift.operators.ranking.base import RANKER_FILE, count_labels
-from reelsift.schema import InvalidDataError, require_positive
+from reelsift.operators.linear_algebra import REPORT, collect_sums, report_sum
+from reelsift.operators.ranking.base import EXAMPLES, RANKER_FILE, check_labels
+from reelsift.schema import InvalidDataError, require_columns, require_positive
+from reelsift.session import task_count
 from reelsift.sources.files import read_json, write_json
+from reelsift.sources.scratch import materialize, scratch_scope
 
 # One pass tries all these multiples of the Newton step, so the line search costs no further pass.
 _STEP_LENGTHS = np.array([0.25, 1.0, 2.0, 4.0])
 _SHORTEST_STEP = 1e-12
 # The fit ends when a further step promises less than this share of the objective.
 _TOLERANCE = 1e-10
+_BLOCKS = "examples binary, total bigint, negatives bigint, positives bigint"
 
 
 class _Point(NamedTuple):
@@ -50,22 +53,16 @@ class LogisticRanker:
         cls, examples: DataFrame, max_iter: int = 1000, features: Sequence[str] = FEATURES
     ) -> "LogisticRanker":
         require_positive(max_iter=max_iter)
-        negatives, positives = count_labels(examples, features)
-        rows = examples.select([F.col(name).cast("double") for name in ("label", *features)])
-        start = np.append(np.zeros(len(features)), math.log(positives / negatives))
-
-        point, reach = _lowest_point(rows, start[None]), 1.0
-        if not np.isfinite(point.hessian).all():
-            raise InvalidDataError("the ranker's features must be finite numbers")
-        for _ in range(max_iter):
-            step = _newton_step(point)
-            if -point.gradient @ step < 2 * _TOLERANCE * point.objective or reach < _SHORTEST_STEP:
-                break
-            trial = _lowest_point(rows, point.weights + np.outer(reach * _STEP_LENGTHS, step))
-            point, reach = (trial, 1.0) if trial.objective < point.objective else (point, reach / 32)
-
-        *coefficients, intercept = point.weights.tolist()
-        return cls(intercept, dict(zip(features, coefficients)), point.loss / (negatives + positives))
+        require_columns(examples, ["label", *features], EXAMPLES)
+        rows = examples.selectExpr(*(f"double({name})" for name in ("label", *features)))
+        with scratch_scope():
+            blocks = materialize(rows.mapInArrow(_as_blocks, _BLOCKS))
+            total, negatives, positives = blocks.groupBy().sum().fillna(0).first()
+            check_labels(total, negatives, positives)
+            start = np.append(np.zeros(len(features)), math.log(positives / negatives))
+            optimum = _minimize(blocks.select("examples"), start, max_iter)
+        *coefficients, intercept = optimum.weights.tolist()
+        return cls(intercept, dict(zip(features, coefficients)), optimum.loss / total)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1."""
@@ -86,20 +83,47 @@ class LogisticRanker:
         return cls(**read_json(spark, f"{folder}/{RANKER_FILE}")["model"])
 
 
+def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one matrix, which later passes read without touching single rows.
+
+    A column holds an example's features and a 1 for the intercept, negated for a negative.
+    """
+    for batch in batches:
+        labels, *features = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        signed = np.vstack([*features, np.ones(len(labels))]) * (2 * labels - 1)
+        counts = {"negatives": [np.sum(labels == 0)], "positives": [np.sum(labels == 1)]}
+        yield pa.record_batch({"examples": [signed.tobytes()], "total": [len(labels)], **counts})
+
+
+def _minimize(blocks: DataFrame, start: np.ndarray, max_iter: int) -> _Point:
+    point, reach = _lowest_point(blocks, start[None]), 1.0
+    if not np.isfinite(point.hessian).all():
+        raise InvalidDataError("the ranker's features must be finite numbers")
+    for _ in range(max_iter):
+        step = _newton_step(point)
+        if -point.gradient @ step < 2 * _TOLERANCE * point.objective or reach < _SHORTEST_STEP:
+            break
+        trial = _lowest_point(blocks, point.weights + np.outer(reach * _STEP_LENGTHS, step))
+        point, reach = (trial, 1.0) if trial.objective < point.objective else (point, reach / 32)
+    return point
+
+
 def _newton_step(point: _Point) -> np.ndarray:
     """Solved with the Hessian scaled to a unit diagonal, which takes out the features' units."""
     unit = 1 / np.sqrt(np.diag(point.hessian))
     return -unit * np.linalg.lstsq(point.hessian * np.outer(unit, unit), unit * point.gradient)[0]
 
 
-def _lowest_point(rows: DataFrame, trials: np.ndarray) -> _Point:
+def _lowest_point(blocks: DataFrame, trials: np.ndarray) -> _Point:
     """Evaluate several weight vectors, intercept last, in one pass, and return the best."""
+    width, tasks = trials.shape[1], task_count(blocks.sparkSession)
 
     def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return summed_entries(_batch_sums(batch, trials) for batch in batches)
+        packed = (block.as_buffer() for batch in batches for block in batch["examples"])
+        return report_sum(_block_sums(np.frombuffer(b).reshape(width, -1), trials) for b in packed)
 
-    width = trials.shape[1]
-    sums = collect_sum(rows.mapInArrow(of_task, ARRAY_ENTRIES), (len(trials), 1 + width + width**2))
+    reports = blocks.coalesce(tasks).mapInArrow(of_task, REPORT)
+    _, sums = collect_sums(reports, tasks, len(trials), 1 + width + width**2)
     penalized = np.append(np.ones(width - 1), 0.0)
     points = (
         _Point(
@@ -114,10 +138,8 @@ def _lowest_point(rows: DataFrame, trials: np.ndarray) -> _Point:
     return min(points, key=lambda point: point.objective)
 
 
-def _batch_sums(batch: pa.RecordBatch, trials: np.ndarray) -> np.ndarray:
-    """For each trial, the batch's log loss, its gradient and its Hessian in one row."""
-    labels, *features = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-    signed = np.vstack([*features, np.ones(len(batch))]) * (2 * labels - 1)
+def _block_sums(signed: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """For each trial, the block's log loss, its gradient and its Hessian in one row."""
     sums = []
     for margin in trials @ signed:
         odds = np.exp(-np.abs(margin))

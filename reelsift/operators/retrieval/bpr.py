@@ -11,43 +11,42 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.arrays import as_matrix
-from reelsift.functions.hashing import bucket_of, normal_vector
+from reelsift.functions.arrays import as_matrix, matrix_column
+from reelsift.functions.hashing import with_normal_factors
 from reelsift.operators.interactions import TrainingData, rated_movies
-from reelsift.operators.retrieval.movie_side import MovieSide, movie_side, vector_batch
-from reelsift.operators.retrieval.triples import TripleSampler
+from reelsift.operators.linear_algebra import REPORT, report
+from reelsift.operators.retrieval.movie_side import MovieSide, UserBlocks, movie_side
+from reelsift.operators.retrieval.triples import TripleDraw, TripleSource, each_block
 from reelsift.operators.retrieval.vectors import FactorModel
 from reelsift.schema import LIKED_RATING, SEED, InvalidDataError, require_positive
-from reelsift.session import block_count, concurrently
-from reelsift.sources.scratch import ScratchTable, materialize
+from reelsift.sources.scratch import ScratchTable
 
 _INITIAL_DEVIATION = 0.05
-_FEWEST_BLOCKS = 4
-# What one triple counts toward the entries of a block: three ids and its number.
-_ENTRIES_PER_TRIPLE = 4
 _LARGEST_STEP_BATCH = 256
-_BLOCK_RESULT = "entity_id bigint, factors array<double>, is_user boolean"
+_BLOCK = "block int, user_ids array<bigint>, liked array<array<bigint>>, factors array<array<double>>"
 
 
 @dataclass(frozen=True)
 class Epoch:
     """The state after an epoch, readable until the next one is asked for.
 
-    A movie's vector carries its bias as one more entry.
+    Movie vectors go by ``movie_no`` here, and carry their bias as one more entry.
     """
 
     number: int
-    users: DataFrame
-    movies: MovieSide
+    blocks: DataFrame
+    vectors: MovieSide
+    movies: DataFrame
 
     def model(self) -> FactorModel:
-        factors = F.slice("factors", 1, F.size("factors") - 1).alias("factors")
-        bias = F.element_at("factors", -1).alias("bias")
-        return FactorModel(self.users, self.movies.table().select("movie_id", factors, bias))
+        users = self.blocks.selectExpr("inline(arrays_zip(user_ids, factors)) AS (user_id, factors)")
+        movies = self.vectors.table().toDF("movie_no", "vector").join(self.movies, "movie_no")
+        factors = F.slice("vector", 1, F.size("vector") - 1).alias("factors")
+        bias = F.element_at("vector", -1).alias("bias")
+        return FactorModel(users, movies.select("movie_id", factors, bias))
 
 
 @dataclass(frozen=True)
@@ -66,91 +65,75 @@ class BprRetriever:
         require_positive(factors=self.factors, epochs=self.epochs, min_samples=self.min_samples)
 
     def fit(self, data: TrainingData) -> FactorModel:
-        sampler = self._sampler(data.histories)
-        users, movies = (
-            ids.select(key, normal_vector(self.factors, _INITIAL_DEVIATION, self.seed, key))
-            .toDF(key, "factors")
-            for ids, key in ((data.histories, "user_id"), (sampler.movies, "movie_id"))
-        )
-        for epoch in self.train(FactorModel(users, movies).without_bias(), sampler):
+        for epoch in self.train(self._random_start(data.histories)):
             last = epoch
-        model = last.model()
-        writes = (partial(materialize, side) for side in (model.users, model.movies))
-        return FactorModel(*concurrently(users.sparkSession, *writes))
+        return last.model().materialized()
 
     def triples(self, data: TrainingData) -> DataFrame:
         """The triples on which ``fit`` trains."""
-        sampler = self._sampler(data.histories)
-        samples = sampler.samples_per_epoch(self.min_samples)
-        return sampler.draw(range(1, self.epochs + 1), samples, self.seed)
+        return self._random_start(data.histories).triples(range(1, self.epochs + 1))
+
+    def starting_from(self, model: FactorModel, liked: DataFrame) -> TripleSource:
+        """Prepare to train ``model`` on distinct liked pairs of its own users and movies."""
+        sizes = self.factors, self.min_samples
+        return TripleSource.of(liked, model.users, model.movies, *sizes, self.seed)
 
-    def train(
-        self, start: FactorModel, sampler: TripleSampler, epochs_done: int = 0
-    ) -> Iterator[Epoch]:
+    def train(self, source: TripleSource, epochs_done: int = 0) -> Iterator[Epoch]:
         """Run the epochs that follow ``epochs_done``, yielding the state after each."""
-        spark = start.users.sparkSession
-        numbers = range(epochs_done + 1, self.epochs + 1)
-        samples = sampler.samples_per_epoch(self.min_samples)
-        entries = _ENTRIES_PER_TRIPLE * samples + self.factors * start.users.count()
-        blocks = max(_FEWEST_BLOCKS, block_count(spark, entries))
-
-        both_movies = F.array("positive_id", "negative_id").alias("movie_ids")
-        with_bias = F.array_append("factors", F.col("bias")).alias("factors")
-        vectors = start.movies.select("movie_id", with_bias)
-        drawn, movies = concurrently(
-            spark,
-            lambda: ScratchTable(sampler.draw(numbers, samples, self.seed), "epoch_no"),
-            lambda: movie_side(vectors, sampler.movie_count, self.factors + 1),
-        )
-        descend = partial(_train_block, rate=self.learning_rate, penalty=self.penalty)
-        users, earlier = start.users.select("user_id", "factors"), None
-        for number in numbers:
-            triples = drawn.frame.where(F.col("epoch_no") == number)
-            rows = users.unionByName(triples.select("user_id", "sample_no", both_movies), True)
-            rows = rows.withColumn("block", bucket_of("user_id", blocks))
-            rows = rows.repartitionById(blocks, "block")
-            results = ScratchTable(movies.map_blocks(rows, descend, _BLOCK_RESULT))
-            users = results.frame.where("is_user").drop("is_user").toDF("user_id", "factors")
-            reports = results.frame.where("NOT is_user").withColumnRenamed("entity_id", "movie_id")
-            movies = movies.updated(reports, self.factors + 5, _merge_changes)
+        draw, rows, earlier = source.draw, source.blocks, None
+        start = source.movies.selectExpr("movie_no AS movie_id", "array_append(factors, bias) factors")
+        vectors = movie_side(start, draw.movie_count, self.factors + 1)
+        for number in range(epochs_done + 1, self.epochs + 1):
+            needs = partial(_movies_drawn, draw, rows, number)
+            users = UserBlocks(rows, needs, len(draw.trainable_users))
+            work = partial(_train_blocks, draw, number, self.learning_rate, self.penalty)
+            trained = ScratchTable(vectors.map_blocks(users, work, f"{_BLOCK}, {REPORT}"))
+            vectors = vectors.updated(trained.frame, users.count, self.factors + 5, _merge_changes)
             if earlier:
                 earlier.discard()
-            earlier = results
-            yield Epoch(number, users, movies)
-        drawn.discard()
+            rows, earlier = trained.frame.select(rows.columns), trained
+            yield Epoch(number, rows, vectors, source.movies)
 
-    def _sampler(self, histories: DataFrame) -> TripleSampler:
+    def _random_start(self, histories: DataFrame) -> TripleSource:
         cells = F.inline(F.arrays_zip("movie_ids", "top_ratings")).alias("movie_id", "rating")
         liked = histories.select("user_id", cells).where(F.col("rating") >= self.liked_rating)
-        sampler = TripleSampler.of(liked, rated_movies(histories))
-        if not sampler.liked_count:
+        users, movies = (
+            with_normal_factors(ids, self.factors, _INITIAL_DEVIATION, self.seed)
+            for ids in (histories.select("user_id"), rated_movies(histories))
+        )
+        source = self.starting_from(FactorModel(users, movies).without_bias(), liked)
+        if not source.liked_count:
             raise InvalidDataError(f"no positive rating: none is {self.liked_rating} or more")
-        return sampler
+        return source
 
 
-def _train_block(
-    batches: Iterable[pa.RecordBatch], ids: np.ndarray, movies: np.ndarray, **settings: float
+def _movies_drawn(draw: TripleDraw, blocks: DataFrame, epoch: int) -> DataFrame:
+    triples = draw.table(blocks, [epoch])
+    return triples.select("block", F.explode(F.array("positive", "negative")).alias("movie_id"))
+
+
+def _train_blocks(
+    draw: TripleDraw,
+    epoch: int,
+    rate: float,
+    penalty: float,
+    batches: Iterable[pa.RecordBatch],
+    movie_nos: np.ndarray,
+    movies: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    """One block's epoch: its users' new vectors, and a report on each movie that it moved."""
-
-    def result(entity_ids: np.ndarray, vectors: np.ndarray, is_user: bool) -> pa.RecordBatch:
-        batch = vector_batch("entity_id", entity_ids, vectors)
-        return batch.append_column("is_user", pa.repeat(is_user, len(batch)))
-
-    batches = list(batches)
-    if not batches:
-        return
-    rows = pa.Table.from_batches(batches)
-    users = rows.filter(pc.field("sample_no").is_null()).sort_by("user_id")
-    triples = rows.filter(pc.field("sample_no").is_valid()).sort_by("sample_no")
-    user_ids, user_vectors = users["user_id"].to_numpy(), as_matrix(users["factors"]).copy()
-    if len(triples):
-        moved, pairs = np.unique(as_matrix(triples["movie_ids"]), return_inverse=True)
-        before = movies[np.searchsorted(ids, moved)]
-        after, owners = before.copy(), np.searchsorted(user_ids, triples["user_id"].to_numpy())
-        pull = _descend(user_vectors, after, owners, pairs.reshape(-1, 2), **settings)
-        yield result(moved, np.hstack([after - before, pull, -np.expm1(-pull)]), False)
-    yield result(user_ids, user_vectors, True)
+    """Each block after the epoch, with a report on every movie that it moved."""
+    for block, user_ids, liked, factors in each_block(batches, "user_ids", "liked", "factors"):
+        users = as_matrix(factors).copy()
+        owners, pairs = draw.triples(epoch, block, liked)
+        moved, pairs = np.unique(pairs, return_inverse=True)
+        before = movies[np.searchsorted(movie_nos, moved)].reshape(len(moved), users.shape[1] + 1)
+        after = before.copy()
+        pull = _descend(users, after, owners, pairs.reshape(-1, 2), rate, penalty)
+
+        arrays = {"user_ids": user_ids, "liked": liked, "factors": matrix_column(users)}
+        state = {name: pa.ListArray.from_arrays([0, len(users)], v) for name, v in arrays.items()}
+        changes = report(np.hstack([after - before, pull, -np.expm1(-pull)]), moved)
+        yield pa.record_batch({"block": pa.array([block], pa.int32())} | state | changes)
 
 
 def _descend(
@@ -168,7 +151,7 @@ def _descend(
     """
     pull = np.zeros((len(movies), 2))
     # Steps of one batch do not see each other, so few of them should fall on the same vector.
-    size = min(_LARGEST_STEP_BATCH, 4 * len(np.unique(owners)), 2 * len(movies))
+    size = min(_LARGEST_STEP_BATCH, 4 * len(np.unique(owners)), 2 * len(movies)) or 1
     for start in range(0, len(owners), size):
         who, (liked, other) = owners[start : start + size], pairs[start : start + size].T
         taste = np.column_stack([users[who], np.ones(len(who))])
@@ -186,9 +169,10 @@ def _descend(
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
-    """``matrix[rows] += steps`` where rows repeat; ``add.at`` is fast only on flat arrays."""
+    """``matrix[rows] += steps``, where rows may repeat."""
     cells = rows[:, None] * matrix.shape[1] + np.arange(matrix.shape[1])
-    np.add.at(matrix.reshape(-1), cells.ravel(), steps.ravel())
+    # add.at is fast only on flat arrays of numpy's own float64, which unpickled arrays are not.
+    np.add.at(matrix.reshape(-1).view(np.float64), cells.ravel(), steps.ravel().view(np.float64))
 
 
 def _merge_changes(movies: np.ndarray, reports: np.ndarray) -> np.ndarray:

@@ -9,8 +9,8 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.functions.scores import min_max_scaled
 from reelsift.operators.interactions import TrainingData
+from reelsift.operators.ordering import spread_by
 from reelsift.operators.retrieval.lists import USER_LISTS, merge_lists
 from reelsift.operators.retrieval.popularity import PopularityModel
 from reelsift.operators.retrieval.similarity import SimilarityModel
@@ -19,7 +19,6 @@ from reelsift.schema import MissingModelError, require_positive
 from reelsift.session import concurrently
 from reelsift.sources.files import read_json, write_json
 from reelsift.sources.models import require_model
-from reelsift.sources.scratch import materialize
 
 
 class RetrievalModel(Protocol):
@@ -48,34 +47,33 @@ def check_weights(retrievers: Sequence, weights: Sequence[float]) -> None:
 
 
 def blend(lists: DataFrame, weights: Sequence[float], count: int) -> DataFrame:
-    """Merge stored lists, each marked with the ``source_no`` that indexes its weight.
+    """Merge lists, each marked with the ``source_no`` that indexes its weight.
 
     Scores are scaled to 0..1 per source over all the users at hand, so a user's result depends on
     who else is in the batch. A source of weight 0 adds neither scores nor movies.
     """
     require_positive(count=count)
-    weighted = lists.withColumn("weight", F.get(F.lit(list(map(float, weights))), "source_no"))
-    weighted = weighted.where("weight > 0")
-    ranges = weighted.groupBy("source_no").agg(
-        F.min(F.array_min("scores")).alias("low"), F.max(F.array_max("scores")).alias("high")
-    )
-    shares = F.transform(
-        "scores", lambda score: F.col("weight") * min_max_scaled(score, F.col("low"), F.col("high"))
+    weight = F.get(F.lit(list(map(float, weights))), "source_no")
+    by_user = spread_by(lists.where(weight > 0), "user_id")
+    # The ranges are made to use every column. They then read the same shuffle as the merge, so the
+    # lists are computed once without being stored.
+    scores = F.when(F.size("movie_ids") > 0, F.col("scores"))
+    ranges = by_user.groupBy("source_no").agg(
+        F.array(F.min(F.array_min(scores)), F.max(F.array_max(scores)), weight).alias("scale")
     )
     # There is at most one range per weight.
-    scaled = weighted.join(F.broadcast(ranges), "source_no").withColumn("scores", shares)
-    return merge_lists(scaled, count)
+    return merge_lists(by_user.join(F.broadcast(ranges), "source_no"), count, scale=F.col("scale"))
 
 
 def gather_lists(models: Sequence[RetrievalModel], audience: DataFrame, count: int) -> DataFrame:
-    """The lists of all models in one stored table for ``blend``."""
+    """The lists of all models in one table for ``blend``."""
     spark = audience.sparkSession
     lists = concurrently(spark, *(partial(model.lists, audience, count) for model in models))
     numbered = (
         rows.select("user_id", "movie_ids", "scores", F.lit(no).alias("source_no"))
         for no, rows in enumerate(lists or [spark.createDataFrame([], USER_LISTS)])
     )
-    return materialize(reduce(DataFrame.union, numbered))
+    return reduce(DataFrame.union, numbered)
 
 
 @dataclass(frozen=True)

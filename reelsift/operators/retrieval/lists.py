@@ -10,7 +10,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.arrays import best_positions, each_row, ragged_column
@@ -48,19 +48,24 @@ def unpack(lists: DataFrame, first: int | None = None) -> DataFrame:
     )
 
 
-def merge_lists(lists: DataFrame, count: int, owner: str = "user_id") -> DataFrame:
+def merge_lists(
+    lists: DataFrame, count: int, owner: str = "user_id", scale: Column | None = None
+) -> DataFrame:
     """Add up the scores in each owner's lists by movie, and keep the best ``count``.
 
-    ``list_counts`` tells in how many of the lists each kept movie stood.
+    ``list_counts`` tells in how many of the lists each kept movie stood. A ``scale`` of
+    ``array(low, high, weight)`` first maps a list's scores from that range to 0..weight.
     """
 
     def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, rows in groupby(each_row(batches, owner, "movie_ids", "scores"), itemgetter(0)):
-            ids, sums, counts = _sum_by_id((ids, scores) for _, ids, scores in rows)
+        rows = each_row(batches, owner, "movie_ids", "scores", "scale")
+        for key, owned in groupby(rows, itemgetter(0)):
+            ids, sums, counts = _sum_by_id((ids, _scaled(*rest)) for _, ids, *rest in owned)
             best = best_positions(ids, sums, count)
             yield key, ids[best], sums[best], counts[best].astype(np.int32)
 
-    together = spread_by(lists.select(owner, "movie_ids", "scores"), owner)
+    scale = F.array().cast("array<double>") if scale is None else scale
+    together = spread_by(lists.select(owner, "movie_ids", "scores", scale.alias("scale")), owner)
     return together.sortWithinPartitions(owner).mapInArrow(
         lambda batches: list_batches(merged(batches), owner),
         f"{owner} bigint, {LIST_COLUMNS}, list_counts array<int>",
@@ -87,6 +92,11 @@ def list_batches(lists: Iterable[tuple], owner: str = "user_id") -> Iterator[pa.
         yield batch(waiting)
 
 
+def _scaled(scores: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Where low equals high, every score gets the full weight. Halving keeps the span finite."""
+    return np.interp(scores / 2, scale[:2] / 2, (0.0, scale[2])) if len(scale) else scores
+
+
 def _sum_by_id(lists: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fold a few lists at a time, so that memory holds the distinct ids and little more."""
     folded = []

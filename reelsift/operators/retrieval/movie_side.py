@@ -1,7 +1,7 @@
 """The movie vectors of an iterative fit, and how they reach the tasks that work on users.
 
 Vectors that pass the size check are broadcast for each pass. Beyond it they stay a table, and each
-block of users is joined with just the vectors that it names. A fit sees no difference.
+block of users is joined with just the vectors that it needs. A fit sees no difference.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -10,29 +10,26 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from reelsift.functions.arrays import as_matrix, matrix_column
-from reelsift.operators.linear_algebra import (
-    ARRAY_ENTRIES,
-    collect_sum,
-    sum_vectors,
-    summed_entries,
-)
+
+from reelsift.functions.arrays import as_matrix, vector_batch
+from reelsift.operators.linear_algebra import REPORT, collect_sums, report_sum, sums_table
 from reelsift.operators.retrieval.search import cogroup_batches
-from reelsift.session import shard_count
+from reelsift.session import shard_count, task_count
 from reelsift.sources.scratch import materialize
 
-MOVIE_VECTORS = "movie_id bigint, factors array<double>"
-
-# Works on user rows, given ascending movie ids that include the rows' own, and their vectors.
+# Works on user rows, given ascending movie ids that include those it needs, and their vectors.
 BlockWork = Callable[[Iterable[pa.RecordBatch], np.ndarray, np.ndarray], Iterable[pa.RecordBatch]]
 # Gives new vectors from the old ones and the sums of what the blocks reported, row by row.
 UpdateRule = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def vector_batch(key: str, ids: np.ndarray | pa.Array, vectors: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({key: ids, "factors": matrix_column(vectors)})
+@dataclass(frozen=True)
+class UserBlocks:
+    """User ``rows`` in ``count`` bounded blocks. ``needs`` pairs each ``block`` with its movies."""
+
+    rows: DataFrame
+    needs: Callable[[], DataFrame]
+    count: int
 
 
 @dataclass(frozen=True)
@@ -45,14 +42,17 @@ class BroadcastVectors:
         rows = pa.Table.from_batches([vector_batch("movie_id", self.ids, self.vectors)])
         return self.spark.createDataFrame(rows)
 
-    def map_blocks(self, users: DataFrame, work: BlockWork, schema: str) -> DataFrame:
+    def map_blocks(self, users: UserBlocks, work: BlockWork, schema: str) -> DataFrame:
+        """The rows stay where they are, and one call of ``work`` takes a whole partition."""
         shared = self.spark.sparkContext.broadcast((self.ids, self.vectors))
-        return users.mapInArrow(lambda batches: work(batches, *shared.value), schema)
+        return users.rows.mapInArrow(lambda batches: work(batches, *shared.value), schema)
 
-    def updated(self, reports: DataFrame, width: int, rule: UpdateRule) -> "BroadcastVectors":
-        ids, sums = _by_id(sum_vectors(reports, "movie_id", width).toArrow())
+    def updated(
+        self, reports: DataFrame, most_reports: int, width: int, rule: UpdateRule
+    ) -> "BroadcastVectors":
+        ids, sums = collect_sums(reports, most_reports, len(self.ids), width)
         vectors, rows = self.vectors.copy(), np.searchsorted(self.ids, ids)
-        vectors[rows] = rule(vectors[rows], sums.reshape(len(ids), width))
+        vectors[rows] = rule(vectors[rows], sums)
         return replace(self, vectors=vectors)
 
     def times(self, matrix: np.ndarray) -> "BroadcastVectors":
@@ -65,61 +65,70 @@ class BroadcastVectors:
 @dataclass(frozen=True)
 class JoinedVectors:
     rows: DataFrame
+    count: int
     width: int
 
     def table(self) -> DataFrame:
         return self.rows
 
-    def map_blocks(self, users: DataFrame, work: BlockWork, schema: str) -> DataFrame:
-        named = users.select("block", F.explode("movie_ids").alias("movie_id")).distinct()
-        routed = named.join(self.rows, "movie_id").toDF("movie_id", "block", "factors")
+    def map_blocks(self, users: UserBlocks, work: BlockWork, schema: str) -> DataFrame:
+        routed = users.needs().distinct().join(self.rows, "movie_id")
         return cogroup_batches(
-            users, routed, ["block"], lambda batches, movies: work(batches, *_by_id(movies)), schema
+            users.rows,
+            routed.toDF(*routed.columns),
+            ["block"],
+            lambda batches, movies: work(batches, *_by_id(movies)),
+            schema,
         )
 
-    def updated(self, reports: DataFrame, width: int, rule: UpdateRule) -> "JoinedVectors":
-        sums = sum_vectors(reports, "movie_id", width).withColumnRenamed("factors", "sums")
-        touched = _map_vectors(self.rows.join(sums, "movie_id"), rule, "factors", "sums")
-        untouched = self.rows.join(sums, "movie_id", "left_anti")
-        return replace(self, rows=materialize(touched.unionByName(untouched)))
+    def updated(
+        self, reports: DataFrame, most_reports: int, width: int, rule: UpdateRule
+    ) -> "JoinedVectors":
+        sums = sums_table(reports, "movie_id", self.count, width).toDF("movie_id", "sums")
+
+        def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                vectors = as_matrix(batch["factors"]).copy()
+                rows = np.flatnonzero(batch["sums"].value_lengths())
+                if len(rows):
+                    vectors[rows] = rule(vectors[rows], as_matrix(batch["sums"].take(rows)))
+                yield vector_batch("movie_id", batch["movie_id"], vectors)
+
+        both = self.rows.join(sums, "movie_id", "left")
+        both = both.selectExpr("movie_id", "factors", "coalesce(sums, array()) AS sums")
+        return replace(self, rows=materialize(both.mapInArrow(apply, self.rows.schema)))
 
     def times(self, matrix: np.ndarray) -> "JoinedVectors":
-        rows = _map_vectors(self.rows, lambda vectors: vectors @ matrix, "factors")
-        return JoinedVectors(rows, matrix.shape[1])
+        def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                product = as_matrix(batch["factors"]) @ matrix
+                yield vector_batch("movie_id", batch["movie_id"], product)
+
+        rows = self.rows.mapInArrow(apply, self.rows.schema)
+        return JoinedVectors(rows, self.count, matrix.shape[1])
 
     def gram(self) -> np.ndarray:
         def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = (as_matrix(batch["factors"]) for batch in batches)
-            return summed_entries(part.T @ part for part in parts)
+            return report_sum(part.T @ part for part in parts)
 
-        return collect_sum(self.rows.mapInArrow(of_task, ARRAY_ENTRIES), (self.width, self.width))
+        tasks = task_count(self.rows.sparkSession)
+        reports = self.rows.coalesce(tasks).mapInArrow(of_task, REPORT)
+        return collect_sums(reports, tasks, self.width, self.width)[1]
 
 
 MovieSide = BroadcastVectors | JoinedVectors
 
 
 def movie_side(vectors: DataFrame, movie_count: int, width: int) -> MovieSide:
-    """Hold ``movie_id`` and ``factors`` in the way that their size allows.
-
-    The user rows given to ``map_blocks`` must have a ``block`` of bounded size and the
-    ``movie_ids`` whose vectors they need.
-    """
+    """Hold the ``movie_id`` and ``factors`` of so many movies in the way that their size allows."""
     spark = vectors.sparkSession
     if shard_count(spark, 8 * (width + 1) * movie_count) == 1:
         return BroadcastVectors(spark, *_by_id(vectors.toArrow()))
-    return JoinedVectors(materialize(vectors), width)
+    return JoinedVectors(materialize(vectors), movie_count, width)
 
 
 def _by_id(movies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ids = movies["movie_id"].to_numpy()
     order = np.argsort(ids)
     return ids[order], as_matrix(movies["factors"])[order]
-
-
-def _map_vectors(rows: DataFrame, rule: Callable[..., np.ndarray], *columns: str) -> DataFrame:
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = rule(*(as_matrix(batch[name]) for name in columns))
-            yield vector_batch("movie_id", batch["movie_id"], vectors)
-
-    return rows.mapInArrow(apply, MOVIE_VECTORS)

@@ -1,17 +1,21 @@
 """Retrieval by popularity: the baseline, and the only retriever that serves unknown users."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.functions.arrays import Rows, each_row
 from reelsift.functions.scores import best_first, popularity
 from reelsift.operators.interactions import TrainingData, history_cells
-from reelsift.operators.ordering import spread_by, with_position
-from reelsift.operators.retrieval.lists import pack
+from reelsift.operators.ordering import numbered, spread_by
+from reelsift.operators.retrieval.search import Scorer, best_unseen
 from reelsift.schema import require_positive
 from reelsift.sources.models import TableModel
-from reelsift.sources.scratch import materialize
 
 
 def popularity_chart(cells: DataFrame) -> DataFrame:
@@ -21,7 +25,7 @@ def popularity_chart(cells: DataFrame) -> DataFrame:
         (F.sum("rating_sum") / F.sum("rating_count")).alias("mean_rating"),
     )
     scored = movies.withColumn("score", popularity(F.col("rating_count"), F.col("mean_rating")))
-    ranked = with_position(scored, best_first(rounded=True), "rank_no")
+    ranked, _ = numbered(scored, best_first(rounded=True), "rank_no")
     return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
 
 
@@ -56,10 +60,23 @@ class PopularityModel(TableModel):
         )
 
     def lists(self, audience: DataFrame, count: int) -> DataFrame:
-        return pack(self.recommend(audience, count))
+        """The same movies as ``recommend``, without a row for each on the way."""
+        users = audience.select("user_id", "movie_ids")
+        chart = self.chart.select("rank_no", "movie_id", "score")
+        return best_unseen(users, chart, partial(_chart_scorer, count), count, row_bytes=20)
 
 
 @dataclass(frozen=True)
 class PopularityRetriever:
     def fit(self, data: TrainingData) -> PopularityModel:
-        return PopularityModel(materialize(popularity_chart(history_cells(data.histories))))
+        return PopularityModel(popularity_chart(history_cells(data.histories)))
+
+
+def _chart_scorer(count: int, chart: pa.Table) -> Scorer:
+    _, ids, scores = (column.to_numpy() for column in chart.sort_by("rank_no").columns)
+
+    def score(users: Rows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for _, seen in each_row([users], "user_id", "movie_ids"):
+            yield ids[: count + len(seen)], scores[: count + len(seen)]
+
+    return score

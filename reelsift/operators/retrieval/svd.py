@@ -13,21 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.arrays import each_row
-from reelsift.functions.hashing import bucket_of, normal_vector
+from reelsift.functions.arrays import each_row, vector_batch
+from reelsift.functions.hashing import bucket_of, with_normal_factors
 from reelsift.operators.interactions import TrainingData, rated_movies
-from reelsift.operators.linear_algebra import ARRAY_ENTRIES, collect_sum, summed_entries
-from reelsift.operators.ordering import spread_by
-from reelsift.operators.retrieval.movie_side import (
-    MOVIE_VECTORS,
-    MovieSide,
-    movie_side,
-    vector_batch,
-)
+from reelsift.operators.linear_algebra import REPORT, collect_sums, report, report_sum
+from reelsift.operators.retrieval.movie_side import MovieSide, UserBlocks, movie_side
 from reelsift.operators.retrieval.vectors import FactorModel
 from reelsift.schema import SEED, InvalidDataError, require_positive
-from reelsift.session import block_count, concurrently
-from reelsift.sources.scratch import materialize
+from reelsift.session import block_count, concurrently, task_count
 
 # This share of the top eigenvalue is added to all of them. It moves no eigenvector, and keeps the
 # basis at full rank when the matrix has fewer independent rows than the basis has columns.
@@ -40,7 +33,7 @@ _BLOCK_SHRINK = 16
 class Decomposition:
     """The leading singular values and right singular vectors of a rating matrix."""
 
-    matrix_rows: DataFrame
+    matrix: UserBlocks
     movie_vectors: MovieSide
     singular_values: np.ndarray
     sum_of_squares: float
@@ -53,15 +46,13 @@ class Decomposition:
             "singular_value": self.singular_values,
             "energy_share": shares,
         }
-        return self.matrix_rows.sparkSession.createDataFrame(pa.table(columns))
+        return self.matrix.rows.sparkSession.createDataFrame(pa.table(columns))
 
     def model(self) -> FactorModel:
         """Movies get the singular vectors; users get their ratings projected onto them."""
         schema = "user_id bigint, factors array<double>"
-        users = self.movie_vectors.map_blocks(self.matrix_rows, _user_factors, schema)
-        movies = self.movie_vectors.table().withColumn("bias", F.lit(0.0))
-        writes = (partial(materialize, side) for side in (users, movies))
-        return FactorModel(*concurrently(users.sparkSession, *writes))
+        users = self.movie_vectors.map_blocks(self.matrix, _user_factors, schema)
+        return FactorModel(users, self.movie_vectors.table()).without_bias().materialized()
 
 
 @dataclass(frozen=True)
@@ -91,24 +82,26 @@ class SvdRetriever:
 
         rank = min(self.factors, max(1, min(user_count, movie_count) - 1))
         width = min(movie_count, rank + max(rank, 16))
-        blocks = block_count(spark, _BLOCK_SHRINK * entries)
-        rows = rows.withColumn("block", bucket_of("user_id", blocks))
-        noise = normal_vector(width, 1.0, self.seed, "movie_id")
-        start = spread_by(movies, "movie_id").withColumn("factors", noise)
-        basis = self._converged(rows, movie_side(start, movie_count, width), rank, energy)
-
-        user_gram = basis.map_blocks(rows, _user_gram, ARRAY_ENTRIES)
-        values, rotation = _leading_eigenpairs(collect_sum(user_gram, (width, width)), rank)
-        return Decomposition(rows, basis.times(rotation), np.sqrt(values), energy)
-
-    def _converged(self, rows: DataFrame, basis: MovieSide, rank: int, energy: float) -> MovieSide:
+        blocks = max(task_count(spark), block_count(spark, _BLOCK_SHRINK * entries))
+        rows = rows.coalesce(blocks).withColumn("block", bucket_of("user_id", blocks))
+        matrix = UserBlocks(
+            rows, lambda: rows.select("block", F.explode("movie_ids").alias("movie_id")), blocks
+        )
+        start = movie_side(with_normal_factors(movies, width, 1.0, self.seed), movie_count, width)
+        basis = self._converged(matrix, start, rank, energy)
+
+        reports = basis.map_blocks(matrix, _user_gram, REPORT)
+        values, rotation = _leading_eigenpairs(collect_sums(reports, blocks, width, width)[1], rank)
+        return Decomposition(matrix, basis.times(rotation), np.sqrt(values), energy)
+
+    def _converged(self, matrix: UserBlocks, basis: MovieSide, rank: int, energy: float) -> MovieSide:
         """An orthonormal basis whose span holds the ``rank`` leading singular vectors."""
         gram = basis.gram()
         ridge, before = _RIDGE * energy, np.zeros(rank)
         for _ in range(self.max_passes):
             basis = _orthonormal(basis, gram)
-            products = basis.map_blocks(rows, _there_and_back, MOVIE_VECTORS)
-            basis = basis.updated(products, len(gram), partial(_with_ridge, ridge))
+            products = basis.map_blocks(matrix, _there_and_back, REPORT)
+            basis = basis.updated(products, matrix.count, len(gram), partial(_with_ridge, ridge))
             gram = basis.gram()
             estimates = _leading_eigenpairs(gram, rank)[0] ** 0.25
             if np.all(estimates - before <= self.tolerance * estimates):
@@ -148,12 +141,12 @@ def _there_and_back(batches, ids: np.ndarray, basis: np.ndarray) -> Iterator[pa.
     for columns, means in _matrix_rows(batches, ids):
         products[columns] += np.outer(means, means @ basis[columns])
     touched = products.any(axis=1)
-    yield vector_batch("movie_id", ids[touched], products[touched])
+    yield pa.record_batch(report(products[touched], ids[touched]))
 
 
 def _user_gram(batches, ids: np.ndarray, basis: np.ndarray) -> Iterator[pa.RecordBatch]:
     parts = (_projected(batch, ids, basis) for batch in batches)
-    return summed_entries(part.T @ part for part in parts)
+    return report_sum(part.T @ part for part in parts)
 
 
 def _user_factors(batches, ids: np.ndarray, basis: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -1,73 +1,158 @@
-"""Training triples for pairwise ranking: a user, a movie they like and one that they do not."""
+"""Training triples for pairwise ranking: a user, a movie they like and one that they do not.
 
+Triples outnumber ratings many times over, so they are never stored or shuffled. Users are packed
+into blocks of bounded size once, and a block draws its own triples whenever it is trained. The
+draws depend on the data, the seed and the epoch alone, so a retried task repeats them.
+"""
+
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.hashing import draw_below
-from reelsift.operators.ordering import with_position
-from reelsift.schema import SEED
-from reelsift.session import block_count, concurrently, task_count
+from reelsift.functions.arrays import flat
+from reelsift.functions.hashing import bucket_of, seeded_generator
+from reelsift.operators.ordering import numbered
+from reelsift.session import block_count, concurrently
 from reelsift.sources.scratch import materialize
 
+_FEWEST_BLOCKS = 4
+# What one triple counts toward the entries of a block: its three ids, and the liked pair behind it.
+_ENTRIES_PER_TRIPLE = 4
+_DRAWN = "block int, epoch_no int, sample_no bigint, user_id bigint, positive bigint, negative bigint"
+
 
 @dataclass(frozen=True)
-class TripleSampler:
-    """Users and movies numbered from 1 without gaps, so that a hash can pick one."""
+class TripleDraw:
+    """What a task must know to draw the triples of a block. Movies go by their number from 0."""
 
-    users: DataFrame
-    movies: DataFrame
-    user_count: int
+    trainable_users: np.ndarray
     movie_count: int
+    samples: int
+    seed: int
+
+    def slots(self, epoch: int, block: int) -> range:
+        """The block's share of an epoch: multinomial, as if each triple drew from all users."""
+        if not self.trainable_users[block]:
+            return range(0)
+        shares = self.trainable_users / self.trainable_users.sum()
+        counts = seeded_generator(self.seed, "blocks", epoch).multinomial(self.samples, shares)
+        return range(counts[:block].sum(), counts[: block + 1].sum())
+
+    def triples(self, epoch: int, block: int, liked: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Uniform users, by their place in the block, each with a uniform liked and other movie."""
+        movies, offsets = flat(liked)
+        sizes, random = np.diff(offsets), seeded_generator(self.seed, "triples", epoch, block)
+        trainable = np.flatnonzero((sizes > 0) & (sizes < self.movie_count))
+        users = random.choice(trainable, len(self.slots(epoch, block)))
+        positives = movies[offsets[users] + random.integers(sizes[users])]
+
+        # The n-th movie that a user does not like lies one further for each liked one before it,
+        # so no draw is ever rejected. Shifting each user apart lets one search serve them all.
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        others_before = movies - (np.arange(len(movies)) - offsets[owners])
+        nth = random.integers(self.movie_count - sizes[users])
+        ends = np.searchsorted(
+            owners * self.movie_count + others_before, users * self.movie_count + nth, side="right"
+        )
+        return users, np.column_stack([positives, nth + ends - offsets[users]])
+
+    def table(self, blocks: DataFrame, epochs: Iterable[int]) -> DataFrame:
+        """The triples of ``blocks`` as rows, numbered so that the blocks interleave evenly."""
+        golden_section = min(int(0.618034 * self.samples), (1 << 62) // self.samples)
+        stride = next(step for step in count(golden_section) if math.gcd(step, self.samples) == 1)
+
+        def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, user_ids, liked in each_block(batches, "user_ids", "liked"):
+                for epoch in epochs:
+                    users, pairs = self.triples(epoch, block, liked)
+                    slots = self.slots(epoch, block).start + np.arange(len(users))
+                    columns = {
+                        "block": np.full(len(users), block, np.int32),
+                        "epoch_no": np.full(len(users), epoch, np.int32),
+                        "sample_no": slots * stride % self.samples + 1,
+                        "user_id": user_ids.take(users),
+                        "positive": pairs[:, 0],
+                        "negative": pairs[:, 1],
+                    }
+                    yield pa.record_batch(columns)
+
+        return blocks.select("block", "user_ids", "liked").mapInArrow(rows, _DRAWN)
+
+
+@dataclass(frozen=True)
+class TripleSource:
+    """Users packed for training, and movies with their ``movie_no`` from 0.
+
+    A row of ``blocks`` holds its ascending ``user_ids``, and beside them each user's ``factors``
+    and the ascending numbers of their ``liked`` movies.
+    """
+
+    blocks: DataFrame
+    movies: DataFrame
     liked_count: int
+    draw: TripleDraw
 
     @classmethod
-    def of(cls, liked: DataFrame, movies: DataFrame) -> "TripleSampler":
-        """From distinct liked pairs and the distinct movies that may be drawn.
+    def of(
+        cls,
+        liked: DataFrame,
+        users: DataFrame,
+        movies: DataFrame,
+        width: int,
+        min_samples: int,
+        seed: int,
+    ) -> "TripleSource":
+        """From distinct liked pairs among the given users, who have ``width`` factors, and movies.
 
-        A user who likes every movie has nothing to contrast them with, and is never drawn.
+        An epoch grows with the data: it has as many triples as there are liked pairs, and at least
+        ``min_samples``. Users who like no movie, or every movie, are never drawn.
         """
-        movies = materialize(with_position(movies.select("movie_id"), ["movie_id"], "movie_no"))
-        movie_count = movies.count()
-        pairs = liked.join(movies, "movie_id")
-        users = pairs.groupBy("user_id").agg(F.sort_array(F.collect_list("movie_no")).alias("liked"))
-        users, liked_count = concurrently(
-            movies.sparkSession,
-            lambda: with_position(users.where(F.size("liked") < movie_count), ["user_id"], "user_no"),
-            pairs.count,
-        )
-        return cls(users, movies, users.count(), movie_count, liked_count)
-
-    def samples_per_epoch(self, at_least: int) -> int:
-        """An epoch grows with the data: it has as many triples as there are liked pairs."""
-        return max(at_least, self.liked_count)
-
-    def draw(self, epochs: range, samples: int, seed: int = SEED) -> DataFrame:
-        """Independent triples: a uniform user, then a uniform liked and a uniform other movie."""
-        spark = self.users.sparkSession
-        total = len(epochs) * samples if self.user_count else 0
-        slots = spark.range(total, numPartitions=max(task_count(spark), block_count(spark, total)))
-        slots = slots.select(
-            F.expr(f"CAST(id DIV {samples} + {epochs.start} AS int)").alias("epoch_no"),
-            (F.col("id") % samples + 1).alias("sample_no"),
+        spark = liked.sparkSession
+        (movies, movie_count), liked_count, user_count = concurrently(
+            spark, lambda: numbered(movies, ["movie_id"], "movie_no", 0), liked.count, users.count
         )
+        samples = max(min_samples, liked_count)
+        entries = _ENTRIES_PER_TRIPLE * samples + width * user_count
+        trainable = np.zeros(max(_FEWEST_BLOCKS, block_count(spark, entries)), np.int64)
 
-        def pick(among: Column | int, purpose: str) -> Column:
-            return draw_below(among, seed, purpose, "epoch_no", "sample_no") + 1
-
-        liked = F.col("liked")
-        # The n-th movie that a user does not like lies one further for each liked one before it,
-        # so no draw is ever rejected.
-        skipped = F.filter(liked, lambda movie_no, earlier: movie_no - earlier <= F.col("nth_other"))
-        triples = (
-            slots.withColumn("user_no", pick(max(1, self.user_count), "user"))
-            .join(self.users, "user_no")
-            .withColumn("positive_no", F.element_at(liked, pick(F.size(liked), "liked").cast("int")))
-            .withColumn("nth_other", pick(self.movie_count - F.size(liked), "other"))
-            .withColumn("negative_no", F.col("nth_other") + F.size(skipped))
+        likes = liked.join(movies.select("movie_id", "movie_no"), "movie_id").groupBy("user_id")
+        likes = likes.agg(F.sort_array(F.collect_list("movie_no")).alias("liked"))
+        member = F.struct("user_id", F.coalesce("liked", F.array()).alias("liked"), "factors")
+        blocks = materialize(
+            users.join(likes, "user_id", "left")
+            .withColumn("block", bucket_of("user_id", len(trainable)))
+            .repartitionById(len(trainable), "block")
+            .groupBy("block")
+            .agg(
+                F.sort_array(F.collect_list(member)).alias("users"),
+                F.count_if(F.size("liked").between(1, movie_count - 1)).alias("trainable"),
+            )
+            .selectExpr(
+                "block", "users.user_id AS user_ids", "users.liked", "users.factors", "trainable"
+            )
         )
+        sizes = blocks.select("block", "trainable").toArrow()
+        trainable[sizes["block"].to_numpy()] = sizes["trainable"].to_numpy()
+        draw = TripleDraw(trainable, movie_count, samples, seed)
+        return cls(blocks.drop("trainable"), movies, liked_count, draw)
+
+    def triples(self, epochs: range) -> DataFrame:
+        """The very triples that training draws in those epochs."""
+        rows = self.draw.table(self.blocks, epochs)
         for role in ("positive", "negative"):
-            ids = self.movies.toDF(f"{role}_id", f"{role}_no")
-            triples = triples.join(ids, f"{role}_no", "left")
-        return triples.select("epoch_no", "sample_no", "user_id", "positive_id", "negative_id")
+            ids = self.movies.selectExpr(f"movie_no AS {role}", f"movie_id AS {role}_id")
+            rows = rows.join(ids, role, "left")
+        return rows.select("epoch_no", "sample_no", "user_id", "positive_id", "negative_id")
+
+
+def each_block(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+    """Within a task: each block's number, and its arrays of the given names."""
+    for batch in batches:
+        for row, block in enumerate(batch["block"].to_pylist()):
+            yield block, *(batch[name][row].values for name in columns)

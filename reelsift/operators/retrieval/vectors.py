@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from reelsift.functions.arrays import Rows, as_matrix
 from reelsift.functions.scores import is_finite
 from reelsift.operators.interactions import rating_matrix, user_histories
-from reelsift.operators.linear_algebra import sum_vectors
 from reelsift.operators.retrieval.search import Scorer, best_unseen
 from reelsift.sources.models import TableModel
 
@@ -65,8 +64,9 @@ def fold_in_lists(ratings: DataFrame, movie_vectors: DataFrame, count: int) -> D
     same projection that gives the user factors of a truncated SVD.
     """
     rated = rating_matrix(ratings).join(movie_vectors, "movie_id")
-    weighted = rated.withColumn("factors", F.transform("factors", lambda x: x * F.col("mean_rating")))
-    users = sum_vectors(weighted, "user_id", vector_width(movie_vectors))
+    sums = (f"sum(mean_rating * factors[{slot}])" for slot in range(vector_width(movie_vectors)))
+    projection = F.expr(f"array({', '.join(sums)})").cast("array<double>")
+    users = rated.groupBy("user_id").agg(projection.alias("factors"))
     return FactorModel(users, movie_vectors).without_bias().lists(user_histories(ratings), count)
 
 

@@ -18,13 +18,9 @@ class Split:
     train: DataFrame
     test: DataFrame
 
-    def rows(self) -> DataFrame:
-        """Both sides in one table, told apart by ``side``."""
-        train = self.train.withColumn("side", F.lit(TRAIN))
-        return train.unionByName(self.test.withColumn("side", F.lit(TEST)))
-
     @classmethod
     def from_rows(cls, rows: DataFrame) -> "Split":
+        """From one table with a ``side``, such as a stored copy of ``split_rows``."""
         return cls(*(rows.where(F.col("side") == side).drop("side") for side in (TRAIN, TEST)))
 
 
@@ -43,18 +39,31 @@ def withheld_ratings(ratings: DataFrame, test_count: int = 1, min_train: int = 2
     return latest.withColumn("side", side).where("side IS NOT NULL").drop("recency")
 
 
-def temporal_split(ratings: DataFrame, test_count: int = 1, min_train: int = 2) -> Split:
-    """Hold out each user's last ``test_count`` clean ratings, by time and then by movie id.
+def with_sides(ratings: DataFrame, test_count: int = 1, min_train: int = 2) -> DataFrame:
+    """Every clean rating with its ``side``: 'train', 'test' or 'short_history'.
 
-    Users who would keep fewer than ``min_train`` ratings leave both sides. The train side is
-    found by a join on the whole event key, which is unique and so has no hot values.
+    Each user's last ``test_count`` ratings, by time and then by movie id, are for testing. Users
+    who would keep fewer than ``min_train`` have too short a history for either side. Sides are
+    attached by a join on the whole event key, which is unique and so has no hot values.
     """
+    withheld = withheld_ratings(ratings, test_count, min_train).select(*EVENT, "side")
+    return ratings.join(withheld, EVENT, "left").fillna({"side": TRAIN})
+
+
+def split_rows(ratings: DataFrame, test_count: int = 1, min_train: int = 2) -> DataFrame:
+    """The train and test events in one table, for storing."""
+    sides = with_sides(ratings.select(*EVENT, "rating"), test_count, min_train)
+    return sides.where(F.col("side") != SHORT_HISTORY)
+
+
+def temporal_split(ratings: DataFrame, test_count: int = 1, min_train: int = 2) -> Split:
+    """The train and test events as two lazy plans, of which the second needs no join."""
     events = ratings.select(*EVENT, "rating")
     withheld = withheld_ratings(events, test_count, min_train)
-    return Split(
-        train=events.join(withheld, EVENT, "left_anti"),
-        test=withheld.where(F.col("side") == TEST).drop("side"),
-    )
+    # A left join shares the shuffle that cleaned the ratings; an anti join would be moved below it.
+    sides = events.join(withheld.drop("rating"), EVENT, "left")
+    test = withheld.where(F.col("side") == TEST)
+    return Split(train=sides.where("side IS NULL").drop("side"), test=test.drop("side"))
 
 
 def temporal_leaks(split: Split) -> DataFrame:

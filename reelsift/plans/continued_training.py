@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from reelsift.operators.interactions import liked_pairs
 from reelsift.operators.retrieval.bpr import BprRetriever
-from reelsift.operators.retrieval.triples import TripleSampler
 from reelsift.operators.retrieval.vectors import FactorModel
+from reelsift.sources.scratch import materialize, scratch_scope
 from reelsift.sources.store import VersionedFolder
 
 
@@ -22,8 +22,15 @@ class ContinuedTraining:
         self.spark = ratings.sparkSession
         self.start, self.settings = start, settings
         self.saved = VersionedFolder(self.spark, folder)
-        liked = liked_pairs(ratings, settings.liked_rating).join(start.users, "user_id", "left_semi")
-        self.sampler = TripleSampler.of(liked, start.movies)
+        self.liked = materialize(
+            liked_pairs(ratings, settings.liked_rating)
+            .join(start.users, "user_id", "left_semi")
+            .join(start.movies, "movie_id", "left_semi")
+        )
+        digest = self.liked.selectExpr("count(*)", "bit_xor(xxhash64(user_id, movie_id))").first()
+        self.signature = f"{replace(settings, epochs=1)} on {tuple(digest)}"
+        if self.saved.record().get("signature", self.signature) != self.signature:
+            raise ValueError(f"{folder} holds a training run on other ratings or settings")
 
     @property
     def epochs_done(self) -> int:
@@ -38,15 +45,12 @@ class ContinuedTraining:
 
     def run(self, stop_after: int | None = None) -> None:
         """Train the remaining epochs, or those up to ``stop_after``."""
-        sampler, last = self.sampler, min(stop_after or self.settings.epochs, self.settings.epochs)
-        sizes = sampler.user_count, sampler.movie_count, sampler.liked_count
-        signature = f"{replace(self.settings, epochs=1)} on {sizes}"
-        if self.saved.record().get("signature", signature) != signature:
-            raise ValueError(f"{self.saved.path} holds a training run on other data or settings")
-        if self.epochs_done >= last:
+        done, last = self.epochs_done, min(stop_after or self.settings.epochs, self.settings.epochs)
+        if done >= last:
             return
         settings = replace(self.settings, epochs=last)
-        for epoch in settings.train(self.model(), sampler, self.epochs_done):
-            name = self.saved.new_name()
-            epoch.model().save(self.saved.resolve(name))
-            self.saved.publish({"folder": name, "epoch": epoch.number, "signature": signature})
+        with scratch_scope():
+            for epoch in settings.train(settings.starting_from(self.model(), self.liked), done):
+                name = self.saved.new_name()
+                epoch.model().save(self.saved.resolve(name))
+                self.saved.publish({"folder": name, "epoch": epoch.number, "signature": self.signature})

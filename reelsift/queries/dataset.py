@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.operators.cleaning import clean_movies, clean_ratings
 from reelsift.operators.features import FeatureModel
-from reelsift.operators.interactions import TrainingData, liked_pairs
+from reelsift.operators.interactions import liked_pairs
 from reelsift.operators.retrieval.vectors import FactorModel, usable_vectors
-from reelsift.operators.splitting import Split, temporal_split
+from reelsift.operators.splitting import Split, split_rows, temporal_split
 from reelsift.sources.files import require_path
 from reelsift.sources.scratch import materialize, scratch_folder
 
@@ -46,7 +46,7 @@ class Dataset:
     @cached_property
     def stored_split(self) -> Split:
         """The split written out, for a query that reads it several times."""
-        return Split.from_rows(materialize(self.split.rows()))
+        return Split.from_rows(materialize(split_rows(self.clean())))
 
     @cached_property
     def relevant(self) -> DataFrame:

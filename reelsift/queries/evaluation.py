@@ -9,7 +9,7 @@ from reelsift.operators.interactions import TrainingData, liked_pairs
 from reelsift.operators.retrieval.lists import unpack
 from reelsift.operators.retrieval.popularity import PopularityRetriever
 from reelsift.operators.retrieval.similarity import SimilarityRetriever
-from reelsift.operators.splitting import Split, temporal_split
+from reelsift.operators.splitting import Split, split_rows
 from reelsift.plans import experiments
 from reelsift.queries.dataset import Dataset, output_folder
 from reelsift.queries.feeds import FEED_WEIGHTS
@@ -54,7 +54,7 @@ def popularity_baseline_evaluation(
     spark: SparkSession, data_dir: str, output_dir: str = ""
 ) -> DataFrame:
     """The metrics of popularity alone, which every other model must beat; also written as JSON."""
-    data, relevant = _fit_and_test_sets(Dataset(spark, data_dir).split)
+    data, relevant = _fit_and_test_sets(spark, data_dir)
     model = PopularityRetriever().fit(data)
     ranked, offered = (model.recommend(data.histories, n) for n in (max(K_VALUES), TRAINING_LIST))
     metrics = materialize(mean_metrics(ranked, relevant, offered=offered))
@@ -64,7 +64,7 @@ def popularity_baseline_evaluation(
 
 def evaluate_multi_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The popularity baseline refitted and evaluated with five held-out ratings per user."""
-    data, relevant = _fit_and_test_sets(temporal_split(Dataset(spark, data_dir).clean(), 5))
+    data, relevant = _fit_and_test_sets(spark, data_dir, test_count=5)
     ranked = PopularityRetriever().fit(data).recommend(data.histories, max(K_VALUES))
     return mean_metrics(ranked, relevant).drop("catalog_coverage")
 
@@ -85,7 +85,7 @@ def evaluate_on_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_recall_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many liked held-out movies the first stage retrieves at all: the bound on any ranker."""
-    data, relevant = _fit_and_test_sets(Dataset(spark, data_dir).split)
+    data, relevant = _fit_and_test_sets(spark, data_dir)
     audience = data.histories.join(relevant, "user_id", "left_semi")
     popular, similar = concurrently(
         spark,
@@ -98,11 +98,13 @@ def candidate_recall_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item-similarity retrieval evaluated with 20, 50 and 100 neighbors per movie."""
-    data, relevant = _fit_and_test_sets(Dataset(spark, data_dir).split)
+    data, relevant = _fit_and_test_sets(spark, data_dir)
     return experiments.sweep_neighbor_counts(data, relevant, (20, 50, 100), TRAINING_LIST)
 
 
-def _fit_and_test_sets(split: Split) -> tuple[TrainingData, DataFrame]:
+def _fit_and_test_sets(
+    spark: SparkSession, data_dir: str, test_count: int = 1
+) -> tuple[TrainingData, DataFrame]:
     """What to fit on, and the liked held-out pairs."""
-    stored = Split.from_rows(materialize(split.rows()))
+    stored = Split.from_rows(materialize(split_rows(Dataset(spark, data_dir).clean(), test_count)))
     return TrainingData.of(stored.train), liked_pairs(stored.test)

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from reelsift.operators.interactions import rating_matrix, user_histories
 from reelsift.operators.profiling import audit_ratings, history_quantiles
-from reelsift.operators.splitting import Split, fail_on_leaks, temporal_leaks
+from reelsift.operators.splitting import Split, fail_on_leaks, split_rows, temporal_leaks
 from reelsift.queries.dataset import Dataset
 from reelsift.schema import EVENT, PAIR
+from reelsift.sources.scratch import materialize
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +29,9 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest rating as 'test' and the earlier ones as 'train', checked for leaks."""
-    split = Dataset(spark, data_dir).stored_split
-    fail_on_leaks(split)
-    return split.rows()
+    rows = materialize(split_rows(Dataset(spark, data_dir).clean()))
+    fail_on_leaks(Split.from_rows(rows))
+    return rows
 
 
 def temporal_leakage_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

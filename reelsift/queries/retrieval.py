@@ -22,7 +22,6 @@ from reelsift.operators.retrieval.vectors import FactorModel, fold_in_lists, usa
 from reelsift.plans.continued_training import ContinuedTraining
 from reelsift.plans.serving import FirstStage, PopularityService, deliver
 from reelsift.queries.dataset import IMPORTED_VECTOR_WIDTH, Dataset, output_folder
-from reelsift.session import concurrently
 from reelsift.sources.scratch import materialize
 
 TRAINING_LIST, SERVING_LIST, SHOWN, NEIGHBORS = 500, 100, 10, 100
@@ -70,7 +69,8 @@ def item_similarity_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svd_factors(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """64 latent factors per user and movie from a truncated SVD, saved for later scoring."""
-    return _saved_factors(SvdRetriever(), _training_data(spark, data_dir), output_dir).entities()
+    model = _saved_factors(SvdRetriever(), _training_data(spark, data_dir), output_dir)
+    return model.entities().drop("bias")
 
 
 def svd_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:

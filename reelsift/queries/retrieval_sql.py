@@ -17,11 +17,12 @@ _POPULARITY = """
     )"""
 
 _USABLE = "len(factors) = 32 AND len([x FOR x IN factors IF isfinite(x)]) = 32"
-_USABLE_MOVIES = f"""
-    usable_movies AS (
+_USABLE_VECTORS = f"""
+    usable_movies AS MATERIALIZED (
         SELECT movie_id, factors, CASE WHEN isfinite(bias) THEN bias ELSE 0 END AS bias
         FROM movie_vectors WHERE {_USABLE}
-    )"""
+    ),
+    usable_users AS MATERIALIZED (FROM user_vectors WHERE {_USABLE})"""
 
 
 def popular_lists(users: str, count: int) -> tuple:
@@ -60,9 +61,8 @@ def similar_lists(users: str, count: int, name: str = "similar_lists", reach: in
 def _vector_lists(name: str, users: str, count: int, bias: str = "0") -> tuple:
     scored = f"""
         SELECT user_id, movie_id, {bias} + list_dot_product(u.factors, m.factors) AS score
-        FROM (FROM user_vectors SEMI JOIN (FROM {users}) USING (user_id) WHERE {_USABLE}) u,
-             usable_movies m"""
-    return _USABLE_MOVIES, best_unseen(name, scored, count)
+        FROM (FROM usable_users SEMI JOIN {users} USING (user_id)) u, usable_movies m"""
+    return _USABLE_VECTORS, best_unseen(name, scored, count)
 
 
 POPULARITY_SCORES = statement(
@@ -104,7 +104,7 @@ VECTOR_BIAS_CANDIDATES = statement(
 
 FOLD_IN_RECOMMEND = statement(
     LIVE_EVENTS,
-    _USABLE_MOVIES,
+    _USABLE_VECTORS,
     """
     newcomer_cells AS (
         SELECT user_id, movie_id, avg(rating) AS cell

@@ -17,6 +17,11 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has hundreds of stages, and iterative fits and streams repeat theirs. These three keep
+    # generated code compiled from one to the next, and plans quick to build.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -51,8 +56,8 @@ def is_local(spark: SparkSession) -> bool:
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(max(1, len(steps))) as pool:
-        inherit = inheritable_thread_target(spark)
-        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]
 
 

@@ -1,15 +1,18 @@
 """Small files and file listings on any file system that Spark can reach."""
 
 import json
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
 def locate_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, settings = _hadoop(spark.sparkContext)
+    location = path_class(str(path))
+    return location.getFileSystem(settings), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -63,3 +66,8 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     return "/".join(map(str, listing.agg(F.count("*"), F.sum("length"), digest).first()))
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()

@@ -1,14 +1,16 @@
 """Saving and loading fitted state that consists of tables."""
 
+from collections.abc import Callable
 from dataclasses import fields
 from functools import partial
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.schema import MissingModelError
 from reelsift.session import concurrently
 from reelsift.sources.files import exists
+from reelsift.sources.scratch import materialize
 
 
 def require_model(spark: SparkSession, path: str) -> str:
@@ -22,12 +24,18 @@ class TableModel:
 
     def save(self, folder: str) -> None:
         """Write the tables to a folder that does not hold a model yet."""
-        tables = {field.name: getattr(self, field.name) for field in fields(self)}
-        spark = next(iter(tables.values())).sparkSession
-        writes = (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items())
-        concurrently(spark, *writes)
+        self._for_each_table(lambda name, rows: rows.write.parquet(f"{folder}/{name}"))
+
+    def materialized(self) -> Self:
+        """The same model with its tables computed, for repeated use."""
+        return type(self)(*self._for_each_table(lambda name, rows: materialize(rows)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         paths = [require_model(spark, f"{folder}/{field.name}") for field in fields(cls)]
-        return cls(*(spark.read.parquet(path) for path in paths))
+        return cls(*concurrently(spark, *(partial(spark.read.parquet, path) for path in paths)))
+
+    def _for_each_table(self, action: Callable[[str, DataFrame], object]) -> list:
+        tables = [(field.name, getattr(self, field.name)) for field in fields(self)]
+        spark = tables[0][1].sparkSession
+        return concurrently(spark, *(partial(action, *table) for table in tables))

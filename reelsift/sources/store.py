@@ -9,8 +9,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelsift.sources.files import exists, read_json, rename_new, write_json
@@ -134,22 +133,20 @@ class StoredTable:
         return self._newest(changes).unionByName(untouched)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        is_newest = F.col("folder_no") == F.max("folder_no").over(Window.partitionBy(*self.key))
-        return rows.withColumn("is_newest", is_newest).where("is_newest").select(self.schema.names)
+        is_newest = f"folder_no = max(folder_no) OVER (PARTITION BY {', '.join(self.key)}) AS newest"
+        return rows.selectExpr(*self.schema.names, is_newest).where("newest").drop("newest")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         parts = [self._load([name]) for name in folders] or [self._load([])]
-        numbered = (part.withColumn("folder_no", F.lit(no)) for no, part in enumerate(parts))
+        numbered = (part.selectExpr("*", f"{no} AS folder_no") for no, part in enumerate(parts))
         return reduce(DataFrame.union, numbered)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            return self.spark.range(0).limit(0).to(self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self.log.resolve, folders))
 
     def _write(self, rows: DataFrame) -> str:
         name = self.log.new_name()
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        typed.write.parquet(self.log.resolve(name))
+        rows.selectExpr(*self.schema.names).to(self.schema).write.parquet(self.log.resolve(name))
         return name
