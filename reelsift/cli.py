@@ -2,6 +2,7 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 from importlib import import_module
 from pathlib import Path
@@ -20,6 +21,8 @@ from reelsift.streaming.runner import run_to_end
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("reelsift").setLevel(logging.INFO)
     print(options.run(SparkSession.getActiveSession() or build_session(), options))
 
 

@@ -35,15 +35,14 @@ def seeded_generator(seed: int, purpose: str, *values: int) -> np.random.Generat
     return np.random.default_rng(np.array(words, np.int64).view(np.uint32))
 
 
-def with_normal_factors(ids: DataFrame, width: int, deviation: float, seed: int) -> DataFrame:
-    """Give each id of a one-column table ``factors``: independent normal numbers around 0."""
-    (key,) = ids.columns
+def with_normal_factors(rows: DataFrame, key: str, width: int, deviation: float, seed: int) -> DataFrame:
+    """Give each row ``factors``: independent normal numbers around 0, drawn from its ``key``."""
 
     def draw(owners: pa.Array) -> pa.Array:
         generators = (seeded_generator(seed, key, owner) for owner in owners.to_pylist())
         return ragged_column([random.normal(0.0, deviation, width) for random in generators])
 
-    return ids.withColumn("factors", F.arrow_udf(draw, "array<double>")(key))
+    return rows.withColumn("factors", F.arrow_udf(draw, "array<double>")(key))
 
 
 def bucket_of(column: str, buckets: int) -> Column:

@@ -21,7 +21,7 @@ def at_least(value: Column, threshold: float) -> Column:
     return is_finite(value) & (value >= threshold)
 
 
-def share(part: Column, whole: Column) -> Column:
+def share(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, and 0 where either is missing or the whole is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.scores import at_least
 from reelsift.functions.text import genre_list
+from reelsift.scaling.joins import join_lookup
 from reelsift.schema import EVENT, MIN_RATING, require_columns
 
 
@@ -32,7 +33,13 @@ def valid_ratings(ratings: DataFrame, min_rating: float = MIN_RATING) -> DataFra
 def in_catalog(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """The rows whose movie the catalog knows."""
     require_columns(movies, ["movie_id"], "movies")
-    return rows.join(movies.select("movie_id"), "movie_id", "left_semi").select(rows.columns)
+    return join_lookup(rows, movies.select("movie_id"), "movie_id", "left_semi").select(rows.columns)
+
+
+def with_known(rows: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add ``known``: whether the catalog knows the row's movie."""
+    known = movies.select("movie_id").distinct().withColumn("known", F.lit(True))
+    return join_lookup(rows, known, "movie_id", "left").fillna({"known": False})
 
 
 def keep_last(rows: DataFrame, key: Sequence[str]) -> DataFrame:

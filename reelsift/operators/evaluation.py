@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.scores import position_gain, share
-from reelsift.operators.ordering import for_each_value, top_k
+from reelsift.scaling.ordering import for_each_value, top_k
 from reelsift.schema import PAIR, require_positive
 
 METRICS = ("precision_at_k", "recall_at_k", "ndcg_at_k", "hit_rate_at_k")
@@ -59,16 +59,23 @@ def mean_metrics(
     users = _metrics_of_users_with_hits(ranked, relevant, k_values, by)
     sums = users.groupBy(*by, "k").agg(*(F.sum(name).alias(name) for name in METRICS))
     report = report.withColumn("k", _every_k(k_values)).join(sums, [*by, "k"], "left")
-    means = (share(F.col(name), F.col("evaluated_users")).alias(name) for name in METRICS)
+    means = (share(name, "evaluated_users").alias(name) for name in METRICS)
     report = report.select("*", evaluated_users(relevant))
     return report.select(*by, "k", *means, "evaluated_users", "catalog_coverage")
 
 
 def evaluate_scores(
-    scored: DataFrame, relevant: DataFrame, k_values: Sequence[int] = K_VALUES, by: Sequence[str] = ()
+    scored: DataFrame,
+    relevant: DataFrame,
+    k_values: Sequence[int] = K_VALUES,
+    offered: DataFrame | None = None,
 ) -> DataFrame:
-    """``mean_metrics`` of scored candidates, which are ranked once, at the largest k."""
-    return mean_metrics(top_k(scored, largest_k(k_values), by), relevant, k_values, by, scored)
+    """``mean_metrics`` of scored candidates, which are ranked once, at the largest k.
+
+    Coverage is taken from ``offered`` if that is given, which saves a second read of ``scored``.
+    """
+    ranked = top_k(scored, largest_k(k_values))
+    return mean_metrics(ranked, relevant, k_values, offered=scored if offered is None else offered)
 
 
 def largest_k(k_values: Sequence[int]) -> int:

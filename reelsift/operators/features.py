@@ -1,12 +1,17 @@
 """The nine ranking features, from statistics of the training ratings alone."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelsift.functions.scores import share
-from reelsift.sources.models import TableModel
+from reelsift.operators.retrieval.lists import unpack
+from reelsift.scaling.joins import fits_broadcast, join_lookup, narrowed
+from reelsift.schema import PAIR
+from reelsift.session import task_count
+from reelsift.storage.models import TableModel
 
 # The ranker's inputs, in the order in which models and training tables hold them.
 USER_FEATURES = ("user_rating_count", "user_avg_rating")
@@ -14,6 +19,10 @@ MOVIE_FEATURES = ("item_rating_count", "item_avg_rating", "item_popularity_score
 GENRE_FEATURES = ("user_item_genre_overlap", "user_item_genre_jaccard", "user_item_genre_affinity")
 FEATURES = ("candidate_score", *USER_FEATURES, *MOVIE_FEATURES, *GENRE_FEATURES)
 
+# So many genres of a movie are looked up in generated code. Lambda functions are interpreted and
+# several times slower, so they get only the further genres of the few movies that have more.
+_INLINE_GENRES = 4
+
 
 def genre_sets(movies: DataFrame) -> DataFrame:
     """Each clean movie's distinct genres, sorted."""
@@ -22,7 +31,7 @@ def genre_sets(movies: DataFrame) -> DataFrame:
 
 def by_genre(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Each row once for every ``genre`` of its movie."""
-    tagged = rows.join(genre_sets(movies), "movie_id")
+    tagged = join_lookup(rows, genre_sets(movies), "movie_id")
     return tagged.withColumn("genre", F.explode("genre_set")).drop("genre_set")
 
 
@@ -37,8 +46,8 @@ def user_profiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user: the number and mean of their ratings, and ``affinities`` from genre to mean."""
     # A null genre stands for all of a user's ratings, so that one aggregation gives both levels.
     levels = F.array_append(F.coalesce("genre_set", F.array()), F.lit(None).cast("string"))
-    tagged = ratings.join(genre_sets(movies), "movie_id", "left").withColumn("genre", F.explode(levels))
-    means = tagged.groupBy("user_id", "genre").agg(
+    tagged = join_lookup(ratings, genre_sets(movies), "movie_id", "left")
+    means = tagged.withColumn("genre", F.explode(levels)).groupBy("user_id", "genre").agg(
         F.count("*").alias("count"), F.avg("rating").alias("mean")
     )
     overall = F.isnull("genre")
@@ -80,6 +89,8 @@ def overall_stats(ratings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeatureModel(TableModel):
+    """User and movie profiles, and the ``overall`` values that stand in where there is none."""
+
     users: DataFrame
     movies: DataFrame
     overall: DataFrame
@@ -89,33 +100,50 @@ class FeatureModel(TableModel):
         """Lazy plans over the train ratings and the clean catalog."""
         return cls(user_profiles(train, movies), movie_profiles(train, movies), overall_stats(train))
 
+    def for_users(self, users: DataFrame) -> "FeatureModel":
+        """The model for serving a few distinct users, without shuffling the profiles of all."""
+        return replace(self, users=narrowed(self.users, users.select("user_id")))
+
     def transform(self, candidates: DataFrame) -> DataFrame:
         """Replace each candidate's ``score`` by the nine features; its other columns stay."""
-        mean_rating = self.overall.select("mean_rating").scalar()
-        mean_count = self.overall.select("mean_movie_count").scalar()
-
         # The wide user rows are joined last, so that no shuffle carries one per candidate.
-        joined = candidates.join(self.movies, "movie_id", "left").join(self.users, "user_id", "left")
-        tastes = F.transform("genre_set", lambda genre: F.try_element_at("affinities", genre))
-        joined = joined.withColumn("shared", F.array_compact(tastes))
-
-        shared, of_movie, of_user = map(_size_or_zero, ("shared", "genre_set", "affinities"))
-        affinity = F.try_divide(F.aggregate("shared", F.lit(0.0), lambda a, b: a + b), shared)
-        values = (
-            F.col("score"),
-            F.zeroifnull("user_rating_count"),
-            F.coalesce("user_avg_rating", mean_rating),
-            F.coalesce(F.nullifzero("item_rating_count"), mean_count),
-            F.coalesce("item_avg_rating", mean_rating),
-            F.zeroifnull("item_popularity_score"),
-            share(shared, of_movie),
-            share(shared, of_movie + of_user - shared),
-            F.coalesce(affinity, mean_rating),
-        )
-        return joined.select(
-            *(name for name in candidates.columns if name != "score"),
-            *(value.cast("double").alias(name) for name, value in zip(FEATURES, values)),
-        )
+        joined = join_lookup(candidates, self.movies, "movie_id", "left")
+        joined = join_lookup(joined, self.users, "user_id", "left")
+        return self._features(joined, [name for name in candidates.columns if name != "score"])
+
+    def transform_lists(self, lists: DataFrame, in_user_ranges: bool = False) -> DataFrame:
+        """The pair and its nine features for every entry of users' lists.
+
+        Profiles are joined, and the rows partitioned ``in_user_ranges`` if that is asked for, while
+        each list is still one row. Single candidates are then never shuffled.
+        """
+        lists = lists.select("user_id", "movie_ids", "scores")
+        if not fits_broadcast(self.movies):
+            return self.transform(unpack(lists).drop("rank_no"))
+        profiled = lists.join(self.users, "user_id", "left")
+        if in_user_ranges:
+            profiled = profiled.repartitionByRange(task_count(lists.sparkSession), "user_id")
+        return self._features(unpack(profiled).join(F.broadcast(self.movies), "movie_id", "left"), PAIR)
+
+    @cached_property
+    def _fallbacks(self) -> Row:
+        return self.overall.first()
+
+    def _features(self, joined: DataFrame, kept: list[str]) -> DataFrame:
+        mean_rating, mean_count = F.lit(self._fallbacks.mean_rating), F.lit(self._fallbacks.mean_movie_count)
+        values = {
+            "candidate_score": F.col("score"),
+            "user_rating_count": F.zeroifnull("user_rating_count"),
+            "user_avg_rating": F.coalesce("user_avg_rating", mean_rating),
+            "item_rating_count": F.coalesce(F.nullifzero("item_rating_count"), mean_count),
+            "item_avg_rating": F.coalesce("item_avg_rating", mean_rating),
+            "item_popularity_score": F.zeroifnull("item_popularity_score"),
+            "user_item_genre_overlap": share("shared", "of_movie"),
+            "user_item_genre_jaccard": share("shared", F.expr("of_movie + of_user - shared")),
+            "user_item_genre_affinity": F.coalesce(F.try_divide("affinity_sum", "shared"), mean_rating),
+        }
+        featured = _with_genre_match(joined).withColumns(values)
+        return featured.select(*kept, *(F.expr(f"double({name}) AS {name}") for name in FEATURES))
 
 
 def feature_summary(examples: DataFrame) -> DataFrame:
@@ -135,5 +163,21 @@ def feature_summary(examples: DataFrame) -> DataFrame:
     return examples.groupBy("label").agg(F.array(*summaries).alias("rows")).select(F.inline("rows"))
 
 
-def _size_or_zero(column: str) -> Column:
-    return F.greatest(F.size(column), F.lit(0))
+def _with_genre_match(joined: DataFrame) -> DataFrame:
+    """Count the genres ``of_movie``, ``of_user`` and ``shared``, and add up the shared affinities."""
+    first = {f"affinity_{slot}": f"affinities[get(genre_set, {slot})]" for slot in range(_INLINE_GENRES)}
+    further = f"transform(slice(genre_set, {_INLINE_GENRES + 1}, size(genre_set)), name -> affinities[name])"
+    looked_up = joined.selectExpr(
+        "*",
+        *(f"{lookup} AS {name}" for name, lookup in first.items()),
+        f"if(size(genre_set) > {_INLINE_GENRES}, array_compact({further}), NULL) AS further",
+    )
+    first_count = " + ".join(f"int({name} IS NOT NULL)" for name in first)
+    first_sum = " + ".join(f"nvl({name}, 0)" for name in first)
+    return looked_up.selectExpr(
+        "*",
+        "greatest(size(genre_set), 0) AS of_movie",
+        "greatest(size(affinities), 0) AS of_user",
+        f"{first_count} + greatest(size(further), 0) AS shared",
+        f"{first_sum} + nvl(aggregate(further, 0D, (total, one) -> total + one), 0) AS affinity_sum",
+    )

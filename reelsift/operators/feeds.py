@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.scores import is_finite, min_max_scaled
-from reelsift.operators.cleaning import in_catalog
-from reelsift.operators.ordering import for_each_value, top_k
-from reelsift.operators.retrieval.hybrid import blend, check_weights
-from reelsift.operators.retrieval.lists import pack
+from reelsift.operators.cleaning import with_known
+from reelsift.operators.retrieval.hybrid import check_weights
+from reelsift.scaling.joins import join_lookup
+from reelsift.scaling.ordering import for_each_value, top_k
 from reelsift.schema import PAIR
-from reelsift.sources.scratch import materialize
+from reelsift.storage.scratch import materialize
 
 # Sketches of 2^14 registers have a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -43,18 +43,26 @@ def with_scaled_scores(entries: DataFrame) -> DataFrame:
         F.min("score").alias("low"), F.max("score").alias("high")
     )
     scaled = min_max_scaled(F.col("score"), F.col("low"), F.col("high"))
-    return entries.join(ranges, "retriever").withColumn("scaled_score", scaled).drop("low", "high")
+    return join_lookup(entries, ranges, "retriever").withColumn("scaled_score", scaled).drop("low", "high")
 
 
 def merge_feed(
     feed: DataFrame, retrievers: Sequence[str], weights: Sequence[float], count: int
 ) -> DataFrame:
-    """The hybrid of the named retrievers' lists, each cut to ``count`` first."""
+    """Each user's best ``count`` by the weighted sum of the named retrievers' scaled scores.
+
+    Lists are cut to ``count`` before they are scaled. A retriever of weight 0 adds no movies.
+    """
     check_weights(retrievers, weights)
-    heads = list_heads(feed.where(F.col("retriever").isin(*retrievers)), count)
-    source_no = F.array_position(F.lit(list(retrievers)), F.col("retriever")).cast("int") - 1
-    lists = pack(heads, by=["retriever"]).withColumn("source_no", source_no).drop("retriever")
-    return blend(lists, weights, count)
+    weighted = {name: weight for name, weight in zip(retrievers, weights) if weight > 0}
+    retriever = F.col("retriever")
+    weight = F.coalesce(*(F.when(retriever == name, value) for name, value in weighted.items()), F.lit(0.0))
+    heads = list_heads(feed.where(retriever.isin(list(weighted))), count).drop("rank_no")
+    pairs = with_scaled_scores(heads).groupBy(PAIR).agg(
+        F.sum(weight * F.col("scaled_score")).alias("score"),
+        F.count("*").cast("int").alias("retriever_count"),
+    )
+    return top_k(pairs, count, rounded=True)
 
 
 def overlap(feed: DataFrame) -> DataFrame:
@@ -84,35 +92,31 @@ def rule_violations(feed: DataFrame, train: DataFrame, movies: DataFrame, longes
         F.count_if(~is_finite(F.col("score"))).alias("bad_score_rows"),
     )
     seen = train.select(PAIR).distinct().withColumn("seen", F.lit(True))
-    known = movies.select("movie_id").distinct().withColumn("known", F.lit(True))
     tallies = {
         "row_count": F.sum("row_count"),
         "bad_score_rows": F.sum("bad_score_rows"),
         "repeated_rows": F.sum(F.col("row_count") - 1),
         "seen_pairs": F.count("seen"),
-        "unknown_movie_pairs": F.count_if(F.isnull("known")),
+        "unknown_movie_pairs": F.count_if(~F.col("known")),
         "overlong_lists": (F.count("*") > longest).cast("bigint"),
     }
-    marked = pairs.join(seen, PAIR, "left").join(known, "movie_id", "left")
+    marked = with_known(pairs, movies).join(seen, PAIR, "left")
     lists = marked.groupBy("retriever", "user_id").agg(*_named(tallies))
     return lists.groupBy("retriever").agg(*(F.sum(name).alias(name) for name in tallies))
 
 
 def catalog_reach(feed: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     """Per retriever: the movies in all its lists, in their first ``k``, and their catalog share."""
-
-    def movie_count(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("retriever").agg(F.count_distinct("movie_id").alias(name))
-
-    offered = scored_rows(feed).select("retriever", "movie_id").distinct()
-    report = (
-        movie_count(offered, "catalog_coverage")
-        .join(movie_count(list_heads(feed, k), f"top{k}_coverage"), "retriever")
-        .join(movie_count(in_catalog(offered, movies), "known"), "retriever", "left")
+    offered = with_known(scored_rows(feed).select("retriever", "movie_id").distinct(), movies)
+    overall = offered.groupBy("retriever").agg(
+        F.count("*").alias("catalog_coverage"), F.count_if("known").alias("known")
+    )
+    shown = list_heads(feed, k).groupBy("retriever").agg(
+        F.count_distinct("movie_id").alias(f"top{k}_coverage")
     )
     catalog_size = movies.agg(F.count_distinct("movie_id")).scalar()
-    known_share = F.try_divide(F.zeroifnull("known"), catalog_size)
-    return report.withColumn("catalog_share", known_share).drop("known")
+    report = overall.join(shown, "retriever")
+    return report.withColumn("catalog_share", F.try_divide("known", catalog_size)).drop("known")
 
 
 def estimated_reach(feed: DataFrame) -> DataFrame:
@@ -122,12 +126,14 @@ def estimated_reach(feed: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         *(F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in keys.items()),
     )
-    report = sketches.rollup("retriever").agg(
-        (F.grouping("retriever") == 1).alias("is_total"),
-        F.sum("row_count").alias("row_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys),
+    total = sketches.agg(
+        F.lit("all").alias("retriever"),
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
+        *(F.hll_union_agg(name).alias(name) for name in keys),
     )
-    return report.fillna({"retriever": "all"})
+    report = sketches.withColumn("is_total", F.lit(False)).union(total.withColumn("is_total", F.lit(True)))
+    estimates = (F.hll_sketch_estimate(name).alias(name) for name in keys)
+    return report.select("retriever", "is_total", "row_count", *estimates)
 
 
 def _named(columns: dict[str, Column]) -> list[Column]:

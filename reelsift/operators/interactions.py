@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.scores import at_least
+from reelsift.scaling.joins import narrowed
 from reelsift.schema import LIKED_RATING, PAIR
-from reelsift.sources.models import TableModel
-from reelsift.sources.scratch import materialize
+from reelsift.storage.models import TableModel
+from reelsift.storage.scratch import materialize
 
 # The arrays of a history, and the matrix column that each is made of.
 _HISTORY_ARRAYS = {
@@ -41,6 +42,16 @@ def user_histories(ratings: DataFrame) -> DataFrame:
     return rows.select("user_id", *arrays)
 
 
+def with_histories(users: DataFrame, histories: DataFrame) -> DataFrame:
+    """The history of each of the distinct ``users``; an unknown user gets an empty one."""
+    filled = (f"coalesce({name}, array()) AS {name}" for name in _HISTORY_ARRAYS)
+    return users.join(histories, "user_id", "left").selectExpr("user_id", *filled)
+
+
+def distinct_users(rows: DataFrame) -> DataFrame:
+    return rows.select("user_id").dropna().distinct()
+
+
 def history_cells(histories: DataFrame) -> DataFrame:
     """Histories as one row per pair again, with ``rating_count`` and ``rating_sum``."""
     cells = F.inline(F.arrays_zip("movie_ids", "rating_counts", "rating_sums"))
@@ -69,7 +80,6 @@ class TrainingData(TableModel):
         return cls(ratings, materialize(user_histories(ratings)))
 
     def audience(self, users: DataFrame) -> DataFrame:
-        """The histories of the given users, each once; unknown users get an empty one."""
-        wanted = users.select("user_id").dropna().distinct()
-        filled = {name: F.coalesce(name, F.array()) for name in _HISTORY_ARRAYS}
-        return wanted.join(self.histories, "user_id", "left").withColumns(filled)
+        """The histories of the given users, each once. Those of other users are not shuffled."""
+        wanted = distinct_users(users)
+        return with_histories(wanted, narrowed(self.histories, wanted))

@@ -7,7 +7,7 @@ that feature gives the label away. ``feature_summary`` shows how far this goes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.operators.sampling import sample_exactly
+from reelsift.scaling.sampling import sample_exactly
 from reelsift.schema import PAIR, SEED, require_positive
 
 # The candidate score of a liked pair that no retriever offered.

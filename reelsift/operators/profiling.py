@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.scores import at_least, is_finite
-from reelsift.operators.cleaning import typed_ratings
+from reelsift.operators.cleaning import typed_ratings, with_known
 from reelsift.operators.splitting import SHORT_HISTORY, TEST, TRAIN, withheld_ratings
 from reelsift.schema import EVENT, MIN_RATING
-from reelsift.sources.scratch import materialize
+from reelsift.storage.scratch import materialize
 
 OUTCOMES = ("no_rating", "below_minimum", "superseded", "unknown_movie", SHORT_HISTORY, TEST, TRAIN)
 PERCENT_POINTS = (10, 25, 50, 75, 90, 99, 100)
@@ -36,11 +36,10 @@ def audit_ratings(
         F.count_if(at_least(rating, min_rating)).alias("valid"),
         F.max(rating).alias("rating"),
     )
-    known = movies.select("movie_id").distinct().withColumn("known", F.lit(True))
-    events = materialize(events.join(known, "movie_id", "left"))
+    events = materialize(with_known(events, movies))
     sides = withheld_ratings(events.where("valid > 0 AND known"), test_count, min_train)
 
-    survivor = F.when(F.isnull("known"), "unknown_movie").otherwise(F.coalesce("side", F.lit(TRAIN)))
+    survivor = F.when(~F.col("known"), "unknown_movie").otherwise(F.coalesce("side", F.lit(TRAIN)))
     shares = F.stack(
         F.lit(4),
         *(F.lit("no_rating"), "unrated"),

@@ -6,8 +6,8 @@ from reelsift.operators.ranking.base import RANKER_FILE
 from reelsift.operators.ranking.boosted import BoostedRanker
 from reelsift.operators.ranking.logistic import LogisticRanker
 from reelsift.schema import SEED
-from reelsift.sources.files import read_json
-from reelsift.sources.models import require_model
+from reelsift.storage.files import read_json
+from reelsift.storage.models import require_model
 
 Ranker = LogisticRanker | BoostedRanker
 
@@ -26,7 +26,7 @@ def fit_ranker(
     max_iter: int = 1000,
     seed: int = SEED,
 ) -> Ranker:
-    """Fit on a stored table of features and ``label``, which is read many times."""
+    """Fit the named kind of ranker on a table of the nine features and ``label``."""
     if ranker_class(model_type) is BoostedRanker:
         return BoostedRanker.fit(examples, max_iter, seed)
     return LogisticRanker.fit(examples, max_iter)

@@ -11,20 +11,33 @@ from pyspark.sql import functions as F
 from reelsift.functions.hashing import draw_uniform
 from reelsift.operators.features import FEATURES
 from reelsift.operators.ranking.base import EXAMPLES, RANKER_FILE, check_labels
+from reelsift.scaling.joins import measured
 from reelsift.schema import SEED, require_columns, require_positive
-from reelsift.sources.files import write_json
-from reelsift.sources.models import require_model
+from reelsift.storage.files import write_json
+from reelsift.storage.models import require_model
+from reelsift.storage.scratch import scratch_scope
 
-# Five levels give at most 32 leaves.
-_TREE_SETTINGS = {"stepSize": 0.05, "maxDepth": 5, "maxBins": 255, "minInstancesPerNode": 20}
+_TREE_SETTINGS = {
+    "stepSize": 0.05,
+    # Five levels give at most 32 leaves.
+    "maxDepth": 5,
+    "maxBins": 255,
+    "minInstancesPerNode": 20,
+    # Rounding errors alone would otherwise split pure nodes, at a pass over the examples per level.
+    "minInfoGain": 1e-9,
+}
 _HELD_BACK_SHARE = 0.1
 _FEWEST_HELD_BACK = 100
 # Boosting ends when a tree lowers the loss on the held-back rows by less than this share.
 _LEAST_GAIN = 0.01
+# About the most that the candidate score adds to the log odds in order to break a tie.
+_TIE_BREAK = 1e-6
 
 
 @dataclass(frozen=True)
 class BoostedRanker:
+    """Trees give whole regions one score. Within a region, the first stage's order is kept."""
+
     model_type: ClassVar[str] = "hist_gradient_boosting"
 
     trees: GBTClassificationModel
@@ -34,14 +47,6 @@ class BoostedRanker:
         """Add up to ``max_iter`` trees, stopping early by a tenth of the examples held back."""
         require_positive(max_iter=max_iter)
         require_columns(examples, ["label", *FEATURES], EXAMPLES)
-        held_back = draw_uniform(seed, "early stopping", *examples.columns) < _HELD_BACK_SHARE
-        rows = _with_vector(examples).select("label", "features", held_back.alias("held_back"))
-        conditions = "true", "label = 0", "label = 1", "held_back", "NOT held_back"
-        counts = rows.selectExpr(*(f"count_if({condition})" for condition in conditions)).first()
-        check_labels(*counts[:3])
-        if min(counts[3:]) < _FEWEST_HELD_BACK:
-            # With too few rows to spare any, the loss on the training rows decides when to stop.
-            rows = rows.withColumn("held_back", F.explode(F.lit([False, True])))
         booster = GBTClassifier(
             maxIter=max_iter,
             seed=seed,
@@ -49,11 +54,14 @@ class BoostedRanker:
             validationTol=_LEAST_GAIN,
             **_TREE_SETTINGS,
         )
-        return cls(booster.fit(rows))
+        with scratch_scope():
+            return cls(booster.fit(_training_rows(measured(examples), seed)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1."""
-        liked = vector_to_array(F.col("probability"))[1]
+        # Spark's raw prediction is half the log odds.
+        log_odds = 2 * vector_to_array(F.col("rawPrediction"))[1] + _TIE_BREAK * F.atan("candidate_score")
+        liked = 1 / (1 + F.exp(-log_odds))
         return self.trees.transform(_with_vector(rows)).select(*rows.columns, liked.alias("score"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -65,5 +73,17 @@ class BoostedRanker:
         return cls(GBTClassificationModel.load(require_model(spark, f"{folder}/trees")))
 
 
+def _training_rows(examples: DataFrame, seed: int) -> DataFrame:
+    held_back = draw_uniform(seed, "early stopping", *examples.columns) < _HELD_BACK_SHARE
+    rows = _with_vector(examples).select("label", "features", held_back.alias("held_back"))
+    conditions = "true", "label = 0", "label = 1", "held_back"
+    total, negatives, positives, spared = rows.selectExpr(*(f"count_if({one})" for one in conditions)).first()
+    check_labels(total, negatives, positives)
+    if min(spared, total - spared) >= _FEWEST_HELD_BACK:
+        return rows
+    # With too few rows to spare any, the loss on the training rows decides when to stop.
+    return rows.withColumn("held_back", F.explode(F.lit([False, True])))
+
+
 def _with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.operators.features import FEATURES
-from reelsift.operators.linear_algebra import REPORT, collect_sums, report_sum
 from reelsift.operators.ranking.base import EXAMPLES, RANKER_FILE, check_labels
+from reelsift.scaling.matrix_sums import REPORT, collect_sums, report_sum
 from reelsift.schema import InvalidDataError, require_columns, require_positive
 from reelsift.session import task_count
-from reelsift.sources.files import read_json, write_json
-from reelsift.sources.scratch import materialize, scratch_scope
+from reelsift.storage.files import read_json, write_json
+from reelsift.storage.scratch import materialize, scratch_scope
 
 # One pass tries all these multiples of the Newton step, so the line search costs no further pass.
 _STEP_LENGTHS = np.array([0.25, 1.0, 2.0, 4.0])
@@ -42,6 +42,8 @@ class _Point(NamedTuple):
 
 @dataclass(frozen=True)
 class LogisticRanker:
+    """Scores with one column expression, so applying it needs neither Python nor a model object."""
+
     model_type: ClassVar[str] = "logistic_regression"
 
     intercept: float

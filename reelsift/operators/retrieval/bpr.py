@@ -5,8 +5,9 @@ copy of the movie vectors; afterwards the blocks' changes to each movie are merg
 depend on the data alone, so the size of the cluster does not change the model.
 """
 
+from collections import deque
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -17,14 +18,15 @@ from pyspark.sql import functions as F
 from reelsift.functions.arrays import as_matrix, matrix_column
 from reelsift.functions.hashing import with_normal_factors
 from reelsift.operators.interactions import TrainingData, rated_movies
-from reelsift.operators.linear_algebra import REPORT, report
 from reelsift.operators.retrieval.movie_side import MovieSide, UserBlocks, movie_side
 from reelsift.operators.retrieval.triples import TripleDraw, TripleSource, each_block
 from reelsift.operators.retrieval.vectors import FactorModel
+from reelsift.scaling.matrix_sums import REPORT, report
 from reelsift.schema import LIKED_RATING, SEED, InvalidDataError, require_positive
-from reelsift.sources.scratch import ScratchTable
+from reelsift.storage.scratch import ScratchTable
 
-_INITIAL_DEVIATION = 0.05
+# The standard deviation of the factors before training.
+_DEVIATION = 0.05
 _LARGEST_STEP_BATCH = 256
 _BLOCK = "block int, user_ids array<bigint>, liked array<array<bigint>>, factors array<array<double>>"
 
@@ -65,8 +67,7 @@ class BprRetriever:
         require_positive(factors=self.factors, epochs=self.epochs, min_samples=self.min_samples)
 
     def fit(self, data: TrainingData) -> FactorModel:
-        for epoch in self.train(self._random_start(data.histories)):
-            last = epoch
+        (last,) = deque(self.train(self._random_start(data.histories)), maxlen=1)
         return last.model().materialized()
 
     def triples(self, data: TrainingData) -> DataFrame:
@@ -97,14 +98,12 @@ class BprRetriever:
     def _random_start(self, histories: DataFrame) -> TripleSource:
         cells = F.inline(F.arrays_zip("movie_ids", "top_ratings")).alias("movie_id", "rating")
         liked = histories.select("user_id", cells).where(F.col("rating") >= self.liked_rating)
-        users, movies = (
-            with_normal_factors(ids, self.factors, _INITIAL_DEVIATION, self.seed)
-            for ids in (histories.select("user_id"), rated_movies(histories))
-        )
-        source = self.starting_from(FactorModel(users, movies).without_bias(), liked)
+        randomize = partial(with_normal_factors, width=self.factors, deviation=_DEVIATION, seed=self.seed)
+        users = randomize(histories.select("user_id"), "user_id")
+        source = self.starting_from(FactorModel(users, rated_movies(histories)), liked)
         if not source.liked_count:
             raise InvalidDataError(f"no positive rating: none is {self.liked_rating} or more")
-        return source
+        return replace(source, movies=randomize(source.movies, "movie_id").withColumn("bias", F.lit(0.0)))
 
 
 def _movies_drawn(draw: TripleDraw, blocks: DataFrame, epoch: int) -> DataFrame:

@@ -4,36 +4,33 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import Protocol, Self
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.operators.interactions import TrainingData
-from reelsift.operators.ordering import spread_by
 from reelsift.operators.retrieval.lists import USER_LISTS, merge_lists
 from reelsift.operators.retrieval.popularity import PopularityModel
 from reelsift.operators.retrieval.similarity import SimilarityModel
 from reelsift.operators.retrieval.vectors import FactorModel
+from reelsift.scaling.ordering import spread_by
 from reelsift.schema import MissingModelError, require_positive
 from reelsift.session import concurrently
-from reelsift.sources.files import read_json, write_json
-from reelsift.sources.models import require_model
+from reelsift.storage.files import read_json, write_json
+from reelsift.storage.models import Model, require_model
 
 
-class RetrievalModel(Protocol):
+class RetrievalModel(Model, Protocol):
     """A fitted retriever. A dataclass of DataFrames gets ``save`` and ``load`` from TableModel."""
 
     def lists(self, audience: DataFrame, count: int) -> DataFrame:
         """At most ``count`` movies for each user, none of them among that user's ``movie_ids``."""
 
-    def save(self, folder: str) -> None: ...
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self: ...
-
 
 class Retriever(Protocol):
+    """The settings of a retriever. Anything with such a ``fit`` can join a hybrid."""
+
     def fit(self, data: TrainingData) -> RetrievalModel: ...
 
 
@@ -78,6 +75,8 @@ def gather_lists(models: Sequence[RetrievalModel], audience: DataFrame, count: i
 
 @dataclass(frozen=True)
 class HybridModel:
+    """Fitted retrievers and the weights that run beside them."""
+
     models: Sequence[RetrievalModel]
     weights: Sequence[float]
 
@@ -86,7 +85,7 @@ class HybridModel:
         return blend(gather_lists(self.models, audience, count), self.weights or [0.0], count)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        saves = (partial(model.save, f"{folder}/{no}") for no, model in enumerate(self.models))
+        saves = (partial(model.save, spark, f"{folder}/{no}") for no, model in enumerate(self.models))
         concurrently(spark, *saves)
         kinds = [type(model).__name__ for model in self.models]
         write_json(spark, f"{folder}/hybrid.json", {"kinds": kinds, "weights": list(self.weights)})

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.arrays import best_positions, each_row, ragged_column
-from reelsift.operators.ordering import spread_by
+from reelsift.scaling.ordering import spread_by
 
 LIST_COLUMNS = "movie_ids array<bigint>, scores array<double>"
 USER_LISTS = f"user_id bigint, {LIST_COLUMNS}"

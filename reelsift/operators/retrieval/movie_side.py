@@ -10,12 +10,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelsift.functions.arrays import as_matrix, vector_batch
-from reelsift.operators.linear_algebra import REPORT, collect_sums, report_sum, sums_table
-from reelsift.operators.retrieval.search import cogroup_batches
+from reelsift.scaling.matrix_sums import REPORT, collect_sums, report_sum, sums_table
 from reelsift.session import shard_count, task_count
-from reelsift.sources.scratch import materialize
+from reelsift.storage.scratch import materialize
 
 # Works on user rows, given ascending movie ids that include those it needs, and their vectors.
 BlockWork = Callable[[Iterable[pa.RecordBatch], np.ndarray, np.ndarray], Iterable[pa.RecordBatch]]
@@ -34,6 +35,8 @@ class UserBlocks:
 
 @dataclass(frozen=True)
 class BroadcastVectors:
+    """Vectors that passed the size check, as a matrix beside their ascending ``ids``."""
+
     spark: SparkSession
     ids: np.ndarray
     vectors: np.ndarray
@@ -50,6 +53,7 @@ class BroadcastVectors:
     def updated(
         self, reports: DataFrame, most_reports: int, width: int, rule: UpdateRule
     ) -> "BroadcastVectors":
+        """The vectors after ``rule`` took in the summed reports, of ``width`` numbers per movie."""
         ids, sums = collect_sums(reports, most_reports, len(self.ids), width)
         vectors, rows = self.vectors.copy(), np.searchsorted(self.ids, ids)
         vectors[rows] = rule(vectors[rows], sums)
@@ -64,6 +68,8 @@ class BroadcastVectors:
 
 @dataclass(frozen=True)
 class JoinedVectors:
+    """``count`` vectors of any number, as a table of ``movie_id`` and ``factors``."""
+
     rows: DataFrame
     count: int
     width: int
@@ -72,14 +78,17 @@ class JoinedVectors:
         return self.rows
 
     def map_blocks(self, users: UserBlocks, work: BlockWork, schema: str) -> DataFrame:
+        """Each block is brought together with its vectors, and one call of ``work`` takes one block."""
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+        def run(user_rows: pa.Table, movie_rows: pa.Table) -> pa.Table:
+            batches = work(user_rows.to_batches(), *_by_id(movie_rows)) if len(user_rows) else []
+            return pa.Table.from_batches((batch.cast(arrow_schema) for batch in batches), arrow_schema)
+
         routed = users.needs().distinct().join(self.rows, "movie_id")
-        return cogroup_batches(
-            users.rows,
-            routed.toDF(*routed.columns),
-            ["block"],
-            lambda batches, movies: work(batches, *_by_id(movies)),
-            schema,
-        )
+        tasks, sides = task_count(self.rows.sparkSession), (users.rows, routed.toDF(*routed.columns))
+        blocks, vectors = (side.repartition(tasks, "block").groupBy("block") for side in sides)
+        return blocks.cogroup(vectors).applyInArrow(run, schema)
 
     def updated(
         self, reports: DataFrame, most_reports: int, width: int, rule: UpdateRule

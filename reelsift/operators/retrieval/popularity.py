@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from reelsift.functions.arrays import Rows, each_row
 from reelsift.functions.scores import best_first, popularity
 from reelsift.operators.interactions import TrainingData, history_cells
-from reelsift.operators.ordering import numbered, spread_by
 from reelsift.operators.retrieval.search import Scorer, best_unseen
+from reelsift.scaling.joins import join_lookup
+from reelsift.scaling.ordering import numbered, spread_by
 from reelsift.schema import require_positive
-from reelsift.sources.models import TableModel
+from reelsift.storage.models import TableModel
 
 
 def popularity_chart(cells: DataFrame) -> DataFrame:
@@ -31,6 +32,8 @@ def popularity_chart(cells: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PopularityModel(TableModel):
+    """Offers every user the top of one ``chart``, less what they have seen."""
+
     chart: DataFrame
 
     def recommend(self, audience: DataFrame, count: int) -> DataFrame:
@@ -48,14 +51,14 @@ class PopularityModel(TableModel):
         )
         in_reach = F.when(F.col("place") <= count + F.col("seen_count"), F.col("place"))
         users = (
-            seen.join(places, "movie_id", "left")
+            join_lookup(seen, places, "movie_id", "left")
             .groupBy("user_id", (F.col("seen_count") == 0).alias("cold_start"))
             .agg(F.collect_list(in_reach).alias("taken"))
         )
         reach = F.sequence(F.lit(1), count + F.size("taken"))
         free = F.posexplode(F.slice(F.array_except(reach, "taken"), 1, count))
         offers = users.select("user_id", "cold_start", free.alias("slot", "place"))
-        return offers.join(places, "place").select(
+        return join_lookup(offers, places, "place").select(
             "user_id", (F.col("slot") + 1).alias("rank_no"), "movie_id", "score", "cold_start"
         )
 

@@ -20,7 +20,7 @@ from reelsift.operators.retrieval.lists import unpack
 from reelsift.operators.retrieval.search import Scorer, best_unseen
 from reelsift.operators.retrieval.vectors import FactorModel
 from reelsift.schema import SEED
-from reelsift.sources.scratch import materialize
+from reelsift.storage.scratch import materialize
 
 _MOST_CELLS = 2048
 _SAMPLE_PER_CELL = 40

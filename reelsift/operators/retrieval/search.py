@@ -1,33 +1,35 @@
 """Each user's best unseen movies under a model, without a row for every scored pair.
 
 Scores are computed and cut inside the task, so only the lists leave it. A movie-side table that
-passes the size check is broadcast. A larger one is cut into shards: each block of users meets each
-shard once, and the short lists from the shards are merged.
+passes the size check is broadcast. A larger one is cut into shards: every task holds one shard and
+streams a share of the users past it, and the short lists from the shards are merged.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from reelsift.functions.arrays import Rows, best_positions, each_row
 from reelsift.functions.hashing import bucket_of, every_bucket
-from reelsift.operators.ordering import spread_by
 from reelsift.operators.retrieval.lists import USER_LISTS, list_batches, merge_lists
+from reelsift.scaling.ordering import spread_by
 from reelsift.schema import require_positive
-from reelsift.session import block_count, shard_count, task_count
+from reelsift.session import shard_count, task_count
 
 # Given a batch of users, yields the ids and scores of the movies that each one could be offered.
 Scorer = Callable[[Rows], Iterator[tuple[np.ndarray, np.ndarray]]]
+ScorerFactory = Callable[[pa.Table], Scorer]
 
 
 def best_unseen(
     audience: DataFrame,
     movie_side: DataFrame,
-    make_scorer: Callable[[pa.Table], Scorer],
+    make_scorer: ScorerFactory,
     count: int,
     row_bytes: int,
     offered: str = "movie_id",
@@ -38,54 +40,65 @@ def best_unseen(
     are cut along it, so a score is always complete within one shard.
     """
     require_positive(count=count)
-
-    def search(users: Iterable[Rows], movies: pa.Table) -> Iterator[tuple]:
-        if not len(movies):
-            return
-        scorer = make_scorer(movies)
-        for batch in users:
-            rows = each_row([batch], "user_id", "movie_ids")
-            for (user_id, seen), (ids, scores) in zip(rows, scorer(batch)):
-                best = best_positions(ids, scores, count, seen)
-                yield user_id, ids[best], scores[best]
-
     spark = audience.sparkSession
     shards = shard_count(spark, movie_side.count() * row_bytes)
     if shards == 1:
         shared = spark.sparkContext.broadcast(movie_side.toArrow())
         return spread_by(audience, "user_id").mapInArrow(
-            lambda users: list_batches(search(users, shared.value)), USER_LISTS
+            lambda users: list_batches(_search(make_scorer, count, users, shared.value)), USER_LISTS
         )
+    tiles = _tiles(audience, movie_side, offered, shards)
+    shard_lists = tiles.mapInArrow(partial(_search_tile, make_scorer, count), USER_LISTS)
+    return merge_lists(shard_lists, count).drop("list_counts")
 
-    blocks = block_count(spark, audience.count() * count)
-    users = _tiles(audience, "user_id", own=("block", blocks), other=("shard", shards))
-    movies = _tiles(movie_side, offered, own=("shard", shards), other=("block", blocks))
-    partial = cogroup_batches(
-        users, movies, ["block", "shard"], lambda *tile: list_batches(search(*tile)), USER_LISTS
-    )
-    return merge_lists(partial, count).drop("list_counts")
 
+def _search(
+    make_scorer: ScorerFactory, count: int, users: Iterable[Rows], movies: pa.Table
+) -> Iterator[tuple]:
+    if not len(movies):
+        return
+    scorer = make_scorer(movies)
+    for batch in users:
+        rows = each_row([batch], "user_id", "movie_ids")
+        for (user_id, seen), (ids, scores) in zip(rows, scorer(batch)):
+            best = best_positions(ids, scores, count, seen)
+            yield user_id, ids[best], scores[best]
 
-def cogroup_batches(
-    users: DataFrame,
-    movies: DataFrame,
-    key: list[str],
-    work: Callable[[list[pa.RecordBatch], pa.Table], Iterable[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Run ``work`` on the user rows and the movie rows of each key; both must be bounded."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(user_rows: pa.Table, movie_rows: pa.Table) -> pa.Table:
-        batches = work(user_rows.to_batches(), movie_rows) if len(user_rows) else []
-        return pa.Table.from_batches((batch.cast(arrow_schema) for batch in batches), arrow_schema)
+def _tiles(audience: DataFrame, movie_side: DataFrame, offered: str, shards: int) -> DataFrame:
+    """One partition for each shard and group of users: its ``movie`` rows, then its ``user`` rows.
+
+    There are only as many groups as it takes to occupy the cluster, so each shard is copied about as
+    often as a broadcast would be, however many users there are.
+    """
+    groups = max(1, task_count(audience.sparkSession) // shards)
+    users = spread_by(audience, "user_id").select(
+        bucket_of("user_id", groups).alias("group"),
+        every_bucket(shards).alias("shard"),
+        F.struct("*").alias("user"),
+    )
+    movies = movie_side.select(
+        every_bucket(groups).alias("group"),
+        bucket_of(offered, shards).alias("shard"),
+        F.struct("*").alias("movie"),
+    )
+    return (
+        users.unionByName(movies, allowMissingColumns=True)
+        .repartitionById(groups * shards, F.col("group") * shards + F.col("shard"))
+        .select("movie", "user")
+        .sortWithinPartitions(F.isnull("movie"))
+    )
 
-    tasks = task_count(users.sparkSession)
-    left, right = (side.repartition(tasks, *key).groupBy(key) for side in (users, movies))
-    return left.cogroup(right).applyInArrow(run, schema)
 
+def _search_tile(
+    make_scorer: ScorerFactory, count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def side(batch: pa.RecordBatch, name: str) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(batch[name].drop_null())
 
-def _tiles(rows: DataFrame, column: str, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-    """Put each row in one bucket along its own axis, and copy it along the other."""
-    placed = spread_by(rows, column).withColumn(own[0], bucket_of(column, own[1]))
-    return placed.withColumn(other[0], every_bucket(other[1]))
+    shard = []
+    for batch in batches:
+        shard.append(side(batch, "movie"))
+        if batch["movie"].null_count:
+            users = (side(later, "user") for later in chain([batch], batches))
+            yield from list_batches(_search(make_scorer, count, users, pa.Table.from_batches(shard)))

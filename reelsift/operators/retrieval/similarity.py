@@ -20,10 +20,11 @@ from reelsift.functions.hashing import bucket_of, draw_uniform
 from reelsift.operators.interactions import TrainingData, history_cells
 from reelsift.operators.retrieval.lists import LIST_COLUMNS, list_batches, merge_lists, unpack
 from reelsift.operators.retrieval.search import Scorer, best_unseen
+from reelsift.scaling.joins import join_lookup
 from reelsift.schema import PAIR, SEED, require_positive
 from reelsift.session import block_count, task_count
-from reelsift.sources.models import TableModel
-from reelsift.sources.scratch import materialize
+from reelsift.storage.models import TableModel
+from reelsift.storage.scratch import materialize
 
 # A tile may multiply this many times for each entry that a block may hold.
 _PRODUCTS_PER_ENTRY = 256
@@ -37,7 +38,7 @@ def nearest_neighbors(histories: DataFrame, count: int, of: DataFrame | None = N
     else:
         wanted = of.select("movie_id").distinct().withColumn("wanted", F.lit(True))
         lead = F.when(F.col("wanted"), F.col("weight")).otherwise(0.0)
-        cells = cells.join(wanted, "movie_id", "left").withColumn("lead", lead)
+        cells = join_lookup(cells, wanted, "movie_id", "left").withColumn("lead", lead)
     return _largest_products(histories, cells, count)
 
 
@@ -59,9 +60,11 @@ def sampled_neighbors(
 
 @dataclass(frozen=True)
 class SimilarityModel(TableModel):
+    """Each movie's nearest ``neighbors``, with their rank and similarity."""
+
     neighbors: DataFrame
 
-    def narrowed(self, neighbor_count: int) -> "SimilarityModel":
+    def with_neighbors(self, neighbor_count: int) -> "SimilarityModel":
         """The model that a fit with fewer neighbors per movie would give."""
         return SimilarityModel(self.neighbors.where(F.col("rank_no") <= neighbor_count))
 
@@ -85,7 +88,7 @@ def _unit_cells(histories: DataFrame) -> DataFrame:
     mean = F.col("rating_sum") / F.col("rating_count")
     cells = history_cells(histories)
     lengths = cells.groupBy("movie_id").agg(F.sqrt(F.sum(mean * mean)).alias("length"))
-    scaled = cells.join(lengths.where("length > 0"), "movie_id")
+    scaled = join_lookup(cells, lengths.where("length > 0"), "movie_id")
     return scaled.select(*PAIR, (mean / F.col("length")).alias("weight"))
 
 
@@ -128,7 +131,8 @@ def _tiles(histories: DataFrame, cells: DataFrame) -> tuple[DataFrame, int]:
     )
     every_band = F.explode(F.sequence(F.lit(0), F.col("bands") - 1))
     task = (F.col("band").cast("bigint") * slices + F.col("slice")) % tasks
-    tiles = users.join(bands, "slice").withColumn("band", every_band)
+    # There is one row of bands per slice, and so at most one per task.
+    tiles = users.join(F.broadcast(bands), "slice").withColumn("band", every_band)
     return tiles.withColumn("task", task.cast("int")).repartitionById(tasks, "task"), slices
 
 

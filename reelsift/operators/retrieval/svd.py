@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from reelsift.functions.arrays import each_row, vector_batch
 from reelsift.functions.hashing import bucket_of, with_normal_factors
 from reelsift.operators.interactions import TrainingData, rated_movies
-from reelsift.operators.linear_algebra import REPORT, collect_sums, report, report_sum
 from reelsift.operators.retrieval.movie_side import MovieSide, UserBlocks, movie_side
 from reelsift.operators.retrieval.vectors import FactorModel
+from reelsift.scaling.matrix_sums import REPORT, collect_sums, report, report_sum
 from reelsift.schema import SEED, InvalidDataError, require_positive
 from reelsift.session import block_count, concurrently, task_count
 
@@ -87,8 +87,8 @@ class SvdRetriever:
         matrix = UserBlocks(
             rows, lambda: rows.select("block", F.explode("movie_ids").alias("movie_id")), blocks
         )
-        start = movie_side(with_normal_factors(movies, width, 1.0, self.seed), movie_count, width)
-        basis = self._converged(matrix, start, rank, energy)
+        start = with_normal_factors(movies, "movie_id", width, 1.0, self.seed)
+        basis = self._converged(matrix, movie_side(start, movie_count, width), rank, energy)
 
         reports = basis.map_blocks(matrix, _user_gram, REPORT)
         values, rotation = _leading_eigenpairs(collect_sums(reports, blocks, width, width)[1], rank)

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.arrays import flat
 from reelsift.functions.hashing import bucket_of, seeded_generator
-from reelsift.operators.ordering import numbered
+from reelsift.scaling.joins import join_lookup
+from reelsift.scaling.ordering import numbered
 from reelsift.session import block_count, concurrently
-from reelsift.sources.scratch import materialize
+from reelsift.storage.scratch import materialize
 
 _FEWEST_BLOCKS = 4
-# What one triple counts toward the entries of a block: its three ids, and the liked pair behind it.
-_ENTRIES_PER_TRIPLE = 4
+# What one triple counts toward the entries of a block: its ids, and the arrays that drawing it takes.
+_ENTRIES_PER_TRIPLE = 24
 _DRAWN = "block int, epoch_no int, sample_no bigint, user_id bigint, positive bigint, negative bigint"
 
 
@@ -121,7 +122,7 @@ class TripleSource:
         entries = _ENTRIES_PER_TRIPLE * samples + width * user_count
         trainable = np.zeros(max(_FEWEST_BLOCKS, block_count(spark, entries)), np.int64)
 
-        likes = liked.join(movies.select("movie_id", "movie_no"), "movie_id").groupBy("user_id")
+        likes = join_lookup(liked, movies.select("movie_id", "movie_no"), "movie_id").groupBy("user_id")
         likes = likes.agg(F.sort_array(F.collect_list("movie_no")).alias("liked"))
         member = F.struct("user_id", F.coalesce("liked", F.array()).alias("liked"), "factors")
         blocks = materialize(

@@ -12,7 +12,8 @@ from reelsift.functions.arrays import Rows, as_matrix
 from reelsift.functions.scores import is_finite
 from reelsift.operators.interactions import rating_matrix, user_histories
 from reelsift.operators.retrieval.search import Scorer, best_unseen
-from reelsift.sources.models import TableModel
+from reelsift.scaling.joins import join_lookup
+from reelsift.storage.models import TableModel
 
 _SCORES_AT_ONCE = 1 << 20
 
@@ -63,7 +64,7 @@ def fold_in_lists(ratings: DataFrame, movie_vectors: DataFrame, count: int) -> D
     A user's vector is the sum of their rated movies' vectors, each times its mean rating: the
     same projection that gives the user factors of a truncated SVD.
     """
-    rated = rating_matrix(ratings).join(movie_vectors, "movie_id")
+    rated = join_lookup(rating_matrix(ratings), movie_vectors, "movie_id")
     sums = (f"sum(mean_rating * factors[{slot}])" for slot in range(vector_width(movie_vectors)))
     projection = F.expr(f"array({', '.join(sums)})").cast("array<double>")
     users = rated.groupBy("user_id").agg(projection.alias("factors"))

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsift.operators.ordering import first_per_group
+from reelsift.scaling.joins import join_lookup
+from reelsift.scaling.ordering import first_per_group
 from reelsift.schema import EVENT, InvalidDataError, require_positive
 
 TRAIN, TEST, SHORT_HISTORY = "train", "test", "short_history"
@@ -15,6 +16,8 @@ _USERS_NAMED = 20
 
 @dataclass(frozen=True)
 class Split:
+    """The events to fit on, and the later ones to evaluate against."""
+
     train: DataFrame
     test: DataFrame
 
@@ -69,7 +72,7 @@ def temporal_split(ratings: DataFrame, test_count: int = 1, min_train: int = 2)
 def temporal_leaks(split: Split) -> DataFrame:
     """The users with test rows strictly before their last train row, and how many there are."""
     train_ends = split.train.groupBy("user_id").agg(F.max("rated_at").alias("last_train_at"))
-    early = split.test.join(train_ends, "user_id").where("rated_at < last_train_at")
+    early = join_lookup(split.test, train_ends, "user_id").where("rated_at < last_train_at")
     return early.groupBy("user_id", "last_train_at").agg(
         F.min("rated_at").alias("first_test_at"), F.count("*").alias("leaking_rows")
     )

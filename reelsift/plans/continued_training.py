@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from reelsift.operators.interactions import liked_pairs
 from reelsift.operators.retrieval.bpr import BprRetriever
 from reelsift.operators.retrieval.vectors import FactorModel
-from reelsift.sources.scratch import materialize, scratch_scope
-from reelsift.sources.store import VersionedFolder
+from reelsift.storage.scratch import materialize, scratch_scope
+from reelsift.storage.versions import VersionedFolder
 
 
 class ContinuedTraining:
@@ -38,10 +38,7 @@ class ContinuedTraining:
 
     def model(self) -> FactorModel:
         """The model after the last complete epoch."""
-        record = self.saved.record()
-        if not record:
-            return self.start
-        return FactorModel.load(self.spark, self.saved.resolve(record["folder"]))
+        return FactorModel.load(self.spark, self.saved.latest()) if self.epochs_done else self.start
 
     def run(self, stop_after: int | None = None) -> None:
         """Train the remaining epochs, or those up to ``stop_after``."""
@@ -51,6 +48,5 @@ class ContinuedTraining:
         settings = replace(self.settings, epochs=last)
         with scratch_scope():
             for epoch in settings.train(settings.starting_from(self.model(), self.liked), done):
-                name = self.saved.new_name()
-                epoch.model().save(self.saved.resolve(name))
-                self.saved.publish({"folder": name, "epoch": epoch.number, "signature": self.signature})
+                with self.saved.new_version({"epoch": epoch.number, "signature": self.signature}) as folder:
+                    epoch.model().save(self.spark, folder)

@@ -13,11 +13,11 @@ from reelsift.sources.csv_files import (
     faults,
     good_rows,
 )
-from reelsift.sources.files import require_path
 from reelsift.sources.lines import read_lines
-from reelsift.sources.scratch import materialize
-from reelsift.sources.store import StoredTable
+from reelsift.sources.tables import StoredTable
 from reelsift.sources.user_lists import USERS_CSV, check_user_lines, listed_users
+from reelsift.storage.files import require_path
+from reelsift.storage.scratch import materialize
 
 FAULTS = "row_no bigint, file_name string, reason string, raw_text string"
 CLEAN_RATINGS = "user_id bigint, movie_id bigint, rated_at bigint, rating double, row_no bigint"

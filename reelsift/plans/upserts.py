@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reelsift.plans.ingest import CLEAN_MOVIES, CLEAN_RATINGS
 from reelsift.schema import EVENT
-from reelsift.sources.store import StoredTable
+from reelsift.sources.tables import StoredTable
+from reelsift.storage.scratch import scratch_scope
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -23,12 +24,13 @@ class RatingLedger(StoredTable):
         super().__init__(spark, path, schema, EVENT)
 
     def merge(self, clean: DataFrame, delivery_no: int = 0) -> None:
-        arrival = F.struct("delivery_no", "row_no")
-        stored = self.lookup(clean.select(EVENT)).select(
-            *EVENT, F.col("rating").alias("previous_rating"), arrival.alias("stored_arrival")
-        )
-        rows = clean.withColumn("delivery_no", F.lit(delivery_no)).join(stored, EVENT, "left")
-        self.add(rows.where(F.isnull("stored_arrival") | (arrival > F.col("stored_arrival"))))
+        """Add the clean events that are new, or newer than the stored ones."""
+        arrivals = clean.withColumn("delivery_no", F.lit(delivery_no))
+        is_newer = F.array("delivery_no", "row_no") > F.array("stored_delivery_no", "stored_row_no")
+        with scratch_scope():
+            rows = self.with_stored(arrivals, "rating", "delivery_no", "row_no")
+            changes = rows.where(F.isnull("stored_rating") | is_newer)
+            self.add(changes.withColumnRenamed("stored_rating", "previous_rating"))
 
     def effect_of(self, delivery_no: int) -> DataFrame:
         """All events, with the ``change_kind`` that the given, latest delivery meant for each."""
@@ -52,8 +54,7 @@ class MovieCatalog(StoredTable):
 
     def merge(self, edition: DataFrame) -> None:
         """The edition's clean rows replace the stored ones whole; movies that it omits stay."""
-        content = F.struct("title", "genre_list")
-        stored = self.lookup(edition.select("movie_id")).select("movie_id", content.alias("stored"))
-        kind = F.when(F.isnull("stored"), INSERTED).when(F.col("stored") == content, UNCHANGED)
-        rows = edition.join(stored, "movie_id", "left")
-        self.add(rows.withColumn("change_kind", kind.otherwise(UPDATED)))
+        is_same = F.expr("title <=> stored_title AND genre_list = stored_genre_list")
+        kind = F.when(F.isnull("stored_genre_list"), INSERTED).when(is_same, UNCHANGED).otherwise(UPDATED)
+        with scratch_scope():
+            self.add(self.with_stored(edition, "title", "genre_list").withColumn("change_kind", kind))

@@ -14,12 +14,13 @@ from reelsift.functions.scores import at_least, best_first, popularity
 from reelsift.functions.time import day_start, week_start
 from reelsift.operators.features import by_genre
 from reelsift.operators.interactions import history_cells, rated_movies, user_histories
-from reelsift.operators.ordering import first_per_group, for_each_value
 from reelsift.operators.profiling import by_entity
 from reelsift.operators.retrieval.similarity import nearest_neighbors
+from reelsift.scaling.joins import join_lookup, narrowed
+from reelsift.scaling.ordering import first_per_group, for_each_value
 from reelsift.schema import LIKED_RATING, PAIR
-from reelsift.sources.scratch import ScratchTable
-from reelsift.sources.store import StoredTable
+from reelsift.sources.tables import StoredTable
+from reelsift.storage.scratch import materialize, scratch_scope
 
 _RATING_TOTALS = "rating_count bigint, rating_sum double"
 
@@ -29,7 +30,8 @@ class View(StoredTable, ABC):
         """Take in what was added to ``source`` since the last call."""
         reached, version = self.position or 0, source.log.version
         if reached < version:
-            self.add(self.revised(source.added_since(reached)), version)
+            with scratch_scope():
+                self.add(self.revised(source.added_since(reached)), version)
 
     @abstractmethod
     def revised(self, changes: DataFrame) -> DataFrame:
@@ -38,8 +40,8 @@ class View(StoredTable, ABC):
     def _new_totals(self, rows: DataFrame, **amounts: Column) -> DataFrame:
         """The stored sums of the keys that occur in ``rows``, plus the amounts of those rows."""
         steps = rows.groupBy(self.key).agg(*(F.sum(v).alias(name) for name, v in amounts.items()))
-        both = steps.unionByName(self.lookup(steps.select(self.key)).select(steps.columns))
-        return both.groupBy(self.key).agg(*(F.sum(name).alias(name) for name in amounts))
+        totals = (f"{name} + zeroifnull(stored_{name}) AS {name}" for name in amounts)
+        return self.with_stored(steps, *amounts).selectExpr(*self.key, *totals)
 
     def _new_rating_totals(self, changes: DataFrame) -> DataFrame:
         """A new event raises the count. A correction only moves the sum."""
@@ -63,6 +65,8 @@ class EntityStats(View):
 
 
 class PopularityScores(View):
+    """The popularity of each movie over all its ratings."""
+
     def __init__(self, spark: SparkSession, path: str):
         schema = f"movie_id bigint, {_RATING_TOTALS}, mean_rating double, score double"
         super().__init__(spark, path, schema, ["movie_id"])
@@ -125,14 +129,15 @@ class Holdout(View):
         return self.read().where(F.col("train_rows") >= min_train).drop("delivery_no", "row_no")
 
     def revised(self, changes: DataFrame) -> DataFrame:
-        event = F.struct("rated_at", "movie_id", "delivery_no", "row_no", "rating").alias("event")
-        stored = self.lookup(changes.select("user_id").distinct())
-        rows = changes.select("user_id", event, F.isnull("previous_rating").cast("int").alias("new"))
-        rows = rows.union(stored.select("user_id", event, F.col("train_rows") + 1))
-        users = rows.groupBy("user_id").agg(
-            F.max("event").alias("event"), (F.sum("new") - 1).alias("train_rows")
+        order = ("rated_at", "movie_id", "delivery_no", "row_no", "rating")
+        users = changes.groupBy("user_id").agg(
+            F.max(F.struct(*order)).alias("latest"), F.count_if(F.isnull("previous_rating")).alias("new")
         )
-        return users.select("user_id", "event.*", "train_rows")
+        held_out = F.struct(*(F.col(f"stored_{name}").alias(name) for name in order))
+        train_rows = F.coalesce("stored_train_rows", F.lit(-1)) + F.col("new")
+        users = self.with_stored(users, *order, "train_rows")
+        users = users.withColumns({"latest": F.greatest("latest", held_out), "train_rows": train_rows})
+        return users.select("user_id", "latest.*", "train_rows")
 
 
 class DailyHits(View):
@@ -153,9 +158,10 @@ class DailyHits(View):
             at_least(F.col(name), LIKED_RATING).cast("int") for name in ("rating", "previous_rating")
         )
         day = day_start(F.col("rated_at")).alias("day_start")
-        likes = changes.select(*PAIR, day, (now - before).alias("step")).where("step != 0")
+        likes = changes.where(now != before).groupBy(*PAIR, day).agg(F.sum(now - before).alias("step"))
         daily = likes.groupBy("day_start").agg(F.sum("step").alias("liked"))
-        rows = for_each_value(daily, self.retrievers).unionByName(likes.join(self.offers, PAIR), True)
+        hits = likes.join(narrowed(self.offers, likes.select(PAIR).distinct()), PAIR)
+        rows = for_each_value(daily, self.retrievers).unionByName(hits, allowMissingColumns=True)
         totals = self._new_totals(
             rows, liked_events=F.zeroifnull("liked"), hit_events=F.zeroifnull("step")
         )
@@ -179,15 +185,17 @@ class NeighborLists(StoredTable):
         reached, version = self.position or 0, ledger.log.version
         if reached == version:
             return
-        histories, stale = ScratchTable(user_histories(ledger.read())), None
-        if reached:
-            changes = ledger.added_since(reached).where("NOT rating <=> previous_rating")
-            changed = changes.select("movie_id").distinct()
-            raters = history_cells(histories.frame).join(changed, "movie_id", "left_semi")
-            raters = raters.select("user_id").distinct()
-            stale = rated_movies(histories.frame.join(raters, "user_id", "left_semi"))
-        self.add(nearest_neighbors(histories.frame, self.count, of=stale), version)
-        histories.discard()
+        with scratch_scope():
+            histories = materialize(user_histories(ledger.read()))
+            stale = _within_reach(histories, ledger.added_since(reached)) if reached else None
+            self.add(nearest_neighbors(histories, self.count, of=stale), version)
+
+
+def _within_reach(histories: DataFrame, changes: DataFrame) -> DataFrame:
+    """The movies that share a rater with a movie whose ratings changed."""
+    changed = changes.where("NOT rating <=> previous_rating").select("movie_id").distinct()
+    raters = join_lookup(history_cells(histories), changed, "movie_id", "left_semi")
+    return rated_movies(histories.join(raters.select("user_id").distinct(), "user_id", "left_semi"))
 
 
 def _with_popularity(totals: DataFrame) -> DataFrame:

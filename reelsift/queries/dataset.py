@@ -9,8 +9,8 @@ from reelsift.operators.features import FeatureModel
 from reelsift.operators.interactions import liked_pairs
 from reelsift.operators.retrieval.vectors import FactorModel, usable_vectors
 from reelsift.operators.splitting import Split, split_rows, temporal_split
-from reelsift.sources.files import require_path
-from reelsift.sources.scratch import materialize, scratch_folder
+from reelsift.storage.files import require_path
+from reelsift.storage.scratch import materialize, scratch_folder
 
 IMPORTED_VECTOR_WIDTH = 32
 
@@ -55,7 +55,7 @@ class Dataset:
 
     @cached_property
     def features(self) -> FeatureModel:
-        return FeatureModel.fit(self.stored_split.train, self.catalog)
+        return FeatureModel.fit(self.stored_split.train, self.catalog).materialized()
 
     @cached_property
     def imported_vectors(self) -> FactorModel:

@@ -15,8 +15,8 @@ from reelsift.queries.dataset import Dataset, output_folder
 from reelsift.queries.feeds import FEED_WEIGHTS
 from reelsift.queries.retrieval import SERVING_LIST, SHOWN, TRAINING_LIST
 from reelsift.session import concurrently
-from reelsift.sources.scratch import materialize
 from reelsift.sources.sinks import write_metric_rows, write_metrics
+from reelsift.storage.scratch import materialize
 
 
 def user_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

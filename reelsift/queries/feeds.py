@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.operators import feeds
-from reelsift.operators.retrieval.lists import unpack
 from reelsift.queries.dataset import Dataset
 from reelsift.queries.retrieval import SERVING_LIST, SHOWN
 
@@ -25,8 +24,7 @@ def normalize_retriever_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_retriever_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outside lists merged into one weighted top 100 per user."""
     feed = Dataset(spark, data_dir)["candidate_feed"]
-    lists = feeds.merge_feed(feed, list(FEED_WEIGHTS), list(FEED_WEIGHTS.values()), SERVING_LIST)
-    return unpack(lists).withColumnRenamed("list_count", "retriever_count")
+    return feeds.merge_feed(feed, list(FEED_WEIGHTS), list(FEED_WEIGHTS.values()), SERVING_LIST)
 
 
 def retriever_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

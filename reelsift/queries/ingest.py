@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.plans.ingest import ingest_csv, ingest_user_lists, prepare_tables
 from reelsift.queries.dataset import Dataset, output_folder
+from reelsift.scaling.joins import join_lookup
 from reelsift.schema import EVENT
 from reelsift.sources.csv_files import MOVIES_CSV, RATINGS_CSV, validate_files
 
@@ -37,4 +38,4 @@ def prepare_ratings_from_csv(spark: SparkSession, data_dir: str, output_dir: str
     """Raw files to clean stored tables in one job. Returns each rating with its movie."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     ratings, movies = prepare_tables(data["rating_lines"], data["movie_lines"], folder)
-    return ratings.join(movies, "movie_id").select(*EVENT, "rating", "title", "genre_list")
+    return join_lookup(ratings, movies, "movie_id").select(*EVENT, "rating", "title", "genre_list")

@@ -8,7 +8,7 @@ from reelsift.operators.profiling import audit_ratings, history_quantiles
 from reelsift.operators.splitting import Split, fail_on_leaks, split_rows, temporal_leaks
 from reelsift.queries.dataset import Dataset
 from reelsift.schema import EVENT, PAIR
-from reelsift.sources.scratch import materialize
+from reelsift.storage.scratch import materialize
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from reelsift.plans.views import EntityStats, NeighborLists
 from reelsift.queries.dataset import Dataset, output_folder
 from reelsift.session import concurrently
 from reelsift.sources.csv_files import MOVIES_CSV, check_lines, good_rows
-from reelsift.sources.scratch import materialize
+from reelsift.storage.scratch import materialize
 
 _EXPORT, _UPDATE = 0, 1
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelsift.config import TrainingConfig
 from reelsift.functions.scores import as_compared
 from reelsift.operators.cleaning import clean_ratings
-from reelsift.operators.interactions import TrainingData, user_histories
+from reelsift.operators.interactions import TrainingData, distinct_users, user_histories, with_histories
 from reelsift.operators.retrieval.bpr import BprRetriever
 from reelsift.operators.retrieval.hybrid import HybridModel, HybridRetriever, Retriever
 from reelsift.operators.retrieval.lists import unpack
@@ -22,9 +22,15 @@ from reelsift.operators.retrieval.vectors import FactorModel, fold_in_lists, usa
 from reelsift.plans.continued_training import ContinuedTraining
 from reelsift.plans.serving import FirstStage, PopularityService, deliver
 from reelsift.queries.dataset import IMPORTED_VECTOR_WIDTH, Dataset, output_folder
-from reelsift.sources.scratch import materialize
+from reelsift.scaling.joins import join_lookup
+from reelsift.storage.models import publish_model
+from reelsift.storage.scratch import materialize
 
-TRAINING_LIST, SERVING_LIST, SHOWN, NEIGHBORS = 500, 100, 10, 100
+# Candidates per user in training and in serving, movies shown to a user, and neighbors per movie.
+TRAINING_LIST = 500
+SERVING_LIST = 100
+SHOWN = 10
+NEIGHBORS = 100
 
 
 def popularity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +50,7 @@ def popularity_batch_recommend(
 ) -> DataFrame:
     """A popularity top 10 for each requested user, known or not, served from saved state."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    PopularityService.fit(TrainingData.of(data.stored_split.train)).save(f"{folder}/model")
-    service = PopularityService.load(spark, f"{folder}/model")
+    service = train_popularity_service(data, f"{folder}/model")
     return deliver(service.recommend(data["user_requests"], SHOWN), f"{folder}/recommendations").rows
 
 
@@ -130,8 +135,8 @@ def approx_vector_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_in_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A top 10 for brand-new users, from their first ratings and the imported movie vectors."""
     data = Dataset(spark, data_dir)
-    known = data["ratings"].select("user_id").distinct()
-    events = materialize(clean_ratings(data["new_ratings"].join(known, "user_id", "left_anti")))
+    of_newcomers = join_lookup(data["new_ratings"], distinct_users(data["ratings"]), "user_id", "left_anti")
+    events = materialize(clean_ratings(of_newcomers))
     movies = usable_vectors(data["movie_vectors"], IMPORTED_VECTOR_WIDTH)
     return unpack(fold_in_lists(events, movies, SHOWN))
 
@@ -139,8 +144,7 @@ def fold_in_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_candidates(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """The default first stage: all four retrievers fitted, saved and merged to 500 per user."""
     data = _training_data(spark, data_dir)
-    model = default_hybrid().fit(data)
-    model.save(spark, output_folder(spark, output_dir))
+    model = publish_model(spark, default_hybrid().fit(data), output_folder(spark, output_dir))
     return unpack(model.lists(data.histories, TRAINING_LIST)).drop("list_count")
 
 
@@ -157,8 +161,8 @@ def hybrid_from_saved_state(spark: SparkSession, data_dir: str, output_dir: str
     fitted = _popularity_and_similarity(TrainingData.of(data.stored_split.train))
     vectors = data.imported_vectors
     models = [*fitted.retriever.models, vectors.without_bias(), vectors]
-    FirstStage(fitted.data, HybridModel(models, default_hybrid().weights)).save(spark, folder)
-    candidates = FirstStage.load(spark, folder).candidates(data["user_requests"], SERVING_LIST)
+    first_stage = FirstStage(fitted.data, HybridModel(models, default_hybrid().weights))
+    candidates = publish_model(spark, first_stage, folder).candidates(data["user_requests"], SERVING_LIST)
     return candidates.withColumnRenamed("list_count", "retriever_count")
 
 
@@ -167,13 +171,17 @@ def default_hybrid() -> HybridRetriever:
     return TrainingConfig("", "", "").retriever()
 
 
+def train_popularity_service(data: Dataset, path: str) -> PopularityService:
+    """Fit the popularity chart and publish it, with the train rows, at ``path``."""
+    return publish_model(data.spark, PopularityService.fit(TrainingData.of(data.stored_split.train)), path)
+
+
 def _training_data(spark: SparkSession, data_dir: str) -> TrainingData:
     return TrainingData.of(Dataset(spark, data_dir).split.train)
 
 
 def _audience(data: Dataset, table: str) -> DataFrame:
-    train = data.split.train
-    return TrainingData(train, user_histories(train)).audience(data[table])
+    return with_histories(distinct_users(data[table]), user_histories(data.split.train))
 
 
 def _popularity_and_similarity(data: TrainingData) -> FirstStage:
@@ -182,9 +190,8 @@ def _popularity_and_similarity(data: TrainingData) -> FirstStage:
 
 
 def _saved_factors(retriever: Retriever, data: TrainingData, output_dir: str) -> FactorModel:
-    model = retriever.fit(data)
-    model.save(output_folder(data.histories.sparkSession, output_dir))
-    return model
+    spark = data.histories.sparkSession
+    return publish_model(spark, retriever.fit(data), output_folder(spark, output_dir))
 
 
 def _factor_candidates(retriever: Retriever, data: TrainingData, output_dir: str) -> DataFrame:

@@ -1,17 +1,21 @@
-"""Queries that backfill a streaming job from a table, and return the table that it keeps."""
+"""Queries that backfill a streaming job from a table, and return the table that it keeps.
+
+Called again with the same ``output_dir``, a query resumes its stream, with the model that it began with.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.operators.feeds import list_heads
-from reelsift.operators.interactions import TrainingData
 from reelsift.plans import views
+from reelsift.plans.reranking import Reranker
 from reelsift.plans.serving import PopularityService
 from reelsift.plans.upserts import RatingLedger
 from reelsift.queries.dataset import Dataset, output_folder
 from reelsift.queries.ranking import train_feed_reranker
-from reelsift.queries.retrieval import SHOWN
+from reelsift.queries.retrieval import SHOWN, train_popularity_service
 from reelsift.schema import EVENT
-from reelsift.sources.scratch import materialize
+from reelsift.storage.models import has_model, load_model
+from reelsift.storage.scratch import materialize
 from reelsift.streaming.candidates import Answers, BestCandidates, ScoredCandidates
 from reelsift.streaming.ratings import follow_ratings
 from reelsift.streaming.runner import replay, run_to_end
@@ -79,7 +83,9 @@ def stream_top_k(spark: SparkSession, data_dir: str, output_dir: str = "") -> Da
 def stream_score_candidates(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """Candidates scored as they arrive, by a ranker that was fitted and saved beforehand."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    reranker, _ = train_feed_reranker(data, f"{folder}/model")
+    if not has_model(spark, f"{folder}/model"):
+        train_feed_reranker(data, f"{folder}/model")
+    reranker = load_model(spark, Reranker, f"{folder}/model")
     scored = ScoredCandidates(spark, f"{folder}/scores")
     run_to_end(scored.follow(_stream(data, "candidate_feed", folder), reranker))
     return scored.read()
@@ -90,8 +96,9 @@ def stream_recommend_requests(
 ) -> DataFrame:
     """Each request answered exactly once with a top 10, from a saved popularity model."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    PopularityService.fit(TrainingData.of(data.stored_split.train)).save(f"{folder}/model")
-    service = PopularityService.load(spark, f"{folder}/model")
+    if not has_model(spark, f"{folder}/model"):
+        train_popularity_service(data, f"{folder}/model")
+    service = load_model(spark, PopularityService, f"{folder}/model")
     answers = Answers(spark, f"{folder}/answers")
     run_to_end(answers.follow(_stream(data, "user_requests", folder), service, SHOWN))
     return answers.read()

@@ -10,7 +10,7 @@ from reelsift.functions.hashing import every_bucket
 from reelsift.functions.scores import best_first
 from reelsift.schema import require_positive
 from reelsift.session import task_count
-from reelsift.sources.scratch import materialize
+from reelsift.storage.scratch import materialize
 
 Order = Sequence[Column | str]
 

@@ -1 +1 @@
-"""Reading and writing: delivered files, stored tables, saved models and scratch space."""
+"""What jobs read and deliver: CSV files, user lists, stored tables, scores and metrics."""

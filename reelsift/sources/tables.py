@@ -1,70 +1,22 @@
-"""Outputs that a stop can never leave half written.
+"""Parquet tables that upserts and streams change by writing only the rows that changed."""
 
-Data always goes to a new folder, and counts only once a small numbered record names that folder.
-Readers follow the highest record, so they see the old state or the new one and nothing between.
-Nothing is overwritten or deleted. Each output takes one writer at a time.
-"""
-
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelsift.sources.files import exists, read_json, rename_new, write_json
+from reelsift.scaling.joins import is_small, matching
+from reelsift.storage.scratch import materialize
+from reelsift.storage.versions import VersionedFolder
 
 # This many folders of like age are rewritten as one, so a table of n commits has O(log n) folders.
 _MERGE_WIDTH = 8
 
 
-class VersionedFolder:
-    """The numbered records of one output, and the data folders that they name."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, str(path)
-        self._known = 0
-
-    @property
-    def version(self) -> int:
-        """The highest published version; 0 before the first."""
-        stride = 1
-        while stride:
-            if exists(self.spark, self._record_path(self._known + stride)):
-                self._known += stride
-                stride *= 2
-            else:
-                stride //= 2
-        return self._known
-
-    def record(self, version: int | None = None) -> dict:
-        """What was published with a version, by default the highest; empty before the first."""
-        version = self.version if version is None else version
-        return read_json(self.spark, self._record_path(version)) if version else {}
-
-    def new_name(self) -> str:
-        return f"v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-
-    def resolve(self, name: str) -> str:
-        return f"{self.path}/{name}"
-
-    def write(self, fill: Callable[[str], dict | None]) -> str:
-        """Have ``fill`` write a new folder, and publish that with the facts that it returns."""
-        name = self.new_name()
-        self.publish({**(fill(self.resolve(name)) or {}), "folder": name})
-        return self.resolve(name)
-
-    def publish(self, record: dict) -> None:
-        draft = f"{self.path}/_versions/draft-{uuid.uuid4().hex}"
-        write_json(self.spark, draft, record)
-        rename_new(self.spark, draft, self._record_path(self.version + 1))
-
-    def _record_path(self, version: int) -> str:
-        return f"{self.path}/_versions/{version:06d}.json"
-
-
 class StoredTable:
-    """A Parquet table that changes by writing only the rows that changed.
+    """A table made of the Parquet folders that its latest record lists, oldest first.
 
     Without a ``key``, added rows are appended. With one, they replace all earlier rows of their
     keys; a key may have a bounded group of rows, such as one user's list.
@@ -85,8 +37,20 @@ class StoredTable:
         return self._current(self._live_folders())
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match ``keys``, which holds some or all of the key columns."""
-        return self._newest(self._scan(self._live_folders()).join(keys, keys.columns, "left_semi"))
+        """The current rows that match the distinct ``keys``, which hold some or all key columns."""
+        return self._newest(matching(self._scan(self._live_folders()), keys))
+
+    def with_stored(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Give each of ``rows`` the current values of its key as ``stored_<column>``, or nulls.
+
+        Both sides must have one row per key.
+        """
+        versions = self._scan(self._live_folders())
+        if not is_small(versions):
+            rows = materialize(rows)
+            versions = matching(versions, rows.select(self.key))
+        newest = (F.expr(f"max_by({name}, folder_no) AS stored_{name}") for name in columns)
+        return rows.join(versions.groupBy(self.key).agg(*newest), self.key, "left")
 
     def added_since(self, version: int) -> DataFrame:
         """All rows that were added after ``version``, including those replaced again since."""
@@ -118,6 +82,7 @@ class StoredTable:
         return [name for name, _ in self.log.record().get("folders", [])]
 
     def _merge_recent(self, folders: list[list]) -> list[list]:
+        """``folders`` are pairs of a name and the number of commits that the folder holds."""
         names, commits = zip(*folders[-_MERGE_WIDTH:])
         if len(names) < _MERGE_WIDTH or len(set(commits)) > 1:
             return folders

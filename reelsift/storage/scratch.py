@@ -16,7 +16,7 @@ from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.session import is_local
-from reelsift.sources.files import locate_path
+from reelsift.storage.files import locate_path
 
 _own_folders: dict[str, str] = {}
 _lock = threading.Lock()

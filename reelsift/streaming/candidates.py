@@ -6,9 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelsift.operators.feeds import list_heads, scored_rows
 from reelsift.plans.reranking import Reranker
 from reelsift.plans.serving import PopularityService
+from reelsift.scaling.joins import join_lookup
 from reelsift.schema import require_positive
-from reelsift.sources.scratch import materialize, scratch_scope
-from reelsift.sources.store import StoredTable
+from reelsift.sources.tables import StoredTable
+from reelsift.storage.scratch import materialize
 from reelsift.streaming.runner import each_batch
 
 
@@ -56,9 +57,8 @@ class Answers(StoredTable):
         """The stream's state remembers the request ids, so a redelivery is not answered again."""
 
         def answer(batch: DataFrame, batch_no: int) -> None:
-            with scratch_scope():
-                asked = materialize(batch)
-                self.add(service.recommend(asked, k).join(asked, "user_id"), batch_no)
+            asked = materialize(batch)
+            self.add(join_lookup(asked, service.recommend(asked, k), "user_id"), batch_no)
 
         first_deliveries = requests.where("user_id IS NOT NULL").dropDuplicates(["request_id"])
         return each_batch(first_deliveries, self.log.path, answer)

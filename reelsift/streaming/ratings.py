@@ -13,10 +13,10 @@ from reelsift.plans.upserts import RatingLedger
 from reelsift.plans.views import View
 from reelsift.session import concurrently
 from reelsift.sources.csv_files import HEADER, RATINGS_CSV, check_lines, faults, good_rows
-from reelsift.sources.files import require_path
 from reelsift.sources.lines import number_lines, with_origin
-from reelsift.sources.scratch import materialize, scratch_scope
-from reelsift.sources.store import StoredTable
+from reelsift.sources.tables import StoredTable
+from reelsift.storage.files import require_path
+from reelsift.storage.scratch import materialize
 from reelsift.streaming.runner import ANY_FILE_AGE, each_batch
 
 
@@ -63,12 +63,11 @@ class CsvDrop:
         return self.files.read().join(loaded, "file_name", "left").fillna({"loaded_rows": 0})
 
     def _load(self, movies: DataFrame, batch: DataFrame, batch_no: int) -> None:
-        with scratch_scope():
-            checked = materialize(check_lines(number_lines(batch), RATINGS_CSV))
-            headers = checked.where(F.col("status") == HEADER)
-            additions = (
-                (self.rows, in_catalog(valid_ratings(good_rows(checked)), movies)),
-                (self.rejected, faults(checked)),
-                (self.files, headers.withColumn("accepted", F.isnull("reason"))),
-            )
-            concurrently(self.spark, *(partial(to.add, rows, batch_no) for to, rows in additions))
+        checked = materialize(check_lines(number_lines(batch), RATINGS_CSV))
+        headers = checked.where(F.col("status") == HEADER)
+        additions = (
+            (self.rows, in_catalog(valid_ratings(good_rows(checked)), movies)),
+            (self.rejected, faults(checked)),
+            (self.files, headers.withColumn("accepted", F.isnull("reason"))),
+        )
+        concurrently(self.spark, *(partial(table.add, rows, batch_no) for table, rows in additions))

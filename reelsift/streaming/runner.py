@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelsift.plans.stages import run_stage
 from reelsift.session import task_count
+from reelsift.storage.scratch import scratch_scope
 
 # File sources skip files that are much older than the newest one, unless told otherwise.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -32,9 +33,16 @@ def replay(spark: SparkSession, path: str, staging: str, batches: int = 3) -> Da
 def each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """The progress is kept beside the job's tables, so that the two are only ever reset together."""
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/_progress")
-    return writer.foreachBatch(handle)
+    """A writer that passes each batch and its number to ``handle``, and then frees its scratch tables.
+
+    The progress is kept beside the job's tables, so that the two are only ever reset together.
+    """
+
+    def run(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_no)
+
+    return stream.writeStream.option("checkpointLocation", f"{folder}/_progress").foreachBatch(run)
 
 
 def run_to_end(writer: DataStreamWriter) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelsift.queries.preparation_sql import TEMPORAL_SPLIT
-from reelsift.sources.store import VersionedFolder
+from reelsift.storage.versions import VersionedFolder
 
 EVENTS = "user_id bigint, movie_id bigint, rating double, rated_at bigint"
 RAW_EVENTS = f"row_no bigint, {EVENTS}"

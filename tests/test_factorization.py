@@ -12,6 +12,7 @@ from reelsift.queries import retrieval
 from reelsift.queries.dataset import Dataset
 from reelsift.schema import InvalidDataError
 from reelsift.session import BLOCK_ENTRIES, BROADCAST_BYTES
+from reelsift.storage.models import load_model
 from tests.support import (
     EVENTS,
     Stopped,
@@ -64,7 +65,7 @@ def test_svd_queries_agree_with_each_other_and_with_the_exact_decomposition(spar
     _assert_truncated_svd(factors, matrix.values, 64)
 
     candidates = retrieval.svd_candidates(spark, tastes_dir, str(tmp_path)).collect()
-    users, movies, _ = factor_matrices(FactorModel.load(spark, str(tmp_path)).entities())
+    users, movies, _ = factor_matrices(load_model(spark, FactorModel, str(tmp_path)).entities())
     assert np.allclose(movies, factor_matrices(factors)[1], atol=1e-9)
     assert_same_rows(candidates, brute_force_lists(users @ movies.T, matrix, 500), 2e-9)
 

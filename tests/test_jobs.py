@@ -9,12 +9,12 @@ import pytest
 
 from reelsift.cli import main
 from reelsift.config import TrainingConfig
-from reelsift.operators.ordering import top_k
 from reelsift.plans.experiments import Variant, compare_variants
 from reelsift.plans.serving import Recommender, recommend_in_batch
 from reelsift.plans.training import STAGES, TrainingJob
 from reelsift.queries import preparation_sql, training
 from reelsift.queries.evaluation_sql import POPULARITY_BASELINE_EVALUATION
+from reelsift.scaling.ordering import top_k
 from reelsift.schema import PAIR, InvalidDataError, MissingModelError
 from reelsift.sources.sinks import read_scores
 from tests.datasets import write_tables
@@ -94,7 +94,7 @@ def test_the_metrics_follow_from_the_delivered_scores_and_beat_popularity(
 
 
 def test_the_saved_model_gives_the_delivered_scores_again(spark, model_dir, stages):
-    delivered = read_scores(spark, f"{model_dir}/recommendations")
+    delivered = read_scores(spark, f"{model_dir}/scores")
     again = Recommender.load(spark, model_dir).recommend(delivered, candidate_count=500, k=500)
     assert_same_rows(again.collect(), top_k(delivered, 500).collect())
 
@@ -142,9 +142,9 @@ def test_stages_are_redone_when_half_written_or_made_from_something_else(spark,
     with stop_before_publishing("scores"), pytest.raises(Stopped):
         redone(config)
     assert _metadata(config.output_dir)["status"] == "running"
-    assert redone(config) == ["scores", "recommendations", "metrics"]
+    assert redone(config) == ["scores", "metrics"]
     boosted = replace(config, model_type="hist_gradient_boosting", max_iter=2)
-    assert redone(boosted) == ["ranker", "scores", "recommendations", "metrics"]
+    assert redone(boosted) == ["ranker", "scores", "metrics"]
     write_ratings(6)
     assert redone(config, "split") == ["movies", "ratings", "split"]
     with pytest.raises(InvalidDataError, match="the split is empty"):

@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelsift.operators import sampling
-from reelsift.operators.ordering import for_each_value, numbered, top_k, with_running_total
+from reelsift.scaling import sampling
+from reelsift.scaling.ordering import for_each_value, numbered, top_k, with_running_total
 from tests.support import SCORED, frame, rows, settings
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 7}

@@ -18,7 +18,7 @@ from reelsift.operators.retrieval.similarity import SimilarityRetriever, sampled
 from reelsift.operators.retrieval.vectors import FactorModel
 from reelsift.queries import retrieval, retrieval_sql
 from reelsift.schema import MissingModelError
-from reelsift.sources.models import TableModel
+from reelsift.storage.models import TableModel
 from tests.support import (
     assert_same_rows,
     brute_force_lists,

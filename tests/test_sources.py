@@ -12,7 +12,7 @@ from reelsift.sources.csv_files import RATINGS_CSV
 from reelsift.sources.inputs import read_movies, read_ratings, read_users
 from reelsift.sources.lines import read_lines
 from reelsift.sources.sinks import read_scores, write_metric_rows, write_metrics, write_scores
-from reelsift.sources.store import StoredTable
+from reelsift.sources.tables import StoredTable
 from tests.support import SCORED, frame, rows, settings
 
 RATINGS_HEADER = "userId,movieId,rating,timestamp\n"

@@ -2,8 +2,8 @@ import pytest
 
 from reelsift.plans.upserts import MovieCatalog, RatingLedger
 from reelsift.plans.views import EntityStats, NeighborLists
-from reelsift.sources import scratch
-from reelsift.sources.store import StoredTable
+from reelsift.sources.tables import StoredTable
+from reelsift.storage import scratch
 from tests.support import RAW_EVENTS, Stopped, frame, rows, settings, stop_before_publishing
 
 
