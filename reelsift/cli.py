@@ -62,7 +62,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> str:
     """Run one of the ready-made queries on a folder of tables, and write its result as Parquet."""
     module, _, function = options.name.rpartition(".")
     query = getattr(import_module(f"reelsift.queries.{module}"), function)
-    query(spark, options.data_dir).write.parquet(options.output)
+    state = {"output_dir": options.state_dir} if options.state_dir else {}
+    query(spark, options.data_dir, **state).write.parquet(options.output)
     return f"the result of {options.name} is in {options.output}"
 
 
@@ -107,4 +108,5 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, data_dir="the folder of NAME.parquet tables", output="a new folder")
     query.add_argument("name", help="module and function, such as retrieval.item_neighbors")
+    query.add_argument("--state-dir", help="where a query that stores models or tables keeps them")
     return parser

@@ -97,3 +97,14 @@ class SparseRows:
         sums = np.bincount(columns, terms).astype(np.float64, copy=False)
         filled = np.flatnonzero(sums != 0)
         return ids[filled], sums[filled]
+
+    def column_products(self, entries: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
+        """For each column that has some of ``entries``: its id, and the ``combine`` of their rows.
+
+        ``weights`` run beside all the values of the matrix.
+        """
+        entries = entries[np.argsort(self.columns[entries], kind="stable")]
+        rows = np.searchsorted(self.offsets, entries, side="right") - 1
+        columns, starts = np.unique(self.columns[entries], return_index=True)
+        for column_id, start, end in zip(self.ids[columns].tolist(), starts, [*starts[1:], len(entries)]):
+            yield column_id, *self.combine(rows[start:end], weights[entries[start:end]])

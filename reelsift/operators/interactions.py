@@ -42,12 +42,6 @@ def user_histories(ratings: DataFrame) -> DataFrame:
     return rows.select("user_id", *arrays)
 
 
-def with_histories(users: DataFrame, histories: DataFrame) -> DataFrame:
-    """The history of each of the distinct ``users``; an unknown user gets an empty one."""
-    filled = (f"coalesce({name}, array()) AS {name}" for name in _HISTORY_ARRAYS)
-    return users.join(histories, "user_id", "left").selectExpr("user_id", *filled)
-
-
 def distinct_users(rows: DataFrame) -> DataFrame:
     return rows.select("user_id").dropna().distinct()
 
@@ -80,6 +74,7 @@ class TrainingData(TableModel):
         return cls(ratings, materialize(user_histories(ratings)))
 
     def audience(self, users: DataFrame) -> DataFrame:
-        """The histories of the given users, each once. Those of other users are not shuffled."""
+        """The histories of the given users, each once; unknown users get an empty one."""
         wanted = distinct_users(users)
-        return with_histories(wanted, narrowed(self.histories, wanted))
+        filled = (f"coalesce({name}, array()) AS {name}" for name in _HISTORY_ARRAYS)
+        return wanted.join(narrowed(self.histories, wanted), "user_id", "left").selectExpr("user_id", *filled)

@@ -18,6 +18,7 @@ from reelsift.scaling.ordering import spread_by
 
 LIST_COLUMNS = "movie_ids array<bigint>, scores array<double>"
 USER_LISTS = f"user_id bigint, {LIST_COLUMNS}"
+MOVIE_LISTS = f"source_id bigint, {LIST_COLUMNS}"
 
 # The arrays that may run beside ``movie_ids``, and what one entry of each is called.
 _ENTRY_NAMES = {"scores": "score", "list_counts": "list_count"}
@@ -61,17 +62,23 @@ def merge_lists(
         rows = each_row(batches, owner, "movie_ids", "scores", "scale")
         for key, owned in groupby(rows, itemgetter(0)):
             ids, sums, counts = _sum_by_id((ids, _scaled(*rest)) for _, ids, *rest in owned)
-            best = best_positions(ids, sums, count)
-            yield key, ids[best], sums[best], counts[best].astype(np.int32)
+            yield key, ids, sums, counts.astype(np.int32)
 
     scale = F.array().cast("array<double>") if scale is None else scale
     together = spread_by(lists.select(owner, "movie_ids", "scores", scale.alias("scale")), owner)
     return together.sortWithinPartitions(owner).mapInArrow(
-        lambda batches: list_batches(merged(batches), owner),
+        lambda batches: list_batches(best_of_each(merged(batches), count), owner),
         f"{owner} bigint, {LIST_COLUMNS}, list_counts array<int>",
     )
 
 
+def best_of_each(lists: Iterable[tuple], count: int) -> Iterator[tuple]:
+    """Within a task: ``(owner, movie ids, scores, ...)`` tuples, each cut to its best ``count``."""
+    for owner, ids, scores, *others in lists:
+        best = best_positions(ids, scores, count)
+        yield owner, *(values[best] for values in (ids, scores, *others))
+
+
 def list_batches(lists: Iterable[tuple], owner: str = "user_id") -> Iterator[pa.RecordBatch]:
     """Within a task: ``(owner, movie ids, scores, ...)`` tuples as batches of bounded size."""
 

@@ -1,13 +1,6 @@
-"""Retrieval by item similarity: movies whose raters are those of the user's own movies.
+"""Retrieval by item similarity: movies whose raters are those of the user's own movies."""
 
-The similarities are the product of the normalized rating matrix with itself. Joining the matrix
-to itself would emit every pair of movies in every history. Here the product is computed in tiles:
-users are cut into slices of bounded size, and the movies of a slice into bands of bounded work. A
-tile adds up its share of each movie's row in memory, and only whole rows are shuffled. A much
-rated movie is thus spread over all slices, and a very long history over many bands.
-"""
-
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,48 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.arrays import Rows, SparseRows, best_positions, each_row, flat, locate
-from reelsift.functions.hashing import bucket_of, draw_uniform
-from reelsift.operators.interactions import TrainingData, history_cells
-from reelsift.operators.retrieval.lists import LIST_COLUMNS, list_batches, merge_lists, unpack
+from reelsift.functions.arrays import Rows, SparseRows, each_row, locate
+from reelsift.operators.interactions import TrainingData
+from reelsift.operators.neighbors import nearest_neighbors
 from reelsift.operators.retrieval.search import Scorer, best_unseen
-from reelsift.scaling.joins import join_lookup
-from reelsift.schema import PAIR, SEED, require_positive
-from reelsift.session import block_count, task_count
 from reelsift.storage.models import TableModel
 from reelsift.storage.scratch import materialize
 
-# A tile may multiply this many times for each entry that a block may hold.
-_PRODUCTS_PER_ENTRY = 256
-
-
-def nearest_neighbors(histories: DataFrame, count: int, of: DataFrame | None = None) -> DataFrame:
-    """The ``count`` most similar movies by exact cosine, for all movies or for those in ``of``."""
-    cells = _unit_cells(histories)
-    if of is None:
-        cells = cells.withColumn("lead", F.col("weight"))
-    else:
-        wanted = of.select("movie_id").distinct().withColumn("wanted", F.lit(True))
-        lead = F.when(F.col("wanted"), F.col("weight")).otherwise(0.0)
-        cells = join_lookup(cells, wanted, "movie_id", "left").withColumn("lead", lead)
-    return _largest_products(histories, cells, count)
-
-
-def sampled_neighbors(
-    histories: DataFrame, count: int, tolerance: float = 0.02, seed: int = SEED
-) -> DataFrame:
-    """Neighbors from a weighted sample of each movie's raters (after Zadeh and Carlsson, 2013).
-
-    A movie consults about ``(3 / tolerance) ** 2`` raters however many it has, and all of them if
-    they are much fewer. The estimates are unbiased, and ``tolerance`` is three standard errors
-    in the worst case.
-    """
-    require_positive(tolerance=tolerance)
-    weight = F.col("weight")
-    chance = F.least(F.lit(1.0), (3 / tolerance) ** 2 * weight * weight)
-    lead = F.when(draw_uniform(seed, "rater", *PAIR) < chance, weight / chance).otherwise(0.0)
-    return _largest_products(histories, _unit_cells(histories).withColumn("lead", lead), count)
-
 
 @dataclass(frozen=True)
 class SimilarityModel(TableModel):
@@ -83,75 +41,6 @@ class SimilarityRetriever:
         return SimilarityModel(materialize(nearest_neighbors(data.histories, self.neighbor_count)))
 
 
-def _unit_cells(histories: DataFrame) -> DataFrame:
-    """The matrix of mean ratings as ``weight``, scaled so that every movie has length 1."""
-    mean = F.col("rating_sum") / F.col("rating_count")
-    cells = history_cells(histories)
-    lengths = cells.groupBy("movie_id").agg(F.sqrt(F.sum(mean * mean)).alias("length"))
-    scaled = join_lookup(cells, lengths.where("length > 0"), "movie_id")
-    return scaled.select(*PAIR, (mean / F.col("length")).alias("weight"))
-
-
-def _largest_products(histories: DataFrame, cells: DataFrame, count: int) -> DataFrame:
-    """Per movie, the others with the largest sums over users of its lead times their weight."""
-    require_positive(count=count)
-    tiles, slices = _tiles(histories, cells)
-
-    def rows_of_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # With a single slice the sums are final, and can be cut before they leave the task.
-        return list_batches(_tile_rows(batches, count if slices == 1 else None), "source_id")
-
-    rows = tiles.groupBy("task", "slice", "band").applyInArrow(
-        rows_of_tile, f"source_id bigint, {LIST_COLUMNS}"
-    )
-    lists = rows if slices == 1 else merge_lists(rows, count, "source_id")
-    edges = unpack(lists).where("score > 0").select("source_id", "rank_no", "movie_id", "score")
-    return edges.toDF("movie_id", "rank_no", "neighbor_id", "similarity")
-
-
-def _tiles(histories: DataFrame, cells: DataFrame) -> tuple[DataFrame, int]:
-    """Each user's cells as one row per band of their slice, and the number of slices."""
-    spark = histories.sparkSession
-    length = F.size("movie_ids").cast("double")
-    entries, products = (total or 1 for total in histories.agg(F.sum(length), F.sum(length**2)).first())
-    slices = block_count(spark, int(entries))
-    tasks = max(slices, task_count(spark), block_count(spark, int(products / _PRODUCTS_PER_ENTRY)))
-
-    in_slice = bucket_of("user_id", slices).alias("slice")
-    fair_share = F.round(F.sum(length**2) / products * tasks).cast("int")
-    bands = histories.groupBy(in_slice).agg(F.greatest(fair_share, F.lit(1)).alias("bands"))
-    users = (
-        cells.groupBy("user_id")
-        .agg(
-            F.collect_list(F.struct("movie_id", "weight", "lead")).alias("cells"),
-            F.bool_or(F.col("lead") != 0).alias("leads_any"),
-        )
-        .where("leads_any")
-        .select(in_slice, "cells.movie_id", "cells.weight", "cells.lead")
-    )
-    every_band = F.explode(F.sequence(F.lit(0), F.col("bands") - 1))
-    task = (F.col("band").cast("bigint") * slices + F.col("slice")) % tasks
-    # There is one row of bands per slice, and so at most one per task.
-    tiles = users.join(F.broadcast(bands), "slice").withColumn("band", every_band)
-    return tiles.withColumn("task", task.cast("int")).repartitionById(tasks, "task"), slices
-
-
-def _tile_rows(batches: Iterable[pa.RecordBatch], count: int | None) -> Iterator[tuple]:
-    tile = pa.Table.from_batches(batches)
-    band, bands = tile["band"][0].as_py(), tile["bands"][0].as_py()
-    (movie_ids, offsets), (leads, _) = flat(tile["movie_id"]), flat(tile["lead"])
-    matrix = SparseRows(offsets, movie_ids, flat(tile["weight"])[0])
-
-    cells = np.flatnonzero((matrix.columns % bands == band) & (leads != 0))
-    cells = cells[np.argsort(movie_ids[cells], kind="stable")]
-    raters = np.searchsorted(offsets, cells, side="right") - 1
-    sources, starts = np.unique(movie_ids[cells], return_index=True)
-    for source, start, end in zip(sources.tolist(), starts, [*starts[1:], len(cells)]):
-        ids, sums = matrix.combine(raters[start:end], leads[cells[start:end]])
-        kept = best_positions(ids, sums, count, np.array([source])) if count else ids != source
-        yield source, ids[kept], sums[kept]
-
-
 def _edge_scorer(edges: pa.Table) -> Scorer:
     movie_ids, neighbor_ids, similarities = (
         edges[name].to_numpy() for name in ("movie_id", "neighbor_id", "similarity")

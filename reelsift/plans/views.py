@@ -14,8 +14,8 @@ from reelsift.functions.scores import at_least, best_first, popularity
 from reelsift.functions.time import day_start, week_start
 from reelsift.operators.features import by_genre
 from reelsift.operators.interactions import history_cells, rated_movies, user_histories
+from reelsift.operators.neighbors import nearest_neighbors
 from reelsift.operators.profiling import by_entity
-from reelsift.operators.retrieval.similarity import nearest_neighbors
 from reelsift.scaling.joins import join_lookup, narrowed
 from reelsift.scaling.ordering import first_per_group, for_each_value
 from reelsift.schema import LIKED_RATING, PAIR

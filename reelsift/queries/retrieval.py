@@ -6,17 +6,14 @@ from pyspark.sql import functions as F
 from reelsift.config import TrainingConfig
 from reelsift.functions.scores import as_compared
 from reelsift.operators.cleaning import clean_ratings
-from reelsift.operators.interactions import TrainingData, distinct_users, user_histories, with_histories
+from reelsift.operators.interactions import TrainingData, distinct_users
+from reelsift.operators.neighbors import nearest_neighbors, sampled_neighbors
 from reelsift.operators.retrieval.bpr import BprRetriever
 from reelsift.operators.retrieval.hybrid import HybridModel, HybridRetriever, Retriever
 from reelsift.operators.retrieval.lists import unpack
 from reelsift.operators.retrieval.popularity import PopularityRetriever, popularity_chart
 from reelsift.operators.retrieval.probing import probed_lists
-from reelsift.operators.retrieval.similarity import (
-    SimilarityRetriever,
-    nearest_neighbors,
-    sampled_neighbors,
-)
+from reelsift.operators.retrieval.similarity import SimilarityRetriever
 from reelsift.operators.retrieval.svd import SvdRetriever
 from reelsift.operators.retrieval.vectors import FactorModel, fold_in_lists, usable_vectors
 from reelsift.plans.continued_training import ContinuedTraining
@@ -109,6 +106,7 @@ def bpr_continue_training(spark: SparkSession, data_dir: str, output_dir: str =
     settings = BprRetriever(factors=IMPORTED_VECTOR_WIDTH)
     training = ContinuedTraining(data.imported_vectors, data["new_ratings"], settings, folder)
     training.run(stop_after=settings.epochs // 2)
+    # Every run starts from what is saved in the folder, as a new process would.
     training.run()
     return training.model().entities().withColumn("epochs_done", F.lit(training.epochs_done))
 
@@ -181,7 +179,7 @@ def _training_data(spark: SparkSession, data_dir: str) -> TrainingData:
 
 
 def _audience(data: Dataset, table: str) -> DataFrame:
-    return with_histories(distinct_users(data[table]), user_histories(data.split.train))
+    return TrainingData.of(data.split.train).audience(data[table])
 
 
 def _popularity_and_similarity(data: TrainingData) -> FirstStage:

@@ -1,5 +1,6 @@
 """The Spark session and the session settings that bound what one task holds in memory."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -33,12 +34,16 @@ def build_session(name: str = "reelsift", settings: dict[str, str] | None = None
 
 def shard_count(spark: SparkSession, size_in_bytes: int) -> int:
     """Into how many shards a movie-side table must be cut. One means it may be broadcast."""
-    return _pieces(spark, BROADCAST_BYTES, size_in_bytes)
+    return max(1, math.ceil(size_in_bytes / _limit(spark, BROADCAST_BYTES)))
 
 
 def block_count(spark: SparkSession, entries: int) -> int:
     """Into how many blocks a user-side table of so many entries must be cut."""
-    return _pieces(spark, BLOCK_ENTRIES, entries)
+    return max(1, math.ceil(entries / block_entries(spark)))
+
+
+def block_entries(spark: SparkSession) -> int:
+    return _limit(spark, BLOCK_ENTRIES)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -61,6 +66,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
         return [step.result() for step in running]
 
 
-def _pieces(spark: SparkSession, setting: str, amount: int) -> int:
-    limit = int(spark.conf.get(setting, str(_DEFAULTS[setting])))
-    return max(1, -(-amount // limit))
+def _limit(spark: SparkSession, setting: str) -> int:
+    return int(spark.conf.get(setting, str(_DEFAULTS[setting])))

@@ -26,6 +26,7 @@ class StoredTable:
         self.spark, self.key = spark, list(key)
         self.schema = StructType.fromDDL(schema)
         self.log = VersionedFolder(spark, path)
+        self._layout = {"schema": schema, "key": self.key}
 
     @property
     def position(self) -> int | None:
@@ -60,7 +61,7 @@ class StoredTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         name = self._write(rows)
-        self.log.publish({"folders": [[name, 0]], "added": name, "position": None})
+        self._publish([[name, 0]], added=name, position=None)
 
     def add(self, rows: DataFrame, position: int | None = None) -> None:
         """Add ``rows``, unless the table has reached this ``position`` in its source already."""
@@ -70,19 +71,20 @@ class StoredTable:
             return
         name = self._write(rows)
         folders = self._merge_recent([*record.get("folders", []), [name, 1]])
-        position = reached if position is None else position
-        self.log.publish({"folders": folders, "added": name, "position": position})
+        self._publish(folders, added=name, position=reached if position is None else position)
 
     def compact(self) -> None:
         """Rewrite the current rows as one folder, which is the quickest to read."""
-        folders = [[self._write(self.read()), 0]]
-        self.log.publish({"folders": folders, "added": None, "position": self.position})
+        self._publish([[self._write(self.read()), 0]], added=None, position=self.position)
+
+    def _publish(self, folders: list[list], added: str | None, position: int | None) -> None:
+        """``folders`` are pairs of a name and how many adds the folder holds; 0 marks a whole table."""
+        self.log.publish({"layout": self._layout, "folders": folders, "added": added, "position": position})
 
     def _live_folders(self) -> list[str]:
         return [name for name, _ in self.log.record().get("folders", [])]
 
     def _merge_recent(self, folders: list[list]) -> list[list]:
-        """``folders`` are pairs of a name and the number of commits that the folder holds."""
         names, commits = zip(*folders[-_MERGE_WIDTH:])
         if len(names) < _MERGE_WIDTH or len(set(commits)) > 1:
             return folders
@@ -115,3 +117,9 @@ class StoredTable:
         name = self.log.new_name()
         rows.selectExpr(*self.schema.names).to(self.schema).write.parquet(self.log.resolve(name))
         return name
+
+
+def find_table(spark: SparkSession, path: str) -> StoredTable | None:
+    """The table that some job keeps at ``path``, if there is one."""
+    layout = VersionedFolder(spark, path).record().get("layout")
+    return StoredTable(spark, path, **layout) if layout else None

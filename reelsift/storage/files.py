@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate_path(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def require_path(spark: SparkSession, path: str) -> None:
     if not exists(spark, path):
         raise FileNotFoundError(f"input does not exist: {path}")

@@ -26,19 +26,19 @@ class Model(Protocol):
     def load(cls, spark: SparkSession, folder: str) -> Self: ...
 
 
-def publish_model[M: Model](spark: SparkSession, model: M, path: str) -> M:
+def publish_model[M: Model](spark: SparkSession, model: M, path: str, **load_options) -> M:
     """Save ``model`` as the newest version at ``path``, and return it as loaded from there."""
     with VersionedFolder(spark, path).new_version() as folder:
         model.save(spark, folder)
-    return type(model).load(spark, folder)
+    return type(model).load(spark, folder, **load_options)
 
 
-def load_model[M: Model](spark: SparkSession, kind: type[M], path: str) -> M:
+def load_model[M: Model](spark: SparkSession, kind: type[M], path: str, **load_options) -> M:
     """The newest complete version at ``path``."""
     versions = VersionedFolder(spark, path)
     if not versions.version:
         raise _missing(path)
-    return kind.load(spark, versions.latest())
+    return kind.load(spark, versions.latest(), **load_options)
 
 
 def has_model(spark: SparkSession, path: str) -> bool:

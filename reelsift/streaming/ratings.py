@@ -19,6 +19,9 @@ from reelsift.storage.files import require_path
 from reelsift.storage.scratch import materialize
 from reelsift.streaming.runner import ANY_FILE_AGE, each_batch
 
+# The row numbers that are set aside for each batch of dropped files.
+_LINES_PER_BATCH = 10**12
+
 
 def follow_ratings(
     events: DataFrame, ledger: RatingLedger, movies: DataFrame | None, views: Sequence[View] = ()
@@ -36,7 +39,7 @@ class CsvDrop:
     """Loads every ratings file that lands in a folder exactly once.
 
     Files must appear whole, by a rename or an upload. A bad file or line goes to ``rejected`` and
-    stops nothing else. ``row_no`` counts the lines of the batch in which a file arrived.
+    stops nothing else. ``row_no`` rises with arrival, so ``rows`` can be cleaned like any export.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -63,7 +66,8 @@ class CsvDrop:
         return self.files.read().join(loaded, "file_name", "left").fillna({"loaded_rows": 0})
 
     def _load(self, movies: DataFrame, batch: DataFrame, batch_no: int) -> None:
-        checked = materialize(check_lines(number_lines(batch), RATINGS_CSV))
+        lines = number_lines(batch).withColumn("row_no", F.col("row_no") + batch_no * _LINES_PER_BATCH)
+        checked = materialize(check_lines(lines, RATINGS_CSV))
         headers = checked.where(F.col("status") == HEADER)
         additions = (
             (self.rows, in_catalog(valid_ratings(good_rows(checked)), movies)),

@@ -10,13 +10,16 @@ from reelsift.session import BLOCK_ENTRIES, BROADCAST_BYTES, build_session
 from tests.datasets import write_sample_with_odd_rows, write_taste_groups
 from tests.support import settings
 
+# Tests run many tiny jobs, so the JVM is set to warm up quickly rather than to reach top speed.
+QUICK_START = "-Xms4g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     options = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Xms4g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": QUICK_START,
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

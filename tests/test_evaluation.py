@@ -4,7 +4,7 @@ import pytest
 
 from reelsift.operators.evaluation import evaluate_scores
 from reelsift.operators.feeds import estimated_reach
-from reelsift.queries import feeds
+from reelsift.queries import evaluation, evaluation_sql, feeds
 from tests.support import PAIRS, SCORED, assert_same_rows, frame, run_sql
 
 
@@ -28,6 +28,24 @@ def test_cutoffs_must_be_positive(spark, k_values):
         evaluate_scores(frame(spark, SCORED), frame(spark, PAIRS), k_values)
 
 
+def test_the_retriever_comparison_agrees_with_the_exact_evaluations(spark, tastes_dir):
+    report = evaluation.retriever_comparison(spark, tastes_dir).collect()
+    baseline = run_sql(tastes_dir, evaluation_sql.POPULARITY_BASELINE_EVALUATION).fetchall()
+    sweep = run_sql(tastes_dir, evaluation_sql.NEIGHBOR_COUNT_SWEEP).fetchall()
+    for name, exact in ("popularity", baseline), ("similarity", [row[1:] for row in sweep if row[0] == 100]):
+        assert_same_rows([row[1:] for row in report if row.retriever == name and row.k <= 20], exact)
+    recall = {row.retriever: row.recall_at_k for row in report if row.k == 20}
+    assert all(recall[name] > recall["popularity"] for name in ("similarity", "bpr", "hybrid"))
+    # At 500, each of these lists holds every unseen movie of this small catalog.
+    ceilings = [row.recall_at_k for row in report if row.k == 500 and row.retriever != "similarity"]
+    assert ceilings == pytest.approx(ceilings[:1] * 4)
+
+
+def test_estimated_reach_of_nothing_is_one_row_of_zeros(spark):
+    nothing = frame(spark, f"retriever string, {SCORED}")
+    assert estimated_reach(nothing).collect() == [("all", True, 0, 0, 0, 0)]
+
+
 def test_estimated_reach_is_close_to_the_exact_counts(spark, sample_dir):
     exact = """
         SELECT coalesce(retriever, 'all'), retriever IS NULL, count(*), count(DISTINCT movie_id)::DOUBLE,

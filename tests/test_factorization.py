@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from reelsift.operators.interactions import TrainingData
+from reelsift.operators.retrieval import bpr
 from reelsift.operators.retrieval.bpr import BprRetriever
 from reelsift.operators.retrieval.svd import SvdRetriever
 from reelsift.operators.retrieval.vectors import FactorModel
@@ -140,6 +142,22 @@ def test_pairwise_training_gives_the_same_model_without_a_broadcast(spark, taste
     assert all(map(np.allclose, usual, joined))
 
 
+def test_pairwise_training_gives_the_same_model_when_tasks_are_lost(taste_data, monkeypatch, tmp_path):
+    train_blocks = bpr._train_blocks
+
+    def fail_after_the_work(*arguments):
+        yield from train_blocks(*arguments)
+        if (task := TaskContext.get()).partitionId() == task.attemptNumber() == 0:
+            (tmp_path / f"lost in stage {task.stageId()}").touch()
+            raise OSError("the executor is gone")
+
+    retriever = BprRetriever(factors=4, epochs=2, min_samples=1)
+    usual = factor_matrices(retriever.fit(taste_data).entities())
+    monkeypatch.setattr(bpr, "_train_blocks", fail_after_the_work)
+    assert all(map(np.allclose, usual, factor_matrices(retriever.fit(taste_data).entities())))
+    assert len(list(tmp_path.iterdir())) == 2
+
+
 def test_continued_training_lowers_the_loss_and_leaves_other_users_alone(spark, tastes_dir):
     start = Dataset(spark, tastes_dir).imported_vectors
     user_ids, movie_ids = rows(start.users, "user_id"), rows(start.movies, "movie_id")

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from reelsift.cli import main
@@ -12,7 +13,7 @@ from reelsift.config import TrainingConfig
 from reelsift.plans.experiments import Variant, compare_variants
 from reelsift.plans.serving import Recommender, recommend_in_batch
 from reelsift.plans.training import STAGES, TrainingJob
-from reelsift.queries import preparation_sql, training
+from reelsift.queries import ingest_sql, preparation_sql, training
 from reelsift.queries.evaluation_sql import POPULARITY_BASELINE_EVALUATION
 from reelsift.scaling.ordering import top_k
 from reelsift.schema import PAIR, InvalidDataError, MissingModelError
@@ -93,6 +94,14 @@ def test_the_metrics_follow_from_the_delivered_scores_and_beat_popularity(
     assert all(Path(metadata[f"{stage}_path"]).exists() for stage in STAGES)
 
 
+def test_the_scores_are_delivered_in_order_from_file_to_file(model_dir, stages):
+    files = sorted(Path(_metadata(model_dir)["scores_path"]).glob("*.csv"))
+    scores = pd.concat(pd.read_csv(path, float_precision="round_trip") for path in files)
+    assert len(files) > 1 and list(scores) == ["userId", "movieId", "score"]
+    order = list(zip(scores.userId, -scores.score, scores.movieId))
+    assert order == sorted(order)
+
+
 def test_the_saved_model_gives_the_delivered_scores_again(spark, model_dir, stages):
     delivered = read_scores(spark, f"{model_dir}/scores")
     again = Recommender.load(spark, model_dir).recommend(delivered, candidate_count=500, k=500)
@@ -164,6 +173,14 @@ def test_a_variant_scores_like_the_training_job_with_its_settings(spark, tastes_
     assert recall["same"] > recall["popular"]
 
 
+def test_training_takes_the_tables_that_were_prepared_from_csv(spark, sample_dir):
+    summary = training.train_from_csv(spark, sample_dir).first()
+    histories = run_sql(sample_dir, ingest_sql.PREPARE_RATINGS_FROM_CSV).df().user_id.value_counts()
+    eligible = histories[histories >= 3]
+    assert (summary.ratings_rows, summary.test_rows) == (histories.sum(), len(eligible))
+    assert summary.train_rows == eligible.sum() - len(eligible)
+
+
 def test_training_and_serving_from_csv_on_the_command_line(spark, tmp_path, capsys):
     events = (f"{user},{(user + n) % 7},{2 + n},{n}\n" for user in range(5) for n in range(4))
     (tmp_path / "r.csv").write_text("userId,movieId,rating,timestamp\n" + "".join(events))

@@ -58,6 +58,20 @@ def test_query_matches_its_sql_on_empty_tables(spark, tmp_path, name):
     _compare(spark, write_tables(tmp_path), name)
 
 
-@pytest.mark.parametrize("name", ["item_neighbors_refresh", "hybrid_from_saved_state"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "item_neighbors_refresh",
+        "hybrid_from_saved_state",
+        "ranker_training_frame",
+        "fold_in_recommend",
+        "stream_hit_monitor",
+        "stream_top_k",
+    ],
+)
 def test_query_matches_its_sql_without_any_broadcast(spark, tastes_dir, tight_limits, name):
     _compare(spark, tastes_dir, name)
+
+
+def test_csv_lines_are_read_the_same_without_any_broadcast(spark, sample_dir, tight_limits):
+    _compare(spark, sample_dir, "ratings_csv_ingest")

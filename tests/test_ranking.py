@@ -7,11 +7,22 @@ import pytest
 from reelsift.operators.features import FEATURES, GENRE_FEATURES, MOVIE_FEATURES, FeatureModel
 from reelsift.operators.labels import label_sample, sample_negatives
 from reelsift.operators.ranking import BoostedRanker, LogisticRanker, fit_ranker, load_ranker
+from reelsift.operators.retrieval.lists import USER_LISTS, unpack
 from reelsift.plans.reranking import Reranker
 from reelsift.queries import preparation_sql, ranking, ranking_sql, retrieval_sql, streams
 from reelsift.schema import PAIR, InvalidDataError, MissingModelError
 from reelsift.sources.sinks import read_scores
-from tests.support import EVENTS, PAIRS, SCORED, assert_same_rows, frame, rows, run_sql, train_events
+from tests.support import (
+    EVENTS,
+    PAIRS,
+    SCORED,
+    assert_same_rows,
+    executed_plan,
+    frame,
+    rows,
+    run_sql,
+    train_events,
+)
 
 MODEL_TYPES = [LogisticRanker.model_type, BoostedRanker.model_type]
 
@@ -66,6 +77,27 @@ def test_features_of_a_known_pair_and_fallbacks_for_an_unknown_one(spark):
     assert_same_rows(featured.collect(), expected)
 
 
+@pytest.fixture(scope="module")
+def many_genres(spark) -> FeatureModel:
+    train = frame(spark, EVENTS, (1, 1, 5.0, 1), (1, 2, 2.0, 2), (2, 2, 2.0, 1))
+    genres = (1, ["a", "k", "z"]), (2, ["d", "e"]), (3, list("abcdefghijkl"))
+    movies = frame(spark, "movie_id bigint, genre_list array<string>", *genres)
+    return FeatureModel.fit(train, movies).materialized()
+
+
+def test_lists_get_the_features_of_their_entries_with_any_number_of_genres(spark, many_genres, any_limits):
+    lists = frame(spark, USER_LISTS, (1, [3, 9], [0.9, 0.1]), (2, [1, 3], [0.5, 0.4]), (9, [3], [0.2]))
+    featured = many_genres.transform_lists(lists, in_user_ranges=True).collect()
+    assert_same_rows(featured, many_genres.transform(unpack(lists).drop("rank_no")).collect())
+    assert min(featured)[-3:] == pytest.approx((4 / 12, 4 / 13, 3.5))
+
+
+def test_entries_of_lists_are_put_in_order_without_being_shuffled(spark, many_genres):
+    lists = frame(spark, USER_LISTS, (1, [3, 9], [0.9, 0.1]), (2, [1], [0.5]))
+    plan = executed_plan(many_genres.transform_lists(lists, in_user_ranges=True).orderBy(PAIR))
+    assert "Exchange" not in plan.partition("Generate posexplode")[0]
+
+
 def test_positives_keep_their_candidate_score_and_are_never_drawn_as_negatives(spark):
     candidates = frame(spark, SCORED, *((1, movie, movie / 10) for movie in range(6)))
     positives = frame(spark, PAIRS, (1, 2), (2, 2))
@@ -143,6 +175,13 @@ def test_boosted_trees_beat_the_optimal_logistic_ranker(spark, sample_dir, examp
     assert _mean_rank_of_positives(boosted) > _mean_rank_of_positives(logistic)
 
 
+def test_boosted_trees_keep_the_first_stages_order_where_they_see_no_difference(spark):
+    features = "least(id / 100, 1) AS candidate_score", *(f"1D AS {name}" for name in FEATURES[1:])
+    table = spark.range(200).selectExpr("int(id >= 100) AS label", *features)
+    scored = BoostedRanker.fit(table, max_iter=2).score(table).toPandas().sort_values("candidate_score")
+    assert (np.diff(scored.score[:101]) > 0).all()
+
+
 @pytest.mark.parametrize("model_type", MODEL_TYPES)
 def test_a_ranker_of_a_handful_of_rows_scores_the_same_when_loaded(spark, examples, tmp_path, model_type):
     few = spark.createDataFrame(examples.sort_values(PAIR).groupby("label").head(2))

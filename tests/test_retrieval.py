@@ -10,16 +10,21 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.arrays import SparseRows, best_positions, vector_batch
 from reelsift.operators.interactions import TrainingData
+from reelsift.operators.neighbors import dense, nearest_neighbors, sampled_neighbors
 from reelsift.operators.retrieval.hybrid import HybridModel, HybridRetriever
-from reelsift.operators.retrieval.lists import unpack
+from reelsift.operators.retrieval.lists import pack, unpack
 from reelsift.operators.retrieval.popularity import PopularityRetriever
 from reelsift.operators.retrieval.probing import probed_lists
-from reelsift.operators.retrieval.similarity import SimilarityRetriever, sampled_neighbors
+from reelsift.operators.retrieval.similarity import SimilarityRetriever
 from reelsift.operators.retrieval.vectors import FactorModel
 from reelsift.queries import retrieval, retrieval_sql
+from reelsift.scaling.ordering import top_k
 from reelsift.schema import MissingModelError
+from reelsift.session import BLOCK_ENTRIES
 from reelsift.storage.models import TableModel
 from tests.support import (
+    EVENTS,
+    SCORED,
     assert_same_rows,
     brute_force_lists,
     dense_matrix,
@@ -27,6 +32,7 @@ from tests.support import (
     frame,
     rows,
     run_sql,
+    settings,
 )
 
 
@@ -45,12 +51,12 @@ def test_best_positions_treats_near_scores_as_ties_and_skips_excluded_ids():
 @pytest.mark.parametrize("row_count", [0, 2, 300])
 def test_sparse_rows_combine_like_a_dense_product(row_count):
     random = np.random.default_rng(1)
-    dense = random.random((300, 900)) * (random.random((300, 900)) < 0.01)
-    owners, columns = dense.nonzero()
-    matrix = SparseRows(np.searchsorted(owners, np.arange(301)), 7 * columns, dense[owners, columns])
+    cells = random.random((300, 900)) * (random.random((300, 900)) < 0.01)
+    owners, columns = cells.nonzero()
+    matrix = SparseRows(np.searchsorted(owners, np.arange(301)), 7 * columns, cells[owners, columns])
     picked, weights = random.permutation(300)[:row_count], random.random(row_count)
     ids, sums = matrix.combine(picked, weights)
-    expected = weights @ dense[picked]
+    expected = weights @ cells[picked]
     assert ids.tolist() == (7 * np.flatnonzero(expected)).tolist()
     assert np.allclose(sums, expected[expected > 0])
 
@@ -70,6 +76,29 @@ def test_popularity_and_similarity_match_dense_scoring(tastes_dir, taste_data, a
     assert_same_rows(unpack(lists).collect(), expected)
 
 
+@pytest.fixture(params=["dense", "dense in slices", "sparse in slices"])
+def any_tiling(request, spark, monkeypatch):
+    if request.param == "dense in slices":
+        monkeypatch.setattr(dense, "_MOST_SCANS", 2)
+    block_entries = 150 if request.param == "sparse in slices" else 5000
+    with settings(spark, {BLOCK_ENTRIES: block_entries, "spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        yield
+
+
+def test_neighbors_are_the_same_however_the_work_is_tiled(spark, tastes_dir, taste_data, any_tiling):
+    histories = taste_data.histories.repartition(3, "user_id")
+    exact = run_sql(tastes_dir, retrieval_sql.ITEM_NEIGHBORS).fetchall()
+    assert_same_rows(nearest_neighbors(histories, 100).collect(), exact)
+    some = nearest_neighbors(histories, 100, of=frame(spark, "movie_id bigint", (3,), (90,), (999,)))
+    assert_same_rows(some.collect(), [row for row in exact if row[0] in (3, 90)])
+
+
+def test_a_movie_rated_only_zero_has_no_neighbors(spark):
+    events = (1, 10, 0.0, 0), (1, 11, 3.0, 0), (1, 12, 4.0, 0), (2, 10, 0.0, 0), (3, 11, 4.0, 0)
+    neighbors = nearest_neighbors(TrainingData.of(frame(spark, EVENTS, *events)).histories, 5)
+    assert_same_rows(neighbors.collect(), [(11, 1, 12, 0.6), (12, 1, 11, 0.6)])
+
+
 def test_sampled_neighbors_stay_within_their_tolerance(tastes_dir, taste_data):
     ids, cosines = dense_matrix(tastes_dir).columns, _cosines(tastes_dir)
     found = sampled_neighbors(taste_data.histories, 20, tolerance=0.35).toPandas()
@@ -124,12 +153,11 @@ class StaffPicks(TableModel):
         return self
 
     def lists(self, audience: DataFrame, count: int) -> DataFrame:
-        return self.picks.join(audience, "user_id", "left_semi")
+        return pack(top_k(self.picks.join(audience, "user_id", "left_semi"), count))
 
 
 def test_a_hybrid_takes_saves_and_loads_a_retriever_of_ones_own(spark, taste_data, tmp_path):
-    schema = "user_id bigint, movie_ids array<bigint>, scores array<double>"
-    picks = StaffPicks(frame(spark, schema, (999, [500, 501], [7.0, 7.0])))
+    picks = StaffPicks(frame(spark, SCORED, (999, 501, 7.0), (999, 500, 7.0)))
     HybridRetriever([PopularityRetriever(), picks], [0.25, 0.5]).fit(taste_data).save(spark, str(tmp_path))
     with pytest.raises(MissingModelError, match="StaffPicks"):
         HybridModel.load(spark, str(tmp_path))

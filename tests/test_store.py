@@ -1,9 +1,13 @@
 import pytest
 
+from reelsift.operators.retrieval.popularity import PopularityModel
 from reelsift.plans.upserts import MovieCatalog, RatingLedger
 from reelsift.plans.views import EntityStats, NeighborLists
+from reelsift.schema import MissingModelError
+from reelsift.sources.inputs import read_ratings
 from reelsift.sources.tables import StoredTable
 from reelsift.storage import scratch
+from reelsift.storage.models import load_model, publish_model
 from tests.support import RAW_EVENTS, Stopped, frame, rows, settings, stop_before_publishing
 
 
@@ -53,6 +57,7 @@ def test_a_stopped_refresh_loses_nothing_and_a_rerun_counts_nothing_twice(spark,
         assert user_stats() == [(3, 4.0)]
     changes = rows(ledger.effect_of(1), "movie_id", "change_kind")
     assert changes == [(10, "updated"), (11, "unchanged"), (12, "inserted")]
+    assert rows(read_ratings(spark, f"{tmp_path}/ratings"), *ledger.schema.names) == rows(ledger.read())
 
 
 def test_a_stopped_catalog_merge_keeps_the_stored_movies(spark, tmp_path):
@@ -80,6 +85,18 @@ def test_a_neighbor_refresh_rewrites_only_the_lists_that_a_change_can_reach(spar
     assert neighbors == {10: 12, 11: 10, 12: 10, 20: 21, 21: 20}
 
 
+def test_a_published_model_stays_until_the_next_is_complete(spark, tmp_path):
+    path = f"{tmp_path}/model"
+    with pytest.raises(MissingModelError, match="no fitted model"):
+        load_model(spark, PopularityModel, path)
+    publish_model(spark, PopularityModel(spark.range(1)), path)
+    with stop_before_publishing("model"), pytest.raises(Stopped):
+        publish_model(spark, PopularityModel(spark.range(2)), path)
+    assert load_model(spark, PopularityModel, path).chart.count() == 1
+    publish_model(spark, PopularityModel(spark.range(3)), path)
+    assert load_model(spark, PopularityModel, path).chart.count() == 3
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_leave_with_their_scope(spark, tmp_path):
     (tmp_path / "other.txt").write_text("not made by the library")
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):

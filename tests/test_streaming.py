@@ -17,6 +17,7 @@ from tests.support import SCORED, assert_same_rows, frame, rows, run_sql, stop_b
         ("stream_popularity_scores", "popularity"),
         ("stream_weekly_popularity", "weekly_charts"),
         ("stream_holdout", "ratings"),
+        ("stream_recommend_requests", "answers"),
     ],
 )
 def test_a_resumed_stream_ends_like_an_uninterrupted_one(spark, sample_dir, tmp_path, name, stopped_table):
@@ -74,3 +75,5 @@ def test_each_dropped_file_is_loaded_once_and_a_bad_one_stops_nothing(spark, tmp
         ("d.csv", True, 0, None, None),
     ]
     assert rows(drop.rejected.read(), "file_name", "raw_text") == [("a.csv", "1,2"), ("b.csv", "user,movie")]
+    in_arrival_order = rows(drop.rows.read(), "row_no", "rated_at")
+    assert [rated_at for _, rated_at in in_arrival_order] == [9, 9, 3, 5]
