@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 
 from reelsift.config import TrainingConfig
 from reelsift.plans.ingest import prepare_from_files
+from reelsift.plans.refresh import RatingStore
 from reelsift.plans.serving import recommend_in_batch
 from reelsift.plans.training import STAGES, TrainingJob
 from reelsift.session import build_session
-from reelsift.sources.inputs import read_movies
+from reelsift.sources.inputs import read_movies, read_ratings
 from reelsift.streaming.ratings import CsvDrop
 from reelsift.streaming.runner import run_to_end
 
@@ -47,6 +48,14 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> str:
     return f"{ratings.count()} ratings and {movies.count()} movies are in {options.output}"
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Merge a delivery of ratings, and update their statistics, popularity and neighbor lists."""
+    store = RatingStore(spark, options.output)
+    delivery, movies = read_ratings(spark, options.ratings), read_movies(spark, options.movies)
+    store.refresh(delivery, movies, options.delivery_no)
+    return f"delivery {options.delivery_no} is merged into {options.output}"
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> str:
     """Load each ratings CSV file that lands in a folder, exactly once."""
     drop = CsvDrop(spark, options.output)
@@ -101,6 +110,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     prepare.add_argument("--strict", action="store_true", help="fail on any bad file or line")
 
+    refresh = command(
+        "refresh", _refresh, ratings="the delivery", movies="the catalog", output="the folder of the tables"
+    )
+    refresh.add_argument("--delivery-no", type=int, required=True, help="a higher number overrides a lower")
+
     watch = command(
         "watch", _watch, folder="where files land", movies="the catalog", output="the job's folder"
     )

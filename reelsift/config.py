@@ -25,17 +25,12 @@ _COUNTS = (
 )
 
 
-@dataclass(frozen=True)
-class TrainingConfig:
+@dataclass(frozen=True, kw_only=True)
+class ModelSettings:
     """Checked on creation, so that a bad setting fails before any data is read."""
 
     # The keys of a configuration file, with their defaults.
-    ratings_path: str
-    movies_path: str
-    output_dir: str
-    project_name: str = "reelsift"
     random_seed: int = SEED
-    strict: bool = True
     min_rating: float = MIN_RATING
     positive_rating_threshold: float = LIKED_RATING
     test_interactions_per_user: int = 1
@@ -61,6 +56,34 @@ class TrainingConfig:
         ranker_class(self.model_type)
         self.retriever()
 
+    def retriever(self) -> HybridRetriever:
+        """The four built-in retrievers under these settings."""
+        pairwise = BprRetriever(
+            factors=self.bpr_factors,
+            epochs=self.bpr_epochs,
+            min_samples=self.bpr_samples_per_epoch,
+            liked_rating=self.positive_rating_threshold,
+            seed=self.random_seed,
+        )
+        weights = {
+            PopularityRetriever(): self.popularity_weight,
+            SimilarityRetriever(self.num_similar_items): self.similarity_weight,
+            SvdRetriever(self.num_factors, self.random_seed): self.matrix_factorization_weight,
+            pairwise: self.bpr_weight,
+        }
+        return HybridRetriever(tuple(weights), tuple(weights.values()))
+
+
+@dataclass(frozen=True)
+class TrainingConfig(ModelSettings):
+    """The settings with the job's paths. Unless ``strict``, bad CSV files and lines are passed over."""
+
+    ratings_path: str
+    movies_path: str
+    output_dir: str
+    strict: bool = True
+    project_name: str = "reelsift"
+
     @classmethod
     def from_dict(cls, content: dict) -> "TrainingConfig":
         """From parsed JSON, whose keys may be grouped in sections of any name.
@@ -83,20 +106,3 @@ class TrainingConfig:
         if absent := [name for name in required if name not in settings]:
             raise ValueError(f"missing settings: {', '.join(absent)}")
         return cls(**{**settings, "k_values": tuple(settings.get("k_values", K_VALUES))})
-
-    def retriever(self) -> HybridRetriever:
-        """The four built-in retrievers under these settings."""
-        pairwise = BprRetriever(
-            factors=self.bpr_factors,
-            epochs=self.bpr_epochs,
-            min_samples=self.bpr_samples_per_epoch,
-            liked_rating=self.positive_rating_threshold,
-            seed=self.random_seed,
-        )
-        weights = {
-            PopularityRetriever(): self.popularity_weight,
-            SimilarityRetriever(self.num_similar_items): self.similarity_weight,
-            SvdRetriever(self.num_factors, self.random_seed): self.matrix_factorization_weight,
-            pairwise: self.bpr_weight,
-        }
-        return HybridRetriever(tuple(weights), tuple(weights.values()))

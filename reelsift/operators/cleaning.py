@@ -71,7 +71,7 @@ def clean_movies(movies: DataFrame) -> DataFrame:
 
 
 def _required_integer(name: str, table: str) -> Column:
-    failure = F.raise_error(F.lit(f"{table} has a missing or malformed {name}"))
+    failure = f"raise_error('{table} has a missing or malformed {name}')"
     # The 0 is never reached. It marks the column as not null, which keeps null checks out of
     # later joins and lets branches of one plan share a shuffle.
-    return F.coalesce(F.col(name).try_cast("bigint"), failure, F.lit(0))
+    return F.expr(f"coalesce(try_cast({name} AS bigint), {failure}, 0)")

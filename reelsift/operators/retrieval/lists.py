@@ -66,7 +66,8 @@ def merge_lists(
 
     scale = F.array().cast("array<double>") if scale is None else scale
     together = spread_by(lists.select(owner, "movie_ids", "scores", scale.alias("scale")), owner)
-    return together.sortWithinPartitions(owner).mapInArrow(
+    # Sorting by scale too fixes the order of addition, so that a rerun gives the very same sums.
+    return together.sortWithinPartitions(owner, "scale").mapInArrow(
         lambda batches: list_batches(best_of_each(merged(batches), count), owner),
         f"{owner} bigint, {LIST_COLUMNS}, list_counts array<int>",
     )

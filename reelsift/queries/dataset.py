@@ -9,11 +9,10 @@ from reelsift.operators.features import FeatureModel
 from reelsift.operators.interactions import liked_pairs
 from reelsift.operators.retrieval.vectors import FactorModel, usable_vectors
 from reelsift.operators.splitting import Split, split_rows, temporal_split
+from reelsift.queries.defaults import IMPORTED_VECTOR_WIDTH
 from reelsift.storage.files import require_path
 from reelsift.storage.scratch import materialize, scratch_folder
 
-IMPORTED_VECTOR_WIDTH = 32
-
 
 class Dataset:
     """The folder holds each table as ``NAME.parquet``, a file or a folder of files."""
@@ -64,4 +63,5 @@ class Dataset:
 
 
 def output_folder(spark: SparkSession, output_dir: str) -> str:
+    """The caller's folder or, without one, a new one in scratch space."""
     return str(output_dir) if output_dir else scratch_folder(spark, "output")

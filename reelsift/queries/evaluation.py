@@ -12,8 +12,7 @@ from reelsift.operators.retrieval.similarity import SimilarityRetriever
 from reelsift.operators.splitting import Split, split_rows
 from reelsift.plans import experiments
 from reelsift.queries.dataset import Dataset, output_folder
-from reelsift.queries.feeds import FEED_WEIGHTS
-from reelsift.queries.retrieval import SERVING_LIST, SHOWN, TRAINING_LIST, default_hybrid
+from reelsift.queries.defaults import FEED_WEIGHTS, HYBRID, HYBRID_NAMES, SERVING_LIST, SHOWN, TRAINING_LIST
 from reelsift.session import concurrently
 from reelsift.sources.sinks import write_metric_rows, write_metrics
 from reelsift.storage.scratch import materialize
@@ -105,9 +104,8 @@ def neighbor_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def retriever_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four built-in retrievers and their hybrid side by side, to see which earn their weight."""
     data, relevant = _fit_and_test_sets(spark, data_dir)
-    names, k_values = ("popularity", "similarity", "svd", "bpr"), (*K_VALUES, SERVING_LIST, TRAINING_LIST)
-    hybrid = default_hybrid().fit(data)
-    return experiments.compare_retrievers(hybrid, names, data.histories, relevant, k_values)
+    k_values = (*K_VALUES, SERVING_LIST, TRAINING_LIST)
+    return experiments.compare_retrievers(HYBRID.fit(data), HYBRID_NAMES, data.histories, relevant, k_values)
 
 
 def _fit_and_test_sets(

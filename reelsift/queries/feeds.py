@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.operators import feeds
 from reelsift.queries.dataset import Dataset
-from reelsift.queries.retrieval import SERVING_LIST, SHOWN
-
-# The outside retrievers that take part in the hybrid, with their weights.
-FEED_WEIGHTS = {"trending": 0.20, "covisit": 0.55, "content": 0.15, "editorial": 0.10}
+from reelsift.queries.defaults import FEED_WEIGHTS, SERVING_LIST, SHOWN
 
 
 def top_k_per_user(spark: SparkSession, data_dir: str, k: int = SHOWN) -> DataFrame:

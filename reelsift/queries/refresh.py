@@ -53,13 +53,13 @@ def item_neighbors_refresh(spark: SparkSession, data_dir: str, output_dir: str =
 
 def _refreshed(
     spark: SparkSession, data_dir: str, output_dir: str, kind: type[EntityStats | NeighborLists]
-) -> list[DataFrame]:
-    """A view's rows after the export, and after the update."""
+) -> tuple[DataFrame, DataFrame]:
+    """A view's rows after the export and after the update, wherever an earlier run was stopped."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     ledger, view = RatingLedger(spark, f"{folder}/ratings"), kind(spark, f"{folder}/view")
-    states = []
-    for delivery_no, table in ((_EXPORT, "ratings"), (_UPDATE, "new_ratings")):
-        ledger.merge(data.clean(table), delivery_no)
+    if not view.log.version:
+        ledger.merge(data.clean(), _EXPORT)
         view.catch_up(ledger)
-        states.append(view.read())
-    return states
+    ledger.merge(data.clean("new_ratings"), _UPDATE)
+    view.catch_up(ledger)
+    return view.read(version=1), view.read()

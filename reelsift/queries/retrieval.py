@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.config import TrainingConfig
 from reelsift.functions.scores import as_compared
 from reelsift.operators.cleaning import clean_ratings
 from reelsift.operators.interactions import TrainingData, distinct_users
@@ -18,17 +17,19 @@ from reelsift.operators.retrieval.svd import SvdRetriever
 from reelsift.operators.retrieval.vectors import FactorModel, fold_in_lists, usable_vectors
 from reelsift.plans.continued_training import ContinuedTraining
 from reelsift.plans.serving import FirstStage, PopularityService, deliver
-from reelsift.queries.dataset import IMPORTED_VECTOR_WIDTH, Dataset, output_folder
+from reelsift.queries.dataset import Dataset, output_folder
+from reelsift.queries.defaults import (
+    HYBRID,
+    IMPORTED_VECTOR_WIDTH,
+    NEIGHBORS,
+    SERVING_LIST,
+    SHOWN,
+    TRAINING_LIST,
+)
 from reelsift.scaling.joins import join_lookup
 from reelsift.storage.models import publish_model
 from reelsift.storage.scratch import materialize
 
-# Candidates per user in training and in serving, movies shown to a user, and neighbors per movie.
-TRAINING_LIST = 500
-SERVING_LIST = 100
-SHOWN = 10
-NEIGHBORS = 100
-
 
 def popularity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """All train movies, scored and ranked by rating volume and mean rating."""
@@ -142,7 +143,7 @@ def fold_in_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_candidates(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """The default first stage: all four retrievers fitted, saved and merged to 500 per user."""
     data = _training_data(spark, data_dir)
-    model = publish_model(spark, default_hybrid().fit(data), output_folder(spark, output_dir))
+    model = publish_model(spark, HYBRID.fit(data), output_folder(spark, output_dir))
     return unpack(model.lists(data.histories, TRAINING_LIST)).drop("list_count")
 
 
@@ -159,16 +160,11 @@ def hybrid_from_saved_state(spark: SparkSession, data_dir: str, output_dir: str
     fitted = _popularity_and_similarity(TrainingData.of(data.stored_split.train))
     vectors = data.imported_vectors
     models = [*fitted.retriever.models, vectors.without_bias(), vectors]
-    first_stage = FirstStage(fitted.data, HybridModel(models, default_hybrid().weights))
+    first_stage = FirstStage(fitted.data, HybridModel(models, HYBRID.weights))
     candidates = publish_model(spark, first_stage, folder).candidates(data["user_requests"], SERVING_LIST)
     return candidates.withColumnRenamed("list_count", "retriever_count")
 
 
-def default_hybrid() -> HybridRetriever:
-    """Popularity, similarity, SVD and pairwise ranking, as the training job weighs them."""
-    return TrainingConfig("", "", "").retriever()
-
-
 def train_popularity_service(data: Dataset, path: str) -> PopularityService:
     """Fit the popularity chart and publish it, with the train rows, at ``path``."""
     return publish_model(data.spark, PopularityService.fit(TrainingData.of(data.stored_split.train)), path)
@@ -183,8 +179,7 @@ def _audience(data: Dataset, table: str) -> DataFrame:
 
 
 def _popularity_and_similarity(data: TrainingData) -> FirstStage:
-    hybrid = default_hybrid()
-    return FirstStage(data, HybridRetriever(hybrid.retrievers[:2], hybrid.weights[:2]).fit(data))
+    return FirstStage(data, HybridRetriever(HYBRID.retrievers[:2], HYBRID.weights[:2]).fit(data))
 
 
 def _saved_factors(retriever: Retriever, data: TrainingData, output_dir: str) -> FactorModel:

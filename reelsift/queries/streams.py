@@ -11,8 +11,9 @@ from reelsift.plans.reranking import Reranker
 from reelsift.plans.serving import PopularityService
 from reelsift.plans.upserts import RatingLedger
 from reelsift.queries.dataset import Dataset, output_folder
+from reelsift.queries.defaults import SHOWN
 from reelsift.queries.ranking import train_feed_reranker
-from reelsift.queries.retrieval import SHOWN, train_popularity_service
+from reelsift.queries.retrieval import train_popularity_service
 from reelsift.schema import EVENT
 from reelsift.storage.models import has_model, load_model
 from reelsift.storage.scratch import materialize

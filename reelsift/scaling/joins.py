@@ -37,19 +37,19 @@ def measured(table: DataFrame) -> DataFrame:
     return table if is_small(table) or _is_stored(table) else materialize(table)
 
 
-def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, of which one key may hold any share, to a table with few rows for each key.
 
     ``how`` is 'inner' or one of the left joins. If the table fails the size check, ``rows`` are read
     twice: first to find the hot keys, and then for a join in which those keys are salted.
     """
-    table = measured(table)
+    table, key = measured(table), [on] if isinstance(on, str) else on
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
     counts = materialize(rows.groupBy(key).count())
     fair_share = counts.agg(F.sum("count") / task_count(rows.sparkSession)).scalar()
-    hot = counts.select(key, F.ceil(F.col("count") / fair_share).alias("salts")).where("salts > 1")
+    hot = counts.select(*key, F.ceil(F.col("count") / fair_share).alias("salts")).where("salts > 1")
     # Fewer keys than there are tasks can hold more than a task's fair share.
     hot, salts = F.broadcast(hot), F.coalesce("salts", F.lit(1))
     one_salt = F.pmod(F.xxhash64(*rows.columns), salts)
@@ -57,7 +57,7 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
 
     left = rows.join(hot, key, "left").withColumn("salt", one_salt)
     right = narrowed(table, counts.select(key)).join(hot, key, "left").withColumn("salt", every_salt)
-    return left.drop("salts").join(right.drop("salts"), [key, "salt"], how).drop("salt")
+    return left.drop("salts").join(right.drop("salts"), [*key, "salt"], how).drop("salt")
 
 
 def matching(table: DataFrame, keys: DataFrame) -> DataFrame:

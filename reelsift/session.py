@@ -23,6 +23,8 @@ _SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP, every task that runs Python waits for a delayed acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 

@@ -33,9 +33,9 @@ class StoredTable:
         """How far into its source the table has got, as told to the last ``add``."""
         return self.log.record().get("position")
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing them after later changes."""
-        return self._current(self._live_folders())
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows now, or as of an earlier version. The DataFrame does not follow later changes."""
+        return self._current(self._live_folders(version))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that match the distinct ``keys``, which hold some or all key columns."""
@@ -81,8 +81,8 @@ class StoredTable:
         """``folders`` are pairs of a name and how many adds the folder holds; 0 marks a whole table."""
         self.log.publish({"layout": self._layout, "folders": folders, "added": added, "position": position})
 
-    def _live_folders(self) -> list[str]:
-        return [name for name, _ in self.log.record().get("folders", [])]
+    def _live_folders(self, version: int | None = None) -> list[str]:
+        return [name for name, _ in self.log.record(version).get("folders", [])]
 
     def _merge_recent(self, folders: list[list]) -> list[list]:
         names, commits = zip(*folders[-_MERGE_WIDTH:])

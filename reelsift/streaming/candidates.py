@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelsift.operators.feeds import list_heads, scored_rows
 from reelsift.plans.reranking import Reranker
 from reelsift.plans.serving import PopularityService
-from reelsift.scaling.joins import join_lookup
+from reelsift.scaling.joins import join_lookup, narrowed
 from reelsift.schema import require_positive
 from reelsift.sources.tables import StoredTable
 from reelsift.storage.scratch import materialize
@@ -54,11 +54,12 @@ class Answers(StoredTable):
         super().__init__(spark, path, schema)
 
     def follow(self, requests: DataFrame, service: PopularityService, k: int = 10) -> DataStreamWriter:
-        """The stream's state remembers the request ids, so a redelivery is not answered again."""
+        """The table itself tells which requests were answered, so the stream needs no growing state."""
 
         def answer(batch: DataFrame, batch_no: int) -> None:
-            asked = materialize(batch)
+            arrived = batch.select("request_id", "user_id").distinct()
+            answered = narrowed(self.read().select("request_id"), arrived.select("request_id"))
+            asked = materialize(arrived.join(answered, "request_id", "left_anti"))
             self.add(join_lookup(asked, service.recommend(asked, k), "user_id"), batch_no)
 
-        first_deliveries = requests.where("user_id IS NOT NULL").dropDuplicates(["request_id"])
-        return each_batch(first_deliveries, self.log.path, answer)
+        return each_batch(requests.where("user_id IS NOT NULL"), self.log.path, answer)

@@ -1,6 +1,7 @@
 """Every query whose result can be stated exactly, against that statement in DuckDB."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from pkgutil import iter_modules
 
@@ -34,9 +35,18 @@ def _compare(spark, folder: str, name: str):
     return result, expected_rows
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir) -> dict[str, Future]:
+    """The comparisons of the selected tests, run a few at a time since each mostly waits for Spark."""
+    selected = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(_compare, spark, sample_dir, name) for name in names}
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, sample_dir, name):
-    result, expected_rows = _compare(spark, sample_dir, name)
+def test_query_matches_its_sql(comparisons, name):
+    result, expected_rows = comparisons[name].result()
     assert expected_rows
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)

@@ -1,14 +1,27 @@
 import pytest
 
+from reelsift.cli import main
 from reelsift.operators.retrieval.popularity import PopularityModel
+from reelsift.plans.refresh import RatingStore
 from reelsift.plans.upserts import MovieCatalog, RatingLedger
 from reelsift.plans.views import EntityStats, NeighborLists
+from reelsift.queries import refresh_sql
+from reelsift.queries.refresh import rating_stats_refresh
 from reelsift.schema import MissingModelError
 from reelsift.sources.inputs import read_ratings
 from reelsift.sources.tables import StoredTable
 from reelsift.storage import scratch
 from reelsift.storage.models import load_model, publish_model
-from tests.support import RAW_EVENTS, Stopped, frame, rows, settings, stop_before_publishing
+from tests.support import (
+    RAW_EVENTS,
+    Stopped,
+    assert_same_rows,
+    frame,
+    rows,
+    run_sql,
+    settings,
+    stop_before_publishing,
+)
 
 
 def test_added_rows_replace_whole_keys_across_merged_folders(spark, tmp_path):
@@ -60,6 +73,26 @@ def test_a_stopped_refresh_loses_nothing_and_a_rerun_counts_nothing_twice(spark,
     assert rows(read_ratings(spark, f"{tmp_path}/ratings"), *ledger.schema.names) == rows(ledger.read())
 
 
+def test_a_resumed_refresh_still_reports_the_old_counts(spark, tastes_dir, tmp_path):
+    with stop_before_publishing("view", after=1), pytest.raises(Stopped):
+        rating_stats_refresh(spark, tastes_dir, str(tmp_path))
+    expected = run_sql(tastes_dir, refresh_sql.RATING_STATS_REFRESH).fetchall()
+    assert_same_rows(rating_stats_refresh(spark, tastes_dir, str(tmp_path)).collect(), expected)
+
+
+def test_deliveries_on_the_command_line_count_by_their_number_and_not_their_order(spark, tmp_path):
+    movies = frame(spark, "movie_id bigint, title string, genres string", (10, "A", None), (11, "B", None))
+    movies.write.parquet(f"{tmp_path}/movies")
+    for number, events in (2, [(1, 1, 10, 5.0, 0)]), (1, [(1, 1, 10, 1.0, 0), (2, 1, 11, 3.0, 0)]):
+        frame(spark, RAW_EVENTS, *events).write.parquet(f"{tmp_path}/{number}")
+        paths = f"--ratings={tmp_path}/{number}", f"--movies={tmp_path}/movies", f"--output={tmp_path}/out"
+        main(["refresh", *paths, f"--delivery-no={number}"])
+    store = RatingStore(spark, f"{tmp_path}/out")
+    assert rows(store.stats.read(), "entity_id", "mean_rating") == [(1, 4.0), (10, 5.0), (11, 3.0)]
+    assert rows(store.popularity.read(), "movie_id", "rating_count") == [(10, 1), (11, 1)]
+    assert rows(store.neighbors.read(), "movie_id", "neighbor_id") == [(10, 11), (11, 10)]
+
+
 def test_a_stopped_catalog_merge_keeps_the_stored_movies(spark, tmp_path):
     schema = "movie_id bigint, title string, genres string, genre_list array<string>"
     catalog = MovieCatalog(spark, f"{tmp_path}/movies")
