@@ -1,6 +1,7 @@
 """Arrow columns as numpy arrays and back, and the sparse-vector steps that tasks share."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,19 @@ def each_row(batches: Iterable[Rows], key: str, *list_columns: str) -> Iterator[
             yield owner, *(values[edges[row] : edges[row + 1]] for values, edges in columns)
 
 
+def split_head(
+    batches: Iterator[pa.RecordBatch], head_rows: Callable[[pa.RecordBatch], int]
+) -> tuple[list[pa.RecordBatch], Iterator[pa.RecordBatch]]:
+    """A partition's leading rows, which ``head_rows`` counts in a batch, and a stream of the others."""
+    head = []
+    for batch in batches:
+        count = head_rows(batch)
+        head.append(batch.slice(0, count))
+        if count < len(batch):
+            return head, chain([batch.slice(count)], batches)
+    return head, iter(())
+
+
 def matrix_column(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matrix.ravel())

@@ -1,52 +1,49 @@
 """Cosines for a catalog of any size.
 
-Users are cut into slices of bounded size, and the movies of a slice into bands of bounded work. A
-tile holds its slice in memory and hands on one sparse row per movie, which are then added up.
+Users are cut into slices of bounded size. A task holds one slice and hands on a sparse row for each
+movie of its band. The final tasks, one per band, add up those rows and cut them.
+
+The longest histories, as many as fill one block, go to the final tasks directly. The products of an
+account that has rated much of the catalog are thus never shuffled.
 """
 
+import heapq
 from collections.abc import Iterator
+from functools import partial
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.functions.arrays import SparseRows, flat
-from reelsift.functions.hashing import bucket_of
-from reelsift.operators.retrieval.lists import MOVIE_LISTS, best_of_each, list_batches, merge_lists
-from reelsift.session import block_count, task_count
+from reelsift.functions.arrays import SparseRows, each_row, flat, split_head
+from reelsift.functions.hashing import bucket_of, every_bucket
+from reelsift.operators.retrieval.lists import MOVIE_LISTS, add_by_owner, best_of_each, list_batches
+from reelsift.session import block_count, block_entries, task_count
 
-# A tile may multiply this many times for each entry that a block may hold.
+# A task may multiply this many times for each entry that a block may hold.
 _PRODUCTS_PER_ENTRY = 256
+# Ids are reduced by this prime before they are dealt into bands, in case they advance in even steps.
+_PRIME = 1_000_003
 
 
-def largest_products(histories: DataFrame, cells: DataFrame, count: int) -> DataFrame:
-    """Per movie, a list of the others with the largest sums of its ``lead`` times their ``weight``.
-
-    ``cells`` are those of ``histories``, one row per pair. A lead of 0 costs no work.
-    """
-    tiles, slices = _tiles(histories, cells)
+class _Load(NamedTuple):
+    """The matrix entries of some histories, and the products that they give."""
 
-    def lists_of_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _tile_rows(pa.Table.from_batches(batches))
-        # With a single slice the sums are final, and can be cut before they leave the task.
-        return list_batches(best_of_each(rows, count) if slices == 1 else rows, "source_id")
+    entries: float
+    products: float
 
-    lists = tiles.groupBy("task", "slice", "band").applyInArrow(lists_of_tile, MOVIE_LISTS)
-    return lists if slices == 1 else merge_lists(lists, count, "source_id")
+    def tasks(self, spark: SparkSession) -> int:
+        return max(task_count(spark), block_count(spark, self.products / _PRODUCTS_PER_ENTRY))
 
 
-def _tiles(histories: DataFrame, cells: DataFrame) -> tuple[DataFrame, int]:
-    """Each user's cells as one row per band of their slice, and the number of slices."""
-    spark = histories.sparkSession
-    length = F.size("movie_ids").cast("double")
-    entries, products = (total or 1 for total in histories.agg(F.sum(length), F.sum(length**2)).first())
-    slices = block_count(spark, int(entries))
-    tasks = max(slices, task_count(spark), block_count(spark, int(products / _PRODUCTS_PER_ENTRY)))
+def largest_products(histories: DataFrame, cells: DataFrame, count: int) -> DataFrame:
+    """Per movie, a list of the others with the largest sums of its ``lead`` times their ``weight``.
 
-    in_slice = bucket_of("user_id", slices).alias("slice")
-    fair_share = F.round(F.sum(length**2) / products * tasks).cast("int")
-    bands = histories.groupBy(in_slice).agg(F.greatest(fair_share, F.lit(1)).alias("bands"))
+    ``cells`` are those of ``histories``, one row per pair. A lead of 0 costs no work.
+    """
     users = (
         cells.groupBy("user_id")
         .agg(
@@ -54,20 +51,61 @@ def _tiles(histories: DataFrame, cells: DataFrame) -> tuple[DataFrame, int]:
             F.bool_or(F.col("lead") != 0).alias("leads_any"),
         )
         .where("leads_any")
-        .select(in_slice, "cells.movie_id", "cells.weight", "cells.lead")
+        .selectExpr("user_id", "cells.movie_id AS movie_ids", "cells.weight AS scores", "cells.lead AS leads")
     )
-    every_band = F.explode(F.sequence(F.lit(0), F.col("bands") - 1))
-    task = (F.col("band").cast("bigint") * slices + F.col("slice")) % tasks
-    # There is one row of bands per slice, and so at most one per task.
-    tiles = users.join(F.broadcast(bands), "slice").withColumn("band", every_band)
-    return tiles.withColumn("task", task.cast("int")).repartitionById(tasks, "task"), slices
-
-
-def _tile_rows(tile: pa.Table) -> Iterator[tuple]:
-    """Each movie of the tile's band, with the other movies that its raters rated and the sums."""
-    band, bands = tile["band"][0].as_py(), tile["bands"][0].as_py()
-    (movie_ids, offsets), (leads, _) = flat(tile["movie_id"]), flat(tile["lead"])
-    matrix = SparseRows(offsets, movie_ids, flat(tile["weight"])[0])
-    leading = np.flatnonzero((matrix.columns % bands == band) & (leads != 0))
+    long_from, long_load, other_load = _divide_by_length(histories)
+    is_long = F.size("movie_ids") >= long_from
+    bands = long_load.tasks(histories.sparkSession)
+
+    final = users.where(is_long).drop("user_id").withColumn("band", every_bucket(bands))
+    final = final.withColumn("source_id", F.lit(None).cast("bigint"))
+    if other_load.entries:
+        band = F.expr(f"int(pmod(source_id, {_PRIME}) % {bands})")
+        rows = _partial_rows(users.where(~is_long), other_load)
+        final = final.unionByName(rows.withColumns({"band": band, "leads": F.array()}))
+    final = final.repartitionById(bands, "band").sortWithinPartitions(F.asc_nulls_first("source_id"))
+    return final.mapInArrow(partial(_finish_band, bands, count), MOVIE_LISTS)
+
+
+def _divide_by_length(histories: DataFrame) -> tuple[int, _Load, _Load]:
+    """The least power of two from which on all histories fit in one block; their load, and the rest's."""
+    length = F.size("movie_ids")
+    sizes = histories.groupBy(F.length(F.bin(length)) - 1).agg(F.sum(length), F.sum(length**2))
+    by_power = np.zeros((33, 2))
+    for power, *load in sizes.collect():
+        by_power[power] = load
+    from_power = by_power[::-1].cumsum(axis=0)[::-1]
+    power = int(np.argmax(from_power[:, 0] <= block_entries(histories.sparkSession)))
+    return 2**power, _Load(*from_power[power]), _Load(*by_power[:power].sum(axis=0))
+
+
+def _partial_rows(users: DataFrame, load: _Load) -> DataFrame:
+    spark = users.sparkSession
+    slices = block_count(spark, load.entries)
+    bands = max(1, load.tasks(spark) // slices)
+
+    def rows_of_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return list_batches(_band_rows(list(batches), bands), "source_id")
+
+    tile = bucket_of("user_id", slices) * bands + F.col("band")
+    tiles = users.withColumn("band", every_bucket(bands)).repartitionById(slices * bands, tile)
+    return tiles.mapInArrow(rows_of_tile, MOVIE_LISTS)
+
+
+def _finish_band(bands: int, count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    long_histories, handed_on = split_head(batches, lambda batch: batch["source_id"].null_count)
+    own, others = _band_rows(long_histories, bands), each_row(handed_on, "source_id", "movie_ids", "scores")
+    sums = add_by_owner(heapq.merge(own, others, key=itemgetter(0)))
+    return list_batches(best_of_each((row[:3] for row in sums), count), "source_id")
+
+
+def _band_rows(users: list[pa.RecordBatch], bands: int) -> Iterator[tuple]:
+    """Each movie of the band, ascending, with the other movies that its raters rated and the sums."""
+    if not any(map(len, users)):
+        return
+    tile = pa.Table.from_batches(users)
+    (movie_ids, offsets), (leads, _) = flat(tile["movie_ids"]), flat(tile["leads"])
+    matrix = SparseRows(offsets, movie_ids, flat(tile["scores"])[0])
+    leading = np.flatnonzero((movie_ids % _PRIME % bands == tile["band"][0].as_py()) & (leads != 0))
     for source, ids, sums in matrix.column_products(leading, leads):
         yield source, ids[ids != source], sums[ids != source]

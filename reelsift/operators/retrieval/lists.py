@@ -9,6 +9,7 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,9 +61,7 @@ def merge_lists(
 
     def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         rows = each_row(batches, owner, "movie_ids", "scores", "scale")
-        for key, owned in groupby(rows, itemgetter(0)):
-            ids, sums, counts = _sum_by_id((ids, _scaled(*rest)) for _, ids, *rest in owned)
-            yield key, ids, sums, counts.astype(np.int32)
+        return add_by_owner((key, ids, _scaled(scores, scale)) for key, ids, scores, scale in rows)
 
     scale = F.array().cast("array<double>") if scale is None else scale
     together = spread_by(lists.select(owner, "movie_ids", "scores", scale.alias("scale")), owner)
@@ -73,6 +72,13 @@ def merge_lists(
     )
 
 
+def add_by_owner(lists: Iterable[tuple]) -> Iterator[tuple]:
+    """Within a task: add up each run of ``(owner, movie ids, scores)`` tuples, and count the mentions."""
+    for owner, owned in groupby(lists, itemgetter(0)):
+        ids, sums, counts = _sum_by_id(entries for _, *entries in owned)
+        yield owner, ids, sums, counts.astype(np.int32)
+
+
 def best_of_each(lists: Iterable[tuple], count: int) -> Iterator[tuple]:
     """Within a task: ``(owner, movie ids, scores, ...)`` tuples, each cut to its best ``count``."""
     for owner, ids, scores, *others in lists:
@@ -109,8 +115,9 @@ def _sum_by_id(lists: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     """Fold a few lists at a time, so that memory holds the distinct ids and little more."""
     folded = []
     for chunk in batched(lists, 64):
-        counted = [(ids, scores, np.ones(len(ids))) for ids, scores in chunk]
-        ids, scores, counts = map(np.concatenate, zip(*folded, *counted))
-        ids, slots = np.unique(ids, return_inverse=True)
-        folded = [(ids, np.bincount(slots, scores), np.bincount(slots, counts))]
+        folded += [(ids, scores, np.ones(len(ids))) for ids, scores in chunk]
+        if len(folded) > 1:
+            ids, scores, counts = map(np.concatenate, zip(*folded))
+            slots, ids = pd.factorize(ids)
+            folded = [(ids, np.bincount(slots, scores), np.bincount(slots, counts))]
     return folded[0]

@@ -7,14 +7,13 @@ streams a share of the users past it, and the short lists from the shards are me
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.arrays import Rows, best_positions, each_row
+from reelsift.functions.arrays import Rows, best_positions, each_row, split_head
 from reelsift.functions.hashing import bucket_of, every_bucket
 from reelsift.operators.retrieval.lists import USER_LISTS, list_batches, merge_lists
 from reelsift.scaling.ordering import spread_by
@@ -72,21 +71,26 @@ def _tiles(audience: DataFrame, movie_side: DataFrame, offered: str, shards: int
     often as a broadcast would be, however many users there are.
     """
     groups = max(1, task_count(audience.sparkSession) // shards)
+    # Each row has one side in an array and an empty array for the other, since Spark's Arrow writer
+    # takes quadratic time over a run of nulls that hold lists.
+    own, other = F.array(F.struct("*")), F.array()
     users = spread_by(audience, "user_id").select(
         bucket_of("user_id", groups).alias("group"),
         every_bucket(shards).alias("shard"),
-        F.struct("*").alias("user"),
+        other.alias("movie"),
+        own.alias("user"),
     )
     movies = movie_side.select(
         every_bucket(groups).alias("group"),
         bucket_of(offered, shards).alias("shard"),
-        F.struct("*").alias("movie"),
+        own.alias("movie"),
+        other.alias("user"),
     )
     return (
-        users.unionByName(movies, allowMissingColumns=True)
+        users.union(movies)
         .repartitionById(groups * shards, F.col("group") * shards + F.col("shard"))
         .select("movie", "user")
-        .sortWithinPartitions(F.isnull("movie"))
+        .sortWithinPartitions(F.size("user"))
     )
 
 
@@ -94,11 +98,9 @@ def _search_tile(
     make_scorer: ScorerFactory, count: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def side(batch: pa.RecordBatch, name: str) -> pa.RecordBatch:
-        return pa.RecordBatch.from_struct_array(batch[name].drop_null())
-
-    shard = []
-    for batch in batches:
-        shard.append(side(batch, "movie"))
-        if batch["movie"].null_count:
-            users = (side(later, "user") for later in chain([batch], batches))
-            yield from list_batches(_search(make_scorer, count, users, pa.Table.from_batches(shard)))
+        return pa.RecordBatch.from_struct_array(batch[name].flatten())
+
+    head, rest = split_head(batches, lambda batch: len(side(batch, "movie")))
+    if head:
+        shard = pa.Table.from_batches(side(batch, "movie") for batch in head)
+        yield from list_batches(_search(make_scorer, count, (side(batch, "user") for batch in rest), shard))

@@ -39,7 +39,7 @@ def shard_count(spark: SparkSession, size_in_bytes: int) -> int:
     return max(1, math.ceil(size_in_bytes / _limit(spark, BROADCAST_BYTES)))
 
 
-def block_count(spark: SparkSession, entries: int) -> int:
+def block_count(spark: SparkSession, entries: float) -> int:
     """Into how many blocks a user-side table of so many entries must be cut."""
     return max(1, math.ceil(entries / block_entries(spark)))
 

@@ -76,12 +76,16 @@ def test_popularity_and_similarity_match_dense_scoring(tastes_dir, taste_data, a
     assert_same_rows(unpack(lists).collect(), expected)
 
 
-@pytest.fixture(params=["dense", "dense in slices", "sparse in slices"])
+# The entries per block that lead to each tiling of about 160 movies, nearly all rated by one account.
+TILINGS = {"dense": 5000, "dense in slices": 5000, "sparse": 150, "sparse with a long history": 190}
+
+
+@pytest.fixture(params=TILINGS)
 def any_tiling(request, spark, monkeypatch):
     if request.param == "dense in slices":
         monkeypatch.setattr(dense, "_MOST_SCANS", 2)
-    block_entries = 150 if request.param == "sparse in slices" else 5000
-    with settings(spark, {BLOCK_ENTRIES: block_entries, "spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+    limits = {BLOCK_ENTRIES: TILINGS[request.param], "spark.sql.execution.arrow.maxRecordsPerBatch": 50}
+    with settings(spark, limits):
         yield
 
 
