@@ -21,6 +21,7 @@ from reelsift.streaming.runner import run_to_end
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command and print what it did."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelsift").setLevel(logging.INFO)

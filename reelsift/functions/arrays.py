@@ -52,15 +52,18 @@ def split_head(
 
 
 def matrix_column(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a column with one list per row."""
     offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), matrix.ravel())
 
 
 def vector_batch(key: str, ids: np.ndarray | pa.Array, vectors: np.ndarray) -> pa.RecordBatch:
+    """Rows of an id, in the column ``key``, and its ``factors``."""
     return pa.record_batch({key: ids, "factors": matrix_column(vectors)})
 
 
 def ragged_column(rows: Sequence[np.ndarray]) -> pa.ListArray:
+    """Arrays of any lengths as a column of lists."""
     offsets = np.cumsum([0, *map(len, rows)])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.concatenate(rows))
 

@@ -18,6 +18,7 @@ _SKETCH_BITS = 14
 
 
 def scored_rows(feed: DataFrame) -> DataFrame:
+    """The rows with a finite score."""
     return feed.where(is_finite(F.col("score")))
 
 

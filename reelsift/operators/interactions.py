@@ -43,6 +43,7 @@ def user_histories(ratings: DataFrame) -> DataFrame:
 
 
 def distinct_users(rows: DataFrame) -> DataFrame:
+    """Each ``user_id`` that is not null, once."""
     return rows.select("user_id").dropna().distinct()
 
 
@@ -71,6 +72,7 @@ class TrainingData(TableModel):
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "TrainingData":
+        """Compute and store the histories of the given train events."""
         return cls(ratings, materialize(user_histories(ratings)))
 
     def audience(self, users: DataFrame) -> DataFrame:

@@ -11,18 +11,35 @@ slices, and a very long history over all bands.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.hashing import draw_uniform
 from reelsift.operators.interactions import history_cells
 from reelsift.operators.neighbors import dense, sparse
+from reelsift.operators.neighbors.raters import RaterSample
 from reelsift.operators.retrieval.lists import unpack
 from reelsift.scaling.joins import join_lookup
-from reelsift.schema import PAIR, SEED, require_positive
+from reelsift.schema import SEED, require_positive
 
 _MEAN_RATING = "rating_sum / rating_count"
 
 
 def nearest_neighbors(histories: DataFrame, count: int, of: DataFrame | None = None) -> DataFrame:
     """The exact ``count`` nearest, from stored histories, for all movies or the distinct ones in ``of``."""
+    return _neighbors(histories, count, of, sample=None)
+
+
+def sampled_neighbors(
+    histories: DataFrame, count: int, tolerance: float = 0.02, seed: int = SEED
+) -> DataFrame:
+    """Neighbors from a sample of raters, so that a movie's cost stops growing with their number.
+
+    The estimates are unbiased, and ``tolerance`` is three standard errors in the worst case.
+    """
+    require_positive(tolerance=tolerance)
+    return _neighbors(histories, count, None, RaterSample((3 / tolerance) ** 2, seed))
+
+
+def _neighbors(
+    histories: DataFrame, count: int, of: DataFrame | None, sample: RaterSample | None
+) -> DataFrame:
     require_positive(count=count)
     movies = _movie_lengths(histories)
     if of is None:
@@ -31,29 +48,13 @@ def nearest_neighbors(histories: DataFrame, count: int, of: DataFrame | None = N
         wanted = of.select("movie_id", F.lit(True).alias("wanted"))
         movies = movies.join(wanted, "movie_id", "left").fillna({"wanted": False})
 
+    # Fetching one row more than fits is the size check.
     largest = dense.largest_catalog(histories.sparkSession)
     catalog = movies.limit(largest + 1).toArrow()
     if len(catalog) <= largest:
-        return _as_edges(dense.best_cosines(histories, catalog, count))
-    lead = F.when(F.col("wanted"), F.col("weight")).otherwise(0.0)
-    cells = _unit_cells(histories, movies).withColumn("lead", lead)
-    return _as_edges(sparse.largest_products(histories, cells, count))
-
-
-def sampled_neighbors(
-    histories: DataFrame, count: int, tolerance: float = 0.02, seed: int = SEED
-) -> DataFrame:
-    """Neighbors from a weighted sample of each movie's raters (after Zadeh and Carlsson, 2013).
-
-    A movie consults about ``(3 / tolerance) ** 2`` raters however many it has, and all of them if
-    they are much fewer. The estimates are unbiased, and ``tolerance`` is three standard errors
-    in the worst case.
-    """
-    require_positive(count=count, tolerance=tolerance)
-    weight = F.col("weight")
-    chance = F.least(F.lit(1.0), (3 / tolerance) ** 2 * weight * weight)
-    lead = F.when(draw_uniform(seed, "rater", *PAIR) < chance, weight / chance).otherwise(0.0)
-    cells = _unit_cells(histories, _movie_lengths(histories)).withColumn("lead", lead)
+        return _as_edges(dense.best_cosines(histories, catalog, count, sample))
+    lead = sample.lead(F.col("weight")) if sample else F.col("weight")
+    cells = _unit_cells(histories, movies).withColumn("lead", F.when(F.col("wanted"), lead).otherwise(0.0))
     return _as_edges(sparse.largest_products(histories, cells, count))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.arrays import SparseRows, flat
 from reelsift.functions.hashing import every_bucket
+from reelsift.operators.neighbors.raters import RaterSample
 from reelsift.operators.retrieval.lists import MOVIE_LISTS, best_of_each, list_batches, merge_lists
 from reelsift.session import block_count, block_entries, task_count
 
@@ -30,7 +31,9 @@ def largest_catalog(spark: SparkSession) -> int:
     return math.isqrt(_MOST_SCANS * _SUMS_PER_ENTRY * block_entries(spark))
 
 
-def best_cosines(histories: DataFrame, catalog: pa.Table, count: int) -> DataFrame:
+def best_cosines(
+    histories: DataFrame, catalog: pa.Table, count: int, sample: RaterSample | None
+) -> DataFrame:
     """A list for each ``wanted`` movie of ``catalog``, which gives every movie's ``length``."""
     spark = histories.sparkSession
     tasks, fewest_bands = task_count(spark), block_count(spark, len(catalog) ** 2 // _SUMS_PER_ENTRY)
@@ -40,7 +43,7 @@ def best_cosines(histories: DataFrame, catalog: pa.Table, count: int) -> DataFra
 
     def lists_of_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for band, users in groupby(batches, lambda batch: batch["band"][0].as_py()):
-            rows = _band_rows(users, shared.value, band, bands)
+            rows = _band_rows(users, shared.value, slice(band, None, bands), sample)
             # With a single slice the sums are final, and can be cut before they leave the task.
             yield from list_batches(best_of_each(rows, count) if slices == 1 else rows, "source_id")
 
@@ -50,7 +53,7 @@ def best_cosines(histories: DataFrame, catalog: pa.Table, count: int) -> DataFra
 
 def _tiles(histories: DataFrame, slices: int, bands: int) -> DataFrame:
     """One partition per slice and ``band``. A cluster scans the users for each band, and shuffles none."""
-    users = histories.select("movie_ids", "rating_sums", "rating_counts")
+    users = histories.select("user_id", "movie_ids", "rating_sums", "rating_counts")
     if slices == 1:
         # Spark would run a union of single partitions as one task.
         return users.withColumn("band", every_bucket(bands)).repartitionById(bands, "band")
@@ -58,18 +61,24 @@ def _tiles(histories: DataFrame, slices: int, bands: int) -> DataFrame:
     return reduce(DataFrame.union, scans)
 
 
-def _band_rows(users: Iterator[pa.RecordBatch], catalog: pa.Table, band: int, bands: int) -> Iterator[tuple]:
+def _band_rows(
+    users: Iterator[pa.RecordBatch], catalog: pa.Table, band: slice, sample: RaterSample | None
+) -> Iterator[tuple]:
     """Each movie of the band, with the other movies that these users rated too and its cosines to them."""
     ids, lengths = catalog["movie_id"].to_numpy(), catalog["length"].to_numpy()
-    sources = np.flatnonzero(catalog["wanted"].to_numpy())[band::bands]
+    sources = np.flatnonzero(catalog["wanted"].to_numpy())[band]
     row_of = np.full(len(ids), -1)
     row_of[sources] = np.arange(len(sources))
 
     sums = np.zeros((len(sources), len(ids)))
     for batch in users:
         matrix = _unit_matrix(batch, ids, lengths)
-        in_band = np.flatnonzero((row_of[matrix.ids] >= 0)[matrix.columns])
-        for source, others, products in matrix.column_products(in_band, matrix.values):
+        movies, leads = matrix.ids[matrix.columns], matrix.values
+        if sample:
+            user_ids = np.repeat(batch["user_id"].to_numpy(), np.diff(matrix.offsets))
+            leads = sample.leads(matrix.values, user_ids, ids[movies])
+        leading = np.flatnonzero((row_of[movies] >= 0) & (leads != 0))
+        for source, others, products in matrix.column_products(leading, leads):
             sums[row_of[source], others] += products
 
     sums[row_of[sources], sources] = 0

@@ -15,6 +15,7 @@ _RANKERS = {ranker.model_type: ranker for ranker in (LogisticRanker, BoostedRank
 
 
 def ranker_class(model_type: str) -> type[Ranker]:
+    """The ranker that a configuration names; fails on an unknown name."""
     if model_type not in _RANKERS:
         raise ValueError(f"unknown ranker type {model_type!r}; choose from {sorted(_RANKERS)}")
     return _RANKERS[model_type]
@@ -33,5 +34,6 @@ def fit_ranker(
 
 
 def load_ranker(spark: SparkSession, folder: str) -> Ranker:
+    """The saved ranker in ``folder``, of whichever kind it is."""
     saved = read_json(spark, require_model(spark, f"{folder}/{RANKER_FILE}"))
     return ranker_class(saved["model_type"]).load(spark, folder)

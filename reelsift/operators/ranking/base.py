@@ -8,6 +8,7 @@ RANKER_FILE = "ranker.json"
 
 
 def check_labels(rows: int, negatives: int, positives: int) -> None:
+    """Fail unless the examples have both labels and no other."""
     if not negatives or not positives or rows != negatives + positives:
         raise InvalidDataError(
             "a ranker needs both labels, 0 and 1, and no other: "

@@ -54,6 +54,7 @@ class LogisticRanker:
     def fit(
         cls, examples: DataFrame, max_iter: int = 1000, features: Sequence[str] = FEATURES
     ) -> "LogisticRanker":
+        """Read the examples once into stored blocks, then make a pass over those for each step."""
         require_positive(max_iter=max_iter)
         require_columns(examples, ["label", *features], EXAMPLES)
         rows = examples.selectExpr(*(f"double({name})" for name in ("label", *features)))

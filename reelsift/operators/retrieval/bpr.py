@@ -44,6 +44,7 @@ class Epoch:
     movies: DataFrame
 
     def model(self) -> FactorModel:
+        """The state as factors by user id and by movie id."""
         users = self.blocks.selectExpr("inline(arrays_zip(user_ids, factors)) AS (user_id, factors)")
         movies = self.vectors.table().toDF("movie_no", "vector").join(self.movies, "movie_no")
         factors = F.slice("vector", 1, F.size("vector") - 1).alias("factors")
@@ -67,6 +68,7 @@ class BprRetriever:
         require_positive(factors=self.factors, epochs=self.epochs, min_samples=self.min_samples)
 
     def fit(self, data: TrainingData) -> FactorModel:
+        """Train from random factors. Fails if no rating counts as liked."""
         (last,) = deque(self.train(self._random_start(data.histories)), maxlen=1)
         return last.model().materialized()
 

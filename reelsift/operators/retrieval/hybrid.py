@@ -35,6 +35,7 @@ class Retriever(Protocol):
 
 
 def check_weights(retrievers: Sequence, weights: Sequence[float]) -> None:
+    """Fail unless there are retrievers and each has one usable weight."""
     if len(retrievers) != len(weights):
         raise ValueError(f"{len(retrievers)} retrievers need as many weights, not {len(weights)}")
     if not retrievers:
@@ -108,6 +109,8 @@ class HybridModel:
 
 @dataclass(frozen=True)
 class HybridRetriever:
+    """Retrievers and the weights that run beside them. Weights need not add up to 1."""
+
     retrievers: Sequence[Retriever]
     weights: Sequence[float]
 

@@ -60,9 +60,11 @@ class BroadcastVectors:
         return replace(self, vectors=vectors)
 
     def times(self, matrix: np.ndarray) -> "BroadcastVectors":
+        """Each vector multiplied by a small matrix."""
         return replace(self, vectors=self.vectors @ matrix)
 
     def gram(self) -> np.ndarray:
+        """The small matrix of the products of every two columns."""
         return self.vectors.T @ self.vectors
 
 
@@ -93,6 +95,7 @@ class JoinedVectors:
     def updated(
         self, reports: DataFrame, most_reports: int, width: int, rule: UpdateRule
     ) -> "JoinedVectors":
+        """Reports are added up by movie on the cluster, and the new vectors are stored."""
         sums = sums_table(reports, "movie_id", self.count, width).toDF("movie_id", "sums")
 
         def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

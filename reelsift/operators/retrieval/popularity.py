@@ -71,6 +71,8 @@ class PopularityModel(TableModel):
 
 @dataclass(frozen=True)
 class PopularityRetriever:
+    """Ranks movies by the number and the mean of their train ratings."""
+
     def fit(self, data: TrainingData) -> PopularityModel:
         return PopularityModel(popularity_chart(history_cells(data.histories)))
 

@@ -35,6 +35,8 @@ class SimilarityModel(TableModel):
 
 @dataclass(frozen=True)
 class SimilarityRetriever:
+    """Finds each movie's ``neighbor_count`` most similar movies, by exact cosine."""
+
     neighbor_count: int = 100
 
     def fit(self, data: TrainingData) -> SimilarityModel:

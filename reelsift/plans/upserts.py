@@ -50,6 +50,7 @@ class MovieCatalog(StoredTable):
         super().__init__(spark, path, f"{CLEAN_MOVIES}, change_kind string", ["movie_id"])
 
     def start_from(self, clean: DataFrame) -> None:
+        """Make a clean catalog the whole table."""
         self.replace(clean.withColumn("change_kind", F.lit(UNCHANGED)))
 
     def merge(self, edition: DataFrame) -> None:

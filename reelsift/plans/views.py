@@ -26,6 +26,8 @@ _RATING_TOTALS = "rating_count bigint, rating_sum double"
 
 
 class View(StoredTable, ABC):
+    """A stored table that is derived from another, and says in ``revised`` how."""
+
     def catch_up(self, source: StoredTable) -> None:
         """Take in what was added to ``source`` since the last call."""
         reached, version = self.position or 0, source.log.version

@@ -16,6 +16,7 @@ def statement(*parts: str | tuple) -> str:
 
 
 def events(name: str, table: str, known_only: bool = True) -> str:
+    """The subquery ``name``: the clean rating events of ``table``."""
     known = "AND movie_id IN (SELECT movie_id FROM movies)" if known_only else ""
     return f"""
     {name} AS (
@@ -31,6 +32,7 @@ LIVE_EVENTS = events("live_events", "new_ratings", known_only=False)
 
 
 def split(test_count: int) -> tuple:
+    """The subqueries ``sides``, ``train``, ``train_users`` and ``relevant``."""
     return CLEAN, f"""
     sides AS (
         SELECT user_id, movie_id, rated_at, rating,
@@ -47,11 +49,13 @@ SPLIT = split(1)
 
 
 def stripped(text: str) -> str:
+    """An expression without its leading and trailing Unicode white space."""
     space = r"[\t-\r\x{85}\p{Z}]+"
     return f"regexp_replace({text}, '^{space}|{space}$', '', 'g')"
 
 
 def catalog(name: str, table: str) -> str:
+    """The subquery ``name``: the clean movies of ``table``."""
     return f"""
     {name} AS (
         SELECT movie_id, title, genres,

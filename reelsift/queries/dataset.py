@@ -31,10 +31,12 @@ class Dataset:
         return self._tables[name]
 
     def clean(self, name: str = "ratings") -> DataFrame:
+        """The clean events of a table of raw ratings."""
         return clean_ratings(self[name], self["movies"])
 
     @cached_property
     def catalog(self) -> DataFrame:
+        """The clean movies."""
         return clean_movies(self["movies"])
 
     @cached_property
@@ -54,10 +56,12 @@ class Dataset:
 
     @cached_property
     def features(self) -> FeatureModel:
+        """The profiles of the train ratings, written out."""
         return FeatureModel.fit(self.stored_split.train, self.catalog).materialized()
 
     @cached_property
     def imported_vectors(self) -> FactorModel:
+        """The usable vectors of an outside model."""
         sides = (self[name] for name in ("user_vectors", "movie_vectors"))
         return FactorModel(*(usable_vectors(side, IMPORTED_VECTOR_WIDTH) for side in sides))
 

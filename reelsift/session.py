@@ -23,8 +23,6 @@ _SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Over TCP, every task that runs Python waits for a delayed acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
@@ -45,6 +43,7 @@ def block_count(spark: SparkSession, entries: float) -> int:
 
 
 def block_entries(spark: SparkSession) -> int:
+    """The most matrix entries that one task may hold."""
     return _limit(spark, BLOCK_ENTRIES)
 
 

@@ -8,7 +8,7 @@ others serve from it.
 from collections.abc import Callable
 from dataclasses import fields
 from functools import partial
-from typing import Protocol, Self
+from typing import Protocol, Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,20 +20,25 @@ from reelsift.storage.versions import VersionedFolder
 
 
 class Model(Protocol):
+    """Fitted state that can be written to a folder and read from it."""
+
     def save(self, spark: SparkSession, folder: str) -> None: ...
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self: ...
 
 
-def publish_model[M: Model](spark: SparkSession, model: M, path: str, **load_options) -> M:
+M = TypeVar("M", bound=Model)
+
+
+def publish_model(spark: SparkSession, model: M, path: str, **load_options) -> M:
     """Save ``model`` as the newest version at ``path``, and return it as loaded from there."""
     with VersionedFolder(spark, path).new_version() as folder:
         model.save(spark, folder)
     return type(model).load(spark, folder, **load_options)
 
 
-def load_model[M: Model](spark: SparkSession, kind: type[M], path: str, **load_options) -> M:
+def load_model(spark: SparkSession, kind: type[M], path: str, **load_options) -> M:
     """The newest complete version at ``path``."""
     versions = VersionedFolder(spark, path)
     if not versions.version:

@@ -26,16 +26,17 @@ _scope: ContextVar[list | None] = ContextVar("scratch_scope", default=None)
 class ScratchTable:
     """A written copy of a DataFrame that its owner can give up early, as iterative fits do."""
 
-    def __init__(self, frame: DataFrame, partition_by: str | None = None):
+    def __init__(self, frame: DataFrame):
         spark = frame.sparkSession
         self._path = scratch_folder(spark, "table")
-        writer = frame.write.option("parquet.enable.dictionary", False)
-        writer.parquet(self._path, partitionBy=partition_by)
+        # Without dictionaries the write is quicker, and the files' size says more about the rows' size.
+        frame.write.option("parquet.enable.dictionary", False).parquet(self._path)
         self.frame = spark.read.schema(frame.schema).parquet(self._path)
         if _scope.get() is not None:
             _scope.get().append(self)
 
     def discard(self) -> None:
+        """Remove the copy that this object wrote."""
         _remove(*locate_path(self.frame.sparkSession, self._path))
 
 

@@ -58,12 +58,14 @@ class VersionedFolder:
         self.publish({**(facts or {}), "folder": name})
 
     def new_name(self) -> str:
+        """A folder name that no earlier attempt has used."""
         return f"v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
 
     def resolve(self, name: str) -> str:
         return f"{self.path}/{name}"
 
     def publish(self, record: dict) -> None:
+        """Make ``record`` the next version, by one rename."""
         draft = f"{self.path}/_versions/draft-{uuid.uuid4().hex}"
         write_json(self.spark, draft, record)
         rename_new(self.spark, draft, self._record_path(self.version + 1))

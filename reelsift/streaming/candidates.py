@@ -40,6 +40,8 @@ class ScoredCandidates(StoredTable):
         super().__init__(spark, path, f"row_no bigint, user_id bigint, movie_id bigint, {scores}")
 
     def follow(self, feed: DataFrame, reranker: Reranker) -> DataStreamWriter:
+        """Score each batch with a saved second stage, and append it once."""
+
         def score(batch: DataFrame, batch_no: int) -> None:
             self.add(reranker.score(batch), batch_no)
 

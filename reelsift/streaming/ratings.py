@@ -49,6 +49,7 @@ class CsvDrop:
         self.files = StoredTable(spark, f"{folder}/files", "file_name string, accepted boolean")
 
     def watch(self, path: str, movies: DataFrame, files_per_batch: int = 1000) -> DataStreamWriter:
+        """A writer that loads the valid ratings of known movies from the files under ``path``."""
         require_path(self.spark, path)
         source = self.spark.readStream.options(
             maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, **ANY_FILE_AGE

@@ -103,7 +103,8 @@ def test_a_movie_rated_only_zero_has_no_neighbors(spark):
     assert_same_rows(neighbors.collect(), [(11, 1, 12, 0.6), (12, 1, 11, 0.6)])
 
 
-def test_sampled_neighbors_stay_within_their_tolerance(tastes_dir, taste_data):
+@pytest.mark.parametrize("any_tiling", ["dense", "sparse"], indirect=True)
+def test_sampled_neighbors_stay_within_their_tolerance(tastes_dir, taste_data, any_tiling):
     ids, cosines = dense_matrix(tastes_dir).columns, _cosines(tastes_dir)
     found = sampled_neighbors(taste_data.histories, 20, tolerance=0.35).toPandas()
     truth = cosines[ids.get_indexer(found.movie_id), ids.get_indexer(found.neighbor_id)]
