@@ -14,6 +14,7 @@ from reelsift.plans.ingest import prepare_from_files
 from reelsift.plans.refresh import RatingStore
 from reelsift.plans.serving import recommend_in_batch
 from reelsift.plans.training import STAGES, TrainingJob
+from reelsift.schema import InvalidDataError
 from reelsift.session import build_session
 from reelsift.sources.inputs import read_movies, read_ratings
 from reelsift.streaming.ratings import CsvDrop
@@ -21,11 +22,14 @@ from reelsift.streaming.runner import run_to_end
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print what it did."""
+    """Run one command and print what it did. Missing or unusable input ends it with a message."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelsift").setLevel(logging.INFO)
-    print(options.run(SparkSession.getActiveSession() or build_session(), options))
+    try:
+        print(options.run(SparkSession.getActiveSession() or build_session(), options))
+    except (InvalidDataError, FileNotFoundError) as error:
+        raise SystemExit(f"reelsift: {error}") from error
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> str:

@@ -158,6 +158,7 @@ def test_stages_are_redone_when_half_written_or_made_from_something_else(spark,
     assert redone(config, "split") == ["movies", "ratings", "split"]
     with pytest.raises(InvalidDataError, match="the split is empty"):
         redone(replace(config, min_train_interactions_per_user=4))
+    assert _metadata(config.output_dir)["status"] == "failed"
 
 
 def test_a_variant_scores_like_the_training_job_with_its_settings(spark, tastes_dir, tmp_path):
@@ -208,6 +209,14 @@ def test_training_and_serving_from_csv_on_the_command_line(spark, tmp_path, caps
     assert capsys.readouterr().out.startswith("20 ratings and 7 movies")
 
 
+def test_the_command_line_runs_a_query_and_names_a_missing_input(spark, tastes_dir, tmp_path):
+    main(["query", "preparation.clean_movies", f"--data-dir={tastes_dir}", f"--output={tmp_path}/movies"])
+    expected = run_sql(tastes_dir, preparation_sql.CLEAN_MOVIES).fetchall()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/movies").collect(), expected)
+    with pytest.raises(SystemExit, match="input does not exist: .*movies.parquet"):
+        main(["query", "preparation.clean_movies", f"--data-dir={tmp_path}", f"--output={tmp_path}/none"])
+
+
 @pytest.mark.parametrize(
     "setting, message",
     [
