@@ -1,10 +1,10 @@
 """The command line: ``python -m reelsift COMMAND``, or ``__main__.py`` under spark-submit."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
-from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -14,6 +14,7 @@ from reelsift.plans.ingest import prepare_from_files
 from reelsift.plans.refresh import RatingStore
 from reelsift.plans.serving import recommend_in_batch
 from reelsift.plans.training import STAGES, TrainingJob
+from reelsift.queries import all_queries
 from reelsift.schema import InvalidDataError
 from reelsift.session import build_session
 from reelsift.sources.inputs import read_movies, read_ratings
@@ -74,9 +75,8 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> str:
     """Run one of the ready-made queries on a folder of tables, and write its result as Parquet."""
-    module, _, function = options.name.rpartition(".")
-    query = getattr(import_module(f"reelsift.queries.{module}"), function)
-    state = {"output_dir": options.state_dir} if options.state_dir else {}
+    query = all_queries()[options.name]
+    state = {"output_dir": options.state_dir} if "output_dir" in inspect.signature(query).parameters else {}
     query(spark, options.data_dir, **state).write.parquet(options.output)
     return f"the result of {options.name} is in {options.output}"
 
@@ -126,6 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep looking at this interval, such as '1 minute'")
 
     query = command("query", _query, data_dir="the folder of NAME.parquet tables", output="a new folder")
-    query.add_argument("name", help="module and function, such as retrieval.item_neighbors")
-    query.add_argument("--state-dir", help="where a query that stores models or tables keeps them")
+    purposes = {name: function.__doc__.splitlines()[0] for name, function in all_queries().items()}
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "queries:\n" + "\n".join(f"  {name}\n      {text}" for name, text in purposes.items())
+    query.add_argument("name", choices=purposes, metavar="NAME", help="one of the queries below")
+    query.add_argument("--state-dir", default="", help="where a query that stores models or tables keeps them")
     return parser

@@ -4,3 +4,21 @@ Each takes a session and the folder, and returns a DataFrame. Those that store s
 ``output_dir`` too; without one they write to scratch space, which goes when the process ends.
 Beside each module, ``*_sql.py`` states its exact results in DuckDB SQL for the tests.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of this package that takes a session and a folder, by name."""
+    modules = (import_module(f"{__name__}.{module.name}") for module in iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and "data_dir" in inspect.signature(function).parameters
+    }

@@ -1,9 +1,11 @@
 """Queries that measure retrieval against held-out ratings, and tune it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.operators.evaluation import K_VALUES, mean_metrics, user_metrics
+from reelsift.operators.evaluation import K_VALUES, largest_k, mean_metrics, user_metrics
 from reelsift.operators.feeds import list_heads, scored_rows
 from reelsift.operators.interactions import TrainingData, liked_pairs
 from reelsift.operators.retrieval.lists import unpack
@@ -18,19 +20,22 @@ from reelsift.sources.sinks import write_metric_rows, write_metrics
 from reelsift.storage.scratch import materialize
 
 
-def user_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_ranking_metrics(spark: SparkSession, data_dir: str, k_values: Sequence[int] = K_VALUES) -> DataFrame:
     """Precision, recall, nDCG and hit rate for each evaluated user, outside retriever and cutoff."""
     data = Dataset(spark, data_dir)
     feed = data["candidate_feed"]
-    return user_metrics(list_heads(feed, max(K_VALUES)), data.relevant, feed.select("retriever"))
+    ranked = list_heads(feed, largest_k(k_values))
+    return user_metrics(ranked, data.relevant, feed.select("retriever"), k_values)
 
 
-def evaluate_retrievers(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+def evaluate_retrievers(
+    spark: SparkSession, data_dir: str, output_dir: str = "", k_values: Sequence[int] = K_VALUES
+) -> DataFrame:
     """Mean top-k metrics and coverage of each outside retriever, also written as JSON."""
     data = Dataset(spark, data_dir)
     feed = scored_rows(data["candidate_feed"])
-    ranked = list_heads(feed, max(K_VALUES))
-    metrics = materialize(mean_metrics(ranked, data.relevant, by=["retriever"], offered=feed))
+    ranked = list_heads(feed, largest_k(k_values))
+    metrics = materialize(mean_metrics(ranked, data.relevant, k_values, by=["retriever"], offered=feed))
     write_metric_rows(metrics, f"{output_folder(spark, output_dir)}/metrics")
     return metrics
 

@@ -1,5 +1,7 @@
 """Queries on the candidate lists of outside retrievers."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.operators import feeds
@@ -18,10 +20,12 @@ def normalize_retriever_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.with_scaled_scores(heads.drop("rank_no")).withColumnRenamed("score", "raw_score")
 
 
-def merge_retriever_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_retriever_lists(
+    spark: SparkSession, data_dir: str, weights: Mapping[str, float] = FEED_WEIGHTS
+) -> DataFrame:
     """The outside lists merged into one weighted top 100 per user."""
     feed = Dataset(spark, data_dir)["candidate_feed"]
-    return feeds.merge_feed(feed, list(FEED_WEIGHTS), list(FEED_WEIGHTS.values()), SERVING_LIST)
+    return feeds.merge_feed(feed, list(weights), list(weights.values()), SERVING_LIST)
 
 
 def retriever_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

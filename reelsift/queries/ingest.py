@@ -1,4 +1,8 @@
-"""Queries that read delivered text files, given as tables of their lines."""
+"""Queries that read delivered text files, given as tables of their lines.
+
+``read_lines`` makes such a table from a file or a folder. With ``strict``, a bad file or line fails
+the query instead of being set aside.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,22 +13,28 @@ from reelsift.schema import EVENT
 from reelsift.sources.csv_files import MOVIES_CSV, RATINGS_CSV, validate_files
 
 
-def ratings_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+def ratings_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str = "", strict: bool = False
+) -> DataFrame:
     """Ratings files with differing headers as one typed table; bad lines are set aside."""
     lines = Dataset(spark, data_dir)["rating_lines"]
-    return ingest_csv(lines, RATINGS_CSV, output_folder(spark, output_dir))
+    return ingest_csv(lines, RATINGS_CSV, output_folder(spark, output_dir), strict)
 
 
-def movies_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+def movies_csv_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str = "", strict: bool = False
+) -> DataFrame:
     """Catalog files as one typed table, with titles exactly as sent; bad lines are set aside."""
     lines = Dataset(spark, data_dir)["movie_lines"]
-    return ingest_csv(lines, MOVIES_CSV, output_folder(spark, output_dir))
+    return ingest_csv(lines, MOVIES_CSV, output_folder(spark, output_dir), strict)
 
 
-def user_list_load(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+def user_list_load(
+    spark: SparkSession, data_dir: str, output_dir: str = "", strict: bool = False
+) -> DataFrame:
     """The users named in CSV and plain lists; lines that are not ids are set aside."""
     lines = Dataset(spark, data_dir)["user_list_lines"]
-    return ingest_user_lists(lines, output_folder(spark, output_dir))
+    return ingest_user_lists(lines, output_folder(spark, output_dir), strict)
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +44,10 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.union(validate_files(data["movie_lines"], MOVIES_CSV))
 
 
-def prepare_ratings_from_csv(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
+def prepare_ratings_from_csv(
+    spark: SparkSession, data_dir: str, output_dir: str = "", strict: bool = False
+) -> DataFrame:
     """Raw files to clean stored tables in one job. Returns each rating with its movie."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
-    ratings, movies = prepare_tables(data["rating_lines"], data["movie_lines"], folder)
+    ratings, movies = prepare_tables(data["rating_lines"], data["movie_lines"], folder, strict)
     return join_lookup(ratings, movies, "movie_id").select(*EVENT, "rating", "title", "genre_list")

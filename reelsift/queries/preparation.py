@@ -27,9 +27,9 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_ratings(data["ratings"], data["movies"])
 
 
-def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def temporal_split(spark: SparkSession, data_dir: str, test_count: int = 1, min_train: int = 2) -> DataFrame:
     """Each user's latest rating as 'test' and the earlier ones as 'train', checked for leaks."""
-    rows = materialize(split_rows(Dataset(spark, data_dir).clean()))
+    rows = materialize(split_rows(Dataset(spark, data_dir).clean(), test_count, min_train))
     fail_on_leaks(Split.from_rows(rows))
     return rows
 

@@ -28,6 +28,12 @@ def test_cutoffs_must_be_positive(spark, k_values):
         evaluate_scores(frame(spark, SCORED), frame(spark, PAIRS), k_values)
 
 
+def test_outside_lists_need_usable_weights_and_add_nothing_at_weight_zero(spark, tastes_dir):
+    with pytest.raises(ValueError, match="non-negative"):
+        feeds.merge_retriever_lists(spark, tastes_dir, {"trending": -1})
+    assert feeds.merge_retriever_lists(spark, tastes_dir, {"trending": 0}).isEmpty()
+
+
 def test_the_retriever_comparison_agrees_with_the_exact_evaluations(spark, tastes_dir):
     report = evaluation.retriever_comparison(spark, tastes_dir).collect()
     baseline = run_sql(tastes_dir, evaluation_sql.POPULARITY_BASELINE_EVALUATION).fetchall()

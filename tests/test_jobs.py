@@ -210,11 +210,11 @@ def test_training_and_serving_from_csv_on_the_command_line(spark, tmp_path, caps
 
 
 def test_the_command_line_runs_a_query_and_names_a_missing_input(spark, tastes_dir, tmp_path):
-    main(["query", "preparation.clean_movies", f"--data-dir={tastes_dir}", f"--output={tmp_path}/movies"])
+    main(["query", "clean_movies", f"--data-dir={tastes_dir}", f"--output={tmp_path}/movies"])
     expected = run_sql(tastes_dir, preparation_sql.CLEAN_MOVIES).fetchall()
     assert_same_rows(spark.read.parquet(f"{tmp_path}/movies").collect(), expected)
     with pytest.raises(SystemExit, match="input does not exist: .*movies.parquet"):
-        main(["query", "preparation.clean_movies", f"--data-dir={tmp_path}", f"--output={tmp_path}/none"])
+        main(["query", "clean_movies", f"--data-dir={tmp_path}", f"--output={tmp_path}/none"])
 
 
 @pytest.mark.parametrize(

@@ -3,23 +3,22 @@
 import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
-from pkgutil import iter_modules
+from importlib.util import find_spec
 
 import pytest
 
-from reelsift import queries
+from reelsift.queries import all_queries
 from tests.datasets import write_tables
 from tests.support import assert_same_rows, run_sql
 
 
 def _exact_queries() -> dict[str, tuple]:
+    """The queries for which the module beside theirs has a statement of the same name."""
     found = {}
-    for name in (module.name for module in iter_modules(queries.__path__)):
-        if name.endswith("_sql") and name != "common_sql":
-            code = vars(import_module(f"{queries.__name__}.{name.removesuffix('_sql')}"))
-            for constant, sql in vars(import_module(f"{queries.__name__}.{name}")).items():
-                if constant[0].isupper() and constant.lower() in code:
-                    found[constant.lower()] = code[constant.lower()], sql
+    for name, query in all_queries().items():
+        beside = f"{query.__module__}_sql"
+        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
+            found[name] = query, sql
     return found
 
 
