@@ -130,5 +130,5 @@ def _parser() -> argparse.ArgumentParser:
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "queries:\n" + "\n".join(f"  {name}\n      {text}" for name, text in purposes.items())
     query.add_argument("name", choices=purposes, metavar="NAME", help="one of the queries below")
-    query.add_argument("--state-dir", default="", help="where a query that stores models or tables keeps them")
+    query.add_argument("--state-dir", default="", help="where a query keeps the models or tables it stores")
     return parser

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from reelsift.functions.scores import share
 from reelsift.operators.retrieval.lists import unpack
-from reelsift.scaling.joins import fits_broadcast, join_lookup, narrowed
+from reelsift.scaling.joins import join_lookup, narrowed
+from reelsift.scaling.sizes import fits_broadcast
 from reelsift.schema import PAIR
 from reelsift.session import task_count
 from reelsift.storage.models import TableModel

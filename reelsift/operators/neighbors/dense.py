@@ -7,7 +7,7 @@ takes to occupy the cluster, so what the tasks hand on does not grow with the nu
 import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import groupby
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -42,10 +42,12 @@ def best_cosines(
     shared = spark.sparkContext.broadcast(catalog.sort_by("movie_id"))
 
     def lists_of_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for band, users in groupby(batches, lambda batch: batch["band"][0].as_py()):
-            rows = _band_rows(users, shared.value, slice(band, None, bands), sample)
-            # With a single slice the sums are final, and can be cut before they leave the task.
-            yield from list_batches(best_of_each(rows, count) if slices == 1 else rows, "source_id")
+        if (first := next(batches, None)) is None:
+            return
+        band = slice(first["band"][0].as_py(), None, bands)
+        rows = _band_rows(chain([first], batches), shared.value, band, sample)
+        # With a single slice the sums are final, and can be cut before they leave the task.
+        yield from list_batches(best_of_each(rows, count) if slices == 1 else rows, "source_id")
 
     lists = _tiles(histories, slices, bands).mapInArrow(lists_of_tile, MOVIE_LISTS)
     return lists if slices == 1 else merge_lists(lists, count, "source_id")

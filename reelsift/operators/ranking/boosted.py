@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelsift.functions.hashing import draw_uniform
 from reelsift.operators.features import FEATURES
 from reelsift.operators.ranking.base import EXAMPLES, RANKER_FILE, check_labels
-from reelsift.scaling.joins import measured
+from reelsift.scaling.sizes import measured
 from reelsift.schema import SEED, require_columns, require_positive
 from reelsift.storage.files import write_json
 from reelsift.storage.models import require_model

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelsift.operators import features
 from reelsift.operators.feeds import scored_rows
 from reelsift.queries.dataset import Dataset
+from reelsift.scaling.sizes import spread_if_one_row_group
 from reelsift.schema import PAIR
 
 
@@ -50,4 +51,4 @@ def candidate_genre_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _feed_with_features(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    return data.features.transform(scored_rows(data["candidate_feed"]))
+    return data.features.transform(spread_if_one_row_group(scored_rows(data["candidate_feed"]), "row_no"))

@@ -11,31 +11,10 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.session import shard_count, task_count
+from reelsift.scaling.sizes import fits_broadcast, is_small, measured
+from reelsift.session import task_count
 from reelsift.storage.scratch import materialize
 
-# About how much larger rows are in a join's hash table than in Parquet files.
-_GROWTH_IN_MEMORY = 4
-
-
-def is_small(table: DataFrame) -> bool:
-    """Whether Spark's own estimate of the table is within the session's broadcast threshold."""
-    return _estimated_bytes(table) <= _broadcast_threshold(table)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """The size check: small by estimate, or stored in files that are within the broadcast limit."""
-    if is_small(table):
-        return True
-    if _broadcast_threshold(table) < 0 or not _is_stored(table):
-        return False
-    return shard_count(table.sparkSession, _GROWTH_IN_MEMORY * _estimated_bytes(table)) == 1
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """The same rows with a size that can be trusted: written out, unless small or stored already."""
-    return table if is_small(table) or _is_stored(table) else materialize(table)
-
 
 def join_lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, of which one key may hold any share, to a table with few rows for each key.
@@ -78,19 +57,3 @@ def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Ahead of a join with ``keys``: only the matching rows of a large table, or a small one whole."""
     return table if is_small(table) else matching(table, keys)
-
-
-def _estimated_bytes(table: DataFrame) -> int:
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _broadcast_threshold(table: DataFrame) -> int:
-    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def _is_stored(table: DataFrame) -> bool:
-    """Whether the table is some rows and columns of a file scan."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    while plan.nodeName() in ("Project", "Filter"):
-        plan = plan.child()
-    return plan.nodeName() in ("LogicalRelation", "LocalRelation")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelsift.scaling.joins import is_small, matching
+from reelsift.scaling.joins import matching
+from reelsift.scaling.sizes import is_small
 from reelsift.storage.scratch import materialize
 from reelsift.storage.versions import VersionedFolder
 

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.scaling.joins import fits_broadcast, join_lookup, matching
+from reelsift.scaling.joins import join_lookup, matching
+from reelsift.scaling.sizes import fits_broadcast
 from reelsift.session import BROADCAST_BYTES
 from reelsift.storage.scratch import materialize
 from tests.support import executed_plan, frame, rows, settings
