@@ -29,6 +29,8 @@ _STEP_LENGTHS = np.array([0.25, 1.0, 2.0, 4.0])
 _SHORTEST_STEP = 1e-12
 # The fit ends when a further step promises less than this share of the objective.
 _TOLERANCE = 1e-10
+# Objectives within this factor of each other count as equal.
+_ROUNDING = 1 + 1e-12
 _BLOCKS = "examples binary, total bigint, negatives bigint, positives bigint"
 
 
@@ -99,15 +101,25 @@ def _as_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _minimize(blocks: DataFrame, start: np.ndarray, max_iter: int) -> _Point:
-    point, reach = _lowest_point(blocks, start[None]), 1.0
+    """Step until little more is promised and the curvature has settled.
+
+    A single extreme value can dominate the curvature and hide all other gain. Steps then look useless,
+    but each one shrinks that value's part until the other examples decide again.
+    """
+    point, reach, settled = _lowest_point(blocks, start[None]), 1.0, False
     if not np.isfinite(point.hessian).all():
         raise InvalidDataError("the ranker's features must be finite numbers")
     for _ in range(max_iter):
         step = _newton_step(point)
-        if -point.gradient @ step < 2 * _TOLERANCE * point.objective or reach < _SHORTEST_STEP:
+        promised = -point.gradient @ step / 2
+        if (settled and promised < _TOLERANCE * point.objective) or reach < _SHORTEST_STEP:
             break
         trial = _lowest_point(blocks, point.weights + np.outer(reach * _STEP_LENGTHS, step))
-        point, reach = (trial, 1.0) if trial.objective < point.objective else (point, reach / 32)
+        if trial.objective <= point.objective * _ROUNDING:
+            settled = np.allclose(np.diag(trial.hessian), np.diag(point.hessian), rtol=0.1)
+            point, reach = trial, 1.0
+        else:
+            reach /= 32
     return point
 
 
@@ -118,7 +130,7 @@ def _newton_step(point: _Point) -> np.ndarray:
 
 
 def _lowest_point(blocks: DataFrame, trials: np.ndarray) -> _Point:
-    """Evaluate several weight vectors, intercept last, in one pass, and return the best."""
+    """Evaluate several weight vectors, intercept last, in one pass, and return the last of the best."""
     width, tasks = trials.shape[1], task_count(blocks.sparkSession)
 
     def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +140,7 @@ def _lowest_point(blocks: DataFrame, trials: np.ndarray) -> _Point:
     reports = blocks.coalesce(tasks).mapInArrow(of_task, REPORT)
     _, sums = collect_sums(reports, tasks, len(trials), 1 + width + width**2)
     penalized = np.append(np.ones(width - 1), 0.0)
-    points = (
+    points = [
         _Point(
             objective=total[0] + penalized @ weights**2 / 2,
             loss=float(total[0]),
@@ -137,8 +149,9 @@ def _lowest_point(blocks: DataFrame, trials: np.ndarray) -> _Point:
             hessian=total[1 + width :].reshape(width, width) + np.diag(penalized),
         )
         for weights, total in zip(trials, sums)
-    )
-    return min(points, key=lambda point: point.objective)
+    ]
+    level = min(point.objective for point in points) * _ROUNDING
+    return min(reversed(points), key=lambda point: max(point.objective, level))
 
 
 def _block_sums(signed: np.ndarray, trials: np.ndarray) -> np.ndarray:

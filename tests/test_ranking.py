@@ -136,6 +136,16 @@ def test_the_logistic_fit_copes_with_separable_constant_and_huge_features(spark)
     assert np.allclose(ranker.score(spark.createDataFrame(table)).toPandas().score, expected.score, atol=1e-6)
 
 
+def test_one_extreme_example_on_the_right_side_does_not_hold_back_the_logistic_fit(spark):
+    random = np.random.default_rng(4)
+    label = random.integers(2, size=400)
+    table = pd.DataFrame({"label": label, "signal": label + random.normal(size=400)})
+    _, weights = _with_optimal_scores(table, ["signal"])
+    with_outlier = pd.concat([table, pd.DataFrame({"label": [1], "signal": [1e15]})])
+    ranker = LogisticRanker.fit(spark.createDataFrame(with_outlier), features=["signal"])
+    assert [ranker.coefficients["signal"], ranker.intercept] == pytest.approx(weights, abs=1e-4)
+
+
 def test_saved_logistic_rankers_score_like_the_optimum(spark, sample_dir, examples):
     optimal, weights = _with_optimal_scores(examples)
     feed = run_sql(sample_dir, "FROM candidate_feed WHERE isfinite(score)").df()

@@ -137,3 +137,12 @@ def test_scratch_tables_go_to_the_shared_folder_and_leave_with_their_scope(spark
             assert scratch.materialize(spark.range(3)).count() == 3
             assert list(tmp_path.rglob("*.parquet"))
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["other.txt"]
+
+
+def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "is_local", lambda session: False)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with settings(spark, {"spark.checkpoint.dir": ""}):
+            with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+                scratch.materialize(spark.range(1))
