@@ -61,7 +61,7 @@ def merge_lists(
 
     def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         rows = each_row(batches, owner, "movie_ids", "scores", "scale")
-        return add_by_owner((key, ids, _scaled(scores, scale)) for key, ids, scores, scale in rows)
+        return add_by_owner((key, ids, _scaled(scores, ends)) for key, ids, scores, ends in rows)
 
     scale = F.array().cast("array<double>") if scale is None else scale
     together = spread_by(lists.select(owner, "movie_ids", "scores", scale.alias("scale")), owner)

@@ -8,9 +8,10 @@ import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import wraps
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +33,7 @@ class ScratchTable:
         # Without dictionaries the write is quicker, and the files' size says more about the rows' size.
         frame.write.option("parquet.enable.dictionary", False).parquet(self._path)
         self.frame = spark.read.schema(frame.schema).parquet(self._path)
-        if _scope.get() is not None:
-            _scope.get().append(self)
+        _add_to_scope(self)
 
     def discard(self) -> None:
         """Remove the copy that this object wrote."""
@@ -46,18 +46,32 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[ScratchTable]]:
     """Discard the scratch tables made within the block at its end, as a stream must per batch."""
     tables = []
     outer = _scope.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _scope.reset(outer)
         for table in tables:
             table.discard()
 
 
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job with large scratch tables, so that only a written copy of its result is kept."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        with scratch_scope() as made:
+            result = ScratchTable(job(*arguments, **options))
+            made.remove(result)
+        _add_to_scope(result)
+        return result.frame
+
+    return run
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path that lasts until this process ends."""
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
@@ -73,6 +87,11 @@ def scratch_root(spark: SparkSession) -> str:
         return _own_folders[shared]
 
 
+def _add_to_scope(table: ScratchTable) -> None:
+    if (tables := _scope.get()) is not None:
+        tables.append(table)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from reelsift.cli import main
@@ -139,6 +142,19 @@ def test_scratch_tables_go_to_the_shared_folder_and_leave_with_their_scope(spark
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["other.txt"]
 
 
+def test_a_job_that_frees_its_scratch_keeps_only_its_result(spark):
+    @scratch.frees_scratch
+    def total(count: int):
+        return scratch.materialize(spark.range(count)).groupBy().sum()
+
+    root = Path(urlparse(scratch.scratch_root(spark)).path)
+    before = set(root.glob("*"))
+    with scratch.scratch_scope():
+        assert rows(total(4)) == [(6,)]
+        assert len(set(root.glob("*")) - before) == 1
+    assert set(root.glob("*")) == before
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "is_local", lambda session: False)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
