@@ -113,7 +113,8 @@ class SvdRetriever:
 
 
 def _orthonormal(basis: MovieSide, gram: np.ndarray) -> MovieSide:
-    return basis.times(np.linalg.inv(np.linalg.cholesky(gram)).T)
+    # Not inv: its parallel LU can hang in a process that has forked, as PySpark does to start the JVM.
+    return basis.times(np.linalg.pinv(np.linalg.cholesky(gram)).T)
 
 
 def _with_ridge(ridge: float, basis: np.ndarray, products: np.ndarray) -> np.ndarray:
