@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, BooleanType, DatetimeType, NumericType, StringType
 
 from reelsift.functions.arrays import ragged_column
 
@@ -45,11 +46,18 @@ def with_normal_factors(rows: DataFrame, key: str, width: int, deviation: float,
     return rows.withColumn("factors", F.arrow_udf(draw, "array<double>")(key))
 
 
-def bucket_of(column: str, buckets: int) -> Column:
+def row_salt(frame: DataFrame, salts: Column | int) -> Column:
+    """A number below ``salts`` that spreads the rows of one key, drawn from their scalar columns."""
+    scalars = (NumericType, StringType, BinaryType, BooleanType, DatetimeType)
+    columns = [frame[no] for no, field in enumerate(frame.schema) if isinstance(field.dataType, scalars)]
+    return draw_below(salts, 0, "salt", *columns)
+
+
+def bucket_of(column: str, buckets: Column | int) -> Column:
     """The bucket, from 0, to which a value belongs."""
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
 
-def every_bucket(buckets: int) -> Column:
+def every_bucket(buckets: Column | int) -> Column:
     """One copy of the row for each bucket."""
     return F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))

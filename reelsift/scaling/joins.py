@@ -11,7 +11,9 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.functions.hashing import every_bucket, row_salt
 from reelsift.scaling.sizes import fits_broadcast, is_small, measured
+from reelsift.schema import unused_name
 from reelsift.session import task_count
 from reelsift.storage.scratch import materialize
 
@@ -26,17 +28,26 @@ def join_lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
 
+    salts, salt = unused_name("salts", rows, table), unused_name("salt", rows, table)
     counts = materialize(rows.groupBy(key).count())
     fair_share = counts.agg(F.sum("count") / task_count(rows.sparkSession)).scalar()
-    hot = counts.select(*key, F.ceil(F.col("count") / fair_share).alias("salts")).where("salts > 1")
+    hot = counts.select(*key, F.ceil(F.col("count") / fair_share).alias(salts)).where(F.col(salts) > 1)
     # Fewer keys than there are tasks can hold more than a task's fair share.
-    hot, salts = F.broadcast(hot), F.coalesce("salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(*rows.columns), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    hot, salt_count = F.broadcast(hot), F.coalesce(salts, F.lit(1))
 
-    left = rows.join(hot, key, "left").withColumn("salt", one_salt)
-    right = narrowed(table, counts.select(key)).join(hot, key, "left").withColumn("salt", every_salt)
-    return left.drop("salts").join(right.drop("salts"), [*key, "salt"], how).drop("salt")
+    left = rows.join(hot, key, "left").withColumn(salt, row_salt(rows, salt_count))
+    right = narrowed(table, counts.select(key)).join(hot, key, "left")
+    right = right.withColumn(salt, every_bucket(salt_count))
+    return left.drop(salts).join(right.drop(salts), [*key, salt], how).drop(salt)
+
+
+def join_wide(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join bulky ``rows`` without hot keys to a narrow table, so that the bulk is never sorted.
+
+    Nor is it shuffled, if the table is within the session's broadcast threshold.
+    """
+    table = measured(table)
+    return rows.join(table if is_small(table) else table.hint("shuffle_hash"), on, how)
 
 
 def matching(table: DataFrame, keys: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsift.functions.hashing import every_bucket
+from reelsift.functions.hashing import every_bucket, row_salt
 from reelsift.functions.scores import best_first
 from reelsift.schema import require_positive
 from reelsift.session import task_count
@@ -33,7 +33,7 @@ def first_per_group(
 
     spark = frame.sparkSession
     if count > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        frame = cut(frame, *group, F.pmod(F.xxhash64(*frame.columns), F.lit(task_count(spark))))
+        frame = cut(frame, *group, row_salt(frame, task_count(spark)))
     return cut(frame, *group)
 
 

@@ -28,6 +28,19 @@ def require_columns(frame: DataFrame, required: Iterable[str], table: str) -> No
         raise InvalidDataError(f"{table} is missing required columns: {', '.join(missing)}")
 
 
+def columns_of(frame: DataFrame) -> list[str]:
+    """The frame's column names, quoted so that any of them can be selected."""
+    return ["`{}`".format(name.replace("`", "``")) for name in frame.columns]
+
+
+def unused_name(wanted: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames has, in any letter case."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def require_positive(**settings: float) -> None:
     """Fail naming the first setting that is zero or negative."""
     for name, value in settings.items():

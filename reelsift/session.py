@@ -56,7 +56,8 @@ def task_count(spark: SparkSession) -> int:
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in the process that started the job."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -37,15 +37,25 @@ def folder_depth(spark: SparkSession, path: str) -> int:
     return status.getPath().depth() - (0 if status.isDirectory() else 1)
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder."""
+    file_system, location = locate_path(spark, folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = locate_path(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict:
+    return json.loads(read_bytes(spark, path))
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write indented JSON with sorted keys, so that two runs can be compared line by line."""
     text = json.dumps(content, indent=2, sort_keys=True) + "\n"

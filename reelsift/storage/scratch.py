@@ -27,11 +27,11 @@ _scope: ContextVar[list | None] = ContextVar("scratch_scope", default=None)
 class ScratchTable:
     """A written copy of a DataFrame that its owner can give up early, as iterative fits do."""
 
-    def __init__(self, frame: DataFrame):
+    def __init__(self, frame: DataFrame, compression: str | None = None):
         spark = frame.sparkSession
         self._path = scratch_folder(spark, "table")
         # Without dictionaries the write is quicker, and the files' size says more about the rows' size.
-        frame.write.option("parquet.enable.dictionary", False).parquet(self._path)
+        frame.write.option("parquet.enable.dictionary", False).parquet(self._path, compression=compression)
         self.frame = spark.read.schema(frame.schema).parquet(self._path)
         _add_to_scope(self)
 
@@ -40,9 +40,9 @@ class ScratchTable:
         _remove(*locate_path(self.frame.sparkSession, self._path))
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` now; the copy lasts until its ``scratch_scope`` or this process ends."""
-    return ScratchTable(frame).frame
+    return ScratchTable(frame, compression).frame
 
 
 @contextmanager
