@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from reelsift.plans.stages import run_stage
-from reelsift.session import task_count
+from reelsift.storage.files import is_folder
 from reelsift.storage.scratch import scratch_scope
+from reelsift.storage.versions import VersionedFolder
 
 # File sources skip files that are much older than the newest one, unless told otherwise.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -16,16 +16,24 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 def replay(spark: SparkSession, path: str, staging: str, batches: int = 3) -> DataFrame:
     """A Parquet table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    A file is the least that a batch can hold. A table of fewer files is first laid out anew under
-    ``staging``, once, so that a resumed stream finds the same files.
+    Every file is streamed once, also those that land between two runs. A file is the least that a batch can
+    hold, so a table that starts with fewer has each of its files cut up under ``staging`` as it arrives. That
+    choice is recorded there, since a resumed stream must find its source where it was.
     """
-    table = spark.read.parquet(path)
-    if len(table.inputFiles()) < batches:
-        files = table.repartition(batches * max(1, task_count(spark) // batches)).write
-        stage = run_stage(spark, staging, "files", {"table": path}, files.parquet)
-        path = f"{staging}/{stage.location}"
+    table, route = spark.read.parquet(path), VersionedFolder(spark, staging)
+    if not route.version:
+        route.publish({"table": path, "staged": len(table.inputFiles()) < batches})
+    if route.record()["table"] != path:
+        raise ValueError(f"{staging} belongs to a stream of {route.record()['table']}, not of {path}")
+    if route.record()["staged"]:
+        # The file source takes a single file only in the form of a pattern.
+        source = path if is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
+        arrivals = spark.readStream.options(**ANY_FILE_AGE).schema(table.schema).parquet(source)
+        path, rows_per_file = f"{staging}/files", -(-table.count() // batches)
+        sink = {"path": path, "checkpointLocation": f"{staging}/_progress", "maxRecordsPerFile": rows_per_file}
+        run_to_end(arrivals.writeStream.format("parquet").options(**sink))
         table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = -(-len(table.inputFiles()) // batches)
+    files_per_batch = max(1, -(-len(table.inputFiles()) // batches))
     source = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     return source.schema(table.schema).parquet(path)
 

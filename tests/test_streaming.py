@@ -1,5 +1,7 @@
 """Streams that are stopped between two of their writes, and resumed."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,7 +9,7 @@ from reelsift.plans.serving import PopularityService
 from reelsift.queries import streams, streams_sql
 from reelsift.streaming.candidates import Answers, BestCandidates
 from reelsift.streaming.ratings import CsvDrop
-from reelsift.streaming.runner import run_to_end
+from reelsift.streaming.runner import each_batch, replay, run_to_end
 from tests.support import SCORED, assert_same_rows, frame, rows, run_sql, stop_before_publishing
 
 
@@ -29,6 +31,19 @@ def test_a_resumed_stream_ends_like_an_uninterrupted_one(spark, sample_dir, tmp_
     assert_same_rows(query(spark, sample_dir, str(tmp_path)).collect(), expected)
 
 
+@pytest.mark.parametrize("first_files", [1, 3])
+def test_a_table_that_grows_between_runs_gives_every_row_once(spark, tmp_path, first_files):
+    (tmp_path / "table").mkdir()
+    batches = []
+    for files in range(1, first_files + 3):
+        pq.write_table(pa.table({"id": range(30 * files - 30, 30 * files)}), tmp_path / f"table/{files}.parquet")
+        if files >= first_files:
+            stream = replay(spark, f"{tmp_path}/table", f"{tmp_path}/replay")
+            run_to_end(each_batch(stream, f"{tmp_path}/job", lambda batch, _: batches.append(rows(batch))))
+            assert len(batches) >= 3
+            assert sorted(sum(batches, [])) == [(no,) for no in range(30 * files)]
+
+
 def test_a_displaced_movie_returns_with_a_higher_score(spark, tmp_path):
     schema, best = f"retriever string, {SCORED}", BestCandidates(spark, f"{tmp_path}/lists")
     for scores, expected in [({5: 0.1, 6: 0.2}, [6, 5]), ({7: 0.3, 6: 0.0}, [7, 6]), ({5: 0.9}, [5, 7])]:
