@@ -15,6 +15,10 @@ ArrowColumn = pa.Array | pa.ChunkedArray
 NO_IDS = np.empty(0, np.int64)
 
 _SCALE = 10.0**SCORE_DECIMALS
+# Scores below this, counted in their last decimal, leave room in a word for a row number.
+_MODERATE_SCORE = 1e4
+# So many values at a time stay in the processor's cache.
+_CACHED_VALUES = 1 << 15
 
 
 def flat(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
@@ -38,6 +42,25 @@ def each_row(batches: Iterable[Rows], key: str, *list_columns: str) -> Iterator[
             yield owner, *(values[edges[row] : edges[row + 1]] for values, edges in columns)
 
 
+def bounded_runs(sizes: np.ndarray, limit: int = _CACHED_VALUES) -> Iterator[slice]:
+    """Runs of rows whose sizes add up to at most ``limit``. A larger row is a run of its own."""
+    edges, start = np.append(0, np.cumsum(sizes)), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(edges, edges[start] + limit, "right")) - 1)
+        yield slice(start, stop)
+        start = stop
+
+
+def row_numbers(offsets: np.ndarray) -> np.ndarray:
+    """For each value between the offsets, the row that it belongs to."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """Ranges of integers, one after the other."""
+    return np.repeat(starts + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+
+
 def split_head(
     batches: Iterator[pa.RecordBatch], head_rows: Callable[[pa.RecordBatch], int]
 ) -> tuple[list[pa.RecordBatch], Iterator[pa.RecordBatch]]:
@@ -76,6 +99,14 @@ def locate(sorted_ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.n
     return positions[present], present
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of non-negative integers. Sorting keys and positions as one word is far quicker."""
+    bits = len(keys).bit_length()
+    if keys.max(initial=0) >> (63 - bits):
+        return np.argsort(keys, kind="stable")
+    return np.sort(keys.astype(np.int64, copy=False) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def snapped(scores: np.ndarray) -> np.ndarray:
     """Scores at the precision at which they are compared, halves going away from zero."""
     fraction, whole = np.modf(scores)
@@ -93,6 +124,41 @@ def best_positions(
     return contenders[np.lexsort((ids[contenders], -snapped(scores[contenders])))[:count]]
 
 
+def best_of_rows(rows: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """``best_positions`` for the entries of a batch of rows at once. They ascend by row, and then by id."""
+    levels = -snapped(scores)
+    if np.abs(levels).max(initial=0) < _MODERATE_SCORE:
+        levels = np.rint((levels - levels.min(initial=0)) * _SCALE).astype(np.int64)
+    else:
+        levels = np.unique(levels, return_inverse=True)[1]
+    sizes = np.bincount(rows)
+    return stable_order(rows * (levels.max(initial=0) + 1) + levels)[ranges(0, sizes) < count]
+
+
+def add_by_key(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct non-negative keys, ascending, and their sums of each amount, added in the order given."""
+    order = stable_order(keys)
+    keys = keys[order]
+    is_first = np.diff(keys, prepend=-1) != 0
+    groups = np.cumsum(is_first) - 1
+    return keys[is_first], *(np.bincount(groups, amount[order]) for amount in amounts)
+
+
+def sparse_times(offsets: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """The product of a matrix in compressed row form and a dense one.
+
+    Rows of equal length are multiplied as one stack, in chunks of bounded size.
+    """
+    lengths, product = np.diff(offsets), np.zeros((len(offsets) - 1, dense.shape[1]))
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        alike, step = np.flatnonzero(lengths == length), max(1, _CACHED_VALUES // (length * dense.shape[1]))
+        for start in range(0, len(alike), step):
+            rows = alike[start : start + step]
+            entries = offsets[rows, None] + np.arange(length)
+            product[rows] = (values[entries][:, None] @ dense.take(columns[entries], axis=0))[:, 0]
+    return product
+
+
 class SparseRows:
     """A sparse matrix whose columns are named by ids, in compressed row form."""
 
@@ -100,12 +166,15 @@ class SparseRows:
         self.offsets, self.values = offsets, values
         self.columns, self.ids = pd.factorize(column_ids, sort=True)
 
+    def weighted(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Some rows, each times its weight: their lengths, and all their columns and values."""
+        lengths = self.offsets[rows + 1] - self.offsets[rows]
+        entries = ranges(self.offsets[rows], lengths)
+        return lengths, self.columns[entries], self.values[entries] * np.repeat(weights, lengths)
+
     def combine(self, rows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weighted sum of some rows, as ascending ids and their non-zero sums."""
-        lengths = self.offsets[rows + 1] - self.offsets[rows]
-        shifts = self.offsets[rows + 1] - np.cumsum(lengths)
-        entries = np.repeat(shifts, lengths) + np.arange(lengths.sum())
-        columns, terms = self.columns[entries], self.values[entries] * np.repeat(weights, lengths)
+        _, columns, terms = self.weighted(rows, weights)
         ids = self.ids
         if 16 * len(columns) < len(ids):
             # Sorting a few terms is cheaper than sweeping a slot for every column.

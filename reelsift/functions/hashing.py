@@ -4,16 +4,14 @@ Unlike ``rand()``, they come out the same when a task is retried or the rows are
 another order.
 """
 
+import math
 import zlib
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DatetimeType, NumericType, StringType
 
-from reelsift.functions.arrays import ragged_column
-
 
 def seeded_hash(seed: int, purpose: str, *values: Column | str) -> Column:
     """A uniform 64-bit number. Draws made for different purposes are independent."""
@@ -39,11 +37,12 @@ def seeded_generator(seed: int, purpose: str, *values: int) -> np.random.Generat
 def with_normal_factors(rows: DataFrame, key: str, width: int, deviation: float, seed: int) -> DataFrame:
     """Give each row ``factors``: independent normal numbers around 0, drawn from its ``key``."""
 
-    def draw(owners: pa.Array) -> pa.Array:
-        generators = (seeded_generator(seed, key, owner) for owner in owners.to_pylist())
-        return ragged_column([random.normal(0.0, deviation, width) for random in generators])
+    def normal(slot: Column) -> Column:
+        # The Box-Muller transform of two uniform numbers.
+        radius, turn = (draw_uniform(seed, f"{key} {part}", key, slot) for part in ("radius", "turn"))
+        return deviation * F.sqrt(-2 * F.log(radius)) * F.cos(math.tau * turn)
 
-    return rows.withColumn("factors", F.arrow_udf(draw, "array<double>")(key))
+    return rows.withColumn("factors", F.transform(F.sequence(F.lit(1), F.lit(width)), normal))
 
 
 def row_salt(frame: DataFrame, salts: Column | int) -> Column:

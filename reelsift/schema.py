@@ -17,6 +17,10 @@ class InvalidDataError(ValueError):
     """The input cannot be used as it is."""
 
 
+class ConvergenceError(ArithmeticError):
+    """An iterative fit has not reached the precision that it promises."""
+
+
 class MissingModelError(FileNotFoundError):
     """A fitted model, or a piece of one, is not where it should be."""
 
