@@ -9,22 +9,26 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.arrays import each_row, vector_batch
+from reelsift.functions.arrays import flat, row_numbers, sparse_times, stable_order, vector_batch
 from reelsift.functions.hashing import bucket_of, with_normal_factors
 from reelsift.operators.interactions import TrainingData, rated_movies
 from reelsift.operators.retrieval.movie_side import MovieSide, UserBlocks, movie_side
 from reelsift.operators.retrieval.vectors import FactorModel
 from reelsift.scaling.matrix_sums import REPORT, collect_sums, report, report_sum
-from reelsift.schema import SEED, InvalidDataError, require_positive
+from reelsift.schema import SEED, ConvergenceError, InvalidDataError, require_positive
 from reelsift.session import block_count, concurrently, task_count
 
-# This share of the top eigenvalue is added to all of them. It moves no eigenvector, and keeps the
-# basis at full rank when the matrix has fewer independent rows than the basis has columns.
-_RIDGE = 1e-6
+# This share of the smallest squared rating is added to every eigenvalue. That moves no eigenvector, and
+# keeps the basis at full rank when the matrix has fewer independent rows than the basis has columns.
+_SHIFT = 1e-3
+# A round of orthonormalization resolves columns whose independent part is the root of this, or more.
+_RESOLUTION = 1e-12
+_MOST_ROUNDS = 10
 # A joined block carries a vector for each movie that it names, so it takes fewer ratings.
 _BLOCK_SHRINK = 16
 
@@ -49,15 +53,18 @@ class Decomposition:
         return self.matrix.rows.sparkSession.createDataFrame(pa.table(columns))
 
     def model(self) -> FactorModel:
-        """Movies get the singular vectors; users get their ratings projected onto them."""
+        """Movies get the singular vectors; users get their ratings projected onto them. A lazy plan."""
         schema = "user_id bigint, factors array<double>"
         users = self.movie_vectors.map_blocks(self.matrix, _user_factors, schema)
-        return FactorModel(users, self.movie_vectors.table()).without_bias().materialized()
+        return FactorModel(users, self.movie_vectors.table()).without_bias()
 
 
 @dataclass(frozen=True)
 class SvdRetriever:
-    """Passes end once no wanted singular value grows by more than the share ``tolerance``."""
+    """Passes end once no wanted singular value moves by more than the share ``tolerance``.
+
+    A fit that has not got there after ``max_passes`` fails.
+    """
 
     factors: int = 64
     seed: int = SEED
@@ -65,6 +72,9 @@ class SvdRetriever:
     max_passes: int = 20
 
     def fit(self, data: TrainingData) -> FactorModel:
+        return self.plan(data).materialized()
+
+    def plan(self, data: TrainingData) -> FactorModel:
         return self.decompose(data.histories).model()
 
     def decompose(self, histories: DataFrame) -> Decomposition:
@@ -74,9 +84,10 @@ class SvdRetriever:
         means = F.zip_with("rating_sums", "rating_counts", lambda total, count: total / count)
         rows = histories.select("user_id", "movie_ids", means.alias("means"))
         squares = F.aggregate("means", F.lit(0.0), lambda total, mean: total + mean * mean)
-        sizes = rows.agg(F.count("*"), F.sum(F.size("movie_ids")), F.sum(squares))
+        least = F.array_min(F.transform("means", lambda mean: F.nullifzero(mean * mean)))
+        sizes = rows.agg(F.count("*"), F.sum(F.size("movie_ids")), F.sum(squares), F.min(least))
         movies = rated_movies(histories)
-        (user_count, entries, energy), movie_count = concurrently(spark, sizes.first, movies.count)
+        (user_count, entries, energy, least_square), movie_count = concurrently(spark, sizes.first, movies.count)
         if not energy:
             raise InvalidDataError("there are no ratings to factorize")
 
@@ -88,37 +99,55 @@ class SvdRetriever:
             rows, lambda: rows.select("block", F.explode("movie_ids").alias("movie_id")), blocks
         )
         start = with_normal_factors(movies, "movie_id", width, 1.0, self.seed)
-        basis = self._converged(matrix, movie_side(start, movie_count, width), rank, energy)
+        basis = self._converged(matrix, movie_side(start, movie_count, width), rank, _SHIFT * least_square)
 
         reports = basis.map_blocks(matrix, _user_gram, REPORT)
         values, rotation = _leading_eigenpairs(collect_sums(reports, blocks, width, width)[1], rank)
         return Decomposition(matrix, basis.times(rotation), np.sqrt(values), energy)
 
-    def _converged(self, matrix: UserBlocks, basis: MovieSide, rank: int, energy: float) -> MovieSide:
+    def _converged(self, matrix: UserBlocks, basis: MovieSide, rank: int, shift: float) -> MovieSide:
         """An orthonormal basis whose span holds the ``rank`` leading singular vectors."""
-        gram = basis.gram()
-        ridge, before = _RIDGE * energy, np.zeros(rank)
+        (basis, factor), before = _orthonormal(basis), np.zeros(rank)
         for _ in range(self.max_passes):
-            basis = _orthonormal(basis, gram)
             products = basis.map_blocks(matrix, _there_and_back, REPORT)
-            basis = basis.updated(products, matrix.count, len(gram), partial(_with_ridge, ridge))
-            gram = basis.gram()
-            estimates = _leading_eigenpairs(gram, rank)[0] ** 0.25
-            if np.all(estimates - before <= self.tolerance * estimates):
-                break
-            ridge, before = _RIDGE * estimates[0] ** 2, estimates
-        basis = _orthonormal(basis, gram)
-        # Once more, since a single Cholesky step leaves an ill-conditioned basis slightly skew.
-        return _orthonormal(basis, basis.gram())
-
-
-def _orthonormal(basis: MovieSide, gram: np.ndarray) -> MovieSide:
+            basis, factor = _orthonormal(basis.updated(products, matrix.count, len(factor), partial(_shifted, shift)))
+            squares = np.linalg.svd(factor, compute_uv=False)[:rank] - shift
+            # What is smaller than the shift counts as zero, so that rounding noise need not settle.
+            estimates = np.sqrt(np.maximum(squares, shift))
+            if np.all(np.abs(estimates - before) <= self.tolerance * estimates):
+                return basis
+            before = estimates
+        raise ConvergenceError(f"the singular values have not settled after {self.max_passes} passes")
+
+
+def _orthonormal(basis: MovieSide) -> tuple[MovieSide, np.ndarray]:
+    """The QR factors of a basis, by shifted Cholesky steps until it is orthonormal (Fukaya et al., 2020).
+
+    The shift is in the Gram matrix and leaves the span alone, so even columns that one huge rating has
+    made all but parallel come apart again.
+    """
+    gram = basis.gram()
+    identity = factor = np.eye(len(gram))
+    for _ in range(_MOST_ROUNDS):
+        if np.allclose(gram, identity, rtol=0, atol=1e-10):
+            return basis, factor
+        lengths = np.sqrt(np.diag(gram))
+        step = np.linalg.cholesky(gram / np.outer(lengths, lengths) + _RESOLUTION * identity).T * lengths
+        basis, factor = basis.times(_triangular_inverse(step)), step @ factor
+        gram = basis.gram()
+    raise ConvergenceError("the ratings differ too much in size to be factorized in double precision")
+
+
+def _triangular_inverse(upper: np.ndarray) -> np.ndarray:
     # Not inv: its parallel LU can hang in a process that has forked, as PySpark does to start the JVM.
-    return basis.times(np.linalg.pinv(np.linalg.cholesky(gram)).T)
+    inverse = np.eye(len(upper))
+    for row in reversed(range(len(upper))):
+        inverse[row] = (inverse[row] - upper[row, row + 1 :] @ inverse[row + 1 :]) / upper[row, row]
+    return inverse
 
 
-def _with_ridge(ridge: float, basis: np.ndarray, products: np.ndarray) -> np.ndarray:
-    return products + ridge * basis
+def _shifted(shift: float, basis: np.ndarray, products: np.ndarray) -> np.ndarray:
+    return products + shift * basis
 
 
 def _leading_eigenpairs(gram: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,19 +157,23 @@ def _leading_eigenpairs(gram: np.ndarray, count: int) -> tuple[np.ndarray, np.nd
     return np.maximum(values, 0.0), vectors * signs
 
 
-def _matrix_rows(batches: Iterable[pa.RecordBatch], ids: np.ndarray) -> Iterator[tuple]:
-    for _, movie_ids, means in each_row(batches, "user_id", "movie_ids", "means"):
-        yield np.searchsorted(ids, movie_ids), means
+def _sparse(batch: pa.RecordBatch, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A batch of users as a matrix in compressed row form."""
+    movie_ids, offsets = flat(batch["movie_ids"])
+    return offsets, pd.Index(ids).get_indexer(movie_ids), flat(batch["means"])[0]
 
 
 def _projected(batch: pa.RecordBatch, ids: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    return np.array([means @ basis[columns] for columns, means in _matrix_rows([batch], ids)])
+    return sparse_times(*_sparse(batch, ids), basis)
 
 
 def _there_and_back(batches, ids: np.ndarray, basis: np.ndarray) -> Iterator[pa.RecordBatch]:
     products = np.zeros_like(basis)
-    for columns, means in _matrix_rows(batches, ids):
-        products[columns] += np.outer(means, means @ basis[columns])
+    for offsets, columns, means in (_sparse(batch, ids) for batch in batches):
+        by_movie, raters = stable_order(columns), np.bincount(columns)
+        users, rated = row_numbers(offsets), np.flatnonzero(raters)
+        transposed = np.append(0, np.cumsum(raters[rated])), users[by_movie], means[by_movie]
+        products[rated] += sparse_times(*transposed, sparse_times(offsets, columns, means, basis))
     touched = products.any(axis=1)
     yield pa.record_batch(report(products[touched], ids[touched]))
 
