@@ -2,7 +2,7 @@
 
 Users are cut into blocks. In an epoch each block descends on its own users' triples, with its own
 copy of the movie vectors; afterwards the blocks' changes to each movie are merged. The blocks
-depend on the data alone, so the size of the cluster does not change the model.
+depend on the data and the settings here, so neither the cluster nor a memory limit changes the model.
 """
 
 from collections import deque
@@ -15,20 +15,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.arrays import as_matrix, matrix_column
+from reelsift.functions.arrays import NO_IDS, as_matrix, matrix_column
 from reelsift.functions.hashing import with_normal_factors
 from reelsift.operators.interactions import TrainingData, rated_movies
 from reelsift.operators.retrieval.movie_side import MovieSide, UserBlocks, movie_side
 from reelsift.operators.retrieval.triples import TripleDraw, TripleSource, each_block
 from reelsift.operators.retrieval.vectors import FactorModel
-from reelsift.scaling.matrix_sums import REPORT, report
+from reelsift.scaling.matrix_sums import REPORT, RunningSum, report
 from reelsift.schema import LIKED_RATING, SEED, InvalidDataError, require_positive
 from reelsift.storage.scratch import ScratchTable
 
 # The standard deviation of the factors before training.
 _DEVIATION = 0.05
 _LARGEST_STEP_BATCH = 256
-_BLOCK = "block int, user_ids array<bigint>, liked array<array<bigint>>, factors array<array<double>>"
+_BLOCK = (
+    "block int, users_before bigint, user_ids array<bigint>, liked array<array<bigint>>, factors array<array<double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,10 @@ class Epoch:
 
 @dataclass(frozen=True)
 class BprRetriever:
-    """An epoch has as many triples as there are liked pairs, and at least ``min_samples``."""
+    """An epoch has as many triples as there are liked pairs, and at least ``min_samples``.
+
+    A block of users trains on up to about ``block_triples`` of them before it sees the others' changes.
+    """
 
     factors: int = 48
     epochs: int = 8
@@ -63,14 +68,19 @@ class BprRetriever:
     penalty: float = 0.01
     liked_rating: float = LIKED_RATING
     seed: int = SEED
+    block_triples: int = 160_000
 
     def __post_init__(self):
-        require_positive(factors=self.factors, epochs=self.epochs, min_samples=self.min_samples)
+        require_positive(factors=self.factors, epochs=self.epochs)
+        require_positive(min_samples=self.min_samples, block_triples=self.block_triples)
 
     def fit(self, data: TrainingData) -> FactorModel:
         """Train from random factors. Fails if no rating counts as liked."""
+        return self.plan(data).materialized()
+
+    def plan(self, data: TrainingData) -> FactorModel:
         (last,) = deque(self.train(self._random_start(data.histories)), maxlen=1)
-        return last.model().materialized()
+        return last.model()
 
     def triples(self, data: TrainingData) -> DataFrame:
         """The triples on which ``fit`` trains."""
@@ -78,7 +88,7 @@ class BprRetriever:
 
     def starting_from(self, model: FactorModel, liked: DataFrame) -> TripleSource:
         """Prepare to train ``model`` on distinct liked pairs of its own users and movies."""
-        sizes = self.factors, self.min_samples
+        sizes = self.factors, self.min_samples, self.block_triples
         return TripleSource.of(liked, model.users, model.movies, *sizes, self.seed)
 
     def train(self, source: TripleSource, epochs_done: int = 0) -> Iterator[Epoch]:
@@ -88,7 +98,7 @@ class BprRetriever:
         vectors = movie_side(start, draw.movie_count, self.factors + 1)
         for number in range(epochs_done + 1, self.epochs + 1):
             needs = partial(_movies_drawn, draw, rows, number)
-            users = UserBlocks(rows, needs, len(draw.trainable_users))
+            users = UserBlocks(rows, needs, source.block_count)
             work = partial(_train_blocks, draw, number, self.learning_rate, self.penalty)
             trained = ScratchTable(vectors.map_blocks(users, work, f"{_BLOCK}, {REPORT}"))
             vectors = vectors.updated(trained.frame, users.count, self.factors + 5, _merge_changes)
@@ -122,19 +132,30 @@ def _train_blocks(
     movie_nos: np.ndarray,
     movies: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    """Each block after the epoch, with a report on every movie that it moved."""
-    for block, user_ids, liked, factors in each_block(batches, "user_ids", "liked", "factors"):
+    """Each block after the epoch. The changes to movies are added up, and go out with the last of the blocks."""
+    changes, finished = RunningSum(movies.shape[1] + 4), None
+
+    def with_changes(row: dict, due: bool) -> pa.RecordBatch:
+        moved, sums = changes.take() if due else (NO_IDS, np.empty(0))
+        return pa.record_batch(row | report(sums, moved))
+
+    for block, users_before, user_ids, liked, factors in each_block(batches, "user_ids", "liked", "factors"):
+        if finished:
+            yield with_changes(finished, changes.is_full)
         users = as_matrix(factors).copy()
-        owners, pairs = draw.triples(epoch, block, liked)
-        moved, pairs = np.unique(pairs, return_inverse=True)
-        before = movies[np.searchsorted(movie_nos, moved)].reshape(len(moved), users.shape[1] + 1)
-        after = before.copy()
-        pull = _descend(users, after, owners, pairs.reshape(-1, 2), rate, penalty)
+        owners, pairs = draw.triples(epoch, users_before, liked)
+        if len(owners):
+            moved, pairs = np.unique(pairs, return_inverse=True)
+            before = movies[np.searchsorted(movie_nos, moved)]
+            after = before.copy()
+            pull = _descend(users, after, owners, pairs.reshape(-1, 2), rate, penalty)
+            changes.add(moved, np.hstack([after - before, pull, -np.expm1(-pull)]))
 
         arrays = {"user_ids": user_ids, "liked": liked, "factors": matrix_column(users)}
         state = {name: pa.ListArray.from_arrays([0, len(users)], v) for name, v in arrays.items()}
-        changes = report(np.hstack([after - before, pull, -np.expm1(-pull)]), moved)
-        yield pa.record_batch({"block": pa.array([block], pa.int32())} | state | changes)
+        finished = {"block": pa.array([block], pa.int32()), "users_before": [users_before]} | state
+    if finished:
+        yield with_changes(finished, True)
 
 
 def _descend(

@@ -2,7 +2,8 @@
 
 Triples outnumber ratings many times over, so they are never stored or shuffled. Users are packed
 into blocks of bounded size once, and a block draws its own triples whenever it is trained. The
-draws depend on the data, the seed and the epoch alone, so a retried task repeats them.
+draws depend on the data, the model's settings and the epoch, and on nothing about the session or the
+cluster, so a retried task repeats them.
 """
 
 import math
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from reelsift.functions.arrays import flat
 from reelsift.functions.hashing import bucket_of, seeded_generator
 from reelsift.scaling.joins import join_lookup
-from reelsift.scaling.ordering import numbered
-from reelsift.session import block_count, concurrently
+from reelsift.scaling.ordering import numbered, with_running_total
+from reelsift.session import concurrently
 from reelsift.storage.scratch import materialize
 
 _FEWEST_BLOCKS = 4
-# What one triple counts toward the entries of a block: its ids, and the arrays that drawing it takes.
-_ENTRIES_PER_TRIPLE = 24
+# A triple takes about as much memory as so many factors: its ids, and the arrays that drawing it takes.
+_FACTORS_PER_TRIPLE = 24
 _DRAWN = "block int, epoch_no int, sample_no bigint, user_id bigint, positive bigint, negative bigint"
 
 
@@ -32,25 +33,35 @@ _DRAWN = "block int, epoch_no int, sample_no bigint, user_id bigint, positive bi
 class TripleDraw:
     """What a task must know to draw the triples of a block. Movies go by their number from 0."""
 
-    trainable_users: np.ndarray
+    trainable_users: int
     movie_count: int
     samples: int
     seed: int
 
-    def slots(self, epoch: int, block: int) -> range:
-        """The block's share of an epoch: multinomial, as if each triple drew from all users."""
-        if not self.trainable_users[block]:
-            return range(0)
-        shares = self.trainable_users / self.trainable_users.sum()
-        counts = seeded_generator(self.seed, "blocks", epoch).multinomial(self.samples, shares)
-        return range(counts[:block].sum(), counts[: block + 1].sum())
+    def samples_of_first(self, users: int, epoch: int) -> int:
+        """How many of an epoch's triples fall to the first so many trainable users.
 
-    def triples(self, epoch: int, block: int, liked: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """Uniform users, by their place in the block, each with a uniform liked and other movie."""
+        The users are halved again and again, and a binomial draw divides the triples between the halves.
+        Every block follows the same draws down to its own edges, so the blocks' shares are multinomial
+        although none knows of the others.
+        """
+        low, high, before, within = 0, self.trainable_users, 0, self.samples
+        while low < users < high:
+            middle, random = (low + high) // 2, seeded_generator(self.seed, "shares", epoch, low, high)
+            lower = int(random.binomial(within, (middle - low) / (high - low)))
+            if users <= middle:
+                high, within = middle, lower
+            else:
+                low, before, within = middle, before + lower, within - lower
+        return before + within if users > low else before
+
+    def triples(self, epoch: int, users_before: int, liked: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Uniform users, by their place in a block, each with a uniform liked and other movie."""
         movies, offsets = flat(liked)
-        sizes, random = np.diff(offsets), seeded_generator(self.seed, "triples", epoch, block)
+        sizes, random = np.diff(offsets), seeded_generator(self.seed, "triples", epoch, users_before)
         trainable = np.flatnonzero((sizes > 0) & (sizes < self.movie_count))
-        users = random.choice(trainable, len(self.slots(epoch, block)))
+        first, end = (self.samples_of_first(users_before + more, epoch) for more in (0, len(trainable)))
+        users = random.choice(trainable, end - first)
         positives = movies[offsets[users] + random.integers(sizes[users])]
 
         # The n-th movie that a user does not like lies one further for each liked one before it,
@@ -69,10 +80,10 @@ class TripleDraw:
         stride = next(step for step in count(golden_section) if math.gcd(step, self.samples) == 1)
 
         def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, user_ids, liked in each_block(batches, "user_ids", "liked"):
+            for block, users_before, user_ids, liked in each_block(batches, "user_ids", "liked"):
                 for epoch in epochs:
-                    users, pairs = self.triples(epoch, block, liked)
-                    slots = self.slots(epoch, block).start + np.arange(len(users))
+                    users, pairs = self.triples(epoch, users_before, liked)
+                    slots = self.samples_of_first(users_before, epoch) + np.arange(len(users))
                     columns = {
                         "block": np.full(len(users), block, np.int32),
                         "epoch_no": np.full(len(users), epoch, np.int32),
@@ -83,7 +94,7 @@ class TripleDraw:
                     }
                     yield pa.record_batch(columns)
 
-        return blocks.select("block", "user_ids", "liked").mapInArrow(rows, _DRAWN)
+        return blocks.select("block", "users_before", "user_ids", "liked").mapInArrow(rows, _DRAWN)
 
 
 @dataclass(frozen=True)
@@ -91,10 +102,12 @@ class TripleSource:
     """Users packed for training, and movies with their ``movie_no`` from 0.
 
     A row of ``blocks`` holds its ascending ``user_ids``, and beside them each user's ``factors``
-    and the ascending numbers of their ``liked`` movies.
+    and the ascending numbers of their ``liked`` movies. ``users_before`` counts the trainable users of
+    all earlier blocks.
     """
 
     blocks: DataFrame
+    block_count: int
     movies: DataFrame
     liked_count: int
     draw: TripleDraw
@@ -107,6 +120,7 @@ class TripleSource:
         movies: DataFrame,
         width: int,
         min_samples: int,
+        block_triples: int,
         seed: int,
     ) -> "TripleSource":
         """From distinct liked pairs among the given users, who have ``width`` factors, and movies.
@@ -119,16 +133,16 @@ class TripleSource:
             spark, lambda: numbered(movies, ["movie_id"], "movie_no", 0), liked.count, users.count
         )
         samples = max(min_samples, liked_count)
-        entries = _ENTRIES_PER_TRIPLE * samples + width * user_count
-        trainable = np.zeros(max(_FEWEST_BLOCKS, block_count(spark, entries)), np.int64)
+        load = samples + width * user_count / _FACTORS_PER_TRIPLE
+        block_count = max(_FEWEST_BLOCKS, math.ceil(load / block_triples))
 
         likes = join_lookup(liked, movies.select("movie_id", "movie_no"), "movie_id").groupBy("user_id")
         likes = likes.agg(F.sort_array(F.collect_list("movie_no")).alias("liked"))
         member = F.struct("user_id", F.coalesce("liked", F.array()).alias("liked"), "factors")
         blocks = materialize(
             users.join(likes, "user_id", "left")
-            .withColumn("block", bucket_of("user_id", len(trainable)))
-            .repartitionById(len(trainable), "block")
+            .withColumn("block", bucket_of("user_id", block_count))
+            .repartitionById(block_count, "block")
             .groupBy("block")
             .agg(
                 F.sort_array(F.collect_list(member)).alias("users"),
@@ -138,22 +152,22 @@ class TripleSource:
                 "block", "users.user_id AS user_ids", "users.liked", "users.factors", "trainable"
             )
         )
-        sizes = blocks.select("block", "trainable").toArrow()
-        trainable[sizes["block"].to_numpy()] = sizes["trainable"].to_numpy()
+        sizes, trainable = with_running_total(blocks.select("block", "trainable"), ["block"], "trainable", "so_far")
+        starts = sizes.selectExpr("block", "so_far - trainable AS users_before")
         draw = TripleDraw(trainable, movie_count, samples, seed)
-        return cls(blocks.drop("trainable"), movies, liked_count, draw)
+        return cls(join_lookup(blocks.drop("trainable"), starts, "block"), block_count, movies, liked_count, draw)
 
     def triples(self, epochs: range) -> DataFrame:
         """The very triples that training draws in those epochs."""
         rows = self.draw.table(self.blocks, epochs)
         for role in ("positive", "negative"):
             ids = self.movies.selectExpr(f"movie_no AS {role}", f"movie_id AS {role}_id")
-            rows = rows.join(ids, role, "left")
+            rows = join_lookup(rows, ids, role, "left")
         return rows.select("epoch_no", "sample_no", "user_id", "positive_id", "negative_id")
 
 
 def each_block(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
-    """Within a task: each block's number, and its arrays of the given names."""
+    """Within a task: each block's number, its ``users_before``, and its arrays of the given names."""
     for batch in batches:
         for row, block in enumerate(batch["block"].to_pylist()):
-            yield block, *(batch[name][row].values for name in columns)
+            yield block, batch["users_before"][row].as_py(), *(batch[name][row].values for name in columns)

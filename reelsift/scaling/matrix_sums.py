@@ -22,6 +22,31 @@ _HELD_BYTES = 1 << 27
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
+class RunningSum:
+    """Within a task: the sum of matrices whose rows go by distinct ids."""
+
+    def __init__(self, width: int):
+        self._ids, self._sums = NO_IDS, np.zeros((0, width))
+
+    @property
+    def is_full(self) -> bool:
+        return self._sums.nbytes > _HELD_BYTES
+
+    def add(self, ids: np.ndarray, matrix: np.ndarray) -> None:
+        all_ids = np.union1d(self._ids, ids)
+        if len(all_ids) > len(self._ids):
+            grown = np.zeros((len(all_ids), self._sums.shape[1]))
+            grown[np.searchsorted(all_ids, self._ids)] = self._sums
+            self._ids, self._sums = all_ids, grown
+        self._sums[np.searchsorted(self._ids, ids)] += matrix
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending ids and their sums, after which the sum starts anew."""
+        taken = self._ids, self._sums
+        self._ids, self._sums = NO_IDS, np.zeros((0, self._sums.shape[1]))
+        return taken
+
+
 def report(matrix: np.ndarray, ids: np.ndarray | None = None) -> dict[str, list[bytes]]:
     """Within a task: the columns of one report. Without ``ids``, rows go by their position."""
     ids = np.arange(len(matrix)) if ids is None else ids
@@ -60,7 +85,7 @@ def _added_by_part(reports: DataFrame, most_ids: int, width: int) -> DataFrame:
 
     def add_and_cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = _unpacked(batches, width)
-        while len((held := _added(waiting, width, _HELD_BYTES))[0]):
+        while len((held := _added(waiting, width, until_full=True))[0]):
             ids, sums = held
             part_nos = (ids.view(np.uint64) * _SCATTER >> 32) % parts
             order = np.argsort(part_nos, kind="stable")
@@ -83,18 +108,11 @@ def _unpacked(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple]:
             yield np.frombuffer(ids.as_buffer(), np.int64), matrix
 
 
-def _added(
-    reports: Iterator[tuple], width: int, until_bytes: float = np.inf
-) -> tuple[np.ndarray, np.ndarray]:
-    """Take and add reports until they run out or their sum has outgrown ``until_bytes``."""
-    ids, sums = NO_IDS, np.zeros((0, width))
-    for more_ids, more_sums in reports:
-        all_ids = np.union1d(ids, more_ids)
-        if len(all_ids) > len(ids):
-            grown = np.zeros((len(all_ids), width))
-            grown[np.searchsorted(all_ids, ids)] = sums
-            ids, sums = all_ids, grown
-        sums[np.searchsorted(ids, more_ids)] += more_sums
-        if sums.nbytes > until_bytes:
+def _added(reports: Iterator[tuple], width: int, until_full: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Take and add reports until they run out or, if asked, until their sum is as large as a task should hold."""
+    total = RunningSum(width)
+    for ids, sums in reports:
+        total.add(ids, sums)
+        if until_full and total.is_full:
             break
-    return ids, sums
+    return total.take()

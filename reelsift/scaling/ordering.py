@@ -59,12 +59,12 @@ def numbered(frame: DataFrame, order: Order, name: str, start: int = 1) -> tuple
     return rows.withColumn(name, position).drop("range_no", "serial"), count
 
 
-def with_running_total(frame: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
-    """Add the sum of an integer column over all rows up to each one, by ranges like ``numbered``."""
+def with_running_total(frame: DataFrame, order: Order, amount: str, name: str) -> tuple[DataFrame, int]:
+    """The rows with the sum of an integer column up to each, by ranges like ``numbered``; and its whole sum."""
     rows = materialize(frame.repartitionByRange(*order).withColumns(_range_no()))
-    before, _ = _totals_before(rows, F.sum(amount))
+    before, total = _totals_before(rows, F.sum(amount))
     so_far = Window.partitionBy("range_no").orderBy(*order)
-    return rows.withColumn(name, before + F.sum(amount).over(so_far)).drop("range_no")
+    return rows.withColumn(name, before + F.sum(amount).over(so_far)).drop("range_no"), total
 
 
 def for_each_value(frame: DataFrame, values: DataFrame) -> DataFrame:

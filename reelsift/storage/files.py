@@ -1,6 +1,7 @@
 """Small files and file listings on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
 from functools import lru_cache
 
 from pyspark import SparkContext
@@ -43,6 +44,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def unread_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The relative names and sizes of the files under ``path`` that are either empty or hidden by their name.
+
+    Hidden folders, in which writers keep their own records, are not looked into.
+    """
+    file_system, location = locate_path(spark, path)
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        hidden = name.startswith(("_", "."))
+        if not status.isDirectory():
+            if hidden == ((size := status.getLen()) > 0):
+                yield name, size
+        elif not hidden:
+            yield from ((f"{name}/{inner}", size) for inner, size in unread_files(spark, f"{path}/{name}"))
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = locate_path(spark, path)
     stream = file_system.open(location)

@@ -8,13 +8,15 @@ from reelsift.operators.interactions import TrainingData
 from reelsift.operators.retrieval import bpr
 from reelsift.operators.retrieval.bpr import BprRetriever
 from reelsift.operators.retrieval.svd import SvdRetriever
+from reelsift.operators.retrieval.triples import TripleDraw
 from reelsift.operators.retrieval.vectors import FactorModel
 from reelsift.plans.continued_training import ContinuedTraining
 from reelsift.queries import retrieval
 from reelsift.queries.dataset import Dataset
-from reelsift.schema import InvalidDataError
+from reelsift.schema import ConvergenceError, InvalidDataError
 from reelsift.session import BLOCK_ENTRIES, BROADCAST_BYTES
 from reelsift.storage.models import load_model
+from tests.datasets import write_tables
 from tests.support import (
     EVENTS,
     Stopped,
@@ -61,19 +63,30 @@ def test_svd_of_tiny_matrices_whose_rows_are_all_equal(spark, users, movies, ran
     _assert_truncated_svd(model.entities(), np.tile(1.0 + np.arange(movies), (users, 1)), rank)
 
 
-def test_svd_queries_agree_with_each_other_and_with_the_exact_decomposition(spark, tastes_dir, tmp_path):
-    matrix = dense_matrix(tastes_dir)
-    factors = retrieval.svd_factors(spark, tastes_dir)
+def test_svd_fails_rather_than_stop_unconverged(taste_data):
+    with pytest.raises(ConvergenceError, match="after 2 passes"):
+        SvdRetriever(8, tolerance=1e-9, max_passes=2).fit(taste_data)
+
+
+@pytest.mark.parametrize("top_rating", [5.0, 1e5, 1e6])
+def test_svd_queries_agree_with_each_other_and_with_the_exact_decomposition(spark, tastes_dir, tmp_path, top_rating):
+    ratings, movies = (
+        run_sql(tastes_dir, f"SELECT * EXCLUDE row_no FROM {name} ORDER BY row_no").fetchall()
+        for name in ("ratings", "movies")
+    )
+    folder = write_tables(tmp_path, ratings=[*ratings, (8, 150, top_rating, -5)], movies=movies)
+    matrix = dense_matrix(folder)
+    factors = retrieval.svd_factors(spark, folder)
     _assert_truncated_svd(factors, matrix.values, 64)
 
-    candidates = retrieval.svd_candidates(spark, tastes_dir, str(tmp_path)).collect()
+    candidates = retrieval.svd_candidates(spark, folder, str(tmp_path)).collect()
     users, movies, _ = factor_matrices(load_model(spark, FactorModel, str(tmp_path)).entities())
     assert np.allclose(movies, factor_matrices(factors)[1], atol=1e-9)
     assert_same_rows(candidates, brute_force_lists(users @ movies.T, matrix, 500), 2e-9)
 
     exact = np.linalg.svd(matrix, compute_uv=False)
     shares = np.cumsum(exact**2) / (exact**2).sum()
-    spectrum = retrieval.svd_spectrum(spark, tastes_dir).collect()
+    spectrum = retrieval.svd_spectrum(spark, folder).collect()
     assert_same_rows(spectrum, list(zip(range(1, 65), exact, shares)), 0.005)
 
 
@@ -128,18 +141,25 @@ def test_pairwise_factors_learn_tastes_and_give_the_candidates(spark, tastes_dir
 
 def test_pairwise_training_stays_stable_when_many_blocks_move_the_same_movies(spark, tastes_dir, taste_data):
     liked = dense_matrix(tastes_dir, "max").values >= 4
-    with settings(spark, {BLOCK_ENTRIES: 4000}):
-        users, movies, bias = factor_matrices(BprRetriever(factors=8, epochs=5).fit(taste_data).entities())
+    retriever = BprRetriever(factors=8, epochs=5, block_triples=160)
+    users, movies, bias = factor_matrices(retriever.fit(taste_data).entities())
     assert np.abs(bias).max() < 5
     assert _auc(users @ movies.T + bias, liked) > _auc(liked.sum(axis=0), liked) + 0.15
 
 
-def test_pairwise_training_gives_the_same_model_without_a_broadcast(spark, taste_data):
-    retriever = BprRetriever(factors=4, epochs=2, min_samples=1)
-    usual = factor_matrices(retriever.fit(taste_data).entities())
-    with settings(spark, {BROADCAST_BYTES: 1000}):
-        joined = factor_matrices(retriever.fit(taste_data).entities())
-    assert all(map(np.allclose, usual, joined))
+def test_memory_limits_change_neither_the_triples_nor_the_model(spark, taste_data):
+    retriever = BprRetriever(factors=4, epochs=2, min_samples=1, block_triples=200)
+    triples, usual = rows(retriever.triples(taste_data)), factor_matrices(retriever.fit(taste_data).entities())
+    with settings(spark, {BROADCAST_BYTES: 1000, BLOCK_ENTRIES: 1500, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert rows(retriever.triples(taste_data)) == triples
+        assert all(map(np.allclose, usual, factor_matrices(retriever.fit(taste_data).entities())))
+
+
+def test_blocks_share_out_an_epoch_without_knowing_of_each_other():
+    draw = TripleDraw(trainable_users=10**9, movie_count=5, samples=10**12, seed=1)
+    edges = [draw.samples_of_first(users, epoch=1) for users in range(0, 10**9 + 1, 5 * 10**6)]
+    assert (edges[0], edges[-1]) == (0, 10**12)
+    assert np.diff(edges).std() == pytest.approx((5 * 10**9) ** 0.5, rel=0.2)
 
 
 def test_pairwise_training_gives_the_same_model_when_tasks_are_lost(taste_data, monkeypatch, tmp_path):

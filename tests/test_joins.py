@@ -60,3 +60,9 @@ def test_matching_rows_are_sought_only_within_the_range_of_the_keys(spark, event
         found = matching(events, frame(spark, "key bigint", *zip(keys)))
         assert rows(found, "id") == rows(events.where(F.col("key").isin(keys)), "id")
         assert not keys or "GreaterThanOrEqual(key,20), LessThanOrEqual(key,40)" in executed_plan(found)
+
+
+def test_rows_may_have_any_further_columns_on_either_path(spark, any_limits):
+    events = spark.range(3).selectExpr("id", "map('a', id) AS tags", "7 AS salt", "8 AS salts")
+    joined = join_lookup(events, spark.range(1, 5), "id", "left_semi")
+    assert sorted(map(tuple, joined.collect())) == [(1, {"a": 1}, 7, 8), (2, {"a": 2}, 7, 8)]

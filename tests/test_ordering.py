@@ -22,8 +22,8 @@ def test_numbers_and_running_totals_carry_over_from_range_to_range(spark):
     with settings(spark, MANY_RANGES):
         table, count = numbered(spark.range(500), [F.desc("id")], "no")
         assert (rows(table), count) == ([(n, 500 - n) for n in range(500)], 500)
-        totals = with_running_total(spark.range(500), ["id"], "id", "total")
-        assert rows(totals) == [(n, n * (n + 1) // 2) for n in range(500)]
+        totals, total = with_running_total(spark.range(500), ["id"], "id", "total")
+        assert (rows(totals), total) == ([(n, n * (n + 1) // 2) for n in range(500)], 124_750)
 
 
 @pytest.mark.parametrize("count", [0, 3, 300])
@@ -47,3 +47,8 @@ def test_a_sample_is_exact_uniform_and_repeatable(spark, monkeypatch):
 
     monkeypatch.setattr(sampling, "_LARGEST_SORTED_BIN", 1)
     assert np.array_equal(sample(population.repartition(3), 10_001), drawn)
+
+
+def test_a_salted_cut_takes_columns_that_cannot_be_hashed(spark):
+    scored = frame(spark, SCORED, (1, 2, 0.5), (1, 3, 0.7)).selectExpr("*", "map('a', 1) AS tags")
+    assert rows(top_k(scored, 5000), "rank_no", "movie_id") == [(1, 3), (2, 2)]

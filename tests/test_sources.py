@@ -8,7 +8,7 @@ import pytest
 
 from reelsift.plans.ingest import FAULTS, ingest_csv, ingest_user_lists, prepare_from_files
 from reelsift.schema import InvalidDataError
-from reelsift.sources.csv_files import RATINGS_CSV
+from reelsift.sources.csv_files import RATINGS_CSV, UNREAD
 from reelsift.sources.inputs import read_movies, read_ratings, read_users
 from reelsift.sources.lines import read_lines
 from reelsift.sources.sinks import read_scores, write_metric_rows, write_metrics, write_scores
@@ -51,6 +51,18 @@ def test_bad_lines_and_files_are_set_aside_with_their_reasons(spark, tmp_path):
     assert not (tmp_path / "strict").exists()
 
 
+def test_empty_and_hidden_files_are_reported(spark, tmp_path):
+    good = RATINGS_HEADER + "1,2,4,9\n"
+    folder = _files(tmp_path / "in", {"a.csv": good, "day/_b.csv": good, "empty.csv": "", "_SUCCESS": ""})
+    assert ingest_csv(read_lines(spark, folder), RATINGS_CSV, f"{tmp_path}/out").count() == 1
+    assert rows(StoredTable(spark, f"{tmp_path}/out/rejected", FAULTS).read(), "file_name", "reason") == [
+        ("day/_b.csv", UNREAD),
+        ("empty.csv", "missing required columns: movieId, rating, timestamp, userId"),
+    ]
+    with pytest.raises(InvalidDataError, match="_users.txt, row 1: the file is hidden"):
+        read_users(spark, _files(tmp_path / "users", {"_users.txt": "5\n", "none.txt": ""}))
+
+
 @pytest.mark.parametrize("read", [read_lines, read_ratings, read_movies, read_users])
 def test_a_missing_input_is_named(spark, tmp_path, read):
     with pytest.raises(FileNotFoundError, match="absent.csv"):
