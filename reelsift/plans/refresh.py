@@ -13,11 +13,11 @@ from reelsift.session import concurrently
 class RatingStore:
     """Clean ratings with their statistics, popularity and neighbor lists, all kept under one folder.
 
-    The training job can take ``folder/ratings`` as its ratings.
+    The training job can take ``folder/ratings`` as its ratings. ``layout`` is passed to a new ledger.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.ratings = RatingLedger(spark, f"{folder}/ratings")
+    def __init__(self, spark: SparkSession, folder: str, **layout: int):
+        self.ratings = RatingLedger(spark, f"{folder}/ratings", **layout)
         self.stats = EntityStats(spark, f"{folder}/stats")
         self.popularity = PopularityScores(spark, f"{folder}/popularity")
         self.neighbors = NeighborLists(spark, f"{folder}/neighbors")

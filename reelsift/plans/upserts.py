@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsift.plans.ingest import CLEAN_MOVIES, CLEAN_RATINGS
-from reelsift.schema import EVENT
+from reelsift.schema import EVENT, require_positive
 from reelsift.sources.tables import StoredTable
 from reelsift.storage.scratch import scratch_scope
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
+# Periods are numbered in a ring of this size, so that absurd times cannot make endless folders.
+_PERIODS = 1024
+
 
 class RatingLedger(StoredTable):
     """Clean rating events, each with the rating that it replaced.
@@ -17,11 +20,17 @@ class RatingLedger(StoredTable):
     A row wins over the stored one if it is from a later delivery, or later in the same one. A
     merge can therefore be repeated, split or reordered freely. What a merge adds is exactly what
     changed, which is all that tables derived from the ledger need to read.
+
+    Events are stored by period of ``period_days`` and by one of ``user_buckets``, and a merge reads only
+    the parts in which events arrived. Choose the two so that a part holds some gigabytes.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, period_days: int = 91, user_buckets: int = 1):
+        require_positive(period_days=period_days, user_buckets=user_buckets)
         schema = f"{CLEAN_RATINGS}, delivery_no int, previous_rating double"
-        super().__init__(spark, path, schema, EVENT)
+        period = f"pmod(rated_at DIV {period_days * 86_400}, {_PERIODS})"
+        partition = f"{period} * {user_buckets} + pmod(xxhash64(user_id), {user_buckets})"
+        super().__init__(spark, path, schema, EVENT, partition)
 
     def merge(self, clean: DataFrame, delivery_no: int = 0) -> None:
         """Add the clean events that are new, or newer than the stored ones."""

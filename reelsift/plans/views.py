@@ -22,7 +22,9 @@ from reelsift.schema import LIKED_RATING, PAIR
 from reelsift.sources.tables import StoredTable
 from reelsift.storage.scratch import materialize, scratch_scope
 
-_RATING_TOTALS = "rating_count bigint, rating_sum double"
+_RATING_TOTALS = "rating_count bigint, bands map<int, struct<count: bigint, sum: double>>"
+# Ratings are added up apart for every so many binary orders of magnitude. Usual ones all lie in band 0.
+_BAND_BITS = 16
 
 
 class View(StoredTable, ABC):
@@ -46,13 +48,26 @@ class View(StoredTable, ABC):
         return self.with_stored(steps, *amounts).selectExpr(*self.key, *totals)
 
     def _new_rating_totals(self, changes: DataFrame) -> DataFrame:
-        """A new event raises the count. A correction only moves the sum."""
-        totals = self._new_totals(
-            changes,
-            rating_count=F.isnull("previous_rating").cast("int"),
-            rating_sum=F.col("rating") - F.zeroifnull("previous_rating"),
-        )
-        return totals.withColumn("mean_rating", F.expr("rating_sum / rating_count"))
+        """Add each new rating to the totals of its key, and take out the one that it corrects.
+
+        A huge rating would swallow the others in a single sum, and leave nothing when it is corrected. So the
+        ``bands`` keep a count and a sum for each magnitude, and a band that falls empty is dropped.
+        """
+        signed = changes.selectExpr(*self.key, "stack(2, rating, 1, previous_rating, -1) AS (value, sign)")
+        band = F.expr(f"int(rint(zeroifnull(log2(abs(value))) / {_BAND_BITS})) AS band")
+        step = F.expr("struct(sum(sign) AS count, sum(sign * value) AS sum) AS step")
+        steps = signed.dropna(subset="value").groupBy(*self.key, band).agg(step)
+        steps = steps.groupBy(self.key).agg(F.expr("map_from_entries(collect_list(struct(band, step))) AS steps"))
+
+        def added(_: Column, new: Column, old: Column) -> Column:
+            return F.struct(*((F.zeroifnull(new[of]) + F.zeroifnull(old[of])).alias(of) for of in ("count", "sum")))
+
+        bands = F.map_zip_with("steps", F.coalesce("stored_bands", F.create_map()), added)
+        totals = self.with_stored(steps, "bands")
+        totals = totals.select(*self.key, F.map_filter(bands, lambda _, total: total["count"] > 0).alias("bands"))
+        totals = totals.selectExpr("*", "aggregate(map_values(bands).count, 0L, (a, b) -> a + b) AS rating_count")
+        mean = F.expr("aggregate(map_values(bands).sum, 0D, (a, b) -> a + b) / rating_count")
+        return totals.withColumn("mean_rating", mean)
 
 
 class EntityStats(View):

@@ -39,7 +39,7 @@ def rating_stats_refresh(spark: SparkSession, data_dir: str, output_dir: str = "
     """Stored user and movie statistics updated from the changes alone, beside their old counts."""
     before, after = _refreshed(spark, data_dir, output_dir, EntityStats)
     earlier = before.selectExpr("kind", "entity_id", "rating_count AS previous_count")
-    rows = after.drop("rating_sum").join(earlier, ["kind", "entity_id"], "left")
+    rows = after.drop("bands").join(earlier, ["kind", "entity_id"], "left")
     return rows.fillna({"previous_count": 0})
 
 

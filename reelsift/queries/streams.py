@@ -33,7 +33,7 @@ def stream_popularity_scores(spark: SparkSession, data_dir: str, output_dir: str
     data, folder = Dataset(spark, data_dir), output_folder(spark, output_dir)
     scores = views.PopularityScores(spark, f"{folder}/popularity")
     _follow(data, "ratings", folder, scores)
-    return scores.read().drop("rating_sum")
+    return scores.read().drop("bands")
 
 
 def stream_weekly_popularity(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
@@ -52,7 +52,7 @@ def stream_user_genre_affinity(
     genres = materialize(data.catalog.select("movie_id", "genre_list"))
     affinities = views.GenreAffinities(spark, f"{folder}/affinities", genres)
     _follow(data, "new_ratings", folder, affinities)
-    return affinities.read().drop("rating_sum")
+    return affinities.read().drop("bands")
 
 
 def stream_holdout(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:

@@ -21,13 +21,17 @@ class StoredTable:
 
     Without a ``key``, added rows are appended. With one, they replace all earlier rows of their
     keys; a key may have a bounded group of rows, such as one user's list.
+
+    ``partition`` is SQL that gives one of a bounded set of integers from the key. Folders are divided by
+    it, and ``with_stored`` reads only the parts that its rows fall into. A table keeps its first one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), partition: str = ""):
         self.spark, self.key = spark, list(key)
         self.schema = StructType.fromDDL(schema)
         self.log = VersionedFolder(spark, path)
-        self._layout = {"schema": schema, "key": self.key}
+        self.partition = self.log.record().get("layout", {"partition": partition}).get("partition", "")
+        self._layout = {"schema": schema, "key": self.key, "partition": self.partition}
 
     @property
     def position(self) -> int | None:
@@ -50,6 +54,9 @@ class StoredTable:
         versions = self._scan(self._live_folders())
         if not is_small(versions):
             rows = materialize(rows)
+            if self.partition:
+                touched = [row[0] for row in rows.selectExpr(self.partition).distinct().collect()]
+                versions = versions.where(F.col("part").isin(touched))
             versions = matching(versions, rows.select(self.key))
         newest = (F.expr(f"max_by({name}, folder_no) AS stored_{name}") for name in columns)
         return rows.join(versions.groupBy(self.key).agg(*newest), self.key, "left")
@@ -105,18 +112,25 @@ class StoredTable:
         return rows.selectExpr(*self.schema.names, is_newest).where("newest").drop("newest")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        parts = [self._load([name]) for name in folders] or [self._load([])]
+        """The rows with their ``folder_no`` and, if the table is partitioned, their ``part``."""
+        schema = StructType([*self.schema]).add("part", "integer") if self.partition else self.schema
+        parts = [self.spark.read.schema(schema).parquet(self.log.resolve(name)) for name in folders]
+        parts = parts or [self.spark.range(0).limit(0).to(schema)]
         numbered = (part.selectExpr("*", f"{no} AS folder_no") for no, part in enumerate(parts))
         return reduce(DataFrame.union, numbered)
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self.spark.range(0).limit(0).to(self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self.log.resolve, folders))
+        return self.spark.read.schema(self.schema).parquet(*map(self.log.resolve, folders), recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame) -> str:
-        name = self.log.new_name()
-        rows.selectExpr(*self.schema.names).to(self.schema).write.parquet(self.log.resolve(name))
+        name, rows = self.log.new_name(), rows.selectExpr(*self.schema.names).to(self.schema)
+        if self.partition:
+            # Rebalancing splits a hot part, and sorting lets a scan skip the row groups of other keys.
+            rows = rows.selectExpr("*", f"int({self.partition}) AS part").hint("rebalance", "part")
+            rows = rows.sortWithinPartitions("part", *self.key)
+        rows.write.parquet(self.log.resolve(name), partitionBy="part" if self.partition else None)
         return name
 
 
