@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from reelsift.operators.interactions import history_cells
 from reelsift.operators.neighbors import dense, sparse
-from reelsift.operators.neighbors.raters import RaterSample
+from reelsift.operators.neighbors.raters import thinned_histories
 from reelsift.operators.retrieval.lists import unpack
 from reelsift.scaling.joins import join_lookup
 from reelsift.schema import SEED, require_positive
+from reelsift.storage.scratch import materialize
 
 _MEAN_RATING = "rating_sum / rating_count"
 
 
 def nearest_neighbors(histories: DataFrame, count: int, of: DataFrame | None = None) -> DataFrame:
     """The exact ``count`` nearest, from stored histories, for all movies or the distinct ones in ``of``."""
-    return _neighbors(histories, count, of, sample=None)
+    return _neighbors(histories, _movie_lengths(histories), count, of)
 
 
 def sampled_neighbors(
@@ -31,17 +32,17 @@ def sampled_neighbors(
 ) -> DataFrame:
     """Neighbors from a sample of raters, so that a movie's cost stops growing with their number.
 
-    The estimates are unbiased, and ``tolerance`` is three standard errors in the worst case.
+    The estimates are unbiased, and ``tolerance`` is three standard errors in the worst case. At 0.02, sampling
+    begins at about 22,500 raters; the cosines between movies with fewer are exact.
     """
     require_positive(tolerance=tolerance)
-    return _neighbors(histories, count, None, RaterSample((3 / tolerance) ** 2, seed))
+    movies = materialize(_movie_lengths(histories))
+    thinned = materialize(thinned_histories(_unit_cells(histories, movies), tolerance / 3, seed))
+    return _neighbors(thinned, movies, count, None)
 
 
-def _neighbors(
-    histories: DataFrame, count: int, of: DataFrame | None, sample: RaterSample | None
-) -> DataFrame:
+def _neighbors(histories: DataFrame, movies: DataFrame, count: int, of: DataFrame | None) -> DataFrame:
     require_positive(count=count)
-    movies = _movie_lengths(histories)
     if of is None:
         movies = movies.withColumn("wanted", F.lit(True))
     else:
@@ -52,9 +53,8 @@ def _neighbors(
     largest = dense.largest_catalog(histories.sparkSession)
     catalog = movies.limit(largest + 1).toArrow()
     if len(catalog) <= largest:
-        return _as_edges(dense.best_cosines(histories, catalog, count, sample))
-    lead = sample.lead(F.col("weight")) if sample else F.col("weight")
-    cells = _unit_cells(histories, movies).withColumn("lead", F.when(F.col("wanted"), lead).otherwise(0.0))
+        return _as_edges(dense.best_cosines(histories, catalog, count))
+    cells = _unit_cells(histories, movies).withColumn("lead", F.expr("if(wanted, weight, 0)"))
     return _as_edges(sparse.largest_products(histories, cells, count))
 
 

@@ -1,7 +1,7 @@
 """Cosines for a catalog so small that a few bands hold a sum for every two movies.
 
-A task streams any number of users through the sums of one band. There are only as many slices as it
-takes to occupy the cluster, so what the tasks hand on does not grow with the number of users.
+A task streams one slice of the users through the sums of one band. A further slice hands on a further set of
+all sums, so there is one only for each share of the users that adds many products to every sum.
 """
 
 import math
@@ -15,15 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsift.functions.arrays import SparseRows, flat
+from reelsift.functions.arrays import SparseRows, bounded_runs, flat, row_numbers, stable_order
 from reelsift.functions.hashing import every_bucket
-from reelsift.operators.neighbors.raters import RaterSample
 from reelsift.operators.retrieval.lists import MOVIE_LISTS, best_of_each, list_batches, merge_lists
 from reelsift.session import block_count, block_entries, task_count
 
 _MOST_SCANS = 16
 # A sum takes about an eighth of the memory that an entry of a sparse block does.
 _SUMS_PER_ENTRY = 8
+# Handing a sum on costs about as much as computing so many products.
+_PRODUCTS_PER_SUM = 16
 
 
 def largest_catalog(spark: SparkSession) -> int:
@@ -31,21 +32,22 @@ def largest_catalog(spark: SparkSession) -> int:
     return math.isqrt(_MOST_SCANS * _SUMS_PER_ENTRY * block_entries(spark))
 
 
-def best_cosines(
-    histories: DataFrame, catalog: pa.Table, count: int, sample: RaterSample | None
-) -> DataFrame:
+def best_cosines(histories: DataFrame, catalog: pa.Table, count: int) -> DataFrame:
     """A list for each ``wanted`` movie of ``catalog``, which gives every movie's ``length``."""
-    spark = histories.sparkSession
-    tasks, fewest_bands = task_count(spark), block_count(spark, len(catalog) ** 2 // _SUMS_PER_ENTRY)
-    slices = max(1, tasks // _MOST_SCANS)
-    bands = max(fewest_bands, min(tasks, _MOST_SCANS))
+    spark, sums = histories.sparkSession, max(1, len(catalog) ** 2)
+    tasks, fewest_bands = task_count(spark), block_count(spark, sums // _SUMS_PER_ENTRY)
+    slices = max(1, tasks // fewest_bands)
+    if slices > 1:
+        (products,) = histories.agg(F.zeroifnull(F.sum(F.size("movie_ids") ** 2))).first()
+        slices = max(1, min(slices, int(products / (_PRODUCTS_PER_SUM * sums))))
+    bands = max(fewest_bands, min(tasks // slices, _MOST_SCANS))
     shared = spark.sparkContext.broadcast(catalog.sort_by("movie_id"))
 
     def lists_of_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
         band = slice(first["band"][0].as_py(), None, bands)
-        rows = _band_rows(chain([first], batches), shared.value, band, sample)
+        rows = _band_rows(chain([first], batches), shared.value, band)
         # With a single slice the sums are final, and can be cut before they leave the task.
         yield from list_batches(best_of_each(rows, count) if slices == 1 else rows, "source_id")
 
@@ -63,9 +65,7 @@ def _tiles(histories: DataFrame, slices: int, bands: int) -> DataFrame:
     return reduce(DataFrame.union, scans)
 
 
-def _band_rows(
-    users: Iterator[pa.RecordBatch], catalog: pa.Table, band: slice, sample: RaterSample | None
-) -> Iterator[tuple]:
+def _band_rows(users: Iterator[pa.RecordBatch], catalog: pa.Table, band: slice) -> Iterator[tuple]:
     """Each movie of the band, with the other movies that these users rated too and its cosines to them."""
     ids, lengths = catalog["movie_id"].to_numpy(), catalog["length"].to_numpy()
     sources = np.flatnonzero(catalog["wanted"].to_numpy())[band]
@@ -75,13 +75,14 @@ def _band_rows(
     sums = np.zeros((len(sources), len(ids)))
     for batch in users:
         matrix = _unit_matrix(batch, ids, lengths)
-        movies, leads = matrix.ids[matrix.columns], matrix.values
-        if sample:
-            user_ids = np.repeat(batch["user_id"].to_numpy(), np.diff(matrix.offsets))
-            leads = sample.leads(matrix.values, user_ids, ids[movies])
-        leading = np.flatnonzero((row_of[movies] >= 0) & (leads != 0))
-        for source, others, products in matrix.column_products(leading, leads):
-            sums[row_of[source], others] += products
+        rows = row_of[matrix.ids][matrix.columns]
+        leading = np.flatnonzero(rows >= 0)
+        # Taken movie by movie, the products fall on few rows of the sums at a time.
+        leading = leading[stable_order(rows[leading])]
+        raters = row_numbers(matrix.offsets)[leading]
+        for run in bounded_runs(np.diff(matrix.offsets)[raters]):
+            sizes, others, products = matrix.weighted(raters[run], matrix.values[leading[run]])
+            np.add.at(sums.ravel(), np.repeat(rows[leading[run]] * len(ids), sizes) + matrix.ids[others], products)
 
     sums[row_of[sources], sources] = 0
     for source_id, row in zip(ids[sources].tolist(), sums):

@@ -1,35 +1,22 @@
-"""A weighted sample of each movie's raters (after Zadeh and Carlsson, 2013).
+"""A weighted sample of the rating matrix (Zadeh and Carlsson, "DIMSUM", 2013).
 
-A cosine is the sum, over the raters of one movie, of their weight in it times their weight in the
-other. The first factor is called the lead. Sampling sets most leads of a much rated movie to 0,
-which saves their work, and scales up the others so that the sums stay unbiased.
+A cosine is a sum of products of two weights, each a rating over its movie's length. The more raters a movie
+has, the smaller are its weights. Small weights are kept only by chance and scaled up to make up for it, so
+the sums stay unbiased while the number of products stops growing with the number of users.
 """
 
-from dataclasses import dataclass
-
-import numpy as np
-from pandas.util import hash_array
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.hashing import draw_uniform
 from reelsift.schema import PAIR
 
 
-@dataclass(frozen=True)
-class RaterSample:
-    """Keeps about ``size`` raters of a movie however many it has, and all of them if they are few."""
-
-    size: float
-    seed: int
-
-    def lead(self, weight: Column) -> Column:
-        """The lead of each row's pair."""
-        chance = F.least(F.lit(1.0), self.size * weight * weight)
-        return F.when(draw_uniform(self.seed, "rater", *PAIR) < chance, weight / chance).otherwise(0.0)
-
-    def leads(self, weights: np.ndarray, user_ids: np.ndarray, movie_ids: np.ndarray) -> np.ndarray:
-        """Within a task: the leads of the given pairs."""
-        chances = np.minimum(1.0, self.size * weights**2)
-        draws = hash_array(hash_array(user_ids ^ self.seed) ^ movie_ids.view(np.uint64)) / 2.0**64
-        return np.divide(weights, chances, out=np.zeros(len(weights)), where=draws < chances)
+def thinned_histories(cells: DataFrame, deviation: float, seed: int) -> DataFrame:
+    """Histories of some of the ``cells``, from which no cosine has a standard error above ``deviation``."""
+    chance = F.least(F.lit(1.0), F.abs("weight") / deviation)
+    kept = cells.where(draw_uniform(seed, "rater", *PAIR) < chance)
+    cell = F.struct("movie_id", "rating_count", (F.col("rating_sum") / chance).alias("rating_sum"))
+    users = kept.repartition("user_id").groupBy("user_id").agg(F.collect_list(cell).alias("cells"))
+    arrays = (f"cells.{name} AS {name}s" for name in ("movie_id", "rating_count", "rating_sum"))
+    return users.where(F.size("cells") > 1).selectExpr("user_id", *arrays)

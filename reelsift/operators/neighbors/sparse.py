@@ -96,7 +96,7 @@ def _finish_band(bands: int, count: int, batches: Iterator[pa.RecordBatch]) -> I
     long_histories, handed_on = split_head(batches, lambda batch: batch["source_id"].null_count)
     own, others = _band_rows(long_histories, bands), each_row(handed_on, "source_id", "movie_ids", "scores")
     sums = add_by_owner(heapq.merge(own, others, key=itemgetter(0)))
-    return list_batches(best_of_each((row[:3] for row in sums), count), "source_id")
+    return list_batches(best_of_each(sums, count), "source_id")
 
 
 def _band_rows(users: list[pa.RecordBatch], bands: int) -> Iterator[tuple]:

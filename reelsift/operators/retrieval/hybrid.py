@@ -1,9 +1,10 @@
 """Several retrievers as one: their lists on a common scale, weighted and added up."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import compress
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +29,16 @@ class RetrievalModel(Model, Protocol):
         """At most ``count`` movies for each user, none of them among that user's ``movie_ids``."""
 
 
+# The classes of saved retrieval models that this library does not define.
+Plugins = Sequence[type[RetrievalModel]]
+
+
 class Retriever(Protocol):
-    """The settings of a retriever. Anything with such a ``fit`` can join a hybrid."""
+    """The settings of a retriever. Anything with such a ``fit`` can join a hybrid.
+
+    It may also have ``plan(data)``, which gives the model with its tables not yet computed. A job that
+    saves the model then writes them only once.
+    """
 
     def fit(self, data: TrainingData) -> RetrievalModel: ...
 
@@ -59,8 +68,8 @@ def blend(lists: DataFrame, weights: Sequence[float], count: int) -> DataFrame:
     ranges = by_user.groupBy("source_no").agg(
         F.array(F.min(F.array_min(scores)), F.max(F.array_max(scores)), weight).alias("scale")
     )
-    # There is at most one range per weight.
-    return merge_lists(by_user.join(F.broadcast(ranges), "source_no"), count, scale=F.col("scale"))
+    scales = ranges.agg(F.map_from_entries(F.collect_list(F.struct("source_no", "scale")))).scalar()
+    return merge_lists(by_user, count, scale=scales[F.col("source_no")])
 
 
 def gather_lists(models: Sequence[RetrievalModel], audience: DataFrame, count: int) -> DataFrame:
@@ -88,14 +97,16 @@ class HybridModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         saves = (partial(model.save, spark, f"{folder}/{no}") for no, model in enumerate(self.models))
         concurrently(spark, *saves)
+        self.save_members_list(spark, folder)
+
+    def save_members_list(self, spark: SparkSession, folder: str) -> None:
+        """Complete a folder into which each model has been saved under its number."""
         kinds = [type(model).__name__ for model in self.models]
         write_json(spark, f"{folder}/hybrid.json", {"kinds": kinds, "weights": list(self.weights)})
 
     @classmethod
-    def load(
-        cls, spark: SparkSession, folder: str, plugins: Iterable[type[RetrievalModel]] = ()
-    ) -> "HybridModel":
-        """``plugins`` are the classes of the saved models that this package does not define."""
+    def load(cls, spark: SparkSession, folder: str, plugins: Plugins = ()) -> "HybridModel":
+        """Fails naming the saved models whose classes are neither built in nor among the ``plugins``."""
         saved = read_json(spark, require_model(spark, f"{folder}/hybrid.json"))
         known = {kind.__name__: kind for kind in (PopularityModel, SimilarityModel, FactorModel, *plugins)}
         if unknown := sorted(set(saved["kinds"]) - set(known)):
@@ -119,7 +130,21 @@ class HybridRetriever:
 
     def fit(self, data: TrainingData) -> HybridModel:
         """Fit the retrievers side by side, leaving out those of weight 0."""
-        used = [(one, weight) for one, weight in zip(self.retrievers, self.weights) if weight > 0]
-        fits = (partial(retriever.fit, data) for retriever, _ in used)
-        models = concurrently(data.histories.sparkSession, *fits)
-        return HybridModel(models, [weight for _, weight in used])
+        retrievers, weights = self._used()
+        fits = (partial(retriever.fit, data) for retriever in retrievers)
+        return HybridModel(concurrently(data.histories.sparkSession, *fits), weights)
+
+    def fit_into(self, data: TrainingData, folder: str) -> None:
+        """``fit`` and ``save`` in one, where no retriever waits for another and no table is written twice."""
+        spark, (retrievers, weights) = data.histories.sparkSession, self._used()
+
+        def fit_and_save(no: int, retriever: Retriever) -> RetrievalModel:
+            model = getattr(retriever, "plan", retriever.fit)(data)
+            model.save(spark, f"{folder}/{no}")
+            return model
+
+        models = concurrently(spark, *(partial(fit_and_save, *member) for member in enumerate(retrievers)))
+        HybridModel(models, weights).save_members_list(spark, folder)
+
+    def _used(self) -> tuple[list[Retriever], list[float]]:
+        return list(compress(self.retrievers, self.weights)), [weight for weight in self.weights if weight]

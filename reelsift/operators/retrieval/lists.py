@@ -5,6 +5,7 @@ stored and merged at a fraction of the cost of one row per candidate.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -14,7 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.arrays import best_positions, each_row, ragged_column
+from reelsift.functions.arrays import (
+    NO_IDS,
+    add_by_key,
+    as_matrix,
+    best_of_rows,
+    best_positions,
+    bounded_runs,
+    flat,
+    ragged_column,
+)
 from reelsift.scaling.ordering import spread_by
 
 LIST_COLUMNS = "movie_ids array<bigint>, scores array<double>"
@@ -58,25 +68,18 @@ def merge_lists(
     ``list_counts`` tells in how many of the lists each kept movie stood. A ``scale`` of
     ``array(low, high, weight)`` first maps a list's scores from that range to 0..weight.
     """
-
-    def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        rows = each_row(batches, owner, "movie_ids", "scores", "scale")
-        return add_by_owner((key, ids, _scaled(scores, ends)) for key, ids, scores, ends in rows)
-
     scale = F.array().cast("array<double>") if scale is None else scale
     together = spread_by(lists.select(owner, "movie_ids", "scores", scale.alias("scale")), owner)
     # Sorting by scale too fixes the order of addition, so that a rerun gives the very same sums.
     return together.sortWithinPartitions(owner, "scale").mapInArrow(
-        lambda batches: list_batches(best_of_each(merged(batches), count), owner),
-        f"{owner} bigint, {LIST_COLUMNS}, list_counts array<int>",
+        partial(_merge_runs, owner, count), f"{owner} bigint, {LIST_COLUMNS}, list_counts array<int>"
     )
 
 
 def add_by_owner(lists: Iterable[tuple]) -> Iterator[tuple]:
-    """Within a task: add up each run of ``(owner, movie ids, scores)`` tuples, and count the mentions."""
+    """Within a task: add up each run of ``(owner, movie ids, scores)`` tuples."""
     for owner, owned in groupby(lists, itemgetter(0)):
-        ids, sums, counts = _sum_by_id(entries for _, *entries in owned)
-        yield owner, ids, sums, counts.astype(np.int32)
+        yield owner, *_sum_by_id(entries for _, *entries in owned)
 
 
 def best_of_each(lists: Iterable[tuple], count: int) -> Iterator[tuple]:
@@ -106,18 +109,57 @@ def list_batches(lists: Iterable[tuple], owner: str = "user_id") -> Iterator[pa.
         yield batch(waiting)
 
 
-def _scaled(scores: np.ndarray, scale: np.ndarray) -> np.ndarray:
+def entries_as_lists(owner: str, owners: np.ndarray, rows: np.ndarray, *arrays: np.ndarray) -> pa.RecordBatch:
+    """Within a task: movie ids, scores and so on as the lists of those ``owners`` that ascending ``rows`` name."""
+    sizes = np.bincount(rows)
+    offsets = pa.array(np.append(0, np.cumsum(sizes[sizes > 0])).astype(np.int32))
+    columns = owners[np.flatnonzero(sizes)], *(pa.ListArray.from_arrays(offsets, values) for values in arrays)
+    return pa.record_batch(dict(zip([owner, "movie_ids", *_ENTRY_NAMES], columns)))
+
+
+def _merge_runs(owner: str, count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Many lists at a time. The sums of a run's last owner are held over, since more of their lists may follow."""
+
+    def cut(owners: np.ndarray, rows: np.ndarray, ids: np.ndarray, sums: np.ndarray, counts: np.ndarray):
+        best = best_of_rows(rows, sums, count)
+        return entries_as_lists(owner, owners, rows[best], ids[best], sums[best], counts[best].astype(np.int32))
+
+    last_owner, held = NO_IDS, (NO_IDS, NO_IDS, np.empty(0), np.empty(0))
+    for run in (batch[rows] for batch in batches for rows in bounded_runs(np.diff(flat(batch["scores"])[1]))):
+        ids, offsets = flat(run["movie_ids"])
+        if not len(ids):
+            continue
+        slots, owners = pd.factorize(np.append(last_owner, run[owner]))
+        fresh = np.repeat(slots[len(last_owner) :], np.diff(offsets)), ids, _scaled(run), np.ones(len(ids))
+        rows, ids, *amounts = map(np.concatenate, zip(held, fresh))
+        columns, ids = pd.factorize(ids, sort=True)
+        cells, *amounts = add_by_key(rows * len(ids) + columns, *amounts)
+        rows, columns = np.divmod(cells, len(ids))
+
+        done, entries = np.searchsorted(rows, rows[-1]), (ids[columns], *amounts)
+        if done:
+            yield cut(owners, rows[:done], *(values[:done] for values in entries))
+        last_owner, held = owners[rows[-1:]], (0 * rows[done:], *(values[done:] for values in entries))
+    if len(last_owner):
+        yield cut(last_owner, *held)
+
+
+def _scaled(lists: pa.RecordBatch) -> np.ndarray:
     """Where low equals high, every score gets the full weight. Halving keeps the span finite."""
-    return np.interp(scores / 2, scale[:2] / 2, (0.0, scale[2])) if len(scale) else scores
+    (scores, offsets), scales = flat(lists["scores"]), as_matrix(lists["scale"])
+    if not scales.size:
+        return scores
+    low, high, weight = np.repeat((scales / (2, 2, 1)).T, np.diff(offsets), axis=1)
+    return weight * np.divide(scores / 2 - low, high - low, out=np.ones(len(scores)), where=high > low)
 
 
-def _sum_by_id(lists: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _sum_by_id(lists: Iterable[tuple]) -> tuple[np.ndarray, np.ndarray]:
     """Fold a few lists at a time, so that memory holds the distinct ids and little more."""
     folded = []
     for chunk in batched(lists, 64):
-        folded += [(ids, scores, np.ones(len(ids))) for ids, scores in chunk]
+        folded += chunk
         if len(folded) > 1:
-            ids, scores, counts = map(np.concatenate, zip(*folded))
+            ids, scores = map(np.concatenate, zip(*folded))
             slots, ids = pd.factorize(ids)
-            folded = [(ids, np.bincount(slots, scores), np.bincount(slots, counts))]
+            folded = [(ids, np.bincount(slots, scores))]
     return folded[0]

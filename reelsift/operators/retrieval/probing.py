@@ -1,62 +1,124 @@
 """Approximate vector retrieval with an inverted file.
 
-Movie vectors are grouped into cells around k-means centroids, and a user scores only the cells
-whose centroids they score highest. How many cells that takes depends on the vectors, so it is
-measured against exact retrieval for a panel of users instead of being configured.
+Movie vectors are grouped into cells around k-means centroids, and a user scores only the cells whose
+centroids they score highest. The index pays for catalogs of some 100,000 movies and more.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.arrays import Rows, as_matrix, flat
+from reelsift.functions.arrays import NO_IDS, Rows, as_matrix, flat, stable_order, vector_batch
 from reelsift.functions.hashing import seeded_hash
 from reelsift.operators.retrieval.lists import unpack
-from reelsift.operators.retrieval.search import Scorer, best_unseen
+from reelsift.operators.retrieval.search import best_unseen
 from reelsift.operators.retrieval.vectors import FactorModel
-from reelsift.schema import SEED
-from reelsift.storage.scratch import materialize
-
-_MOST_CELLS = 2048
-_SAMPLE_PER_CELL = 40
-_LLOYD_STEPS = 10
-_PANEL_USERS = 256
-_SCORES_AT_ONCE = 1 << 23
-
-
-def probed_lists(
-    model: FactorModel, audience: DataFrame, count: int, recall: float = 0.95, seed: int = SEED
-) -> DataFrame:
-    """Full lists that hold about the share ``recall`` of the exact ones. Bias plays no role."""
-    model, movie_count = model.without_bias(), model.movies.count()
-    if not movie_count:
-        return model.lists(audience, count)
-    centroids = _centroids(model.movies, min(_MOST_CELLS, math.isqrt(movie_count)), seed)
-    cell = F.arrow_udf(lambda factors: pa.array(_nearest(as_matrix(factors), centroids)), "bigint")
-    movies = materialize(model.movies.withColumn("cell", cell("factors")))
-    users = materialize(model.with_vectors(audience))
-
-    panel = users.orderBy(seeded_hash(seed, "panel", "user_id")).limit(_PANEL_USERS)
-    probes = _probes_needed(panel, movies, centroids, count, recall)
-    scorer = partial(_cell_scorer, centroids=centroids, probes=probes, count=count)
-    return best_unseen(users, movies, scorer, count, row_bytes=8 * (centroids.shape[1] + 3))
-
-
-def _centroids(movies: DataFrame, cells: int, seed: int) -> np.ndarray:
-    """K-means on a sample whose size depends on the number of cells alone."""
-    shuffled = movies.orderBy(seeded_hash(seed, "centroids", "movie_id")).select("factors")
-    sample = as_matrix(shuffled.limit(cells * _SAMPLE_PER_CELL).toArrow()["factors"])
-    centroids = sample[:cells].copy()
-    for _ in range(_LLOYD_STEPS):
-        members = _nearest(sample, centroids)
-        for cell in np.unique(members):
-            centroids[cell] = sample[members == cell].mean(axis=0)
-    return centroids
+from reelsift.scaling.matrix_sums import REPORT, collect_sums, report_sum
+from reelsift.schema import SEED, require_positive
+from reelsift.session import task_count
+from reelsift.storage.models import TableModel
+
+_SCORES_AT_ONCE = 1 << 20
+# A user's best cells are scored in full until they hold this many movies for each place in the list.
+_LEADING_SURPLUS = 4
+
+
+@dataclass(frozen=True)
+class CellIndex(TableModel):
+    """The ``centroids`` by ``cell``, and the ``movies`` with their factors and cell. Bias plays no role."""
+
+    centroids: DataFrame
+    movies: DataFrame
+
+    @classmethod
+    def fit(cls, movies: DataFrame, cells: int | None = None, passes: int = 4, seed: int = SEED) -> "CellIndex":
+        """K-means in so many ``passes`` over all vectors. By default the cells number the root of the movies."""
+        spark, movies = movies.sparkSession, movies.select("movie_id", "factors", F.lit(0.0).alias("bias"))
+        cells, tasks = cells or math.isqrt(movies.count()), task_count(spark)
+        first = movies.orderBy(seeded_hash(seed, "centroids", "movie_id")).limit(cells)
+        centroids = as_matrix(first.toArrow()["factors"])
+        for _ in range(passes if len(centroids) else 0):
+            reports = movies.select("factors").coalesce(tasks).mapInArrow(partial(_cell_sums, centroids), REPORT)
+            sums, sizes = np.hsplit(collect_sums(reports, tasks, len(centroids), centroids.shape[1] + 1)[1], [-1])
+            centroids = np.where(sizes > 0, sums / np.maximum(sizes, 1), centroids)
+        cell = F.arrow_udf(lambda factors: pa.array(_nearest(as_matrix(factors), centroids)), "bigint")
+        table = pa.Table.from_batches([vector_batch("cell", np.arange(len(centroids)), centroids)])
+        return cls(spark.createDataFrame(table), movies.withColumn("cell", cell("factors")))
+
+    def lists(self, users: DataFrame, count: int, probes: int) -> DataFrame:
+        """Lists for users with ``factors`` and seen ``movie_ids``, from their ``probes`` best cells.
+
+        More cells are probed for a user whose list would not fill up.
+        """
+        require_positive(probes=probes)
+        scorer = partial(_CellScorer, centroids=self._centroids, probes=probes, count=count)
+        return best_unseen(users, self.movies, scorer, count, row_bytes=8 * (self._centroids.shape[1] + 3))
+
+    def probes_for(
+        self, users: DataFrame, count: int, recall: float = 0.95, panel_users: int = 256, seed: int = SEED
+    ) -> int:
+        """The probes with which a random panel of the users finds the share ``recall`` of its exact lists."""
+        drawn = users.orderBy(seeded_hash(seed, "panel", "user_id")).limit(panel_users).toArrow().sort_by("user_id")
+        panel = users.sparkSession.createDataFrame(drawn)
+        exact = unpack(FactorModel(panel.drop("movie_ids"), self.movies).lists(panel, count))
+        wanted = self.movies.join(F.broadcast(exact), "movie_id").select("user_id", "cell").toArrow()
+        if not len(wanted):
+            return 1
+        turns = _probe_order(as_matrix(drawn["factors"]), self._centroids).argsort(axis=1) + 1
+        needed = turns[np.searchsorted(drawn["user_id"], wanted["user_id"]), wanted["cell"].to_numpy()]
+        return int(np.quantile(needed, recall, method="higher"))
+
+    @cached_property
+    def _centroids(self) -> np.ndarray:
+        return as_matrix(self.centroids.toArrow().sort_by("cell")["factors"])
+
+
+class _CellScorer:
+    """Scores a block of users cell by cell, keeping only what beats the best of their leading cells."""
+
+    def __init__(self, movies: pa.Table, centroids: np.ndarray, probes: int, count: int):
+        movies = movies.sort_by("cell")
+        self.centroids, self.probes, self.count = centroids, probes, count
+        self.ids, self.factors = movies["movie_id"].to_numpy(), as_matrix(movies["factors"])
+        self.edges = np.searchsorted(movies["cell"], np.arange(len(centroids) + 1))
+
+    def __call__(self, users: Rows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        step = max(16, _SCORES_AT_ONCE // max(len(self.centroids), _LEADING_SURPLUS * self.count))
+        for start in range(0, len(users), step):
+            block = users.slice(start, step)
+            yield from self._score(as_matrix(block["factors"]), self.count + np.diff(flat(block["movie_ids"])[1]))
+
+    def _score(self, vectors: np.ndarray, depths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``depths`` are the movies that fill a list even if all seen ones are among them."""
+        order = _probe_order(vectors, self.centroids)
+        sizes = np.diff(self.edges)[order]
+        leading = sizes.cumsum(axis=1) - sizes < _LEADING_SURPLUS * depths[:, None]
+        firsts = self._scan(vectors, order, leading, np.full(len(vectors), -np.inf))
+        floors = [np.sort(own)[-depth] if len(own) >= depth else -np.inf for (_, own), depth in zip(firsts, depths)]
+        further = ~leading & (np.arange(order.shape[1]) < self.probes)
+        for parts in zip(firsts, self._scan(vectors, order, further, np.array(floors))):
+            yield tuple(map(np.concatenate, zip(*parts)))
+
+    def _scan(self, vectors: np.ndarray, order: np.ndarray, probed: np.ndarray, floors: np.ndarray) -> list[tuple]:
+        """For each user, the ids and scores of the movies in their ``probed`` cells that exceed their floor."""
+        visits = np.zeros_like(probed)
+        np.put_along_axis(visits, order, probed, axis=1)
+        found = [(NO_IDS, NO_IDS, np.empty(0))]
+        for cell in np.flatnonzero(visits.any(axis=0) & (np.diff(self.edges) > 0)):
+            visitors, (first, end) = np.flatnonzero(visits[:, cell]), self.edges[cell : cell + 2]
+            scores = vectors[visitors] @ self.factors[first:end].T
+            kept = np.flatnonzero(scores > floors[visitors, None])
+            rows, columns = np.divmod(kept, end - first)
+            found.append((visitors[rows], self.ids[first + columns], scores.ravel()[kept]))
+        users, ids, scores = map(np.concatenate, zip(*found))
+        by_user, cuts = stable_order(users), np.bincount(users, minlength=len(vectors)).cumsum()[:-1]
+        return list(zip(np.split(ids[by_user], cuts), np.split(scores[by_user], cuts)))
 
 
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -65,48 +127,15 @@ def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([(chunk @ centroids.T - half_squares).argmax(axis=1) for chunk in chunks])
 
 
-def _probe_order(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return np.argsort(-(vectors @ centroids.T), axis=1, kind="stable")
+def _cell_sums(centroids: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A report of each cell's summed vectors, with their number as one more entry."""
 
+    def of_batch(vectors: np.ndarray) -> np.ndarray:
+        cells = _nearest(vectors, centroids)
+        return np.column_stack([np.bincount(cells, entry, len(centroids)) for entry in (*vectors.T, None)])
 
-def _probes_needed(
-    panel: DataFrame, movies: DataFrame, centroids: np.ndarray, count: int, recall: float
-) -> int:
-    """How many cells the panel must probe to find the share ``recall`` of its exact lists."""
-    vectors = panel.select("user_id", "factors")
-    exact = unpack(FactorModel(vectors, movies).lists(panel, count))
-    cells = exact.join(movies.select("movie_id", "cell"), "movie_id").groupBy("user_id")
-    wanted = cells.agg(F.collect_list("cell").alias("cells")).join(vectors, "user_id").toArrow()
-    if not len(wanted):
-        return 1
-    turns = _probe_order(as_matrix(wanted["factors"]), centroids).argsort(axis=1) + 1
-    cell_nos, offsets = flat(wanted["cells"])
-    needed = turns[np.repeat(np.arange(len(wanted)), np.diff(offsets)), cell_nos]
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _cell_scorer(movies: pa.Table, centroids: np.ndarray, probes: int, count: int) -> Scorer:
-    movies = movies.sort_by("cell")
-    sizes = np.bincount(movies["cell"].to_numpy(), minlength=len(centroids))
-    ids = np.split(movies["movie_id"].to_numpy(), np.cumsum(sizes)[:-1])
-    factors = np.split(as_matrix(movies["factors"]), np.cumsum(sizes)[:-1])
-    step = max(16, _SCORES_AT_ONCE // len(movies))
-
-    def score_chunk(users: Rows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        vectors = as_matrix(users["factors"])
-        order = _probe_order(vectors, centroids)
-        # Probing goes on until the list is sure to fill up, even if all seen movies lie on the way.
-        enough = count + np.diff(flat(users["movie_ids"])[1])
-        depths = np.maximum(probes, (sizes[order].cumsum(axis=1) < enough[:, None]).sum(axis=1) + 1)
-        visits = order.argsort(axis=1) < depths[:, None]
-        scores = [iter(vectors[visitors] @ cell.T) for visitors, cell in zip(visits.T, factors)]
-        for visited in visits:
-            cells = np.flatnonzero(visited).tolist()
-            found = np.concatenate([ids[cell] for cell in cells])
-            yield found, np.concatenate([next(scores[cell]) for cell in cells])
-
-    def score(users: Rows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for start in range(0, len(users), step):
-            yield from score_chunk(users.slice(start, step))
+    return report_sum(of_batch(as_matrix(batch["factors"])) for batch in batches)
 
-    return score
+
+def _probe_order(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    return np.argsort(-(vectors @ centroids.T), axis=1, kind="stable")

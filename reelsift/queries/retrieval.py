@@ -8,10 +8,10 @@ from reelsift.operators.cleaning import clean_ratings
 from reelsift.operators.interactions import TrainingData, distinct_users
 from reelsift.operators.neighbors import nearest_neighbors, sampled_neighbors
 from reelsift.operators.retrieval.bpr import BprRetriever
-from reelsift.operators.retrieval.hybrid import HybridModel, HybridRetriever, Retriever
+from reelsift.operators.retrieval.hybrid import HybridModel, HybridRetriever
 from reelsift.operators.retrieval.lists import unpack
 from reelsift.operators.retrieval.popularity import PopularityRetriever, popularity_chart
-from reelsift.operators.retrieval.probing import probed_lists
+from reelsift.operators.retrieval.probing import CellIndex
 from reelsift.operators.retrieval.similarity import SimilarityRetriever
 from reelsift.operators.retrieval.svd import SvdRetriever
 from reelsift.operators.retrieval.vectors import FactorModel, fold_in_lists, usable_vectors
@@ -27,8 +27,10 @@ from reelsift.queries.defaults import (
     TRAINING_LIST,
 )
 from reelsift.scaling.joins import join_lookup
+from reelsift.session import concurrently
 from reelsift.storage.models import publish_model
 from reelsift.storage.scratch import materialize
+from reelsift.storage.versions import VersionedFolder
 
 
 def popularity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +127,21 @@ def vector_bias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpack(data.imported_vectors.lists(_audience(data, "user_requests"), SERVING_LIST))
 
 
-def approx_vector_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly the best 100 unseen movies per user, scoring only part of the catalog."""
+def approx_vector_candidates(
+    spark: SparkSession, data_dir: str, output_dir: str = "", probes: int | None = None
+) -> DataFrame:
+    """Nearly the best 100 unseen movies per user, scoring only ``probes`` cells of a saved index.
+
+    By default these are as many as find 95% of the exact lists for a panel of 256 users.
+    """
     data = Dataset(spark, data_dir)
-    return unpack(probed_lists(data.imported_vectors, _audience(data, "user_vectors"), SERVING_LIST))
+    vectors = data.imported_vectors
+    index, users = concurrently(
+        spark,
+        lambda: publish_model(spark, CellIndex.fit(vectors.movies), output_folder(spark, output_dir)),
+        lambda: materialize(vectors.with_vectors(_audience(data, "user_vectors"))),
+    )
+    return unpack(index.lists(users, SERVING_LIST, probes or index.probes_for(users, SERVING_LIST)))
 
 
 def fold_in_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +156,9 @@ def fold_in_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_candidates(spark: SparkSession, data_dir: str, output_dir: str = "") -> DataFrame:
     """The default first stage: all four retrievers fitted, saved and merged to 500 per user."""
     data = _training_data(spark, data_dir)
-    model = publish_model(spark, HYBRID.fit(data), output_folder(spark, output_dir))
-    return unpack(model.lists(data.histories, TRAINING_LIST)).drop("list_count")
+    with VersionedFolder(spark, output_folder(spark, output_dir)).new_version() as folder:
+        HYBRID.fit_into(data, folder)
+    return unpack(HybridModel.load(spark, folder).lists(data.histories, TRAINING_LIST)).drop("list_count")
 
 
 def hybrid_popularity_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,11 +196,11 @@ def _popularity_and_similarity(data: TrainingData) -> FirstStage:
     return FirstStage(data, HybridRetriever(HYBRID.retrievers[:2], HYBRID.weights[:2]).fit(data))
 
 
-def _saved_factors(retriever: Retriever, data: TrainingData, output_dir: str) -> FactorModel:
+def _saved_factors(retriever: SvdRetriever | BprRetriever, data: TrainingData, output_dir: str) -> FactorModel:
     spark = data.histories.sparkSession
-    return publish_model(spark, retriever.fit(data), output_folder(spark, output_dir))
+    return publish_model(spark, retriever.plan(data), output_folder(spark, output_dir))
 
 
-def _factor_candidates(retriever: Retriever, data: TrainingData, output_dir: str) -> DataFrame:
+def _factor_candidates(retriever: SvdRetriever | BprRetriever, data: TrainingData, output_dir: str) -> DataFrame:
     lists = _saved_factors(retriever, data, output_dir).lists(data.histories, TRAINING_LIST)
     return unpack(lists).withColumn("score", as_compared(F.col("score")))

@@ -14,14 +14,15 @@ from reelsift.operators.neighbors import dense, nearest_neighbors, sampled_neigh
 from reelsift.operators.retrieval.hybrid import HybridModel, HybridRetriever
 from reelsift.operators.retrieval.lists import pack, unpack
 from reelsift.operators.retrieval.popularity import PopularityRetriever
-from reelsift.operators.retrieval.probing import probed_lists
+from reelsift.operators.retrieval.probing import CellIndex
 from reelsift.operators.retrieval.similarity import SimilarityRetriever
 from reelsift.operators.retrieval.vectors import FactorModel
 from reelsift.queries import retrieval, retrieval_sql
 from reelsift.scaling.ordering import top_k
-from reelsift.schema import MissingModelError
+from reelsift.schema import PAIR, MissingModelError
 from reelsift.session import BLOCK_ENTRIES
 from reelsift.storage.models import TableModel
+from reelsift.storage.scratch import materialize
 from tests.support import (
     EVENTS,
     SCORED,
@@ -33,6 +34,7 @@ from tests.support import (
     rows,
     run_sql,
     settings,
+    train_events,
 )
 
 
@@ -77,13 +79,13 @@ def test_popularity_and_similarity_match_dense_scoring(tastes_dir, taste_data, a
 
 
 # The entries per block that lead to each tiling of about 160 movies, nearly all rated by one account.
-TILINGS = {"dense": 5000, "dense in slices": 5000, "sparse": 150, "sparse with a long history": 190}
+TILINGS = {"dense": 5000, "dense in slices": 2000, "sparse": 150, "sparse with a long history": 190}
 
 
 @pytest.fixture(params=TILINGS)
 def any_tiling(request, spark, monkeypatch):
     if request.param == "dense in slices":
-        monkeypatch.setattr(dense, "_MOST_SCANS", 2)
+        monkeypatch.setattr(dense, "_PRODUCTS_PER_SUM", 1)
     limits = {BLOCK_ENTRIES: TILINGS[request.param], "spark.sql.execution.arrow.maxRecordsPerBatch": 50}
     with settings(spark, limits):
         yield
@@ -113,6 +115,26 @@ def test_sampled_neighbors_stay_within_their_tolerance(tastes_dir, taste_data, a
     assert truth.min() > 0 and truth.sum() >= 0.95 * np.sort(cosines)[:, -20:].sum()
 
 
+def test_the_sample_is_the_same_on_the_dense_and_the_sparse_path(spark, taste_data):
+    usual = sampled_neighbors(taste_data.histories, 20, tolerance=0.35).collect()
+    with settings(spark, {BLOCK_ENTRIES: TILINGS["sparse"]}):
+        assert_same_rows(sampled_neighbors(taste_data.histories, 20, tolerance=0.35).collect(), usual)
+
+
+def test_the_default_tolerance_holds_where_most_products_are_left_out(spark):
+    random, users = np.random.default_rng(3), 200_000
+    stars = random.integers(1, 6, (users, 16)) * (random.random((users, 16)) < np.geomspace(0.002, 0.9, 16))
+    offsets = pa.array(np.cumsum([0, *(stars > 0).sum(axis=1)]), pa.int32())
+    cells = {"movie_ids": stars.nonzero()[1], "rating_sums": 1.0 * stars[stars > 0]}
+    cells["rating_counts"] = np.ones_like(cells["movie_ids"])
+    arrays = {name: pa.ListArray.from_arrays(offsets, values) for name, values in cells.items()}
+    histories = materialize(spark.createDataFrame(pa.table({"user_id": np.arange(users)} | arrays)))
+
+    found, unit = sampled_neighbors(histories, 8).toPandas(), stars / np.linalg.norm(stars, axis=0)
+    errors = np.abs(found.similarity - (unit.T @ unit)[found.movie_id, found.neighbor_id])
+    assert len(found) == 16 * 8 and 1e-3 < errors.max() < 0.02
+
+
 def test_sampled_neighbors_of_movies_with_few_raters_are_exact(spark, tastes_dir):
     found = retrieval.approx_item_neighbors(spark, tastes_dir)
     exact = run_sql(tastes_dir, retrieval_sql.ITEM_NEIGHBORS).fetchall()
@@ -136,7 +158,10 @@ def test_probing_goes_on_for_a_user_who_has_seen_nearly_everything(spark, any_li
     )
     model = FactorModel(spark.createDataFrame(users), spark.createDataFrame(movies))
     audience = model.users.selectExpr("user_id", "if(user_id = 0, sequence(3L, 399L), array()) movie_ids")
-    lists = unpack(probed_lists(model, audience, 5)).toPandas()
+    index, users = CellIndex.fit(model.movies).materialized(), model.with_vectors(audience)
+    exact = unpack(model.without_bias().lists(audience, 5))
+    assert_same_rows(unpack(index.lists(users, 5, probes=20)).collect(), exact.collect())
+    lists = unpack(index.lists(users, 5, probes=1)).toPandas()
     assert len(lists) == 99 * 5 + 3
     assert sorted(lists[lists.user_id == 0].movie_id) == [0, 1, 2]
 
@@ -174,6 +199,24 @@ def test_a_hybrid_takes_saves_and_loads_a_retriever_of_ones_own(spark, taste_dat
     assert rows(unpack(lists), "rank_no", "movie_id", "score") == expected
 
 
+def test_the_default_hybrid_adds_at_most_the_weights_of_its_factor_models(spark, sample_dir):
+    def scaled(sql: str):
+        scores = run_sql(sample_dir, sql).df().set_index(PAIR).score
+        return (scores - scores.min()) / (scores.max() - scores.min())
+
+    popular, similar = scaled(retrieval_sql.POPULARITY_CANDIDATES), scaled(retrieval_sql.ITEM_SIMILARITY_CANDIDATES)
+    known = (0.20 * popular).add(0.55 * similar, fill_value=0)
+    found = retrieval.hybrid_candidates(spark, sample_dir).toPandas()
+    assert found.user_id.value_counts().to_dict() == popular.groupby("user_id").size().to_dict()
+    assert found.merge(train_events(sample_dir), on=PAIR).empty
+
+    scores = found.set_index(PAIR, verify_integrity=True).score
+    added = scores - known.reindex(scores.index, fill_value=0)
+    assert -1e-9 <= added.min() and 0.1 < added.max() <= 0.25 + 1e-9
+    best_omitted = known.drop(scores.index, errors="ignore").groupby("user_id").max()
+    assert (best_omitted - scores.groupby("user_id").min()).max() <= 1e-9
+
+
 def test_a_hybrid_of_zero_weights_offers_nothing(taste_data):
     model = HybridRetriever([PopularityRetriever()], [0.0]).fit(taste_data)
     assert model.lists(taste_data.histories, 3).isEmpty()
