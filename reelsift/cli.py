@@ -6,11 +6,13 @@ import json
 import logging
 from collections.abc import Sequence
 from pathlib import Path
+from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
 from reelsift.config import TrainingConfig
 from reelsift.plans.ingest import prepare_from_files
+from reelsift.plans.promotion import retrain
 from reelsift.plans.refresh import RatingStore
 from reelsift.plans.serving import recommend_in_batch
 from reelsift.plans.training import STAGES, TrainingJob
@@ -18,6 +20,7 @@ from reelsift.queries import all_queries
 from reelsift.schema import InvalidDataError
 from reelsift.session import build_session
 from reelsift.sources.inputs import read_movies, read_ratings
+from reelsift.storage.registry import ModelRegistry
 from reelsift.streaming.ratings import CsvDrop
 from reelsift.streaming.runner import run_to_end
 
@@ -35,15 +38,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> str:
     """Train and evaluate both stages, and save the model. Run it again to resume."""
-    config = TrainingConfig.from_dict(json.loads(options.config.read_text(encoding="utf-8")))
-    facts = TrainingJob(spark, config).run(options.stop_after)
+    facts = TrainingJob(spark, _config(options)).run(options.stop_after)
     return json.dumps(facts, indent=2, sort_keys=True)
 
 
+def _retrain(spark: SparkSession, options: argparse.Namespace) -> str:
+    """Train a new version of the model, and put it in service unless the current one is better."""
+    config = _config(options)
+    version = retrain(spark, config, options.updates)
+    return f"version {version} is trained, and version {ModelRegistry(spark, config.output_dir).current} is in service"
+
+
+def _config(options: argparse.Namespace) -> TrainingConfig:
+    return TrainingConfig.from_dict(json.loads(options.config.read_text(encoding="utf-8")))
+
+
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> str:
     """Write the best movies for a list of users as CSV, from a saved model."""
-    sizes = options.num_candidates, options.top_k
-    delivery = recommend_in_batch(spark, options.model_dir, options.users, options.output, *sizes)
+    settings = options.num_candidates, options.top_k, options.plugins, options.model_version
+    delivery = recommend_in_batch(spark, options.model_dir, options.users, options.output, *settings)
     return f"{delivery.row_count} recommendations are in {delivery.folder}"
 
 
@@ -56,9 +69,11 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
     """Merge a delivery of ratings, and update their statistics, popularity and neighbor lists."""
-    store = RatingStore(spark, options.output)
+    store = RatingStore(spark, options.output, period_days=options.period_days, user_buckets=options.user_buckets)
     delivery, movies = read_ratings(spark, options.ratings), read_movies(spark, options.movies)
     store.refresh(delivery, movies, options.delivery_no)
+    if options.compact:
+        store.ratings.compact()
     return f"delivery {options.delivery_no} is merged into {options.output}"
 
 
@@ -96,6 +111,10 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--config", type=Path, required=True, help="a JSON file of settings")
     train.add_argument("--stop-after", choices=STAGES, help="the last stage to run")
 
+    again = command("retrain", _retrain)
+    again.add_argument("--config", type=Path, required=True, help="settings; versions are kept in their output_dir")
+    again.add_argument("--updates", nargs="*", default=[], help="all later deliveries of ratings, oldest first")
+
     recommend = command(
         "recommend",
         _recommend,
@@ -105,6 +124,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     recommend.add_argument("--num-candidates", type=int, default=100, help="retrieved per user")
     recommend.add_argument("--top-k", type=int, default=10, help="delivered per user")
+    recommend.add_argument("--model-version", type=int, help="of a retrained model; by default the one in service")
+    recommend.add_argument(
+        "--plugins", nargs="*", type=resolve_name, default=[], help="your own retrieval models, as module:Class"
+    )
 
     prepare = command(
         "prepare",
@@ -119,6 +142,9 @@ def _parser() -> argparse.ArgumentParser:
         "refresh", _refresh, ratings="the delivery", movies="the catalog", output="the folder of the tables"
     )
     refresh.add_argument("--delivery-no", type=int, required=True, help="a higher number overrides a lower")
+    refresh.add_argument("--period-days", type=int, default=91, help="of one partition of a new table")
+    refresh.add_argument("--user-buckets", type=int, default=1, help="partitions per period of a new table")
+    refresh.add_argument("--compact", action="store_true", help="then rewrite the ratings as one folder")
 
     watch = command(
         "watch", _watch, folder="where files land", movies="the catalog", output="the job's folder"

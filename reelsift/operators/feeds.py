@@ -33,8 +33,12 @@ def list_heads(feed: DataFrame, count: int) -> DataFrame:
 
 
 def first_offers(feed: DataFrame) -> DataFrame:
-    """Each pair once, with the first finite score that any retriever delivered for it."""
-    return scored_rows(feed).groupBy(PAIR).agg(F.min_by("score", "row_no").alias("score"))
+    """Each pair once, with the first finite score that any retriever delivered for it.
+
+    Without a ``row_no`` to tell the order, it is the highest.
+    """
+    score = F.min_by("score", "row_no") if "row_no" in feed.columns else F.max("score")
+    return scored_rows(feed).groupBy(PAIR).agg(score.alias("score"))
 
 
 def with_scaled_scores(entries: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Labelled pairs for the ranker: liked movies against retrieved ones that were not liked.
 
 Built-in retrievers never offer a seen movie, so with them every positive has the default score and
-that feature gives the label away. ``feature_summary`` shows how far this goes.
+that feature gives the label away. ``feature_summary`` shows how far this goes. Hiding some liked movies
+from the retrievers, with ``hidden_likes``, gives positives a real score.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsift.functions.hashing import seeded_hash
 from reelsift.scaling.sampling import sample_exactly
 from reelsift.schema import PAIR, SEED, require_positive
 
@@ -20,6 +22,15 @@ def label_all(candidates: DataFrame, positives: DataFrame) -> DataFrame:
     return pairs.select(*PAIR, "score", "label").fillna({"score": DEFAULT_POSITIVE_SCORE, "label": 0})
 
 
+def hidden_likes(histories: DataFrame, share: float, liked_rating: float, seed: int = SEED) -> DataFrame:
+    """A random ``share`` of each user's liked pairs, rounded up."""
+    liked = F.filter("movie_ids", lambda _, slot: F.get("top_ratings", slot) >= liked_rating)
+    lots = F.transform(liked, lambda movie: F.struct(seeded_hash(seed, "hidden", "user_id", movie), movie))
+    users = histories.select("user_id", F.sort_array(lots).alias("lots"))
+    drawn = F.slice("lots", 1, F.ceil(F.size("lots") * share))
+    return users.select("user_id", F.inline(drawn).alias("lot", "movie_id")).drop("lot")
+
+
 def negative_pool(candidates: DataFrame, positives: DataFrame) -> DataFrame:
     """The candidates that may serve as negatives."""
     return candidates.select(*PAIR, "score").join(positives, PAIR, "left_anti")

@@ -26,41 +26,45 @@ _TREE_SETTINGS = {
     # Rounding errors alone would otherwise split pure nodes, at a pass over the examples per level.
     "minInfoGain": 1e-9,
 }
-_HELD_BACK_SHARE = 0.1
-_FEWEST_HELD_BACK = 100
-# Boosting ends when a tree lowers the loss on the held-back rows by less than this share.
-_LEAST_GAIN = 0.01
-# About the most that the candidate score adds to the log odds in order to break a tie.
-_TIE_BREAK = 1e-6
 
 
 @dataclass(frozen=True)
 class BoostedRanker:
-    """Trees give whole regions one score. Within a region, the first stage's order is kept."""
+    """Trees learn nothing else from examples in which one feature gives the label away."""
 
     model_type: ClassVar[str] = "hist_gradient_boosting"
 
     trees: GBTClassificationModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_iter: int = 1000, seed: int = SEED) -> "BoostedRanker":
-        """Add up to ``max_iter`` trees, stopping early by a tenth of the examples held back."""
-        require_positive(max_iter=max_iter)
+    def fit(
+        cls,
+        examples: DataFrame,
+        max_iter: int = 1000,
+        seed: int = SEED,
+        held_back_share: float = 0.1,
+        least_gain: float = 0.001,
+    ) -> "BoostedRanker":
+        """Add up to ``max_iter`` trees, with the share ``held_back_share`` of the examples left out of the fit.
+
+        Boosting ends when a tree lowers the loss on those by less than the share ``least_gain``.
+        """
+        require_positive(max_iter=max_iter, held_back_share=held_back_share)
         require_columns(examples, ["label", *FEATURES], EXAMPLES)
         booster = GBTClassifier(
             maxIter=max_iter,
             seed=seed,
             validationIndicatorCol="held_back",
-            validationTol=_LEAST_GAIN,
+            validationTol=least_gain,
             **_TREE_SETTINGS,
         )
         with scratch_scope():
-            return cls(booster.fit(_training_rows(measured(examples), seed)))
+            return cls(booster.fit(_training_rows(measured(examples), held_back_share, seed)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1."""
         # Spark's raw prediction is half the log odds.
-        log_odds = 2 * vector_to_array(F.col("rawPrediction"))[1] + _TIE_BREAK * F.atan("candidate_score")
+        log_odds = 2 * vector_to_array(F.col("rawPrediction"))[1]
         liked = 1 / (1 + F.exp(-log_odds))
         return self.trees.transform(_with_vector(rows)).select(*rows.columns, liked.alias("score"))
 
@@ -73,16 +77,14 @@ class BoostedRanker:
         return cls(GBTClassificationModel.load(require_model(spark, f"{folder}/trees")))
 
 
-def _training_rows(examples: DataFrame, seed: int) -> DataFrame:
-    held_back = draw_uniform(seed, "early stopping", *examples.columns) < _HELD_BACK_SHARE
-    rows = _with_vector(examples).select("label", "features", held_back.alias("held_back"))
-    conditions = "true", "label = 0", "label = 1", "held_back"
-    total, negatives, positives, spared = rows.selectExpr(*(f"count_if({one})" for one in conditions)).first()
-    check_labels(total, negatives, positives)
-    if min(spared, total - spared) >= _FEWEST_HELD_BACK:
-        return rows
-    # With too few rows to spare any, the loss on the training rows decides when to stop.
-    return rows.withColumn("held_back", F.explode(F.lit([False, True])))
+def _training_rows(examples: DataFrame, share: float, seed: int) -> DataFrame:
+    """Rows are held back by lot. So that neither side is ever empty, the lowest lot is and the highest is not."""
+    lot = draw_uniform(seed, "early stopping", "label", *FEATURES)
+    counts = (F.count_if(F.expr(condition)) for condition in ("true", "label = 0", "label = 1"))
+    *counts, lowest, highest = examples.agg(*counts, F.min(lot), F.max(lot)).first()
+    check_labels(*counts)
+    held_back = (lot <= max(share, lowest)) & (lot < highest)
+    return _with_vector(examples).select("label", "features", held_back.alias("held_back"))
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:

@@ -151,9 +151,10 @@ def test_stages_are_redone_when_half_written_or_made_from_something_else(spark,
     with stop_before_publishing("scores"), pytest.raises(Stopped):
         redone(config)
     assert _metadata(config.output_dir)["status"] == "running"
-    assert redone(config) == ["scores", "metrics"]
+    assert redone(config) == ["scores"]
     boosted = replace(config, model_type="hist_gradient_boosting", max_iter=2)
-    assert redone(boosted) == ["ranker", "scores", "metrics"]
+    assert redone(boosted) == ["examples", "ranker", "scores", "metrics"]
+    assert redone(replace(boosted, max_iter=3), "ranker") == ["ranker"]
     write_ratings(6)
     assert redone(config, "split") == ["movies", "ratings", "split"]
     with pytest.raises(InvalidDataError, match="the split is empty"):
@@ -174,6 +175,31 @@ def test_a_variant_scores_like_the_training_job_with_its_settings(spark, tastes_
     assert recall["same"] > recall["popular"]
 
 
+def test_boosted_trees_rank_the_candidates_themselves(spark, tastes_dir, tmp_path):
+    summary = training.train_and_evaluate_boosted(spark, tastes_dir, str(tmp_path)).toPandas().set_index("k")
+    scores = read_scores(spark, f"{tmp_path}/scores").toPandas().score
+    assert scores.round(4).value_counts(normalize=True).max() < 0.5
+    baseline = run_sql(tastes_dir, POPULARITY_BASELINE_EVALUATION).df().set_index("k")
+    assert summary.recall_at_k[20] > 1.5 * baseline.recall_at_k[20]
+
+
+def test_all_variants_are_compared_and_the_default_one_is_the_training_job(spark, tastes_dir, model_dir, stages):
+    report = training.model_variant_comparison(spark, tastes_dir)
+    recall = dict(rows(report.where("k = 20"), "variant_name", "recall_at_k"))
+    assert sorted(recall) == sorted(variant.name for variant in training.VARIANTS)
+    assert recall["default"] == pytest.approx(json.loads(Path(model_dir, "metrics.json").read_text())["recall_at_20"])
+    assert min(recall.values()) > 0.7 * recall["default"]
+
+
+def test_serving_trains_first_if_there_is_no_model(spark, tmp_path, monkeypatch):
+    ratings = [(user, (user + n) % 7, 2.0 + n, n) for user in range(5) for n in range(4)]
+    folder = write_tables(tmp_path, ratings=ratings, movies=[(n, None, "War") for n in range(7)], user_requests=[(0,)])
+    served = rows(training.batch_recommend(spark, folder))
+    assert sorted(movie_id for _, _, movie_id, _ in served) == [3, 4, 5, 6]
+    monkeypatch.delattr(TrainingJob, "run")
+    assert rows(training.batch_recommend(spark, folder)) == served
+
+
 def test_training_takes_the_tables_that_were_prepared_from_csv(spark, sample_dir):
     summary = training.train_from_csv(spark, sample_dir).first()
     histories = run_sql(sample_dir, ingest_sql.PREPARE_RATINGS_FROM_CSV).df().user_id.value_counts()

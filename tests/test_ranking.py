@@ -8,7 +8,7 @@ from reelsift.operators.features import FEATURES, GENRE_FEATURES, MOVIE_FEATURES
 from reelsift.operators.labels import label_sample, sample_negatives
 from reelsift.operators.ranking import BoostedRanker, LogisticRanker, fit_ranker, load_ranker
 from reelsift.operators.retrieval.lists import USER_LISTS, unpack
-from reelsift.plans.reranking import Reranker
+from reelsift.plans.reranking import Reranker, fit_on_candidates
 from reelsift.queries import preparation_sql, ranking, ranking_sql, retrieval_sql, streams
 from reelsift.schema import PAIR, InvalidDataError, MissingModelError
 from reelsift.sources.sinks import read_scores
@@ -185,11 +185,27 @@ def test_boosted_trees_beat_the_optimal_logistic_ranker(spark, sample_dir, examp
     assert _mean_rank_of_positives(boosted) > _mean_rank_of_positives(logistic)
 
 
-def test_boosted_trees_keep_the_first_stages_order_where_they_see_no_difference(spark):
+def test_a_boosted_score_comes_from_the_trees_alone(spark):
     features = "least(id / 100, 1) AS candidate_score", *(f"1D AS {name}" for name in FEATURES[1:])
     table = spark.range(200).selectExpr("int(id >= 100) AS label", *features)
-    scored = BoostedRanker.fit(table, max_iter=2).score(table).toPandas().sort_values("candidate_score")
-    assert (np.diff(scored.score[:101]) > 0).all()
+    assert BoostedRanker.fit(table, max_iter=2).score(table).toPandas().score.nunique() == 2
+
+
+def test_one_call_trains_the_optimal_ranker_on_an_exact_sample_of_outside_candidates(spark, tastes_dir):
+    labelled = run_sql(tastes_dir, ranking_sql.RANKER_TRAINING_FRAME).df()
+    positives, pool = labelled.label.sum(), (labelled.label == 0).sum()
+    scored = ranking.train_ranker_from_candidates(spark, tastes_dir).toPandas()
+    for ratio in (4, 1):
+        drawn = scored[scored.negatives_per_positive == ratio]
+        own = drawn.drop_duplicates(PAIR).merge(labelled, on=[*PAIR, "label", "candidate_score"])
+        assert len(own) == len(drawn) == positives + min(pool, ratio * positives) and own.label.sum() == positives
+        assert np.allclose(own.score, _with_optimal_scores(own)[0].score, atol=1e-4)
+
+
+@pytest.mark.parametrize("setting", [{"per_positive": 0.5}, {"model_type": "forest"}, {"max_iter": 0}])
+def test_that_call_refuses_bad_settings_before_it_reads_anything(setting):
+    with pytest.raises(ValueError):
+        fit_on_candidates(None, None, None, **setting)
 
 
 @pytest.mark.parametrize("model_type", MODEL_TYPES)

@@ -1,13 +1,15 @@
+import math
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from reelsift.cli import main
 from reelsift.operators.retrieval.popularity import PopularityModel
 from reelsift.plans.refresh import RatingStore
 from reelsift.plans.upserts import MovieCatalog, RatingLedger
-from reelsift.plans.views import EntityStats, NeighborLists
+from reelsift.plans.views import EntityStats, GenreAffinities, NeighborLists, PopularityScores, WeeklyCharts
 from reelsift.queries import refresh_sql
 from reelsift.queries.refresh import rating_stats_refresh
 from reelsift.schema import MissingModelError
@@ -76,6 +78,37 @@ def test_a_stopped_refresh_loses_nothing_and_a_rerun_counts_nothing_twice(spark,
     assert rows(read_ratings(spark, f"{tmp_path}/ratings"), *ledger.schema.names) == rows(ledger.read())
 
 
+def test_correcting_a_huge_rating_leaves_the_exact_means(spark, tmp_path):
+    ledger = RatingLedger(spark, f"{tmp_path}/ratings")
+    genres = frame(spark, "movie_id bigint, genre_list array<string>", (10, ["War"]))
+    views = [
+        (EntityStats(spark, f"{tmp_path}/stats"), "mean_rating", 4.0),
+        (PopularityScores(spark, f"{tmp_path}/scores"), "mean_rating", 4.0),
+        (GenreAffinities(spark, f"{tmp_path}/genres", genres), "affinity", 4.0),
+        (WeeklyCharts(spark, f"{tmp_path}/charts"), "score", pytest.approx(math.log(4) * 0.8)),
+    ]
+    for delivery_no, ratings in enumerate([(1e18, 3.0, 4.0), (1e300,), (5.0,)]):
+        ledger.merge(frame(spark, RAW_EVENTS, *((no, 1, 10, one, no) for no, one in enumerate(ratings))), delivery_no)
+        for view, *_ in views:
+            view.catch_up(ledger)
+    for view, column, expected in views:
+        assert rows(view.read().select("rating_count", column).distinct()) == [(3, expected)]
+
+
+def test_a_merge_reads_only_the_partitions_in_which_events_arrived(spark, tmp_path, tight_limits):
+    ledger, year = RatingLedger(spark, str(tmp_path), period_days=365, user_buckets=2), 365 * 86_400
+    ledger.merge(frame(spark, RAW_EVENTS, *((0, user, 10, 3.0, no * year) for user in range(8) for no in range(3))))
+    contents = {path: path.read_bytes() for path in tmp_path.rglob("part-*.parquet")}
+    assert len({path.parent for path in contents}) == 6
+    # All other files are damaged on purpose, so that reading any of them would fail.
+    for path, content in contents.items():
+        if not len(pq.read_table(path, filters=[("user_id", "=", 1), ("rated_at", "=", year)])):
+            path.write_bytes(bytes(len(content)))
+
+    RatingLedger(spark, str(tmp_path)).merge(frame(spark, RAW_EVENTS, (0, 1, 10, 5.0, year)), delivery_no=1)
+    assert rows(ledger.added_since(1), "rating", "previous_rating") == [(5.0, 3.0)]
+
+
 def test_a_resumed_refresh_still_reports_the_old_counts(spark, tastes_dir, tmp_path):
     with stop_before_publishing("view", after=1), pytest.raises(Stopped):
         rating_stats_refresh(spark, tastes_dir, str(tmp_path))
@@ -89,7 +122,7 @@ def test_deliveries_on_the_command_line_count_by_their_number_and_not_their_orde
     for number, events in (2, [(1, 1, 10, 5.0, 0)]), (1, [(1, 1, 10, 1.0, 0), (2, 1, 11, 3.0, 0)]):
         frame(spark, RAW_EVENTS, *events).write.parquet(f"{tmp_path}/{number}")
         paths = f"--ratings={tmp_path}/{number}", f"--movies={tmp_path}/movies", f"--output={tmp_path}/out"
-        main(["refresh", *paths, f"--delivery-no={number}"])
+        main(["refresh", *paths, f"--delivery-no={number}", "--compact"])
     store = RatingStore(spark, f"{tmp_path}/out")
     assert rows(store.stats.read(), "entity_id", "mean_rating") == [(1, 4.0), (10, 5.0), (11, 3.0)]
     assert rows(store.popularity.read(), "movie_id", "rating_count") == [(10, 1), (11, 1)]
