@@ -1,14 +1,14 @@
-import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelsift.operators.interactions import TrainingData
 from reelsift.queries.dataset import Dataset
 from reelsift.session import BLOCK_ENTRIES, BROADCAST_BYTES, build_session
 from tests.datasets import write_sample_with_odd_rows, write_taste_groups
-from tests.support import settings
+from tests.support import sample_tables, settings
 
 # Tests run many tiny jobs, so the JVM is set to warm up quickly rather than to reach top speed.
 QUICK_START = "-Xms4g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -28,15 +28,30 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     }
     session = build_session("reelsift-tests", options)
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        frames = type(session.range(0))
+        patch.setattr(frames, "write", property(_with_plan_check(frames.write.fget)))
+        patch.setattr(frames, "toArrow", _with_plan_check(frames.toArrow))
+        patch.setattr(frames, "collect", _with_plan_check(frames.collect))
+        yield session
     session.stop()
 
 
+def _with_plan_check(action: Callable[[DataFrame], object]) -> Callable[[DataFrame], object]:
+    """Every plan that any test writes or fetches must be free of cross joins and row-at-a-time UDFs."""
+
+    def checked(table: DataFrame) -> object:
+        plan = table._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+        return action(table)
+
+    return checked
+
+
 @pytest.fixture(scope="session")
 def sample_dir(tmp_path_factory) -> str:
     """The smallest sample tables, with odd rows added to each."""
-    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    return write_sample_with_odd_rows(source, tmp_path_factory.mktemp("sample"))
+    return write_sample_with_odd_rows(sample_tables("sf0.001"), tmp_path_factory.mktemp("sample"))
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -20,6 +21,12 @@ SCORED = "user_id bigint, movie_id bigint, score double"
 PAIRS = "user_id bigint, movie_id bigint"
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def frame(spark: SparkSession, schema: str, *values: tuple) -> DataFrame:
     return spark.createDataFrame(list(values), StructType.fromDDL(schema))
 

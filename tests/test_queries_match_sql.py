@@ -1,13 +1,14 @@
 """Every query whose result can be stated exactly, against that statement in DuckDB."""
 
-import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 
 from reelsift.queries import all_queries
+from reelsift.storage.scratch import materialize
 from tests.datasets import write_tables
 from tests.support import assert_same_rows, run_sql
 
@@ -31,7 +32,7 @@ def _compare(spark, folder: str, name: str):
     assert result.columns == [column[0] for column in expected.description]
     expected_rows = expected.fetchall()
     assert_same_rows(result.collect(), expected_rows)
-    return result, expected_rows
+    return expected_rows
 
 
 @pytest.fixture(scope="module")
@@ -45,10 +46,17 @@ def comparisons(request, spark, sample_dir) -> dict[str, Future]:
 
 @pytest.mark.parametrize("name", EXACT)
 def test_query_matches_its_sql(comparisons, name):
-    result, expected_rows = comparisons[name].result()
-    assert expected_rows
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert comparisons[name].result()
+
+
+def test_the_plan_check_sees_plans_that_are_only_stored(spark):
+    with pytest.raises(AssertionError, match="BroadcastNestedLoopJoin"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
+def test_every_query_without_sql_is_called_by_some_test():
+    tests = "".join(path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("test_*.py"))
+    assert [name for name in all_queries() if name not in EXACT and f"{name}(spark" not in tests] == []
 
 
 @pytest.mark.parametrize(
