@@ -39,8 +39,8 @@ class QualitySettings:
     passes: int = 3
     steps: int = 200
     batch_size: int = 32
-    learning_rate: float = 0.1
-    penalty: float = 0.05
+    learning_rate: float = 0.2
+    penalty: float = 0.01
     shard_entries: int = 2_000_000
     seed: int = SEED
 
@@ -129,12 +129,12 @@ def _with_features(examples: DataFrame, word_slots: int) -> DataFrame:
 
 
 def _train(examples: DataFrame, settings: QualitySettings) -> FactorizationMachine:
-    statistics = [F.col("values")[no] for no in range(STATISTICS)]
+    # Statistics are measured against those of the good documents, from which junk then lies far away.
+    statistics = [F.when(F.col("label") >= 0.5, F.col("values")[no]) for no in range(STATISTICS)]
     # Rounding hides the order in which the rows were added up.
-    moments = [F.array(*(F.round(moment(value), 6) for value in statistics)) for moment in (F.avg, F.stddev_pop)]
-    count, good, entries, means, deviations = examples.agg(
-        F.count("*"), F.sum("label"), F.sum(F.size("values")), *moments
-    ).first()
+    moments = [F.array(*(F.zeroifnull(F.round(of(value), 6)) for value in statistics)) for of in (F.avg, F.stddev_pop)]
+    sizes = F.count("*"), F.sum("label"), F.sum(F.size("values"))
+    count, good, entries, means, deviations = examples.agg(*sizes, *moments).first()
     table = np.zeros((feature_count(settings.word_slots), 1 + settings.rank), np.float32)
     if not count:
         return FactorizationMachine(0.0, table, np.zeros(STATISTICS), np.ones(STATISTICS))

@@ -17,8 +17,9 @@ _BYTE_CLASSES = (
     bytes(range(128, 256)),
 )
 _MEMBERSHIP = np.array([[byte in members for byte in range(256)] for members in _BYTE_CLASSES], np.float64)
+_PHRASE_WORDS = (2, 5)
 
-STATISTICS = len(_BYTE_CLASSES) + 9
+STATISTICS = len(_BYTE_CLASSES) + len(_PHRASE_WORDS) + 10
 METADATA_SLOTS = 1024
 
 
@@ -35,11 +36,12 @@ def document_features(text: bytes, metadata: Sequence[str], word_slots: int) ->
     words, counts = np.unique(hashes % word_slots, return_counts=True)
     facts = np.unique(np.array([zlib.crc32(fact.encode()) % METADATA_SLOTS for fact in metadata], np.int32))
     slots = [np.arange(STATISTICS), facts + STATISTICS, words + (STATISTICS + METADATA_SLOTS)]
-    values = [_statistics(text, counts), np.full(len(facts), 0.5), np.sqrt(counts / max(1, len(hashes)))]
+    statistics = _structure(text, counts) + _repetition(hashes)
+    values = [statistics, np.full(len(facts), 0.5), np.sqrt(counts / max(1, len(hashes)))]
     return np.concatenate(slots).astype(np.int32), np.concatenate(values, dtype=np.float32)
 
 
-def _statistics(text: bytes, word_counts: np.ndarray) -> list[float]:
+def _structure(text: bytes, word_counts: np.ndarray) -> list[float]:
     size, words = max(1, len(text)), max(1, int(word_counts.sum()))
     shares = np.bincount(np.frombuffer(text, np.uint8), minlength=256) / size
     lines = [line for line in map(bytes.strip, text.splitlines()) if line] or [b""]
@@ -55,3 +57,14 @@ def _statistics(text: bytes, word_counts: np.ndarray) -> list[float]:
         1 - len(set(lines)) / len(lines),
         sum(line.endswith((b".", b"?", b"!", b'"')) for line in lines) / len(lines),
     ]
+
+
+def _repetition(hashes: np.ndarray) -> list[float]:
+    """The share of words that repeat the one before, and the shares of phrases that have occurred already."""
+    repeats, phrases = [np.count_nonzero(hashes[1:] == hashes[:-1])], hashes
+    for words in range(2, max(_PHRASE_WORDS) + 1):
+        phrases = phrases[:-1] * np.uint32(31) + hashes[words - 1 :]
+        if words in _PHRASE_WORDS:
+            in_order = np.sort(phrases)
+            repeats.append(np.count_nonzero(in_order[1:] == in_order[:-1]))
+    return [count / max(1, len(hashes)) for count in repeats]

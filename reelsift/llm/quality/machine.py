@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from reelsift.functions.arrays import row_numbers
 from reelsift.llm.quality.features import STATISTICS
 
 Row = tuple[np.ndarray, np.ndarray]
@@ -47,7 +48,7 @@ class FactorizationMachine:
             slots, values, starts = self.inputs([rows[no] for no in batch])
             terms = table[slots] * values
             probabilities, sums = _forward(bias, terms, starts)
-            errors, owners = probabilities - labels[batch], np.repeat(np.arange(len(batch)), np.diff([*starts, len(slots)]))
+            errors, owners = probabilities - labels[batch], row_numbers(np.append(starts, len(slots)))
             # A weight's slope is its value, and a factor's is its value times the sum over the other features.
             slopes = sums[owners] - terms
             slopes[:, 0] = 1
