@@ -5,7 +5,6 @@ only its tail, which is shorter than a window, moves to meet others.
 """
 
 from collections.abc import Iterator
-from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.arrays import flat
-from reelsift.llm.batches import binary_column, bytes_and_offsets, text_slices
+from reelsift.llm.batches import binary_column, bytes_and_offsets
 from reelsift.llm.packing.placement import place_pieces
-from reelsift.llm.tokens.encoder import TextEncoder, TokenizerSpec
+from reelsift.llm.tokens.encoder import TokenizerSpec, share_encoder
 from reelsift.scaling.joins import join_lookup, join_wide
 from reelsift.schema import require_positive
 from reelsift.storage.files import read_bytes, require_path
@@ -96,13 +95,13 @@ def assemble_sequences(
 
 def _cut_at_windows(texts: DataFrame, spec: TokenizerSpec, window: int, end_id: int) -> DataFrame:
     """Whole windows and tails. ``window_no`` counts the whole ones within the task ``task_no``."""
-    shared = texts.sparkSession.sparkContext.broadcast(astuple(spec))
+    open_encoder = share_encoder(texts.sparkSession, spec)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, windows_so_far = TextEncoder(TokenizerSpec(*shared.value)), 0
+        windows_so_far = 0
         for batch in batches:
-            for part in (batch[rows] for rows in text_slices(batch["text"])):
-                ids, offsets = flat(encoder.encode(part["text"]))
+            for rows, lists in open_encoder().encode(batch["text"]):
+                part, (ids, offsets) = batch[rows], flat(lists)
                 ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False), np.diff(offsets) + 1
                 counts = -(-sizes // window)
                 owners = np.repeat(np.arange(len(part)), counts)

@@ -1,111 +1,132 @@
 """Encoding whole texts within a task, at the cost of their distinct words.
 
 Where no token can reach across the space that follows a word, a text's ids are those of its words in a row.
-Most words of a partition are repeats, so each is handed to the tokenizer once and looked up after that.
+Most words that a worker meets are repeats, so each is handed to the tokenizer once and looked up after that.
 """
 
 import json
 import os
-from dataclasses import dataclass
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import astuple, dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from reelsift.functions.arrays import flat
-from reelsift.llm.batches import binary_column, bytes_and_offsets
+from reelsift.llm.batches import binary_column, bytes_and_offsets, text_slices
 
 IDS = pa.list_(pa.int32())
 
-_SPACE = ord(" ")
-# A space, as byte-level vocabularies and as SentencePiece write it.
-_BYTE_LEVEL_SPACE, METASPACE = "Ġ", "▁"
+# A space as SentencePiece writes it, and a space and a line feed as byte-level vocabularies do.
+METASPACE = "▁"
+_BYTE_LEVEL_OPENERS = {" ": "Ġ", "\n": "Ċ"}
+_BYTE_LEVEL_STOPS = ".,"
 _BLANKS = [METASPACE, *(chr(code) for code in range(0x3001) if chr(code).isspace())]
-_WORDS_PER_LINE = 64
-_LINES_PER_CALL = 256
-_REMEMBERED_WORDS = 1 << 20
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_BYTES_AT_ONCE = 1 << 20
+_WORDS_PER_LINE = 256
+_LINES_PER_CALL = 64
+_REMEMBERED_WORDS = 400_000
 
 
 @dataclass(frozen=True)
 class TokenizerSpec:
     """A serialized tokenizer, and what is known about how it treats words.
 
-    ``space`` is the character with which a token that opens a word begins, or None if words cannot be
-    encoded apart. ``adds_space`` tells that the tokenizer puts a space before every text.
+    ``openers`` maps each blank character that begins a word to how tokens write it; without any, words
+    cannot be encoded apart. One of the ``stops`` begins a new token if it follows a letter. ``adds_space``
+    tells that the tokenizer puts a space before every text.
     """
 
     definition: str
-    space: str | None = None
+    openers: dict[str, str]
+    stops: str = ""
     adds_space: bool = False
 
     @classmethod
     def of_json(cls, definition: str) -> "TokenizerSpec":
         """From the content of a ``tokenizer.json``. Plain byte-level ones are encoded word by word."""
         parts = json.loads(definition)
-        splitter = parts["pre_tokenizer"] or {}
+        splitter, cuts = parts["pre_tokenizer"] or {}, {*_BYTE_LEVEL_OPENERS, *_BYTE_LEVEL_STOPS}
         wordwise = (
             parts["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and not any(" " in token["content"] or token["rstrip"] for token in parts["added_tokens"])
+            and all(cuts.isdisjoint(token["content"]) and not token["rstrip"] for token in parts["added_tokens"])
         )
-        return cls(definition, _BYTE_LEVEL_SPACE if wordwise else None)
+        return cls(definition, _BYTE_LEVEL_OPENERS if wordwise else {}, _BYTE_LEVEL_STOPS)
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives each whole text, without special tokens, cuts or padding."""
 
     def __init__(self, spec: TokenizerSpec, threads: int = 1):
-        self.spec, self.tokenizer = spec, load_tokenizer(spec.definition, threads)
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], IDS)
-        if spec.space:
-            vocabulary = self.tokenizer.get_vocab()
+        self.spec, self.tokenizer = spec, _load_tokenizer(spec.definition, threads)
+        self._places: dict[bytes, int] = {}
+        self._ids = pa.array([], IDS)
+        if spec.openers:
+            vocabulary, prefixes = self.tokenizer.get_vocab(), tuple(spec.openers.values())
             self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
-            self._opens_word[[no for token, no in vocabulary.items() if token.startswith(spec.space)]] = True
+            self._opens_word[[no for token, no in vocabulary.items() if token.startswith(prefixes)]] = True
             # Indexed by the last two bytes before a position.
             self._ends_blank = np.zeros((256, 256), bool)
             for *first, last in (blank.encode() for blank in _BLANKS):
                 self._ends_blank[first[-1] if first else slice(None), last] = True
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """A list of ids for each text, where null is empty."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
+        """Runs of the texts, of bounded size, with a list of ids for each text. Null is empty."""
         texts = texts.cast(pa.string()).fill_null("")
-        if not self.spec.space:
-            return self._tokenize(texts)
+        runs = list(text_slices(texts, _BYTES_AT_ONCE))
+        if not self.spec.openers:
+            yield from ((rows, self._tokenize(texts[rows])) for rows in runs)
+            return
+        split = [self._split(texts[rows]) for rows in runs]
+        numbered = pa.chunked_array([words for words, _ in split], pa.string()).dictionary_encode().combine_chunks()
+        distinct_ids, numbers = self._look_up(numbered.dictionary), numbered.indices
+        for rows, (words, first_words) in zip(runs, split):
+            ids, numbers = distinct_ids.take(numbers[: len(words)]), numbers[len(words) :]
+            yield rows, pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all the texts, and the offsets of the texts among them."""
         if self.spec.adds_space:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         data, offsets = bytes_and_offsets(texts)
         cuts = self._word_cuts(data, offsets)
-        ids, word_offsets = flat(self._look_up(binary_column(data, cuts, pa.string())))
-        return _lists(ids, word_offsets[np.searchsorted(cuts, offsets)])
+        return binary_column(data, cuts, pa.string()), np.searchsorted(cuts, offsets)
 
     def _word_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The edges of the texts, and every space that follows a visible character and ends no text."""
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        spaces = np.flatnonzero(data == _SPACE)
-        is_cut[spaces[~self._follows_blank(data, spaces) & ~is_cut[spaces + 1]]] = True
-        return np.flatnonzero(is_cut)
+        """The edges of the texts, each opener after a visible character that ends no text, and the stops."""
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[offsets] = True
+        openers, stops = _positions_of(self.spec.openers, data), _positions_of(self.spec.stops, data)
+        is_edge[openers[~self._follows_blank(data, openers) & ~is_edge[openers + 1]]] = True
+        is_edge[stops[_IS_LETTER[data[stops - 1]]]] = True
+        return np.flatnonzero(is_edge)
 
     def _follows_blank(self, data: np.ndarray, positions: np.ndarray) -> np.ndarray:
         return self._ends_blank[data.take(positions - 2, mode="clip"), data.take(positions - 1, mode="clip")]
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        # Words are numbered as they first appear, so the common ones come early and are never forgotten.
-        known = min(len(self._words), _REMEMBERED_WORDS)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words[:known], words]))
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids[:known], self._encode_words(self._words[known:])])
-        return self._ids.take(numbered.indices[known:])
+        """The ids of distinct words. The first that a worker meets are remembered, the common ones among them."""
+        keys, known = words.cast(pa.binary()).to_numpy(zero_copy_only=False), len(self._places)
+        places = np.fromiter(map(self._places.get, keys, repeat(-1)), np.int32, len(keys))
+        is_new = places < 0
+        places[is_new] = known + np.arange(is_new.sum())
+        self._ids = pa.concat_arrays([self._ids[:known], self._encode_words(words.filter(is_new))])
+        self._places.update(zip(keys[is_new], range(known, _REMEMBERED_WORDS)))
+        return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Plain words, of one space and visible text, go to the tokenizer many to a line; others alone."""
-        data, offsets = bytes_and_offsets(words)
-        one_space = pc.match_substring_regex(words, f"^ [^ {METASPACE}]+$").to_numpy(zero_copy_only=False)
-        plain = one_space & ~self._follows_blank(data, offsets[1:])
+        """Plain words, of one opener and visible text, go to the tokenizer many to a line; others alone."""
+        (data, offsets), openers = bytes_and_offsets(words), "".join(self.spec.openers)
+        opened_once = pc.match_substring_regex(words, f"^[{openers}][^{openers}{METASPACE}]+$")
+        plain = opened_once.to_numpy(zero_copy_only=False) & ~self._follows_blank(data, offsets[1:])
 
         data, offsets = bytes_and_offsets(words.filter(plain))
         lines = binary_column(data, np.append(offsets[:-1:_WORDS_PER_LINE], offsets[-1]), pa.string())
@@ -124,7 +145,20 @@ class TextEncoder:
         return pa.array((np.array(encoding.ids, np.int32) for encoding in chain.from_iterable(batches)), IDS)
 
 
-def load_tokenizer(definition: str, threads: int) -> Tokenizer:
+def share_encoder(spark: SparkSession, spec: TokenizerSpec, threads: int = 1) -> Callable[[], TextEncoder]:
+    """Broadcast the tokenizer. Within a task, the function that is returned gives its encoder."""
+    shared = spark.sparkContext.broadcast({"spec": astuple(spec)})
+
+    def encoder() -> TextEncoder:
+        # A worker keeps a broadcast value from task to task, and with it the words that it has learned.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(TokenizerSpec(*shared.value["spec"]), threads)
+        return shared.value["encoder"]
+
+    return encoder
+
+
+def _load_tokenizer(definition: str, threads: int) -> Tokenizer:
     """A tokenizer whose batches run on a pool of threads. A process sizes that pool once, at first use."""
     os.environ["TOKENIZERS_PARALLELISM"] = str(threads > 1).lower()
     os.environ["RAYON_NUM_THREADS"] = str(threads)
@@ -134,5 +168,9 @@ def load_tokenizer(definition: str, threads: int) -> Tokenizer:
     return tokenizer
 
 
+def _positions_of(characters: Iterable[str], data: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.logical_or.reduce([data == ord(character) for character in characters]))
+
+
 def _lists(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids, pa.int32()))

@@ -1,7 +1,6 @@
 """SentencePiece encoding and decoding as column functions. None of them shuffles."""
 
 from collections.abc import Iterator
-from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from reelsift.functions.arrays import flat
-from reelsift.llm.batches import bounded_slices, text_slices
-from reelsift.llm.tokens.encoder import TextEncoder, TokenizerSpec
+from reelsift.llm.batches import bounded_slices
+from reelsift.llm.tokens.encoder import TextEncoder, share_encoder
 from reelsift.llm.tokens.piece_model import CONTROL, UNKNOWN, PieceModel
 from reelsift.schema import require_positive
 from reelsift.storage.files import read_bytes, require_path
@@ -32,9 +31,9 @@ class PieceCodec:
         require_path(spark, model_path)
         content = read_bytes(spark, model_path)
         self.model = PieceModel.parse(content)
-        shared = spark.sparkContext.broadcast((astuple(self.model.spec()), content))
+        open_encoder, shared = share_encoder(spark, self.model.spec(), threads), spark.sparkContext.broadcast(content)
         special = self.model.ids_of(CONTROL), self.model.ids_of(UNKNOWN)[0]
-        self._open = lambda: _Backend(TokenizerSpec(*shared.value[0]), shared.value[1], *special, threads)
+        self._open = lambda: _Backend(open_encoder(), shared.value, *special, threads)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of each whole text, without marks for its start and end. Null gives null, empty none."""
@@ -43,7 +42,7 @@ class PieceCodec:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             backend = open_backend()
             for texts in batches:
-                yield from (backend.encode(texts[rows]) for rows in text_slices(texts))
+                yield from (ids for _, ids in backend.encode(texts))
 
         return F.arrow_udf(encode, "array<int>")(text)
 
@@ -74,12 +73,11 @@ class PieceCodec:
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             backend = open_backend()
             for batch in batches:
-                for part in (batch[rows] for rows in text_slices(batch["text"])):
-                    texts = part["text"]
-                    ids = backend.encode(texts)
+                for run, ids in backend.encode(batch["text"]):
+                    texts = batch["text"][run]
                     yield pa.record_batch(
                         {
-                            "id": part["id"],
+                            "id": batch["id"][run],
                             "ids": ids,
                             "n_tokens": ids.value_lengths().fill_null(0).cast(pa.int64()),
                             "parity": backend.has_parity(texts, ids),
@@ -95,13 +93,13 @@ class PieceCodec:
 class _Backend:
     """The codec within a task."""
 
-    def __init__(self, spec: TokenizerSpec, content: bytes, control_ids: list[int], unknown_id: int, threads: int):
-        self.encoder, self.original = TextEncoder(spec, threads), SentencePieceProcessor(model_proto=content)
+    def __init__(self, encoder: TextEncoder, content: bytes, control_ids: list[int], unknown_id: int, threads: int):
+        self.encoder, self.original = encoder, SentencePieceProcessor(model_proto=content)
         self.control_ids, self.unknown_id, self.threads = control_ids, unknown_id, threads
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        ids = self.encoder.encode(texts)
-        return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
+        for run, ids in self.encoder.encode(texts):
+            yield run, pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts[run].is_null())
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         tokenizer, texts = self.encoder.tokenizer, []

@@ -75,7 +75,7 @@ class PieceModel:
         spans_words = any(METASPACE in text.lstrip(METASPACE) for text in texts)
         keeps_spaces = METASPACE in texts and (self.adds_space or not self.trims_spaces)
         wordwise = keeps_spaces and not spans_words and not self.character_map
-        return TokenizerSpec(self.tokenizer().to_str(), METASPACE if wordwise else None, self.adds_space)
+        return TokenizerSpec(self.tokenizer().to_str(), {" ": METASPACE} if wordwise else {}, "", self.adds_space)
 
     def _names(self) -> list[str]:
         """The vocabulary. Pieces that no text may spell get a name with a space, which no marked text has."""

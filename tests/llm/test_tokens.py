@@ -27,8 +27,8 @@ def awkward_texts(fragments: list[str], count: int = 1500) -> list[str]:
 
 def encoded(spec: TokenizerSpec, texts: list[str]) -> list[list[int]]:
     """In several calls, so that later ones look up what earlier ones learned."""
-    own = TextEncoder(spec)
-    return [ids for no in range(0, len(texts), 100) for ids in own.encode(pa.array(texts)[no : no + 100]).to_pylist()]
+    own, batches = TextEncoder(spec), (pa.array(texts)[no : no + 100] for no in range(0, len(texts), 100))
+    return [ids for batch in batches for _, lists in own.encode(batch) for ids in lists.to_pylist()]
 
 
 def field(number: int, value: int | float | bytes) -> bytes:
@@ -60,6 +60,11 @@ def test_encoding_by_words_equals_encoding_whole_texts(name, monkeypatch):
     assert encoded(TokenizerSpec.of_json(definition), texts) == [encoding.ids for encoding in whole]
 
 
+def test_a_batch_without_any_word_gives_empty_lists():
+    spec = TokenizerSpec.of_json(Path(tokenizer_path(queries.BYTE_TOKENIZER)).read_text())
+    assert encoded(spec, ["", None]) == [[], []]
+
+
 def test_the_rebuilt_model_encodes_as_the_original_library_does():
     content, texts = Path(tokenizer_path(queries.PIECE_MODEL)).read_bytes(), awkward_texts(FRAGMENTS + SPECIAL_NAMES)
     texts += [f"x{character * count}y" for character in " -a" for count in range(70)]
