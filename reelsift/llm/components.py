@@ -30,9 +30,16 @@ class Forest:
             while not np.array_equal(higher := self.roots[self.roots], self.roots):
                 self.roots = higher
 
-    def branches(self) -> np.ndarray:
-        """The positions that are not their own root."""
-        return np.flatnonzero(self.roots != np.arange(len(self.roots)))
+    def lowest(self, nodes: np.ndarray) -> np.ndarray:
+        """Given the node at each position, the lowest node that each is connected with."""
+        lowest = nodes.copy()
+        np.minimum.at(lowest, self.roots, nodes)
+        return lowest[self.roots]
+
+    def edges(self, nodes: np.ndarray) -> pa.RecordBatch:
+        """A star around the lowest node of each tree. A retried task gives the same, in whatever order it linked."""
+        roots = self.lowest(nodes)
+        return pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -66,8 +73,7 @@ def _merge_parents(edges: DataFrame) -> ScratchTable:
             nodes, ends = np.unique(np.concatenate(as_numpy(*block.columns)), return_inverse=True)
             forest = Forest(len(nodes))
             forest.link(*np.split(ends, 2))
-            linked = forest.branches()
-            yield pa.record_batch({"node": nodes[linked], "root": nodes[forest.roots[linked]]})
+            yield forest.edges(nodes)
 
     by_node = edges.repartition("node").sortWithinPartitions("node")
     return ScratchTable(by_node.mapInArrow(contract, "node bigint, root bigint"))

@@ -113,8 +113,7 @@ def _join_tiles(
                 break
         left = left[np.bitwise_count(prints[left] ^ prints[left + step]) <= max_distance]
         forest.link(left, left + step)
-    linked = forest.branches()
-    return pa.record_batch({"node": nodes[linked], "root": nodes[forest.roots[linked]]})
+    return forest.edges(nodes)
 
 
 def _all_within(left: np.ndarray, right: np.ndarray, limit: int) -> np.ndarray:

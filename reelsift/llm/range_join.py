@@ -207,5 +207,5 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
         forest.link(a, b)
-    found = pa.table({"point": points, "links": links, "node": nodes, "root": nodes[forest.roots]})
+    found = pa.table({"point": points, "links": links, "node": nodes, "root": forest.lowest(nodes)})
     return found.filter(links > 0)
