@@ -5,7 +5,8 @@ dives to nothing where it ends. Menus, link lists and small print never surge.
 """
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -14,47 +15,59 @@ from pyspark.sql import functions as F
 from reelsift.llm.html.lines import UNMARKED, Line, page_lines
 from reelsift.schema import require_positive
 
-WINDOW_LINES = 3
-SURGE_CHARACTERS = 86
 
+class Distribution(NamedTuple):
+    """Text is summed over ``window`` lines. A surge needs ``surge`` characters, or the page's peak if that is less.
 
-def main_text(html: Column | str, window: int = WINDOW_LINES, surge: int = SURGE_CHARACTERS) -> Column:
+    The article reaches from the first to the last surge that comes to ``peak_share`` of the peak.
+    """
+
+    window: int = 3
+    surge: int = 86
+    peak_share: float = 0.25
+
+
+def main_text(html: Column | str, distribution: Distribution = Distribution()) -> Column:
     """The article of each whole page: its blocks in page order, joined by two line feeds.
 
-    Text is kept from where ``window`` lines hold ``surge`` characters, or as many as they hold anywhere on a
-    page with less, up to where they hold none. The result is never null: a page that is null, empty or all
-    furniture gives an empty text. Broken markup is read leniently, in time linear in the page's length.
-    Each row is handled alone, so repeated rows, other columns and empty tables need no care.
+    The result is never null: a page that is null, empty or all furniture gives an empty text. Broken markup
+    is read leniently, in time linear in the page's length. Each row is handled alone, so repeated rows, other
+    columns and empty tables need no care.
     """
-    require_positive(window=window, surge=surge)
+    require_positive(window=distribution.window, surge=distribution.surge)
 
     def extract(pages: pa.Array) -> pa.Array:
-        return pa.array([main_text_of(page.as_py() or "", window, surge) for page in pages], pa.string())
+        return pa.array([main_text_of(page.as_py() or "", distribution) for page in pages], pa.string())
 
     return F.arrow_udf(extract, "string")(html)
 
 
-def main_text_of(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARACTERS) -> str:
-    lines = list(_spaced(page_lines(html), window))
-    stretches = dense_stretches([weight for _, weight in lines], window, surge)
+def main_text_of(html: str, distribution: Distribution = Distribution()) -> str:
+    lines = list(_spaced(page_lines(html), distribution.window))
+    stretches = dense_stretches([weight for _, weight in lines], distribution)
     return "\n\n".join(text for stretch in stretches for text, _ in lines[stretch] if text)
 
 
-def dense_stretches(weights: list[int], window: int, surge: int) -> Iterator[slice]:
-    """The lines from each surge to the dive that follows it."""
+def dense_stretches(weights: list[int], distribution: Distribution) -> list[slice]:
+    """The lines from each surge of the article to the dive that follows it."""
+    rises = list(_rises(weights, distribution.window))
+    if not rises:
+        return []
+    peak = max(height for _, height in rises)
+    surges = [(lines, height) for lines, height in rises if height >= min(distribution.surge, peak)]
+    high = [no for no, (_, height) in enumerate(surges) if height >= min(distribution.peak_share, 1) * peak]
+    return [lines for lines, _ in surges[high[0] : high[-1] + 1]]
+
+
+def _rises(weights: list[int], window: int) -> Iterator[tuple[slice, int]]:
+    """The lines between each two dives, and the most text that a window holds there."""
     totals = list(accumulate([*weights, *[0] * window], initial=0))
     blocks = [after - before for before, after in zip(totals, totals[window:])]
-    threshold = max(1, min(surge, max(blocks)))
-    foot, surged = None, False
-    for no, block in enumerate(blocks):
-        if not block:
-            if surged:
-                yield slice(foot, no)
-            foot, surged = None, False
-        else:
+    for has_text, run in groupby(range(len(blocks)), lambda no: blocks[no] > 0):
+        if has_text:
             # A surge counts from its foot, where a title and a byline lead up to it.
-            foot = no if foot is None and weights[no] else foot
-            surged |= block >= threshold
+            lines = [no for no in run if weights[no]]
+            yield slice(lines[0], lines[-1] + 1), max(blocks[no] for no in lines)
 
 
 def _spaced(lines: list[Line], window: int) -> Iterator[tuple[str, int]]:

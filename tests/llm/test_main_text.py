@@ -5,7 +5,7 @@ from html import unescape
 import pytest
 
 from reelsift.llm import queries
-from reelsift.llm.html.main_text import dense_stretches, main_text_of
+from reelsift.llm.html.main_text import Distribution, dense_stretches, main_text_of
 from tests.llm.support import PAGES, prose, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -14,13 +14,22 @@ LINKS = " | ".join(f'<a href="/{no}">Section number {no}</a>' for no in range(9)
 
 
 def test_text_is_kept_from_each_surge_to_its_dive():
-    weights = [9, 0, 0, 0, 20, 200, 0, 5, 0, 0, 0, 30, 0, 0, 0, 50, 50]
-    assert [weights[stretch] for stretch in dense_stretches(weights, 3, 86)] == [[20, 200, 0, 5], [50, 50]]
+    rises = [9], [90], [20, 600, 0, 5], [30], [50, 50], [200], [100]
+    weights = [weight for rise in rises for weight in (*rise, 0, 0, 0)]
+    kept = [weights[stretch] for stretch in dense_stretches(weights, Distribution())]
+    assert kept == [[20, 600, 0, 5], [50, 50], [200]]
+
+
+def test_the_sample_pages_come_out_nearly_the_same_when_all_their_parts_are_plain_divs():
+    pages = [row["html"] for row in table_rows("pages", "sf0.01")]
+    plain = (re.sub("<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", page) for page in pages)
+    assert sum(main_text_of(one) == main_text_of(other) for one, other in zip(pages, plain)) >= 0.9 * len(pages)
 
 
 def test_a_page_without_telling_markup_is_parted_by_density_alone():
     page = f"""<div><div>Some Site</div><div>{LINKS}</div></div>
-        <div><div><h1>Title</h1><p>{FIRST}</p><ul><li>Short<li>list</ul><div>{SECOND}</div><div>The end.</div></div></div>
+        <div><div><h1>Title</h1><p>{FIRST}</p><ul><li>Short<li>list</ul>
+        <div>{SECOND}</div><div>The end.</div></div></div>
         <div><div>{LINKS}</div><div>All rights reserved.</div></div>"""
     assert main_text_of(page).split("\n\n") == ["Title", FIRST, "Short", "list", SECOND, "The end."]
 
@@ -28,8 +37,9 @@ def test_a_page_without_telling_markup_is_parted_by_density_alone():
 @pytest.mark.parametrize("wrapper", ["article", "main", "div"])
 def test_furniture_goes_however_long_it_is(wrapper):
     page = f"""<body class="has-sidebar"><header>{ASIDE}</header><div id="cookieNotice">{ASIDE}</div><nav>{LINKS}</nav>
-        <{wrapper} class="post tag-social"><h1 id="related-work">Title</h1><p>{FIRST}<p class="ad">{ASIDE}<p>{SECOND}</p>
-        <div class="advert">{ASIDE}</div><p>Fin.</p><form><label>{ASIDE}</label></form><p hidden>{ASIDE}</p></{wrapper}>
+        <{wrapper} class="post tag-social"><h1 id="related-work">Title</h1>
+        <p>{FIRST}<p class="ad">{ASIDE}<p>{SECOND}</p><div class="advert">{ASIDE}</div><p>Fin.</p>
+        <form><label>{ASIDE}</label></form><p hidden>{ASIDE}</p></{wrapper}>
         <section id="comments"><article><p>{ASIDE}</p></article></section><aside>{ASIDE}</aside><footer>{ASIDE}"""
     assert main_text_of(page).split("\n\n") == ["Title", FIRST, SECOND, "Fin."]
 
