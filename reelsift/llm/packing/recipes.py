@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from reelsift.functions.arrays import ranges
 from reelsift.functions.hashing import seeded_generator
 from reelsift.schema import SEED
 
@@ -44,7 +45,7 @@ def exact_combinations(histogram: np.ndarray, depth: int) -> np.ndarray:
         # The next length must fit, and leave no more than the shorter ones after it can fill.
         first = np.searchsorted(lengths, room / places)
         counts = np.maximum(np.searchsorted(lengths, np.minimum(room, longest), "right") - first, 0)
-        longest = lengths[np.repeat(first + counts - np.cumsum(counts), counts) + np.arange(counts.sum())]
+        longest = lengths[ranges(first, counts)]
         chosen = np.column_stack([np.repeat(chosen, counts, axis=0), longest])
     return chosen
 

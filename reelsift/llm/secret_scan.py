@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelsift.llm.secret_rules import DEFAULT_RULES, SecretRule
 from reelsift.scaling.joins import join_lookup, join_wide
@@ -36,7 +37,7 @@ class BlobLedger:
 
     def entries(self) -> DataFrame:
         if not exists(self.spark, self.path):
-            return self.spark.range(1).select(F.inline(F.lit(None).cast(f"array<struct<{_ENTRY}>>"))).limit(0)
+            return self.spark.range(0).limit(0).to(StructType.fromDDL(_ENTRY))
         return self.spark.read.schema(_ENTRY).parquet(self.path)
 
     def update(self, texts: DataFrame, path_columns: Sequence[str], text_column: str) -> DataFrame:

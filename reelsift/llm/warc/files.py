@@ -1,7 +1,7 @@
 """``.warc.gz`` files, written and read through Spark's own text source.
 
 That gives them every file system that Spark reaches, task commits that survive a lost executor, and reads
-that stream: a task holds one batch of records, however large the archive is.
+that stream: a task holds one batch of records, however large a compressed archive is.
 """
 
 import gzip
@@ -67,7 +67,7 @@ def write_archives(captures: DataFrame, folder: str, date: str, compression_leve
 
 
 def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
-    """The response and revisit records of a ``.warc.gz`` file, or of all such files under a folder.
+    """The response and revisit records of a ``.warc.gz`` or ``.warc`` file, or of all such files under a folder.
 
     Columns: ``archive``, ``record_id``, ``record_type``, ``page_id``, ``url``, ``date``, ``payload_digest``
     (bare base32 SHA-1), ``http_head``, and for responses ``payload_bytes`` and ``payload``. A damaged
@@ -89,9 +89,12 @@ def read_archives(spark: SparkSession, path: str, with_payloads: bool = True) ->
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
-    # A compressed file is never split, so its chunks reach one task in order.
-    text = spark.read.text(path, lineSep=_SEPARATOR.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    chunks = text.selectExpr("_metadata.file_path AS archive", "binary(value) AS chunk")
+    def read(pattern: str, **cut: str | bool) -> DataFrame:
+        text = spark.read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True, **cut)
+        return text.selectExpr("_metadata.file_path AS archive", "binary(value) AS chunk")
+
+    # A compressed file is never split, so its chunks reach one task in order. Any other must be read whole.
+    chunks = read("*.warc.gz", lineSep=_SEPARATOR.decode()).union(read("*.warc", wholetext=True))
     return chunks.mapInArrow(parse, from_arrow_schema(_RECORD))
 
 

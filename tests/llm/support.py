@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support import sample_tables
+
 DOCUMENTS = "doc_id bigint, text string"
 PAGES = "page_id bigint, url string, html string"
 EMBEDDINGS = "vec_id bigint, embedding array<double>, label int"
@@ -47,7 +49,7 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
 
 
 def tables_dir(scale: str = "sf0.001") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    return sample_tables(scale)
 
 
 def table_rows(name: str, scale: str = "sf0.001") -> list[dict]:

@@ -39,7 +39,8 @@ def test_the_query_predicts_held_out_labels(spark):
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and labels.get(row.doc_id) == label]) >= 0.9
+        held_out = [row for row in scored if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in held_out]) >= 0.9
 
 
 def test_held_out_labels_and_the_storage_of_rows_change_no_score(spark):
@@ -53,8 +54,8 @@ def test_shards_learn_an_interaction_of_a_word_with_metadata_that_no_linear_mode
     values = [(no, ("left", "side")[no % 2], ("news", "code")[no // 2 % 2]) for no in range(400)]
     documents = frame(spark, f"{DOCUMENTS}, kind string", *values)
     wanted = [(no + no // 2) % 2 for no in range(400)]
-    settings = replace(SMALL, max_examples=300, shard_entries=2000)
-    classifier = QualityClassifier.fit(documents, frame(spark, LABELS, *enumerate(wanted)), metadata_columns=["kind"], settings=settings)
+    labels, settings = frame(spark, LABELS, *enumerate(wanted)), replace(SMALL, max_examples=300, shard_entries=2000)
+    classifier = QualityClassifier.fit(documents, labels, metadata_columns=["kind"], settings=settings)
     assert scores(classifier, documents) == pytest.approx(wanted, abs=0.2)
 
 
@@ -63,8 +64,8 @@ def test_odd_rows_are_learned_from_and_scored(spark):
     values = [(no, prose(no, 50) if no % 3 else prose(no, 50).replace(" ", "$$$ "), no) for no in range(60)]
     values += [(60, None, None), (61, "", None), (62, prose(0, 100_000), -1), (None, prose(1, 50), 1), values[1]]
     documents = with_clashing_columns(frame(spark, f"{DOCUMENTS}, n_chars int", *values))
-    marks = [*((no, int(no % 3 > 0)) for no in range(61)), (1, 1), (61, None), (None, 0), (999, 0)]
-    classifier = QualityClassifier.fit(documents, frame(spark, LABELS, *marks), metadata_columns=["n_chars"], settings=SMALL)
+    labels = frame(spark, LABELS, *((no, int(no % 3 > 0)) for no in range(61)), (1, 1), (61, None), (None, 0), (999, 0))
+    classifier = QualityClassifier.fit(documents, labels, metadata_columns=["n_chars"], settings=SMALL)
     kept = classifier.keep(documents, 0.3)
     assert kept.dtypes == documents.dtypes
     assert [no for (no,) in rows(kept, "doc_id")] == [1, *(no for no in range(60) if no % 3), 62, None]

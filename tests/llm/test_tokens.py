@@ -73,7 +73,9 @@ def test_the_rebuilt_model_encodes_as_the_original_library_does():
 
 @pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
 @pytest.mark.parametrize("byte_fallback", [False, True])
-@pytest.mark.parametrize("rule, adds_space, trims", [("nmt_nfkc", 1, 1), ("", 1, 1), ("", 1, 0), ("", 0, 0), ("", 0, 1)])
+@pytest.mark.parametrize(
+    "rule, adds_space, trims", [("nmt_nfkc", 1, 1), ("", 1, 1), ("", 1, 0), ("", 0, 0), ("", 0, 1)]
+)
 def test_scores_normalizers_and_byte_fallback_are_rebuilt(algorithm, byte_fallback, rule, adds_space, trims):
     character_map = SentencePieceNormalizer(rule_name=rule).serialized_normalizer_spec() if rule else b""
     content = made_up_model(algorithm, byte_fallback, character_map + field(3, adds_space) + field(4, trims))
@@ -81,7 +83,9 @@ def test_scores_normalizers_and_byte_fallback_are_rebuilt(algorithm, byte_fallba
     assert encoded(PieceModel.parse(content).spec(), texts) == SentencePieceProcessor(model_proto=content).encode(texts)
 
 
-@pytest.mark.parametrize("content", [b"", b"plain text", made_up_model(UNIGRAM, False, b"")[:-12], made_up_model(3, False, b"")], ids=len)
+@pytest.mark.parametrize(
+    "content", [b"", b"plain text", made_up_model(UNIGRAM, False, b"")[:-12], made_up_model(3, False, b"")], ids=len
+)
 def test_a_file_that_is_no_supported_model_is_refused(content):
     with pytest.raises(InvalidDataError):
         PieceModel.parse(content)

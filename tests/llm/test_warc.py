@@ -52,10 +52,11 @@ def test_the_query_keeps_each_payload_at_its_largest_page_id(spark, tmp_path, an
     with_clashing_columns(frame(spark, PAGES, *pages)).write.parquet(f"{tmp_path}/pages.parquet")
     payloads = {page_id: (html or "").encode() for page_id, _, html in sorted(pages)}
     last = {payload: page_id for page_id, payload in payloads.items()}
-    assert rows(queries.archived_pages(spark, str(tmp_path))) == [
-        (page_id, len(payload), digest(payload), *(("response", None) if last[payload] == page_id else ("revisit", last[payload])))
-        for page_id, payload in payloads.items()
-    ]
+    expected = []
+    for page_id, payload in payloads.items():
+        role = ("response", None) if last[payload] == page_id else ("revisit", last[payload])
+        expected.append((page_id, len(payload), digest(payload), *role))
+    assert rows(queries.archived_pages(spark, str(tmp_path))) == expected
 
 
 def test_archives_hold_one_valid_record_in_each_gzip_member(spark, tmp_path):
@@ -88,10 +89,11 @@ def test_archives_of_other_crawlers_are_merged_under_fresh_headers(spark, tmp_pa
     second = foreign_record("response", "b", b"one") + foreign_record("revisit", "c", b"one", b"")
     (tmp_path / "in").mkdir()
     (tmp_path / "in/1.warc.gz").write_bytes(gzip.compress(first + foreign_record("response", "d", b"two")))
-    (tmp_path / "in/2.warc.gz").write_bytes(gzip.compress(second))
+    (tmp_path / "in/2.warc").write_bytes(second)
     rewrite_archives(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     records = resolve_revisits(read_archives(spark, str(tmp_path / "out"))).orderBy("url").collect()
-    assert [(record.http_head[-1:], record.payload) for record in records] == [(b"a", b"one"), (b"b", b"one"), (b"c", b"one"), (b"d", b"two")]
+    assert [record.payload for record in records] == [b"one", b"one", b"one", b"two"]
+    assert [record.http_head[-1:] for record in records] == [b"a", b"b", b"c", b"d"]
     assert sorted(record.record_type for record in records) == ["response"] * 2 + ["revisit"] * 2
     assert all(record.date.startswith("2020") and "urn:uuid" in record.record_id for record in records)
 
