@@ -4,6 +4,8 @@ Each stage takes a session, the documents that its predecessor kept and the fold
 return the columns that they were given, whatever these are called, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from reelsift.llm import queries
 from reelsift.llm.packing.documents import assemble_sequences, pack_documents
 from reelsift.llm.secret_scan import REDACTED, redact_secrets
 from reelsift.llm.simhash import drop_near_duplicates
+from reelsift.session import build_session
 from reelsift.storage.scratch import frees_scratch
 
 
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = frees_scratch(stage)(spark, docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
