@@ -4,14 +4,15 @@ Texts are tokenized once. A document's whole windows are sequences as they stand
 only its tail, which is shorter than a window, moves to meet others.
 """
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.arrays import flat
+from reelsift.functions.arrays import flat, ranges
 from reelsift.llm.batches import binary_column, bytes_and_offsets
 from reelsift.llm.packing.placement import place_pieces
 from reelsift.llm.tokens.encoder import TokenizerSpec, share_encoder
@@ -20,8 +21,6 @@ from reelsift.schema import require_positive
 from reelsift.storage.files import read_bytes, require_path
 from reelsift.storage.scratch import materialize
 
-_ID_BYTES = 4
-
 
 def pack_documents(
     documents: DataFrame,
@@ -36,8 +35,9 @@ def pack_documents(
     """A row per piece: its id, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset``.
 
     A document is the ids that the ``tokenizer.json`` gives its whole text, and then ``end_id``. Each id lies
-    in exactly one piece, whose ``ids`` are little-endian 32-bit numbers. Sequences are numbered from 0 and
-    filled from offset 0 without gaps, to at most ``window``.
+    in exactly one piece, whose ``ids`` are little-endian numbers of 16 bits, or of 32 if the vocabulary needs
+    them. Sequences are numbered from 0 and filled from offset 0 without gaps, to at most ``window``. A last
+    column, ``is_whole``, marks the pieces that fill one alone.
 
     Tails are combined up to ``depth`` at a time by least squares, and the rest greedily. A tail is cut once
     more only where its sequence would otherwise waste more than the share ``max_padding``, so only the last
@@ -52,16 +52,28 @@ def pack_documents(
     require_path(spark, tokenizer_path)
     spec = TokenizerSpec.of_json(read_bytes(spark, tokenizer_path).decode())
     texts = documents.select(id_column, text_column).toDF("id", "text")
-    pieces = materialize(_cut_at_windows(texts, spec, window, end_id), "zstd")
+    pieces = materialize(_cut_at_windows(texts, spec, window, end_id))
 
-    whole, sequences = _number_whole_windows(pieces.where(F.col("length") == window))
-    tails = pieces.where(F.col("length") < window)
+    whole, sequences = _number_whole_windows(pieces.where("is_whole").withColumnRenamed("whole_ids", "ids"))
+    tails = pieces.where("NOT is_whole").withColumnRenamed("tail_ids", "ids")
     places = place_pieces(tails.select("length", "id", "piece_id"), window, depth, int(max_padding * window))
     tails = _cut_at_sequence_ends(join_wide(tails, places.select("piece_id", "position"), "piece_id"), window)
 
     columns = [F.col("id").alias(id_column), "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     tails = tails.withColumn("sequence_id", F.col("sequence_id") + sequences)
-    return whole.select(columns).union(tails.select(columns))
+    # As a literal, the mark lets a filter on it drop one side of the union unread.
+    return whole.select(*columns, F.lit(True).alias("is_whole")).union(tails.select(*columns, F.lit(False)))
+
+
+def ids_checksum() -> Column:
+    """For pieces: the CRC-32 of their ids as little-endian 32-bit numbers, however these are stored."""
+
+    def checksums(ids: pa.Array, lengths: pa.Array) -> pa.Array:
+        ends = np.cumsum(lengths.to_numpy()).tolist()
+        wide = _widened(ids, ends[-1])
+        return pa.array([zlib.crc32(wide[start:end]) for start, end in zip([0, *ends], ends)], pa.int64())
+
+    return F.arrow_udf(checksums, "bigint")("ids", "length")
 
 
 def assemble_sequences(
@@ -73,39 +85,47 @@ def assemble_sequences(
     padding out, and the offsets of ``pieces`` tell an attention mask where documents part.
     """
     part = F.struct("offset", "length", id_column, "start", "ids")
-    alone = pieces.where(F.col("length") == window).select("sequence_id", F.array(part).alias("parts"))
-    shared = pieces.where(F.col("length") < window).repartition("sequence_id").groupBy("sequence_id")
+    alone = pieces.where("is_whole").select("sequence_id", F.array(part).alias("parts"))
+    shared = pieces.where("NOT is_whole").repartition("sequence_id").groupBy("sequence_id")
     sequences = alone.union(shared.agg(F.sort_array(F.collect_list(part))))
 
-    def padded(parts: pa.Array) -> pa.Array:
-        data, edges = bytes_and_offsets(parts.flatten())
-        lengths = np.diff(edges[parts.offsets.to_numpy() - parts.offsets[0].as_py()]) // _ID_BYTES
+    def padded(parts: pa.Array, n_tokens: pa.Array) -> pa.Array:
+        lengths = n_tokens.to_numpy()
         padding = np.where(lengths & (lengths - 1), window - lengths, 0)
-        ids = np.insert(data.view("<i4"), np.repeat(np.cumsum(lengths), padding), pad_id)
+        ids = np.insert(_widened(parts.flatten(), lengths.sum()), np.repeat(np.cumsum(lengths), padding), pad_id)
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(lengths + padding)]), pa.int32()), ids)
 
     last = F.element_at("parts", -1)
-    return sequences.select(
+    return sequences.withColumn("n_tokens", last["offset"] + last["length"]).select(
         "sequence_id",
-        F.arrow_udf(padded, "array<int>")("parts.ids").alias("input_ids"),
-        (last["offset"] + last["length"]).alias("n_tokens"),
+        F.arrow_udf(padded, "array<int>")("parts.ids", "n_tokens").alias("input_ids"),
+        "n_tokens",
         F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
     )
 
 
+def _widened(ids: pa.Array, count: int) -> np.ndarray:
+    """The ``count`` ids of some pieces, in a row and in 32 bits."""
+    data, _ = bytes_and_offsets(ids)
+    return data.view(f"<u{len(data) // count}").astype("<i4")
+
+
 def _cut_at_windows(texts: DataFrame, spec: TokenizerSpec, window: int, end_id: int) -> DataFrame:
-    """Whole windows and tails. ``window_no`` counts the whole ones within the task ``task_no``."""
+    """Whole windows and tails. ``window_no`` counts the whole ones within the task ``task_no``.
+
+    The two kinds keep their ids in different columns, so that reading one kind never decodes the other's.
+    """
     open_encoder = share_encoder(texts.sparkSession, spec)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows_so_far = 0
+        encoder, windows_so_far = open_encoder(), 0
+        id_type = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
         for batch in batches:
-            for rows, lists in open_encoder().encode(batch["text"]):
+            for rows, lists in encoder.encode(batch["text"]):
                 part, (ids, offsets) = batch[rows], flat(lists)
-                ids, sizes = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False), np.diff(offsets) + 1
+                ids, sizes = np.insert(ids.astype(id_type), offsets[1:], end_id), np.diff(offsets) + 1
                 counts = -(-sizes // window)
-                owners = np.repeat(np.arange(len(part)), counts)
-                starts = (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]) * window
+                owners, starts = np.repeat(np.arange(len(part)), counts), ranges(0, counts) * window
                 lengths = np.minimum(sizes[owners] - starts, window)
                 windows = windows_so_far + np.cumsum(lengths == window)
                 windows_so_far = windows[-1]
@@ -116,14 +136,21 @@ def _cut_at_windows(texts: DataFrame, spec: TokenizerSpec, window: int, end_id:
                         "length": lengths,
                         "doc_tokens": sizes[owners],
                         "window_no": windows - 1,
-                        "ids": binary_column(ids, np.append(0, np.cumsum(lengths)) * _ID_BYTES),
+                        "ids": binary_column(ids, np.append(0, np.cumsum(lengths)) * ids.itemsize),
                     }
                 )
 
     key = texts.schema["id"].dataType.simpleString()
     schema = f"id {key}, start bigint, length bigint, doc_tokens bigint, window_no bigint, ids binary"
-    marks = {"task_no": F.spark_partition_id(), "piece_id": F.monotonically_increasing_id()}
-    return texts.mapInArrow(cut, schema).withColumns(marks)
+    is_whole = F.col("length") == window
+    marks = {
+        "task_no": F.spark_partition_id(),
+        "piece_id": F.monotonically_increasing_id(),
+        "is_whole": is_whole,
+        "whole_ids": F.when(is_whole, F.col("ids")),
+        "tail_ids": F.when(~is_whole, F.col("ids")),
+    }
+    return texts.mapInArrow(cut, schema).withColumns(marks).drop("ids")
 
 
 def _number_whole_windows(whole: DataFrame) -> tuple[DataFrame, int]:
@@ -137,7 +164,7 @@ def _number_whole_windows(whole: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _cut_at_sequence_ends(tails: DataFrame, window: int) -> DataFrame:
-    room = window - F.col("position") % window
+    room, id_bytes = window - F.col("position") % window, "(octet_length(ids) DIV length)"
     parts = F.array(
         F.struct(F.lit(0).alias("skip"), F.least("length", room).alias("size")),
         F.struct(room.alias("skip"), (F.col("length") - room).alias("size")),
@@ -145,7 +172,7 @@ def _cut_at_sequence_ends(tails: DataFrame, window: int) -> DataFrame:
     places = {
         "start": F.expr("start + skip"),
         "length": F.col("size"),
-        "ids": F.expr(f"substring(ids, int(skip * {_ID_BYTES} + 1), int(size * {_ID_BYTES}))"),
+        "ids": F.expr(f"substring(ids, int(skip * {id_bytes} + 1), int(size * {id_bytes}))"),
         "sequence_id": F.expr(f"(position + skip) DIV {window}"),
         "offset": F.expr(f"(position + skip) % {window}"),
     }

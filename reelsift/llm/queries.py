@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelsift.llm.html.main_text import main_text
 from reelsift.llm.one_bit_search import OneBitIndex
-from reelsift.llm.packing.documents import pack_documents
+from reelsift.llm.packing.documents import ids_checksum, pack_documents
 from reelsift.llm.quality.classifier import QualityClassifier
 from reelsift.llm.range_join import near_duplicate_vectors
 from reelsift.llm.secret_rules import BASE_RULES
@@ -65,7 +65,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
     documents = _read_spread(spark, data_dir, "documents", "doc_id")
     pieces = pack_documents(documents, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return pieces.withColumn("ids", ids_checksum()).withColumnRenamed("ids", "ids_crc32").drop("is_whole")
 
 
 def secret_findings(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:

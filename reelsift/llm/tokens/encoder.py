@@ -69,9 +69,10 @@ class TextEncoder:
         self.spec, self.tokenizer = spec, _load_tokenizer(spec.definition, threads)
         self._places: dict[bytes, int] = {}
         self._ids = pa.array([], IDS)
+        vocabulary, prefixes = self.tokenizer.get_vocab(), tuple(spec.openers.values())
+        self.largest_id = max(vocabulary.values())
         if spec.openers:
-            vocabulary, prefixes = self.tokenizer.get_vocab(), tuple(spec.openers.values())
-            self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._opens_word = np.zeros(self.largest_id + 1, bool)
             self._opens_word[[no for token, no in vocabulary.items() if token.startswith(prefixes)]] = True
             # Indexed by the last two bytes before a position.
             self._ends_blank = np.zeros((256, 256), bool)

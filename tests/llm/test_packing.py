@@ -92,7 +92,13 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark, ids_of):
         assert sorted(found[doc_id]) == sorted([*enumerate(ids_of(text))] * documents.count((doc_id, text)))
 
 
+def test_an_id_beyond_16_bits_is_kept(spark, ids_of):
+    pieces = pack_documents(frame(spark, DOCUMENTS, (1, "a b c")), tokenizer_path(queries.BYTE_TOKENIZER), 8, 70_000)
+    assert assemble_sequences(pieces, 8).first().input_ids == [*ids_of("a b c")[:-1], 70_000]
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
-    schema = "doc_id int, start int, length int, ids binary, sequence_id int, offset int"
-    pieces = frame(spark, schema, *((n, 0, n, np.full(n, 7, "<u4").tobytes(), n, 0) for n in (3, 4, 8)))
-    assert rows(assemble_sequences(pieces, 8), "n_tokens", "input_ids") == [(3, [7] * 3 + [0] * 5), (4, [7] * 4), (8, [7] * 8)]
+    schema = "doc_id int, start int, length int, ids binary, sequence_id int, offset int, is_whole boolean"
+    pieces = frame(spark, schema, *((n, 0, n, np.full(n, 7, "<u4").tobytes(), n, 0, n == 8) for n in (3, 4, 8)))
+    sequences = rows(assemble_sequences(pieces, 8), "n_tokens", "input_ids")
+    assert sequences == [(3, [7] * 3 + [0] * 5), (4, [7] * 4), (8, [7] * 8)]
