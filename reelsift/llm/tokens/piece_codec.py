@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding as column functions. None of them shuffles."""
 
 from collections.abc import Iterator
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +11,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from reelsift.functions.arrays import flat
-from reelsift.llm.batches import bounded_slices
 from reelsift.llm.tokens.encoder import TextEncoder, share_encoder
 from reelsift.llm.tokens.piece_model import CONTROL, UNKNOWN, PieceModel
 from reelsift.schema import require_positive
 from reelsift.storage.files import read_bytes, require_path
 
-_IDS_AT_ONCE = 1 << 18
-
 
 class PieceCodec:
     """A SentencePiece model that runs on the ``tokenizers`` library, ``threads`` to a task.
@@ -102,17 +100,30 @@ class _Backend:
             yield run, pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts[run].is_null())
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
-        tokenizer, texts = self.encoder.tokenizer, []
-        for rows in bounded_slices(lists.value_lengths(), _IDS_AT_ONCE):
-            ids, offsets = flat(lists[rows])
-            known = (ids >= 0) & (ids < self.original.vocab_size())
-            ids = np.where(known, ids, self.unknown_id).astype(np.int32)
-            shown = np.flatnonzero(~np.isin(ids, self.control_ids))
-            parts = np.split(ids[shown], np.searchsorted(shown, offsets[1:-1]))
-            texts += tokenizer.decode_batch([part.tolist() for part in parts], skip_special_tokens=False)
-        return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+        """Joins what the tokenizer makes of each id. Lists with parts of characters go through it whole."""
+        (ids, offsets), size = flat(lists), self.original.vocab_size()
+        ids = np.where((ids >= 0) & (ids < size), ids, self.unknown_id).astype(np.int32)
+        shown = np.flatnonzero(~np.isin(ids, self.control_ids))
+        ids, offsets = ids[shown], np.searchsorted(shown, offsets).astype(np.int32)
+
+        places = ids.copy()
+        places[offsets[:-1][np.diff(offsets) > 0]] += size
+        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(places)), "")
+        in_parts = [ids[offsets[no] : offsets[no + 1]].tolist() for no in np.flatnonzero(texts.is_null())]
+        whole = self.encoder.tokenizer.decode_batch(in_parts, skip_special_tokens=False)
+        texts = pc.replace_with_mask(texts, texts.is_null(), pa.array(whole, pa.string()))
+        return pc.if_else(lists.is_null(), None, texts)
 
     def has_parity(self, texts: pa.Array, lists: pa.ListArray) -> list[bool]:
-        expected = self.original.encode(texts.fill_null("").to_pylist(), num_threads=self.threads)
+        expected = self.original.encode_as_numpy(texts.fill_null("").to_pylist(), num_threads=self.threads)
         ids, offsets = flat(lists)
-        return [own.tolist() == wanted for own, wanted in zip(np.split(ids, offsets[1:-1]), expected)]
+        return list(map(np.array_equal, np.split(ids, offsets[1:-1]), expected))
+
+    @cached_property
+    def _surfaces(self) -> pa.Array:
+        """The text of each id after another, and then of each id at the start. Null for part of a character."""
+        decode = partial(self.encoder.tokenizer.decode_batch, skip_special_tokens=False)
+        firsts = decode([[no] for no in range(self.original.vocab_size())])
+        laters = decode([[self.unknown_id, no] for no in range(len(firsts))])
+        surfaces = [text[len(firsts[self.unknown_id]) :] for text in laters] + firsts
+        return pa.array([None if "\N{REPLACEMENT CHARACTER}" in text else text for text in surfaces])

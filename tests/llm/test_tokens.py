@@ -128,6 +128,7 @@ def test_the_column_functions_undo_each_other(spark, codec):
 
 def test_control_and_unknown_ids_decode_as_in_the_original_library(spark, codec, original):
     hello = original.encode("Hello there")
-    table = frame(spark, "no int, ids array<int>", (0, [1, *hello, 2]), (1, [0, *hello]), (2, [*hello, -1, None, 99_999]))
+    lists = [1, *hello, 2], [0, *hello], [*hello, -1, None, 99_999]
+    table = frame(spark, "no int, ids array<int>", *enumerate(lists))
     expected = original.decode([[1, *hello, 2], [0, *hello], [*hello, 0, 0, 0]])
     assert rows(table.select("no", codec.decode("ids"))) == list(enumerate(expected))
