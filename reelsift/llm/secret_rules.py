@@ -41,7 +41,7 @@ _KEY_LABEL = "[A-Z ]{0,32}PRIVATE KEY(?: BLOCK)?-----"
 FORMAT_RULES = (
     SecretRule("private_key", f"-----BEGIN {_KEY_LABEL}(?:(?>(?s:.*?)-----)END {_KEY_LABEL})?", "-----BEGIN"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}", ".eyJ"),
-    SecretRule("url_login", r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", "://"),
+    SecretRule("url_login", r"(?<=://)[^\s/?#:@]++:[^\s/?#@]++(?=@)", "://"),
     SecretRule("github", "gh[pousr]_[A-Za-z0-9]{36,}", "_"),
     SecretRule("slack", "xox[abprs]-[A-Za-z0-9-]{10,}", "xox"),
     SecretRule("stripe", "[sr]k_live_[A-Za-z0-9]{16,}", "k_live_"),

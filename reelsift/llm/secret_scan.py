@@ -19,6 +19,7 @@ from reelsift.storage.scratch import materialize, scratch_folder
 
 REDACTED = "[REDACTED]"
 
+_BLOCK_CHARACTERS = 1024
 _ENTRY = "blob_id binary, rules array<bigint>, findings array<struct<rule: bigint, start: bigint, end: bigint>>"
 
 
@@ -131,12 +132,17 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
         lambda gap, no: (gap["before"] > gap["after"]) | (no == 0) | (no == F.size(spans)),
     )
 
-    def rejoin(characters: Column) -> Column:
-        stretches = F.transform(clear, lambda gap: F.slice(characters, gap["after"] + 1, gap["before"] - gap["after"]))
-        return F.array_join(F.transform(stretches, lambda stretch: F.array_join(stretch, "")), replacement)
+    def stretch(blocks: Column, gap: Column) -> Column:
+        first, length = F.floor(gap["after"] / _BLOCK_CHARACTERS), gap["before"] - gap["after"]
+        around = F.array_join(F.slice(blocks, first + 1, F.floor(length / _BLOCK_CHARACTERS) + 2), "")
+        return F.substring(around, gap["after"] % _BLOCK_CHARACTERS + 1, length)
 
-    # The text is split once, since every substring() would walk it from its beginning.
-    return F.transform(F.array(F.split(text, "")), rejoin)[0]
+    def rejoin(blocks: Column) -> Column:
+        return F.array_join(F.transform(clear, lambda gap: stretch(blocks, gap)), replacement)
+
+    # The text is cut into blocks once, since every substring() of it would walk it from its beginning.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}+"), 0)
+    return F.transform(F.array(blocks), rejoin)[0]
 
 
 def _open_ledger(spark: SparkSession, path: str | None, rules: Sequence[SecretRule]) -> BlobLedger:
