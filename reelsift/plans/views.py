@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from reelsift.functions.scores import at_least, best_first, popularity
 from reelsift.functions.time import day_start, week_start
 from reelsift.operators.features import by_genre
-from reelsift.operators.interactions import history_cells, rated_movies, user_histories
+from reelsift.operators.interactions import distinct_users, history_cells, rated_movies, user_histories
 from reelsift.operators.neighbors import nearest_neighbors
 from reelsift.operators.profiling import by_entity
 from reelsift.scaling.joins import join_lookup, narrowed
 from reelsift.scaling.ordering import first_per_group, for_each_value
+from reelsift.scaling.sizes import measured
 from reelsift.schema import LIKED_RATING, PAIR
 from reelsift.sources.tables import StoredTable
-from reelsift.storage.scratch import materialize, scratch_scope
+from reelsift.storage.scratch import scratch_scope
 
 _RATING_TOTALS = "rating_count bigint, bands map<int, struct<count: bigint, sum: double>>"
 # Ratings are added up apart for every so many binary orders of magnitude. Usual ones all lie in band 0.
@@ -185,13 +186,28 @@ class DailyHits(View):
         return totals.withColumn("hit_share", F.try_divide("hit_events", "liked_events"))
 
 
+class UserHistories(StoredTable):
+    """Each user's history over all events of a ledger."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        arrays = "movie_ids array<bigint>, rating_counts array<bigint>, rating_sums array<double>"
+        super().__init__(spark, path, f"user_id bigint, {arrays}", ["user_id"])
+
+    def catch_up(self, ledger: StoredTable) -> None:
+        """Rebuild the histories of the users whose events changed, and no others."""
+        reached, version = self.position or 0, ledger.log.version
+        if reached < version:
+            events = ledger.lookup(distinct_users(ledger.added_since(reached))) if reached else ledger.read()
+            self.add(user_histories(events), version)
+
+
 class NeighborLists(StoredTable):
     """Each movie's ``count`` nearest neighbors over all events of a ledger."""
 
     def __init__(self, spark: SparkSession, path: str, count: int = 100):
         schema = "movie_id bigint, rank_no int, neighbor_id bigint, similarity double"
         super().__init__(spark, path, schema, ["movie_id"])
-        self.count = count
+        self.histories, self.count = UserHistories(spark, f"{path}/histories"), count
 
     def catch_up(self, ledger: StoredTable) -> None:
         """Recompute the lists of the movies that share a rater with a movie that changed.
@@ -203,7 +219,8 @@ class NeighborLists(StoredTable):
         if reached == version:
             return
         with scratch_scope():
-            histories = materialize(user_histories(ledger.read()))
+            self.histories.catch_up(ledger)
+            histories = measured(self.histories.read())
             stale = _within_reach(histories, ledger.added_since(reached)) if reached else None
             self.add(nearest_neighbors(histories, self.count, of=stale), version)
 

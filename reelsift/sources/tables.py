@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from reelsift.scaling.joins import matching
 from reelsift.scaling.sizes import is_small
+from reelsift.schema import InvalidDataError
 from reelsift.storage.scratch import materialize
 from reelsift.storage.versions import VersionedFolder
 
@@ -30,7 +31,10 @@ class StoredTable:
         self.spark, self.key = spark, list(key)
         self.schema = StructType.fromDDL(schema)
         self.log = VersionedFolder(spark, path)
-        self.partition = self.log.record().get("layout", {"partition": partition}).get("partition", "")
+        stored = self.log.record().get("layout", {"schema": schema, "partition": partition})
+        if stored["schema"] != schema:
+            raise InvalidDataError(f"the table at {path} has other columns: {stored['schema']}")
+        self.partition = stored.get("partition", "")
         self._layout = {"schema": schema, "key": self.key, "partition": self.partition}
 
     @property

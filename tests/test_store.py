@@ -12,7 +12,7 @@ from reelsift.plans.upserts import MovieCatalog, RatingLedger
 from reelsift.plans.views import EntityStats, GenreAffinities, NeighborLists, PopularityScores, WeeklyCharts
 from reelsift.queries import refresh_sql
 from reelsift.queries.refresh import rating_stats_refresh
-from reelsift.schema import MissingModelError
+from reelsift.schema import InvalidDataError, MissingModelError
 from reelsift.sources.inputs import read_ratings
 from reelsift.sources.tables import StoredTable
 from reelsift.storage import scratch
@@ -51,6 +51,8 @@ def test_a_repeated_position_is_added_once(spark, tmp_path):
     for position in (0, 0, 1, 0):
         StoredTable(spark, str(tmp_path), "id bigint").add(spark.range(position, position + 1), position)
     assert rows(StoredTable(spark, str(tmp_path), "id bigint").read()) == [(0,), (1,)]
+    with pytest.raises(InvalidDataError, match="has other columns: id bigint"):
+        StoredTable(spark, str(tmp_path), "name string")
 
 
 @pytest.mark.parametrize("stopped_table", ["ratings", "stats"])
@@ -150,6 +152,7 @@ def test_a_neighbor_refresh_rewrites_only_the_lists_that_a_change_can_reach(spar
     ledger.merge(frame(spark, RAW_EVENTS, (9, 3, 11, 4.0, 1)))
     lists.catch_up(ledger)
     assert rows(lists.added_since(1), "movie_id") == [(10,), (11,), (12,)]
+    assert rows(lists.histories.added_since(1), "user_id") == [(3,)]
     neighbors = dict(rows(lists.read(), "movie_id", "neighbor_id"))
     assert neighbors == {10: 12, 11: 10, 12: 10, 20: 21, 21: 20}
 
