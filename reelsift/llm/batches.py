@@ -5,18 +5,22 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-from reelsift.functions.arrays import ArrowColumn
+from reelsift.functions.arrays import ArrowColumn, bounded_runs
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand Python 8 MB at a time. A task holds several copies of a batch."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
 
 
 def bounded_slices(sizes: pa.Array, limit: int) -> Iterator[slice]:
-    """Runs of rows whose sizes add up to at most ``limit``. A larger row is a run of its own."""
-    edges = np.concatenate([[0], np.cumsum(sizes.fill_null(0).to_numpy())])
-    start = 0
-    while start < len(sizes):
-        stop = max(start + 1, int(np.searchsorted(edges, edges[start] + limit, "right")) - 1)
-        yield slice(start, stop)
-        start = stop
+    """``bounded_runs`` of sizes that may be null."""
+    return bounded_runs(sizes.fill_null(0).to_numpy(), limit)
 
 
 def text_slices(texts: pa.Array, limit: int = 4 << 20) -> Iterator[slice]:

@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsift.llm.batches import prefer_small_batches
 from reelsift.llm.html.main_text import main_text
 from reelsift.llm.one_bit_search import OneBitIndex
 from reelsift.llm.packing.documents import ids_checksum, pack_documents
@@ -124,6 +125,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityClassifier:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
