@@ -142,7 +142,8 @@ def _train(examples: DataFrame, settings: QualitySettings) -> FactorizationMachi
     table[:, 1:] = seeded_generator(settings.seed, "factors").normal(0, 0.01, table[:, 1:].shape)
     prior = math.log((good + 1) / (count - good + 1))
     machine = FactorizationMachine(prior, table, np.array(means), np.maximum(deviations, _SMALLEST_DEVIATION))
-    sharded = examples.withColumn("shard", bucket_of("lot", math.ceil(entries / settings.shard_entries)))
+    shards = math.ceil(entries / settings.shard_entries)
+    sharded = examples.withColumn("shard", bucket_of("lot", shards)).repartitionById(shards, "shard")
     for pass_no in range(settings.passes):
         machine = _training_pass(sharded, count, machine, settings, pass_no)
     return machine
