@@ -18,6 +18,12 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "8m")
 
 
+def return_free_memory() -> None:
+    """Within a task: give back what the allocators hold in reserve. A worker would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bounded_slices(sizes: pa.Array, limit: int) -> Iterator[slice]:
     """``bounded_runs`` of sizes that may be null."""
     return bounded_runs(sizes.fill_null(0).to_numpy(), limit)

@@ -4,6 +4,7 @@ Where no token can reach across the space that follows a word, a text's ids are
 Most words that a worker meets are repeats, so each is handed to the tokenizer once and looked up after that.
 """
 
+import gc
 import json
 import os
 from collections.abc import Callable, Iterable, Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from reelsift.functions.arrays import flat
-from reelsift.llm.batches import binary_column, bytes_and_offsets, text_slices
+from reelsift.llm.batches import binary_column, bytes_and_offsets, return_free_memory, text_slices
 
 IDS = pa.list_(pa.int32())
 
@@ -30,7 +31,7 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _BYTES_AT_ONCE = 1 << 20
 _WORDS_PER_LINE = 256
 _LINES_PER_CALL = 64
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 250_000
 
 
 @dataclass(frozen=True)
@@ -82,16 +83,15 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
         """Runs of the texts, of bounded size, with a list of ids for each text. Null is empty."""
         texts = texts.cast(pa.string()).fill_null("")
-        runs = list(text_slices(texts, _BYTES_AT_ONCE))
-        if not self.spec.openers:
-            yield from ((rows, self._tokenize(texts[rows])) for rows in runs)
-            return
-        split = [self._split(texts[rows]) for rows in runs]
-        numbered = pa.chunked_array([words for words, _ in split], pa.string()).dictionary_encode().combine_chunks()
-        distinct_ids, numbers = self._look_up(numbered.dictionary), numbered.indices
-        for rows, (words, first_words) in zip(runs, split):
-            ids, numbers = distinct_ids.take(numbers[: len(words)]), numbers[len(words) :]
-            yield rows, pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+        for rows in text_slices(texts, _BYTES_AT_ONCE):
+            yield rows, self._encode_by_words(texts[rows]) if self.spec.openers else self._tokenize(texts[rows])
+        return_free_memory()
+
+    def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
+        words, first_words = self._split(texts)
+        numbered = words.dictionary_encode()
+        ids = self._look_up(numbered.dictionary).take(numbered.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all the texts, and the offsets of the texts among them."""
@@ -153,6 +153,9 @@ def share_encoder(spark: SparkSession, spec: TokenizerSpec, threads: int = 1) ->
     def encoder() -> TextEncoder:
         # A worker keeps a broadcast value from task to task, and with it the words that it has learned.
         if "encoder" not in shared.value:
+            # The encoder of an earlier job may still be waiting for the collector.
+            gc.collect()
+            return_free_memory()
             shared.value["encoder"] = TextEncoder(TokenizerSpec(*shared.value["spec"]), threads)
         return shared.value["encoder"]
 
