@@ -8,20 +8,28 @@ unbiased and bound its error. Only vectors whose upper bound reaches the best ex
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.hashing import bucket_of, every_bucket, seeded_generator
+from reelsift.functions.arrays import Rows, ranges
+from reelsift.functions.hashing import bucket_of, seeded_generator
 from reelsift.llm.batches import as_numpy, binary_column, bytes_and_offsets
 from reelsift.llm.vectors import by_length, directions, has_direction, sample_vectors
-from reelsift.scaling.ordering import first_per_group
+from reelsift.scaling.ordering import first_per_group, spread_by
 from reelsift.schema import SEED, require_positive
-from reelsift.storage.scratch import materialize
+from reelsift.session import block_count, task_count
+from reelsift.storage.scratch import materialize, scratch_folder
 
-_FOUND = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
+_FOUND = "query_id bigint, id bigint, score double"
+_ROUNDING = 1e-12
+_CODES_AT_ONCE = 2048
+_VALUES_AT_ONCE = 1 << 19
 
 
 @dataclass
@@ -75,6 +83,7 @@ class OneBitIndex:
 
         A code has a bit per component and at least ``min_bits``; more bits mean fewer rerankings. Rows
         without an id, and vectors that are null, zero or hold null or non-finite components, are left out.
+        Rows that repeat an id count once.
         """
         require_positive(min_bits=min_bits, center_sample=center_sample)
         rows = _usable(vectors, id_column, vector_column)
@@ -100,93 +109,109 @@ class OneBitIndex:
         vector_column: str = "embedding",
         deviations: float = 2.5,
         skip_own_id: bool = True,
-        block_rows: int = 16_384,
     ) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``id_column`` and the exact ``score`` of each query's ``k`` nearest.
 
         Ties go to the smaller id. The error bound is ``deviations`` standard errors wide: at 2.5 a true
-        neighbor is passed over at most about 0.6% of the time. Each block of ``block_rows`` queries meets
-        each block of the index in its own task, which returns ``k`` rows per query.
+        neighbor is passed over at most about 0.6% of the time.
 
-        Queries are usable by the rules of ``build`` and meet only vectors of their own length. Rows that
-        repeat an id count once, on either side. An empty index or query table gives no rows.
+        The index is never shuffled. Queries are broadcast in blocks that the session's block size bounds, and
+        each task streams its share of the index past a block, returning ``k`` rows per query.
+
+        Queries are usable by the rules of ``build`` and meet only vectors of their own length. An empty index
+        or query table gives no rows, and other columns are ignored.
         """
-        require_positive(k=k, deviations=deviations, block_rows=block_rows)
-        asked, quantizer = materialize(_usable(queries, id_column, vector_column)), self.quantizer
-        blocks, shards = (max(1, math.ceil(side.count() / block_rows)) for side in (asked, self.entries))
-
-        def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-            scanners = {part.shape[1]: _Scanner(rows, part, quantizer) for rows, part in by_length(_once(shard))}
-            found = [
-                scanners[part.shape[1]].nearest(rows["id"].to_numpy(), part, k, deviations, skip_own_id)
-                for rows, part in by_length(_once(block))
-                if part.shape[1] in scanners
-            ]
-            return pa.Table.from_batches(found, _FOUND)
-
-        left = asked.withColumns({"block": bucket_of("id", blocks), "shard": every_bucket(shards)})
-        right = self.entries.withColumns({"block": every_bucket(blocks), "shard": bucket_of("id", shards)})
-        tiles = left.groupBy("block", "shard").cogroup(right.groupBy("block", "shard"))
-        found = tiles.applyInArrow(search_tile, "query_id bigint, id bigint, score double")
-        best = first_per_group(found, ["query_id"], [F.desc("score"), "id"], k, "rank")
-        return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
-
-
-class _Scanner:
-    """One block of the index, unpacked within a task."""
-
-    _QUERIES_AT_ONCE = 64
-
-    def __init__(self, rows: pa.Table, vectors: np.ndarray, quantizer: Quantizer):
-        self.vectors, self.quantizer = vectors, quantizer
-        self.ids, norms, alignments = as_numpy(rows["id"], rows["norm"], rows["alignment"])
-        codes, _ = bytes_and_offsets(rows["code"].combine_chunks())
-        self.signs = np.array([-1, 1], np.float32)[np.unpackbits(codes.reshape(len(rows), -1), axis=1)]
-        bits = self.signs.shape[1]
-        self.scales = norms / (alignments * math.sqrt(bits))
-        self.errors = norms * np.sqrt(np.maximum(alignments**-2 - 1, 0) / (bits - 1))
-
-    def estimates(self, units: np.ndarray) -> Iterator[np.ndarray]:
-        """For each query of unit length, its estimated inner products with all vectors of the block."""
-        center = self.quantizer.center(units.shape[1])
-        for start in range(0, len(units), self._QUERIES_AT_ONCE):
-            some = units[start : start + self._QUERIES_AT_ONCE]
-            agreements = self.quantizer.rotate(some).astype(np.float32) @ self.signs.T
-            yield from (row * self.scales + shift for row, shift in zip(agreements, some @ center))
-
-    def nearest(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, deviations: float, skip_own_id: bool
-    ) -> pa.RecordBatch:
-        units, norms = directions(queries)
-        margins, depth = deviations * self.errors, min(2 * k + 1, len(self.ids))
-        found = []
-        for query_id, query, norm, estimates in zip(query_ids, queries, norms, self.estimates(units)):
-            barred = query_id if skip_own_id else None
-            leaders = np.argpartition(estimates, -depth)[-depth:]
-            ids, scores = self._rerank(leaders, query, barred, k)
-            if depth < len(self.ids):
-                contenders = estimates + margins >= scores[-1] / norm
-                contenders[leaders] = True
-                ids, scores = self._rerank(np.flatnonzero(contenders), query, barred, k)
-            found.append((np.full(len(ids), query_id), ids, scores))
-        return pa.record_batch([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
-
-    def _rerank(self, positions: np.ndarray, query: np.ndarray, barred: int | None, k: int) -> tuple:
-        positions = positions[self.ids[positions] != barred]
+        require_positive(k=k, deviations=deviations)
+        spark, asked = queries.sparkSession, materialize(_usable(queries, id_column, vector_column))
+        # A task holds each query as it is and rotated, and the ids and scores of its nearest.
+        held = F.size("vector") + F.greatest(F.size("vector"), F.lit(self.quantizer.min_bits)) + 2 * k
+        blocks, folder = block_count(spark, asked.agg(F.sum(held)).first()[0] or 0), scratch_folder(spark, "nearest")
+        for block in range(blocks):
+            shared = spark.sparkContext.broadcast(asked.where(bucket_of("id", blocks) == block).toArrow())
+            scan = partial(_scan_index, shared, self.quantizer, k, deviations, skip_own_id)
+            found = self.entries.coalesce(task_count(spark)).mapInArrow(scan, _FOUND)
+            best = first_per_group(found, ["query_id"], [F.desc("score"), "id"], k, "rank")
+            best.write.parquet(folder, mode="append")
+            shared.destroy()
+        nearest = spark.read.schema(f"{_FOUND}, rank int").parquet(folder)
+        return nearest.select("query_id", "rank", F.col("id").alias(id_column), "score")
+
+
+class _Nearest:
+    """Within a task: some equally long queries, and for each the ``k`` best rows that it has met, best first."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, quantizer: Quantizer, k: int):
+        self.query_ids, self.queries, self.rows_met = query_ids, queries, 0
+        units, self.norms = directions(queries)
+        self.rotated, self.shifts = quantizer.rotate(units).astype(np.float32), units @ quantizer.center(units.shape[1])
+        self.ids, self.scores = np.zeros((len(units), k), np.int64), np.full((len(units), k), -np.inf)
+
+    def meet(self, entries: Rows, vectors: np.ndarray, deviations: float, skip_own_id: bool) -> None:
+        start = 0
+        while start < len(entries):
+            # The first steps are short, since every row is reranked until there are scores to beat.
+            step = min(max(self.rows_met, self.ids.shape[1] + 1), _CODES_AT_ONCE)
+            some = entries.slice(start, step)
+            for owners, positions in self._contenders(some, deviations):
+                ids = some["id"].to_numpy()[positions]
+                wanted = ids != self.query_ids[owners] if skip_own_id else slice(None)
+                owners, ids, positions = owners[wanted], ids[wanted], positions[wanted] + start
+                self._admit(owners, ids, self._exact_scores(owners, vectors, positions))
+            start, self.rows_met = start + len(some), self.rows_met + len(some)
+
+    def found(self) -> pa.RecordBatch:
+        filled = self.scores > -np.inf
+        query_ids = self.query_ids[filled.nonzero()[0]]
+        return pa.record_batch({"query_id": query_ids, "id": self.ids[filled], "score": self.scores[filled]})
+
+    def _contenders(self, entries: Rows, deviations: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of a query and an entry whose estimate, plus its error bound, reaches the score to beat."""
+        norms, alignments = as_numpy(entries["norm"], entries["alignment"])
+        bits = np.unpackbits(bytes_and_offsets(entries["code"])[0].reshape(len(entries), -1), axis=1)
+        # In units of the longest offset, single precision has room for vectors of any size.
+        unit, width = norms.max() or 1.0, bits.shape[1]
+        scales = (norms / unit / (alignments * math.sqrt(width))).astype(np.float32)
+        errors = norms / unit * np.sqrt(np.maximum(alignments**-2 - 1, 0) / (width - 1))
+        signs, margins = (bits.T * np.float32(2) - 1) * scales, (deviations * errors).astype(np.float32)
+        to_beat = self.scores[:, -1] / self.norms - self.shifts - _ROUNDING * np.abs(self.shifts)
+        floors = np.clip(to_beat / unit, -1e30, 1e30).astype(np.float32)
+
+        step = _VALUES_AT_ONCE // len(entries)
+        for start in range(0, len(floors), step):
+            upper_bounds = self.rotated[start : start + step] @ signs + margins
+            reaches = upper_bounds >= floors[start : start + step, None]
+            owners, positions = np.divmod(np.flatnonzero(reaches), len(entries))
+            yield owners + start, positions
+
+    def _exact_scores(self, owners: np.ndarray, vectors: np.ndarray, positions: np.ndarray) -> np.ndarray:
         # Unlike a matrix product, a sum by rows gives equal vectors equal scores wherever they stand.
-        ids, scores = self.ids[positions], (self.vectors[positions] * query).sum(axis=1)
-        best = np.lexsort((ids, -scores))[:k]
-        return ids[best], scores[best]
+        parts = np.array_split(np.arange(len(owners)), 1 + 16 * len(owners) * vectors.shape[1] // _VALUES_AT_ONCE)
+        return np.concatenate([(self.queries[owners[part]] * vectors[positions[part]]).sum(axis=1) for part in parts])
+
+    def _admit(self, owners: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        last_ids, last_scores, k = self.ids[owners, -1], self.scores[owners, -1], self.ids.shape[1]
+        better = (scores > last_scores) | (scores == last_scores) & (ids < last_ids)
+        changed, newcomers = np.unique(owners[better], return_counts=True)
+        owners = np.append(owners[better], np.repeat(changed, k))
+        ids, scores = np.append(ids[better], self.ids[changed]), np.append(scores[better], self.scores[changed])
+        best = np.lexsort((ids, -scores, owners))[ranges(0, newcomers + k) < k].reshape(-1, k)
+        self.ids[changed], self.scores[changed] = ids[best], scores[best]
+
+
+def _scan_index(
+    block: Broadcast, quantizer: Quantizer, k: int, deviations: float, skip_own_id: bool, batches: Iterator[Rows]
+) -> Iterator[pa.RecordBatch]:
+    by_size = {
+        queries.shape[1]: _Nearest(rows["id"].to_numpy(), queries, quantizer, k)
+        for rows, queries in by_length(block.value)
+    }
+    for entries, vectors in chain.from_iterable(map(by_length, batches)):
+        if vectors.shape[1] in by_size:
+            by_size[vectors.shape[1]].meet(entries, vectors, deviations, skip_own_id)
+    yield from (nearest.found() for nearest in by_size.values())
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     rows = rows.where(F.col("id").isNotNull() & has_direction(F.col("vector")))
-    return rows.withColumn("lot", F.hash("vector"))
-
-
-def _once(rows: pa.Table) -> pa.Table:
-    """One row for each id: that with the lowest lot."""
-    ids, lots = as_numpy(rows["id"], rows["lot"])
-    order = np.lexsort((lots, ids))
-    return rows.take(order[np.unique(ids[order], return_index=True)[1]])
+    return spread_by(rows, "id").groupBy("id").agg(F.max("vector").alias("vector"))

@@ -3,8 +3,9 @@ import pytest
 
 from reelsift.llm import queries
 from reelsift.llm.one_bit_search import OneBitIndex, Quantizer
+from reelsift.session import BLOCK_ENTRIES
 from tests.llm.support import EMBEDDINGS, table_rows, tables_dir, with_clashing_columns
-from tests.support import frame, rows
+from tests.support import frame, rows, settings
 
 
 def exact_neighbors(vectors: dict[int, np.ndarray], asked: list[int], k: int) -> set[tuple[int, int]]:
@@ -29,12 +30,13 @@ def test_the_query_finds_nearly_all_true_neighbors(spark):
     assert_close_to_exact(found, vectors, sorted(no for no in vectors if no % 20 == 0), 20)
 
 
-def test_recall_holds_over_many_tiles_of_off_center_vectors_with_unequal_norms(spark):
+def test_recall_holds_over_many_blocks_of_off_center_vectors_with_unequal_norms(spark):
     random = np.random.default_rng(0)
     matrix = (random.normal(size=(1500, 24)) + 2) * random.lognormal(0, 0.5, (1500, 1))
     matrix[1000:] = matrix[7]
     table = frame(spark, EMBEDDINGS, *((no, row, 0) for no, row in enumerate(matrix.tolist())))
-    found = rows(OneBitIndex.build(table, min_bits=64).search(table.where("vec_id % 4 = 0"), 5, block_rows=300))
+    with settings(spark, {BLOCK_ENTRIES: 10_000, "spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        found = rows(OneBitIndex.build(table, min_bits=64).search(table.where("vec_id % 4 = 0"), 5))
     assert_close_to_exact(found, dict(enumerate(matrix)), list(range(0, 1500, 4)), 5)
 
 
