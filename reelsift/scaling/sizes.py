@@ -8,6 +8,8 @@ from reelsift.storage.scratch import materialize
 # About how much larger rows are in a join's hash table than in Parquet files.
 _GROWTH_IN_MEMORY = 4
 _ROW_GROUP_BYTES = 128 << 20
+_FILE_BYTES = 16 << 20
+_MOST_PARTITIONS = 2**31 - 1
 
 
 def is_small(table: DataFrame) -> bool:
@@ -34,6 +36,15 @@ def spread_if_one_row_group(table: DataFrame, unique_column: str) -> DataFrame:
     return table.repartition(unique_column) if _estimated_bytes(table) <= _ROW_GROUP_BYTES else table
 
 
+def sized_like(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """Ahead of storing rows that are about as large as ``source`` at most: no more partitions than they fill.
+
+    The session's shuffle partitions suit its bulkiest table, and would scatter a narrow one over tiny files.
+    """
+    files = min(_estimated_bytes(source) // _FILE_BYTES, _MOST_PARTITIONS)
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, files))
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
