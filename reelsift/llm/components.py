@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelsift.llm.batches import as_numpy, whole_groups
 from reelsift.scaling.joins import join_lookup
+from reelsift.scaling.sizes import sized_like
 from reelsift.session import block_entries
 from reelsift.storage.scratch import ScratchTable
 
@@ -42,33 +43,36 @@ class Forest:
         return pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """For links given as two integer columns: ``node`` and ``root``, the lowest node that it can reach.
 
-    Roots themselves get no row. Links with a null end, loops and repeats change nothing.
+    Roots themselves get no row. Links with a null end, loops and repeats change nothing. A stored table of
+    all ``nodes`` tells how large the graph is, where the links are not computed yet.
     """
     ends = links.toDF("a", "b").where("a != b")
-    forest = _merge_parents(ends.selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS root"))
+    edges = ends.selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS root")
+    forest = _merge_parents(edges, links if nodes is None else nodes)
     while True:
         mentions = forest.frame.union(forest.frame.selectExpr("root", "bigint(NULL)"))
         per_node = mentions.groupBy("node").agg(F.min("root").alias("lower"), F.count("*").alias("mentions"))
         # A node is unsettled if it has several parents, or both a parent and children.
         unsettled = per_node.where("lower IS NOT NULL AND mentions > 1")
-        shortcuts = ScratchTable(unsettled.selectExpr("node AS root", "lower"))
+        shortcuts = ScratchTable(sized_like(unsettled.selectExpr("node AS root", "lower"), forest.frame))
         if shortcuts.frame.isEmpty():
             shortcuts.discard()
             return forest.frame
         lifted = join_lookup(forest.frame, shortcuts.frame, "root", "left")
-        previous, forest = forest, _merge_parents(lifted.selectExpr("node", "coalesce(lower, root) AS root"))
+        edges = lifted.selectExpr("node", "coalesce(lower, root) AS root")
+        previous, forest = forest, _merge_parents(edges, forest.frame)
         previous.discard()
         shortcuts.discard()
 
 
-def _merge_parents(edges: DataFrame) -> ScratchTable:
+def _merge_parents(edges: DataFrame, source: DataFrame) -> ScratchTable:
     """Replace the edges that meet in a task by stars. They meet by their higher end, so a hub is spread."""
     rows = block_entries(edges.sparkSession) // 4
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in whole_groups(batches, "node", rows):
             nodes, ends = np.unique(np.concatenate(as_numpy(*block.columns)), return_inverse=True)
             forest = Forest(len(nodes))
@@ -76,4 +80,4 @@ def _merge_parents(edges: DataFrame) -> ScratchTable:
             yield forest.edges(nodes)
 
     by_node = edges.repartition("node").sortWithinPartitions("node")
-    return ScratchTable(by_node.mapInArrow(contract, "node bigint, root bigint"))
+    return ScratchTable(sized_like(by_node.mapInArrow(to_stars, "node bigint, root bigint"), source))

@@ -16,6 +16,7 @@ from reelsift.llm.batches import text_slices
 from reelsift.llm.quality.features import STATISTICS, document_features, feature_count
 from reelsift.llm.quality.machine import FactorizationMachine, Row
 from reelsift.scaling.sampling import sample_exactly
+from reelsift.scaling.sizes import sized_like
 from reelsift.schema import SEED, require_positive
 from reelsift.storage.scratch import materialize, scratch_scope
 
@@ -77,7 +78,7 @@ class QualityClassifier:
         marks = labels.select(id_column, F.col(label_column).cast("double")).toDF("id", "label")
         marks = marks.where("label BETWEEN 0 AND 1").groupBy("id").agg(F.avg("label").alias("label"))
         with scratch_scope():
-            marks = materialize(marks.join(ids, "id", "left_semi"))
+            marks = materialize(sized_like(marks.join(ids, "id", "left_semi"), ids))
             sample = F.broadcast(sample_exactly(marks, ["id"], settings.max_examples, settings.seed))
             inputs = documents.select(F.col(id_column).alias("id"), *_inputs(documents, text_column, metadata_columns))
             examples = materialize(_with_features(inputs.join(sample, "id"), settings.word_slots))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from reelsift.llm.secret_rules import DEFAULT_RULES, SecretRule
 from reelsift.scaling.joins import join_lookup, join_wide
+from reelsift.scaling.sizes import sized_like
 from reelsift.schema import columns_of, unused_name
 from reelsift.storage.files import exists
 from reelsift.storage.scratch import materialize, scratch_folder
@@ -52,21 +53,22 @@ class BlobLedger:
         seen = self.entries().groupBy("blob_id").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         missing = F.array_except(self._versions, F.coalesce("seen", F.array())).alias("rules")
         unseen = distinct.join(seen, "blob_id", "left").select("blob_id", "holder", missing)
-        unseen = materialize(unseen.where(F.size("rules") > 0))
+        unseen = materialize(sized_like(unseen.where(F.size("rules") > 0), addresses))
         if not unseen.isEmpty():
             pending = join_wide(blobs.drop("path"), unseen, ["blob_id", "holder"])
-            self._scan(pending).write.mode("append").parquet(self.path)
+            sized_like(self._scan(pending), unseen).write.mode("append").parquet(self.path)
         return addresses
 
     def findings(self) -> DataFrame:
         """For each blob in which the present rules found something: ``blob_id`` and ``spans``."""
-        found = self.entries().select("blob_id", F.inline("findings"))
+        entries = self.entries()
+        found = entries.select("blob_id", F.inline("findings"))
         found = found.withColumn("rule_no", F.array_position(self._versions, F.col("rule")).cast("int"))
         kind = F.element_at(F.lit([rule.kind for rule in self.rules]), F.col("rule_no")).alias("kind")
         ordered = F.sort_array(F.collect_set(F.struct("start", "rule_no", "end", kind)))
         spans = F.transform(ordered, lambda span: F.struct(span["kind"], span["start"], span["end"]))
         spans = spans.cast("array<struct<kind: string, start: bigint, end: bigint>>")
-        return found.where("rule_no > 0").groupBy("blob_id").agg(spans.alias("spans"))
+        return sized_like(found.where("rule_no > 0").groupBy("blob_id").agg(spans.alias("spans")), entries)
 
     def _scan(self, pending: DataFrame) -> DataFrame:
         """Ledger rows for blobs that come with their ``text`` and the ``rules`` that they lack."""

@@ -12,6 +12,7 @@ from reelsift.llm.components import connected_components
 from reelsift.llm.hamming_join import hamming_links
 from reelsift.scaling.joins import join_lookup, join_wide
 from reelsift.scaling.ordering import first_per_group
+from reelsift.scaling.sizes import sized_like
 from reelsift.schema import columns_of, require_positive, unused_name
 from reelsift.storage.scratch import materialize
 
@@ -64,12 +65,12 @@ def near_duplicate_groups(
     rows = documents.select(F.col(id_column).cast("long"), fingerprint(text_column, shingle_words))
     rows = materialize(rows.toDF("id", "fingerprint"))
     distinct = rows.groupBy("fingerprint").agg(F.min("id").alias("node"), F.count("id").alias("copies"))
-    distinct = materialize(distinct.where("copies > 0"))
-    roots = connected_components(hamming_links(distinct, max_distance))
+    distinct = materialize(sized_like(distinct.where("copies > 0"), rows))
+    roots = connected_components(hamming_links(distinct, max_distance), distinct)
     grouped = distinct.join(roots, "node", "left").where("copies > 1 OR root IS NOT NULL")
     grouped = grouped.selectExpr("fingerprint", "coalesce(root, node) AS root")
     component = F.when(F.col("id").isNotNull(), F.coalesce("root", "id")).alias("component_id")
-    labelled = join_lookup(rows, grouped, "fingerprint", "left")
+    labelled = join_lookup(rows, sized_like(grouped, distinct), "fingerprint", "left")
     return labelled.select(F.col("id").alias(id_column), "fingerprint", component)
 
 
@@ -87,7 +88,7 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(documents, max_distance, shingle_words, id_column, text_column)
     leads = F.bool_or(F.col(id_column) == F.col("component_id")).alias("leads")
     per_id = groups.dropna(subset=id_column).groupBy(id_column).agg(leads, F.count("*").alias("repeats"))
-    exceptions = materialize(per_id.where("NOT leads OR repeats > 1"))
+    exceptions = materialize(sized_like(per_id.where("NOT leads OR repeats > 1"), documents.select(id_column)))
 
     kept = join_wide(documents, exceptions.select(id_column), id_column, "left_anti")
     repeated = exceptions.where("leads").select(id_column)
