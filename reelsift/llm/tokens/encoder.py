@@ -64,9 +64,13 @@ class TokenizerSpec:
 
 
 class TextEncoder:
-    """Gives the ids that the tokenizer gives each whole text, without special tokens, cuts or padding."""
+    """Gives the ids that the tokenizer gives each whole text, without special tokens, cuts or padding.
 
-    def __init__(self, spec: TokenizerSpec, threads: int = 1):
+    A ``frugal`` encoder spends time to keep its worker small, for jobs that share executors with other stages.
+    """
+
+    def __init__(self, spec: TokenizerSpec, threads: int = 1, frugal: bool = True):
+        self.frugal, self._room = frugal, 1 if frugal else 3
         self.spec, self.tokenizer = spec, _load_tokenizer(spec.definition, threads)
         self._places: dict[bytes, int] = {}
         self._ids = pa.array([], IDS)
@@ -83,9 +87,10 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, pa.ListArray]]:
         """Runs of the texts, of bounded size, with a list of ids for each text. Null is empty."""
         texts = texts.cast(pa.string()).fill_null("")
-        for rows in text_slices(texts, _BYTES_AT_ONCE):
+        for rows in text_slices(texts, self._room * _BYTES_AT_ONCE):
             yield rows, self._encode_by_words(texts[rows]) if self.spec.openers else self._tokenize(texts[rows])
-        return_free_memory()
+        if self.frugal:
+            return_free_memory()
 
     def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
         words, first_words = self._split(texts)
@@ -120,7 +125,7 @@ class TextEncoder:
         is_new = places < 0
         places[is_new] = known + np.arange(is_new.sum())
         self._ids = pa.concat_arrays([self._ids[:known], self._encode_words(words.filter(is_new))])
-        self._places.update(zip(keys[is_new], range(known, _REMEMBERED_WORDS)))
+        self._places.update(zip(keys[is_new], range(known, self._room * _REMEMBERED_WORDS)))
         return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -146,7 +151,7 @@ class TextEncoder:
         return pa.array((np.array(encoding.ids, np.int32) for encoding in chain.from_iterable(batches)), IDS)
 
 
-def share_encoder(spark: SparkSession, spec: TokenizerSpec, threads: int = 1) -> Callable[[], TextEncoder]:
+def share_encoder(spark: SparkSession, spec: TokenizerSpec, **options: int) -> Callable[[], TextEncoder]:
     """Broadcast the tokenizer. Within a task, the function that is returned gives its encoder."""
     shared = spark.sparkContext.broadcast({"spec": astuple(spec)})
 
@@ -156,7 +161,7 @@ def share_encoder(spark: SparkSession, spec: TokenizerSpec, threads: int = 1) ->
             # The encoder of an earlier job may still be waiting for the collector.
             gc.collect()
             return_free_memory()
-            shared.value["encoder"] = TextEncoder(TokenizerSpec(*shared.value["spec"]), threads)
+            shared.value["encoder"] = TextEncoder(TokenizerSpec(*shared.value["spec"]), **options)
         return shared.value["encoder"]
 
     return encoder

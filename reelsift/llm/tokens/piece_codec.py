@@ -29,7 +29,8 @@ class PieceCodec:
         require_path(spark, model_path)
         content = read_bytes(spark, model_path)
         self.model = PieceModel.parse(content)
-        open_encoder, shared = share_encoder(spark, self.model.spec(), threads), spark.sparkContext.broadcast(content)
+        open_encoder = share_encoder(spark, self.model.spec(), threads=threads, frugal=False)
+        shared = spark.sparkContext.broadcast(content)
         special = self.model.ids_of(CONTROL), self.model.ids_of(UNKNOWN)[0]
         self._open = lambda: _Backend(open_encoder(), shared.value, *special, threads)
 
