@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from reelsift.llm.secret_rules import DEFAULT_RULES, SecretRule
 from reelsift.scaling.joins import join_lookup, join_wide
-from reelsift.scaling.sizes import sized_like
+from reelsift.scaling.sizes import fits_broadcast, sized_like
 from reelsift.schema import columns_of, unused_name
 from reelsift.storage.files import exists
 from reelsift.storage.scratch import materialize, scratch_folder
@@ -21,6 +21,7 @@ from reelsift.storage.scratch import materialize, scratch_folder
 REDACTED = "[REDACTED]"
 
 _BLOCK_CHARACTERS = 1024
+_LACKS_RULES = "size(rules) > 0"
 _ENTRY = "blob_id binary, rules array<bigint>, findings array<struct<rule: bigint, start: bigint, end: bigint>>"
 
 
@@ -49,14 +50,14 @@ class BlobLedger:
         addresses = materialize(blobs.drop("text"))
 
         # Copies are folded without their texts, and only one holder of a blob is scanned.
-        distinct = addresses.groupBy("blob_id").agg(F.min("holder").alias("holder"))
+        distinct = addresses.groupBy("blob_id").agg(F.min("holder").alias("holder"), F.count("*").alias("copies"))
         seen = self.entries().groupBy("blob_id").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         missing = F.array_except(self._versions, F.coalesce("seen", F.array())).alias("rules")
-        unseen = distinct.join(seen, "blob_id", "left").select("blob_id", "holder", missing)
-        unseen = materialize(sized_like(unseen.where(F.size("rules") > 0), addresses))
-        if not unseen.isEmpty():
-            pending = join_wide(blobs.drop("path"), unseen, ["blob_id", "holder"])
-            sized_like(self._scan(pending), unseen).write.mode("append").parquet(self.path)
+        needs = distinct.join(seen, "blob_id", "left").select("blob_id", "holder", "copies", missing)
+        needs = materialize(sized_like(needs, addresses))
+        if not needs.where(_LACKS_RULES).isEmpty():
+            pending = self._pending(blobs.drop("path"), needs)
+            sized_like(self._scan(pending), needs).write.mode("append").parquet(self.path)
         return addresses
 
     def findings(self) -> DataFrame:
@@ -70,6 +71,19 @@ class BlobLedger:
         spans = spans.cast("array<struct<kind: string, start: bigint, end: bigint>>")
         return sized_like(found.where("rule_no > 0").groupBy("blob_id").agg(spans.alias("spans")), entries)
 
+    def _pending(self, blobs: DataFrame, needs: DataFrame) -> DataFrame:
+        """The chosen holder of each blob that lacks some ``rules``, with its text.
+
+        Texts stay where they are if few blobs are known or copied, as in a first scan after deduplication,
+        and also if few are new, as in a later scan. Otherwise they are shuffled once.
+        """
+        is_exception = (F.col("copies") > 1) | (F.size("rules") < len(self.rules))
+        exceptions = materialize(needs.where(is_exception).selectExpr("blob_id", "holder AS chosen", "rules"))
+        if not fits_broadcast(exceptions):
+            return join_wide(blobs, materialize(needs.where(_LACKS_RULES)), ["blob_id", "holder"])
+        chosen = blobs.join(F.broadcast(exceptions), "blob_id", "left").where("chosen IS NULL OR chosen = holder")
+        return chosen.withColumn("rules", F.coalesce("rules", self._versions)).where(_LACKS_RULES)
+
     def _scan(self, pending: DataFrame) -> DataFrame:
         """Ledger rows for blobs that come with their ``text`` and the ``rules`` that they lack."""
         matches = pending.select("blob_id", "rules", F.inline_outer(F.concat(*map(_matches, self.rules))))
