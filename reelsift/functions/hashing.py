@@ -34,6 +34,18 @@ def seeded_generator(seed: int, purpose: str, *values: int) -> np.random.Generat
     return np.random.default_rng(np.array(words, np.int64).view(np.uint32))
 
 
+def uniform_draws(seed: int, purpose: str, *columns: np.ndarray) -> np.ndarray:
+    """Within a task: for each row of some integer columns, a uniform number strictly between 0 and 1."""
+    state = seeded_generator(seed, purpose).integers(1 << 64, dtype=np.uint64)
+    for column in columns:
+        state = state + column.astype(np.int64, copy=False).view(np.uint64)
+        # The shifts and multipliers of the SplitMix64 finalizer.
+        state = (state ^ state >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+        state = (state ^ state >> 27) * np.uint64(0x94D049BB133111EB)
+        state ^= state >> 31
+    return ((state >> 12) + 0.5) / float(1 << 52)
+
+
 def with_normal_factors(rows: DataFrame, key: str, width: int, deviation: float, seed: int) -> DataFrame:
     """Give each row ``factors``: independent normal numbers around 0, drawn from its ``key``."""
 

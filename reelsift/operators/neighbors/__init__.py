@@ -37,7 +37,7 @@ def sampled_neighbors(
     """
     require_positive(tolerance=tolerance)
     movies = materialize(_movie_lengths(histories))
-    thinned = materialize(thinned_histories(_unit_cells(histories, movies), tolerance / 3, seed))
+    thinned = materialize(thinned_histories(histories, movies, tolerance / 3, seed))
     return _neighbors(thinned, movies, count, None)
 
 

@@ -5,18 +5,58 @@ has, the smaller are its weights. Small weights are kept only by chance and scal
 the sums stay unbiased while the number of products stops growing with the number of users.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsift.functions.hashing import draw_uniform
-from reelsift.schema import PAIR
+from reelsift.functions.arrays import bounded_runs, flat
+from reelsift.functions.hashing import uniform_draws
+from reelsift.operators.interactions import history_cells
+from reelsift.scaling.joins import join_lookup
+from reelsift.scaling.sizes import fits_broadcast
+
+_ARRAYS = ("movie_ids", "rating_counts", "rating_sums")
+
+
+def thinned_histories(histories: DataFrame, movies: DataFrame, deviation: float, seed: int) -> DataFrame:
+    """Histories of some of the cells, from which no cosine has a standard error above ``deviation``.
+
+    ``movies`` is a stored table of each movie's ``length``. If it passes the size check, histories are
+    thinned where they lie. If not, they are first joined with it. The sample is the same either way.
+    """
+    users = histories.select("user_id", *_ARRAYS)
+    shared = users.sparkSession.sparkContext.broadcast(movies.toArrow()) if fits_broadcast(movies) else None
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if shared:
+            catalog = pd.Series(shared.value["length"].to_numpy(), shared.value["movie_id"].to_numpy())
+        for batch in batches:
+            for run in (batch[rows] for rows in bounded_runs(batch["movie_ids"].value_lengths().to_numpy())):
+                lengths = catalog.reindex(flat(run["movie_ids"])[0]).to_numpy() if shared else flat(run["lengths"])[0]
+                yield _thinned(run, lengths, deviation, seed)
+
+    thinned = (users if shared else _with_lengths(users, movies)).mapInArrow(thin, users.schema.toNullable())
+    return thinned.where(F.size("movie_ids") > 1)
+
+
+def _with_lengths(users: DataFrame, movies: DataFrame) -> DataFrame:
+    names = ("movie_id", "rating_count", "rating_sum", "length")
+    cells = join_lookup(history_cells(users), movies, "movie_id").repartition("user_id")
+    grouped = cells.groupBy("user_id").agg(F.collect_list(F.struct(*names)).alias("cells"))
+    return grouped.selectExpr("user_id", *(f"cells.{name} AS {name}s" for name in names))
 
 
-def thinned_histories(cells: DataFrame, deviation: float, seed: int) -> DataFrame:
-    """Histories of some of the ``cells``, from which no cosine has a standard error above ``deviation``."""
-    chance = F.least(F.lit(1.0), F.abs("weight") / deviation)
-    kept = cells.where(draw_uniform(seed, "rater", *PAIR) < chance)
-    cell = F.struct("movie_id", "rating_count", (F.col("rating_sum") / chance).alias("rating_sum"))
-    users = kept.repartition("user_id").groupBy("user_id").agg(F.collect_list(cell).alias("cells"))
-    arrays = (f"cells.{name} AS {name}s" for name in ("movie_id", "rating_count", "rating_sum"))
-    return users.where(F.size("cells") > 1).selectExpr("user_id", *arrays)
+def _thinned(users: pa.RecordBatch, lengths: np.ndarray, deviation: float, seed: int) -> pa.RecordBatch:
+    """``lengths`` run beside the cells. A movie without one has NaN there, and is never kept."""
+    (movie_ids, offsets), (counts, _), (sums, _) = (flat(users[name]) for name in _ARRAYS)
+    chances = np.minimum(np.abs(sums / counts / lengths) / deviation, 1)
+    raters = np.repeat(users["user_id"].to_numpy(), np.diff(offsets))
+    kept = np.flatnonzero(uniform_draws(seed, "rater", raters, movie_ids) < chances)
+    edges = pa.array(np.searchsorted(kept, offsets), pa.int32())
+    arrays = movie_ids[kept], counts[kept], sums[kept] / chances[kept]
+    lists = (pa.ListArray.from_arrays(edges, values) for values in arrays)
+    return pa.record_batch([users["user_id"], *lists], ["user_id", *_ARRAYS])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsift.functions.arrays import SparseRows, best_positions, vector_batch
+from reelsift.functions.hashing import uniform_draws
 from reelsift.operators.interactions import TrainingData
 from reelsift.operators.neighbors import dense, nearest_neighbors, sampled_neighbors
 from reelsift.operators.retrieval.hybrid import HybridModel, HybridRetriever
@@ -105,6 +106,15 @@ def test_a_movie_rated_only_zero_has_no_neighbors(spark):
     assert_same_rows(neighbors.collect(), [(11, 1, 12, 0.6), (12, 1, 11, 0.6)])
 
 
+def test_draws_for_pairs_of_ids_are_uniform_and_unrelated():
+    users, movies = np.divmod(np.arange(-100_000, 100_000), 10)
+    draws = uniform_draws(1, "test", users, movies)
+    assert np.array_equal(uniform_draws(1, "test", users[::-1], movies[::-1]), draws[::-1])
+    assert np.abs(np.sort(draws) - np.linspace(0, 1, len(draws))).max() < 0.005
+    by_movie = np.hstack([draws.reshape(-1, 10), uniform_draws(2, "test", users, movies).reshape(-1, 10)])
+    assert np.abs(np.corrcoef(by_movie.T) - np.eye(20)).max() < 0.03
+
+
 @pytest.mark.parametrize("any_tiling", ["dense", "sparse"], indirect=True)
 def test_sampled_neighbors_stay_within_their_tolerance(tastes_dir, taste_data, any_tiling):
     ids, cosines = dense_matrix(tastes_dir).columns, _cosines(tastes_dir)
