@@ -87,7 +87,8 @@ class BlobLedger:
     def _scan(self, pending: DataFrame) -> DataFrame:
         """Ledger rows for blobs that come with their ``text`` and the ``rules`` that they lack."""
         matches = pending.select("blob_id", "rules", F.inline_outer(F.concat(*map(_matches, self.rules))))
-        matches = matches.repartition("blob_id").distinct()
+        # Rows that repeat a path are all scanned, and are folded before their matches meet in one task.
+        matches = matches.distinct().repartition("blob_id")
         end = F.sum("advance").over(Window.partitionBy("blob_id", "rule").orderBy("match_no"))
         finding = F.struct("rule", (F.col("end") - F.col("width")).alias("start"), "end")
         findings = F.collect_list(F.when(F.col("passes"), finding)).alias("findings")
