@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import os
+import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -83,6 +85,22 @@ def executed_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().rpartition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def shuffled(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: the ``rows`` and ``bytes`` that its jobs have shuffled."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {no for job in tracker.getJobIdsForGroup(group) for no in tracker.getJobInfo(job).stageIds}
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, stages)):
+        moved.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

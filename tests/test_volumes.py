@@ -5,13 +5,19 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from reelsift.functions.hashing import with_normal_factors
 from reelsift.operators.features import FeatureModel
+from reelsift.operators.interactions import TrainingData
+from reelsift.operators.retrieval.hybrid import HybridModel, blend, gather_lists
 from reelsift.operators.retrieval.lists import unpack
+from reelsift.operators.retrieval.popularity import PopularityRetriever
+from reelsift.operators.retrieval.similarity import SimilarityRetriever
+from reelsift.operators.retrieval.vectors import FactorModel
 from reelsift.scaling.sizes import fits_broadcast
 from reelsift.session import BROADCAST_BYTES
 from reelsift.storage.models import publish_model
 from reelsift.storage.scratch import materialize
-from tests.support import executed_plan, rows, settings
+from tests.support import assert_same_rows, executed_plan, rows, settings, shuffled
 
 USERS, MOVIES, RATED, GENRES = 400, 600, 30, 12
 
@@ -29,6 +35,20 @@ def catalog(spark) -> DataFrame:
     return materialize(spark.range(MOVIES).selectExpr("id AS movie_id", genres))
 
 
+@pytest.fixture(scope="module")
+def data(ratings) -> TrainingData:
+    return TrainingData.of(ratings)
+
+
+@pytest.fixture(scope="module")
+def hybrid(spark, data) -> HybridModel:
+    """Some users have no vector, and some have theirs twice."""
+    ids = {"user_id": spark.range(20, USERS).union(spark.range(30, 35)), "movie_id": spark.range(MOVIES)}
+    vectors = FactorModel(*(with_normal_factors(side.toDF(key), key, 4, 1.0, 1) for key, side in ids.items()))
+    models = PopularityRetriever().fit(data), SimilarityRetriever(20).fit(data), vectors.without_bias().materialized()
+    return HybridModel(models, (0.2, 0.5, 0.3))
+
+
 def test_profiles_that_are_small_only_in_their_files_are_not_broadcast(spark, ratings, catalog, tmp_path):
     fitted = FeatureModel.fit(ratings, catalog)
     few_movies = fitted.movies.where("movie_id < 5")
@@ -41,3 +61,19 @@ def test_profiles_that_are_small_only_in_their_files_are_not_broadcast(spark, ra
         for featured in (model.transform_lists(lists), model.transform(unpack(lists).drop("rank_no"))):
             assert re.search(r"(SortMerge|ShuffledHash)Join \[user_id", executed_plan(featured))
             assert rows(featured) == expected
+
+
+@pytest.mark.parametrize(("weights", "count"), [((0.2, 0.5, 0.3), 7), ((0.0, 1.0, 2.0), 40)])
+def test_searching_together_gives_the_blend_of_the_separate_lists(spark, data, hybrid, weights, count):
+    audience = data.audience(spark.range(-3, USERS).toDF("user_id"))
+    audience = materialize(audience.union(audience.where("user_id % 50 = 0")))
+    expected = rows(unpack(blend(gather_lists(hybrid.models, audience, count), weights, count)))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        assert_same_rows(rows(unpack(HybridModel(hybrid.models, weights).lists(audience, count))), expected, 1e-12)
+
+
+def test_a_hybrid_shuffles_its_users_once_and_no_list(spark, data, hybrid):
+    with shuffled(spark) as moved:
+        assert len(hybrid.lists(data.histories, 500).collect()) == USERS
+    assert 0 < moved["rows"] < 2.5 * USERS
+    assert moved["bytes"] < 1000 * USERS
