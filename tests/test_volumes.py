@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from reelsift.functions.hashing import with_normal_factors
+from reelsift.operators.evaluation import mean_metrics
 from reelsift.operators.features import FeatureModel
 from reelsift.operators.interactions import TrainingData
 from reelsift.operators.retrieval.hybrid import HybridModel, blend, gather_lists
@@ -13,6 +14,7 @@ from reelsift.operators.retrieval.lists import unpack
 from reelsift.operators.retrieval.popularity import PopularityRetriever
 from reelsift.operators.retrieval.similarity import SimilarityRetriever
 from reelsift.operators.retrieval.vectors import FactorModel
+from reelsift.plans import experiments
 from reelsift.scaling.sizes import fits_broadcast
 from reelsift.session import BROADCAST_BYTES
 from reelsift.storage.models import publish_model
@@ -20,6 +22,7 @@ from reelsift.storage.scratch import materialize
 from tests.support import assert_same_rows, executed_plan, rows, settings, shuffled
 
 USERS, MOVIES, RATED, GENRES = 400, 600, 30, 12
+NO_BROADCAST_JOINS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +80,14 @@ def test_a_hybrid_shuffles_its_users_once_and_no_list(spark, data, hybrid):
         assert len(hybrid.lists(data.histories, 500).collect()) == USERS
     assert 0 < moved["rows"] < 2.5 * USERS
     assert moved["bytes"] < 1000 * USERS
+
+
+def test_retrievers_are_compared_without_shuffling_their_entries(spark, data, hybrid):
+    relevant = spark.range(900).selectExpr("id % 300 AS user_id", f"id % {MOVIES - 1} AS movie_id")
+    names, k_values = ["popularity", "similarity", "vectors"], [10, 300]
+    with settings(spark, NO_BROADCAST_JOINS), shuffled(spark) as moved:
+        report = experiments.compare_retrievers(hybrid, names, data.histories, relevant, k_values)
+    assert 0 < moved["rows"] < 300 * USERS
+    for name, model in (("similarity", hybrid.models[1]), ("hybrid", hybrid)):
+        expected = mean_metrics(unpack(materialize(model.lists(data.histories, 300))), relevant, k_values)
+        assert_same_rows(rows(report.where(report.retriever == name).drop("retriever")), rows(expected))
