@@ -9,13 +9,16 @@ from reelsift.functions.hashing import with_normal_factors
 from reelsift.operators.evaluation import mean_metrics
 from reelsift.operators.features import FeatureModel
 from reelsift.operators.interactions import TrainingData
+from reelsift.operators.labels import label_lists, label_sample
 from reelsift.operators.retrieval.hybrid import HybridModel, blend, gather_lists
 from reelsift.operators.retrieval.lists import unpack
 from reelsift.operators.retrieval.popularity import PopularityRetriever
 from reelsift.operators.retrieval.similarity import SimilarityRetriever
 from reelsift.operators.retrieval.vectors import FactorModel
 from reelsift.plans import experiments
+from reelsift.plans.reranking import leak_free_examples
 from reelsift.scaling.sizes import fits_broadcast
+from reelsift.schema import PAIR
 from reelsift.session import BROADCAST_BYTES
 from reelsift.storage.models import publish_model
 from reelsift.storage.scratch import materialize
@@ -91,3 +94,18 @@ def test_retrievers_are_compared_without_shuffling_their_entries(spark, data, hy
     for name, model in (("similarity", hybrid.models[1]), ("hybrid", hybrid)):
         expected = mean_metrics(unpack(materialize(model.lists(data.histories, 300))), relevant, k_values)
         assert_same_rows(rows(report.where(report.retriever == name).drop("retriever")), rows(expected))
+
+
+def test_labelling_lists_gives_the_examples_of_labelling_their_entries(spark, data, hybrid):
+    lists = materialize(hybrid.models[0].lists(data.histories, 100))
+    liked = spark.range(900).selectExpr("id % 300 AS user_id", f"id % {MOVIES - 1} AS movie_id")
+    expected = rows(label_sample(unpack(lists), liked.join(unpack(lists), PAIR, "left_semi")))
+    assert 0 < len(expected) < 100 * USERS
+    assert rows(label_lists(lists, liked)) == expected
+
+
+def test_hidden_likes_are_found_without_shuffling_the_candidates(spark, data, catalog):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}), shuffled(spark) as moved:
+        examples = leak_free_examples(data, catalog, PopularityRetriever(), 500).collect()
+    assert {row.label for row in examples} == {0, 1}
+    assert 0 < moved["rows"] < 500 * USERS
