@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame
 
 from reelsift.functions.hashing import with_normal_factors
@@ -10,18 +11,21 @@ from reelsift.operators.evaluation import mean_metrics
 from reelsift.operators.features import FeatureModel
 from reelsift.operators.interactions import TrainingData
 from reelsift.operators.labels import label_lists, label_sample
+from reelsift.operators.ranking import LogisticRanker
 from reelsift.operators.retrieval.hybrid import HybridModel, blend, gather_lists
 from reelsift.operators.retrieval.lists import unpack
 from reelsift.operators.retrieval.popularity import PopularityRetriever
 from reelsift.operators.retrieval.similarity import SimilarityRetriever
 from reelsift.operators.retrieval.vectors import FactorModel
+from reelsift.operators.splitting import Split
 from reelsift.plans import experiments
 from reelsift.plans.reranking import leak_free_examples
 from reelsift.scaling.sizes import fits_broadcast
 from reelsift.schema import PAIR
 from reelsift.session import BROADCAST_BYTES
+from reelsift.storage.files import locate_path
 from reelsift.storage.models import publish_model
-from reelsift.storage.scratch import materialize
+from reelsift.storage.scratch import materialize, scratch_root
 from tests.support import assert_same_rows, executed_plan, rows, settings, shuffled
 
 USERS, MOVIES, RATED, GENRES = 400, 600, 30, 12
@@ -109,3 +113,22 @@ def test_hidden_likes_are_found_without_shuffling_the_candidates(spark, data, ca
         examples = leak_free_examples(data, catalog, PopularityRetriever(), 500).collect()
     assert {row.label for row in examples} == {0, 1}
     assert 0 < moved["rows"] < 500 * USERS
+
+
+def test_the_disk_holds_the_lists_of_one_variant_at_a_time(spark, ratings, catalog, monkeypatch):
+    file_system, root = locate_path(spark, scratch_root(spark))
+    list_tables = []
+
+    def tables() -> set[str]:
+        return {status.getPath().toUri().getPath() for status in file_system.listStatus(root)}
+
+    def fit_ranker(*_) -> LogisticRanker:
+        list_tables.append(sum("scores" in dataset(path).schema.names for path in tables() - earlier))
+        return LogisticRanker(0.0, {"candidate_score": 1.0}, 0.0)
+
+    earlier = tables()
+    monkeypatch.setattr(experiments, "fit_ranker", fit_ranker)
+    split = Split(ratings.where(f"rated_at >= {USERS}"), ratings.where(f"rated_at < {USERS}"))
+    variants = [experiments.Variant(f"lists of {count}", [1.0], count) for count in (20, 10)]
+    assert experiments.compare_variants(split, catalog, [PopularityRetriever()], variants, [5]).count() == 2
+    assert list_tables == [1, 1]
