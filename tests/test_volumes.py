@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from reelsift.functions.hashing import with_normal_factors
 from reelsift.operators.evaluation import mean_metrics
 from reelsift.operators.features import FeatureModel
-from reelsift.operators.interactions import TrainingData
+from reelsift.operators.interactions import TrainingData, liked_pairs
 from reelsift.operators.labels import label_lists, label_sample
 from reelsift.operators.ranking import LogisticRanker
 from reelsift.operators.retrieval.hybrid import HybridModel, blend, gather_lists
@@ -132,3 +132,19 @@ def test_the_disk_holds_the_lists_of_one_variant_at_a_time(spark, ratings, catal
     variants = [experiments.Variant(f"lists of {count}", [1.0], count) for count in (20, 10)]
     assert experiments.compare_variants(split, catalog, [PopularityRetriever()], variants, [5]).count() == 2
     assert list_tables == [1, 1]
+
+
+def test_candidates_meet_the_positives_once_however_often_the_draw_reads_them(spark, ratings):
+    candidates = materialize(spark.range(40_000).selectExpr("id % 400 user_id", "id DIV 400 movie_id", "0.5D score"))
+    positives = materialize(liked_pairs(ratings))
+    with settings(spark, NO_BROADCAST_JOINS), shuffled(spark) as moved:
+        assert len(label_sample(candidates, positives).collect()) == 5 * positives.count()
+    assert 0 < moved["rows"] < 1.5 * 40_000
+
+
+def test_candidates_are_shuffled_to_their_users_without_the_movie_profiles(spark, ratings, catalog):
+    fitted = FeatureModel.fit(ratings, catalog)
+    model = FeatureModel(fitted.users, fitted.movies.where("movie_id < 5"), fitted.overall).materialized()
+    with settings(spark, {BROADCAST_BYTES: 100_000, "spark.sql.autoBroadcastJoinThreshold": 1}):
+        plan = executed_plan(model.transform(ratings.selectExpr(*PAIR, "rating AS score")))
+    assert plan.index("BroadcastHashJoin [movie_id") < plan.index("SortMergeJoin [user_id")
