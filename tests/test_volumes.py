@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from reelsift.functions.hashing import with_normal_factors
 from reelsift.operators.evaluation import mean_metrics
-from reelsift.operators.features import FeatureModel
+from reelsift.operators.features import FeatureModel, user_profiles
 from reelsift.operators.interactions import TrainingData, liked_pairs
 from reelsift.operators.labels import label_lists, label_sample
 from reelsift.operators.ranking import LogisticRanker
@@ -148,3 +148,15 @@ def test_candidates_are_shuffled_to_their_users_without_the_movie_profiles(spark
     with settings(spark, {BROADCAST_BYTES: 100_000, "spark.sql.autoBroadcastJoinThreshold": 1}):
         plan = executed_plan(model.transform(ratings.selectExpr(*PAIR, "rating AS score")))
     assert plan.index("BroadcastHashJoin [movie_id") < plan.index("SortMergeJoin [user_id")
+
+
+def test_only_one_task_holds_the_genre_sums_of_a_profile(spark, ratings, catalog):
+    with shuffled(spark) as moved:
+        assert len(user_profiles(ratings, catalog).collect()) == USERS
+    assert 0 < moved["rows"] <= USERS * (RATED + GENRES + 2)
+
+
+def test_the_ratings_of_a_shared_account_are_summed_by_several_tasks(spark, ratings, catalog):
+    shared = materialize(ratings.selectExpr("7L AS user_id", "movie_id", "rating"))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000}):
+        assert "skewed" in executed_plan(user_profiles(shared, catalog))
