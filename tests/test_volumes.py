@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from reelsift.functions.hashing import with_normal_factors
 from reelsift.operators.evaluation import mean_metrics
-from reelsift.operators.features import FeatureModel, user_profiles
+from reelsift.operators.features import FeatureModel, genre_affinities, user_profiles
 from reelsift.operators.interactions import TrainingData, liked_pairs
 from reelsift.operators.labels import label_lists, label_sample
 from reelsift.operators.ranking import LogisticRanker
@@ -160,3 +160,9 @@ def test_the_ratings_of_a_shared_account_are_summed_by_several_tasks(spark, rati
     shared = materialize(ratings.selectExpr("7L AS user_id", "movie_id", "rating"))
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000}):
         assert "skewed" in executed_plan(user_profiles(shared, catalog))
+
+
+def test_only_one_task_holds_the_sums_of_an_affinity(spark, ratings, catalog):
+    with shuffled(spark) as moved:
+        assert len(genre_affinities(ratings, catalog).collect()) == USERS * GENRES
+    assert 0 < moved["rows"] <= USERS * (RATED + GENRES)
