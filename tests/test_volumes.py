@@ -11,6 +11,7 @@ from reelsift.operators.evaluation import mean_metrics
 from reelsift.operators.features import FeatureModel, genre_affinities, user_profiles
 from reelsift.operators.interactions import TrainingData, liked_pairs
 from reelsift.operators.labels import label_lists, label_sample
+from reelsift.operators.neighbors import nearest_neighbors
 from reelsift.operators.ranking import LogisticRanker
 from reelsift.operators.retrieval.hybrid import HybridModel, blend, gather_lists
 from reelsift.operators.retrieval.lists import unpack
@@ -166,3 +167,11 @@ def test_only_one_task_holds_the_sums_of_an_affinity(spark, ratings, catalog):
     with shuffled(spark) as moved:
         assert len(genre_affinities(ratings, catalog).collect()) == USERS * GENRES
     assert 0 < moved["rows"] <= USERS * (RATED + GENRES)
+
+
+def test_histories_are_not_shuffled_to_the_bands_of_a_neighbor_search(spark):
+    pairs = spark.range(20_000).selectExpr("id DIV 2 AS user_id", "pmod(xxhash64(id), 100) AS movie_id", "1D AS rating")
+    histories = TrainingData.of(pairs).histories
+    with shuffled(spark) as moved:
+        assert len(nearest_neighbors(histories, 5).collect()) == 5 * 100
+    assert 0 < moved["rows"] < 10_000
