@@ -10,7 +10,7 @@ from reelsift.functions.hashing import with_normal_factors
 from reelsift.operators.evaluation import mean_metrics
 from reelsift.operators.features import FeatureModel, genre_affinities, user_profiles
 from reelsift.operators.interactions import TrainingData, liked_pairs
-from reelsift.operators.labels import label_lists, label_sample
+from reelsift.operators.labels import label_all, label_lists, label_sample, unseen_examples
 from reelsift.operators.neighbors import nearest_neighbors
 from reelsift.operators.ranking import LogisticRanker
 from reelsift.operators.retrieval.hybrid import HybridModel, blend, gather_lists
@@ -175,3 +175,12 @@ def test_histories_are_not_shuffled_to_the_bands_of_a_neighbor_search(spark):
     with shuffled(spark) as moved:
         assert len(nearest_neighbors(histories, 5).collect()) == 5 * 100
     assert 0 < moved["rows"] < 10_000
+
+
+def test_positives_are_not_shuffled_to_learn_that_they_were_seen(spark, ratings):
+    candidates = spark.range(1000).selectExpr("id % 10 AS user_id", "id DIV 10 AS movie_id", "0.5D AS score")
+    examples = materialize(label_all(candidates, liked_pairs(ratings)))
+    with settings(spark, NO_BROADCAST_JOINS), shuffled(spark) as moved:
+        unseen = rows(unseen_examples(examples, ratings))
+    assert unseen == rows(examples.join(ratings, PAIR, "left_anti"))
+    assert 0 < moved["rows"] <= 1000 + USERS * RATED
