@@ -9,7 +9,7 @@ import json
 import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import astuple, dataclass
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from reelsift.functions.arrays import flat
+from reelsift.functions.arrays import flat, ranges
 from reelsift.llm.batches import binary_column, bytes_and_offsets, return_free_memory, text_slices
 
 IDS = pa.list_(pa.int32())
@@ -31,7 +31,9 @@ _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _BYTES_AT_ONCE = 1 << 20
 _WORDS_PER_LINE = 256
 _LINES_PER_CALL = 64
-_REMEMBERED_WORDS = 250_000
+_REMEMBERED_WORDS = 500_000
+_SLOT_BITS = 22
+_BYTE_WEIGHTS = np.random.default_rng(0).integers(1 << 32, size=64, dtype=np.uint32)
 
 
 @dataclass(frozen=True)
@@ -72,8 +74,9 @@ class TextEncoder:
     def __init__(self, spec: TokenizerSpec, threads: int = 1, frugal: bool = True):
         self.frugal, self._room = frugal, 1 if frugal else 3
         self.spec, self.tokenizer = spec, _load_tokenizer(spec.definition, threads)
-        self._places: dict[bytes, int] = {}
-        self._ids = pa.array([], IDS)
+        # A free slot points to place 0, which holds the empty word.
+        self._places = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._ids = pa.array([""]), pa.array([[]], IDS)
         vocabulary, prefixes = self.tokenizer.get_vocab(), tuple(spec.openers.values())
         self.largest_id = max(vocabulary.values())
         if spec.openers:
@@ -120,12 +123,16 @@ class TextEncoder:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. The first that a worker meets are remembered, the common ones among them."""
-        keys, known = words.cast(pa.binary()).to_numpy(zero_copy_only=False), len(self._places)
-        places = np.fromiter(map(self._places.get, keys, repeat(-1)), np.int32, len(keys))
-        is_new = places < 0
-        places[is_new] = known + np.arange(is_new.sum())
-        self._ids = pa.concat_arrays([self._ids[:known], self._encode_words(words.filter(is_new))])
-        self._places.update(zip(keys[is_new], range(known, self._room * _REMEMBERED_WORDS)))
+        slots, known = _slots_of(words), len(self._words)
+        places = self._places[slots]
+        is_free, is_new = places == 0, pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        new_words = words.filter(is_new)
+        places[is_new] = known + np.arange(len(new_words))
+        self._ids = pa.concat_arrays([self._ids[:known], self._encode_words(new_words)])
+        if (room := self._room * _REMEMBERED_WORDS - known) > 0:
+            self._words = pa.concat_arrays([self._words, new_words[:room]])
+            kept = is_free & (places < len(self._words))
+            self._places[slots[kept]] = places[kept]
         return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -177,6 +184,13 @@ def _load_tokenizer(definition: str, threads: int) -> Tokenizer:
     return tokenizer
 
 
+def _slots_of(words: pa.Array) -> np.ndarray:
+    """A hash of each non-empty word. Of the words that share a slot, only the first is remembered."""
+    data, offsets = bytes_and_offsets(words)
+    weighted = data * _BYTE_WEIGHTS[ranges(0, np.diff(offsets)) % len(_BYTE_WEIGHTS)]
+    return np.add.reduceat(weighted, offsets[:-1], dtype=np.uint32) >> (32 - _SLOT_BITS)
+
+
 def _positions_of(characters: Iterable[str], data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.logical_or.reduce([data == ord(character) for character in characters]))
 
