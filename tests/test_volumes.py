@@ -1,11 +1,15 @@
 """What jobs broadcast, shuffle and keep on disk. All ratings and lists here are made up."""
 
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow.dataset import dataset
 from pyspark.sql import DataFrame
 
+from reelsift.functions.arrays import matrix_column
 from reelsift.functions.hashing import with_normal_factors
 from reelsift.operators.evaluation import mean_metrics
 from reelsift.operators.features import FeatureModel, genre_affinities, user_profiles
@@ -13,6 +17,7 @@ from reelsift.operators.interactions import TrainingData, liked_pairs
 from reelsift.operators.labels import label_all, label_lists, label_sample, unseen_examples
 from reelsift.operators.neighbors import nearest_neighbors
 from reelsift.operators.ranking import LogisticRanker
+from reelsift.operators.retrieval import svd
 from reelsift.operators.retrieval.hybrid import HybridModel, blend, gather_lists
 from reelsift.operators.retrieval.lists import unpack
 from reelsift.operators.retrieval.popularity import PopularityRetriever
@@ -184,3 +189,18 @@ def test_positives_are_not_shuffled_to_learn_that_they_were_seen(spark, ratings)
         unseen = rows(unseen_examples(examples, ratings))
     assert unseen == rows(examples.join(ratings, PAIR, "left_anti"))
     assert 0 < moved["rows"] <= 1000 + USERS * RATED
+
+
+def test_the_working_memory_of_a_factorization_pass_does_not_grow_with_the_batch():
+    def peak(users: int) -> int:
+        rated = np.arange(users * 50).reshape(users, 50) % MOVIES
+        batch = pa.record_batch({"movie_ids": matrix_column(rated), "means": matrix_column(np.ones(rated.shape))})
+        tracemalloc.start()
+        try:
+            (products,) = svd._there_and_back([batch], np.arange(MOVIES), np.ones((MOVIES, 128)))
+            assert np.frombuffer(products["report_sums"][0].as_buffer()).sum() == users * 50 * 50 * 128
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(40_000) < 1.2 * peak(10_000)
