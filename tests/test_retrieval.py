@@ -235,4 +235,5 @@ def test_a_hybrid_of_zero_weights_offers_nothing(taste_data):
 def test_a_hybrid_computes_its_lists_once(taste_data):
     model = HybridRetriever([PopularityRetriever(), SimilarityRetriever(3)], [0.5, 0.5]).fit(taste_data)
     plan = executed_plan(model.lists(taste_data.histories, 3).select(F.size("scores")))
-    assert any("ReusedExchange" in line and "source_no" in line for line in plan.splitlines())
+    assert any("ReusedExchange" in line and "movie_ids" in line for line in plan.splitlines())
+    assert not any("ReusedExchange" in line and "scores" in line for line in plan.splitlines())
