@@ -7,7 +7,7 @@ from reelsift.scaling.joins import join_lookup
 from reelsift.scaling.sizes import fits_broadcast
 from reelsift.session import BROADCAST_BYTES
 from reelsift.storage.scratch import materialize
-from tests.support import executed_plan, rows, settings
+from tests.support import executed_plan, rows, settings, shuffled
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 USERS = 2000
@@ -36,3 +36,11 @@ def test_a_lookup_table_is_broadcast_only_if_the_heap_has_room(spark, users, pro
         assert rows(joined) == rows(profiles)
         with settings(spark, {BROADCAST_BYTES: 1 << 20}):
             assert fits_broadcast(users)
+
+
+def test_a_lookup_by_too_many_keys_to_broadcast_shuffles_its_table_once(spark, users, profiles, tight_limits):
+    with shuffled(spark) as moved:
+        joined = join_lookup(users, profiles, "user_id")
+        assert "LeftSemi" not in executed_plan(joined)
+    assert moved["rows"] < 3.1 * USERS
+    assert rows(joined) == rows(profiles)
