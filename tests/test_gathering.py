@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
+from reelsift.operators.interactions import TrainingData
 from reelsift.scaling.joins import join_lookup
 from reelsift.scaling.sizes import fits_broadcast
 from reelsift.session import BROADCAST_BYTES
@@ -44,3 +45,16 @@ def test_a_lookup_by_too_many_keys_to_broadcast_shuffles_its_table_once(spark, u
         assert "LeftSemi" not in executed_plan(joined)
     assert moved["rows"] < 3.1 * USERS
     assert rows(joined) == rows(profiles)
+
+
+@pytest.fixture(scope="module")
+def data(spark) -> TrainingData:
+    values = "id % 200 AS user_id", "pmod(xxhash64(id), 90) AS movie_id", "double(1 + pmod(hash(id), 5)) AS rating"
+    return TrainingData.of(materialize(spark.range(3000).selectExpr(*values, "id AS rated_at")))
+
+
+def test_histories_that_are_small_only_in_their_files_are_not_broadcast(users, data, small_heap):
+    audience = data.audience(users)
+    assert "BroadcastExchange" not in executed_plan(audience)
+    assert audience.count() == USERS
+    assert rows(audience.where("size(movie_ids) > 0")) == rows(data.histories)
