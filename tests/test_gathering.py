@@ -1,12 +1,15 @@
 """What jobs gather in the session's own process, and for how long. All rows here are made up."""
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 
+from reelsift.operators.features import FEATURES
 from reelsift.operators.interactions import TrainingData
+from reelsift.operators.ranking import BoostedRanker
 from reelsift.scaling.joins import join_lookup
 from reelsift.scaling.sizes import fits_broadcast
-from reelsift.session import BROADCAST_BYTES
+from reelsift.session import BROADCAST_BYTES, task_count
 from reelsift.storage.scratch import materialize
 from tests.support import executed_plan, rows, settings, shuffled
 
@@ -58,3 +61,17 @@ def test_histories_that_are_small_only_in_their_files_are_not_broadcast(users, d
     assert "BroadcastExchange" not in executed_plan(audience)
     assert audience.count() == USERS
     assert rows(audience.where("size(movie_ids) > 0")) == rows(data.histories)
+
+
+def test_the_tasks_of_a_tree_do_not_grow_in_number_with_the_examples(spark, monkeypatch):
+    partitions, fit = [], GBTClassifier.fit
+
+    def counting_fit(booster: GBTClassifier, examples: DataFrame):
+        partitions.append(examples.rdd.getNumPartitions())
+        assert examples.count() == 400
+        return fit(booster, examples)
+
+    monkeypatch.setattr(GBTClassifier, "fit", counting_fit)
+    features = (f"double(id % 4) AS {name}" for name in FEATURES)
+    BoostedRanker.fit(spark.range(400, numPartitions=40).selectExpr("int(id % 2) AS label", *features), max_iter=1)
+    assert partitions == [task_count(spark)]
