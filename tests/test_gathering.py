@@ -1,16 +1,19 @@
 """What jobs gather in the session's own process, and for how long. All rows here are made up."""
 
 import pytest
+from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 
 from reelsift.operators.features import FEATURES
 from reelsift.operators.interactions import TrainingData
 from reelsift.operators.ranking import BoostedRanker
+from reelsift.operators.retrieval.hybrid import HybridModel
+from reelsift.operators.retrieval.popularity import PopularityRetriever
 from reelsift.scaling.joins import join_lookup
 from reelsift.scaling.sizes import fits_broadcast
 from reelsift.session import BROADCAST_BYTES, task_count
-from reelsift.storage.scratch import materialize
+from reelsift.storage.scratch import materialize, scratch_scope
 from tests.support import executed_plan, rows, settings, shuffled
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -75,3 +78,28 @@ def test_the_tasks_of_a_tree_do_not_grow_in_number_with_the_examples(spark, monk
     features = (f"double(id % 4) AS {name}" for name in FEATURES)
     BoostedRanker.fit(spark.range(400, numPartitions=40).selectExpr("int(id % 2) AS label", *features), max_iter=1)
     assert partitions == [task_count(spark)]
+
+
+@pytest.fixture
+def broadcasts(spark, monkeypatch) -> list[Broadcast]:
+    """All values that the test has broadcast so far."""
+    made, broadcast = [], spark.sparkContext.broadcast
+
+    def noted(value: object) -> Broadcast:
+        made.append(shared := broadcast(value))
+        return shared
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", noted)
+    return made
+
+
+def still_held(broadcasts: list[Broadcast]) -> int:
+    return sum(shared._jbroadcast.isValid() for shared in broadcasts)
+
+
+def test_a_hybrid_frees_its_models_when_its_lists_are_made(data, broadcasts):
+    hybrid = HybridModel([PopularityRetriever().fit(data)] * 2, (0.4, 0.6))
+    with scratch_scope():
+        assert hybrid.lists(data.histories, 3).count() == data.histories.count()
+        assert still_held(broadcasts) == 2
+    assert still_held(broadcasts) == 0
