@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from reelsift.operators.features import FEATURES
 from reelsift.operators.interactions import TrainingData
 from reelsift.operators.ranking import BoostedRanker
+from reelsift.operators.retrieval.bpr import BprRetriever
 from reelsift.operators.retrieval.hybrid import HybridModel
 from reelsift.operators.retrieval.popularity import PopularityRetriever
 from reelsift.scaling.joins import join_lookup
@@ -103,3 +104,9 @@ def test_a_hybrid_frees_its_models_when_its_lists_are_made(data, broadcasts):
         assert hybrid.lists(data.histories, 3).count() == data.histories.count()
         assert still_held(broadcasts) == 2
     assert still_held(broadcasts) == 0
+
+
+def test_a_fit_frees_the_vectors_of_each_pass(data, broadcasts):
+    model = BprRetriever(factors=2, epochs=2, min_samples=100).fit(data)
+    assert (len(broadcasts), still_held(broadcasts)) == (2, 0)
+    assert model.users.count() == data.histories.count()
