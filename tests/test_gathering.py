@@ -11,6 +11,7 @@ from reelsift.operators.ranking import BoostedRanker
 from reelsift.operators.retrieval.bpr import BprRetriever
 from reelsift.operators.retrieval.hybrid import HybridModel
 from reelsift.operators.retrieval.popularity import PopularityRetriever
+from reelsift.queries.next_movie import NextMovieModel
 from reelsift.scaling.joins import join_lookup
 from reelsift.scaling.sizes import fits_broadcast
 from reelsift.session import BROADCAST_BYTES, task_count
@@ -110,3 +111,13 @@ def test_a_fit_frees_the_vectors_of_each_pass(data, broadcasts):
     model = BprRetriever(factors=2, epochs=2, min_samples=100).fit(data)
     assert (len(broadcasts), still_held(broadcasts)) == (2, 0)
     assert model.users.count() == data.histories.count()
+
+
+def test_a_model_that_the_heap_has_no_room_for_is_searched_in_shards(spark, data, broadcasts, request):
+    successions = spark.range(6000).selectExpr("id % 60 AS movie_id", "id div 60 AS next_id", "double(id) AS score")
+    model = NextMovieModel(successions, data.histories.selectExpr("user_id", "user_id % 60 AS last_id"))
+    with scratch_scope():
+        expected = rows(model.lists(data.histories, 5))
+    request.getfixturevalue("small_heap")
+    assert rows(model.lists(data.histories, 5)) == expected
+    assert (len(broadcasts), still_held(broadcasts)) == (1, 0)
