@@ -9,8 +9,11 @@ from reelsift.operators.features import FEATURES
 from reelsift.operators.interactions import TrainingData
 from reelsift.operators.ranking import BoostedRanker
 from reelsift.operators.retrieval.bpr import BprRetriever
-from reelsift.operators.retrieval.hybrid import HybridModel
+from reelsift.operators.retrieval.hybrid import HybridModel, HybridRetriever
 from reelsift.operators.retrieval.popularity import PopularityRetriever
+from reelsift.operators.retrieval.similarity import SimilarityRetriever
+from reelsift.operators.retrieval.svd import SvdRetriever
+from reelsift.plans.stages import run_stage
 from reelsift.queries.next_movie import NextMovieModel
 from reelsift.scaling.joins import join_lookup
 from reelsift.scaling.sizes import fits_broadcast
@@ -121,3 +124,9 @@ def test_a_model_that_the_heap_has_no_room_for_is_searched_in_shards(spark, data
     request.getfixturevalue("small_heap")
     assert rows(model.lists(data.histories, 5)) == expected
     assert (len(broadcasts), still_held(broadcasts)) == (1, 0)
+
+
+def test_a_complete_stage_leaves_no_broadcast_to_the_next_attempt(spark, data, broadcasts, tmp_path):
+    retriever = HybridRetriever((SimilarityRetriever(5), SvdRetriever(2)), (0.5, 0.5))
+    run_stage(spark, str(tmp_path), "retrievers", {}, lambda folder: retriever.fit_into(data, folder))
+    assert broadcasts and still_held(broadcasts) == 0
