@@ -5,6 +5,7 @@ from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 
+from reelsift.operators.evaluation import hits
 from reelsift.operators.features import FEATURES
 from reelsift.operators.interactions import TrainingData
 from reelsift.operators.ranking import BoostedRanker
@@ -130,3 +131,10 @@ def test_a_complete_stage_leaves_no_broadcast_to_the_next_attempt(spark, data, b
     retriever = HybridRetriever((SimilarityRetriever(5), SvdRetriever(2)), (0.5, 0.5))
     run_stage(spark, str(tmp_path), "retrievers", {}, lambda folder: retriever.fit_into(data, folder))
     assert broadcasts and still_held(broadcasts) == 0
+
+
+def test_liked_pairs_that_are_small_only_in_their_files_are_not_broadcast(spark, small_heap):
+    relevant = materialize(spark.range(USERS).selectExpr("id AS user_id", "id % 2 AS movie_id"))
+    found = hits(spark.range(4).selectExpr("id AS user_id", "1L AS movie_id", "1 AS rank_no"), relevant, 1)
+    assert "BroadcastExchange" not in executed_plan(found)
+    assert rows(found, "user_id") == [(1,), (3,)]
