@@ -1,5 +1,6 @@
 """What jobs gather in the session's own process, and for how long. All rows here are made up."""
 
+import numpy as np
 import pytest
 from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassifier
@@ -17,6 +18,7 @@ from reelsift.operators.retrieval.svd import SvdRetriever
 from reelsift.plans.stages import run_stage
 from reelsift.queries.next_movie import NextMovieModel
 from reelsift.scaling.joins import join_lookup
+from reelsift.scaling.matrix_sums import REPORT, collect_sums, report_sum
 from reelsift.scaling.sizes import fits_broadcast
 from reelsift.session import BROADCAST_BYTES, task_count
 from reelsift.storage.scratch import materialize, scratch_scope
@@ -138,3 +140,18 @@ def test_liked_pairs_that_are_small_only_in_their_files_are_not_broadcast(spark,
     found = hits(spark.range(4).selectExpr("id AS user_id", "1L AS movie_id", "1 AS rank_no"), relevant, 1)
     assert "BroadcastExchange" not in executed_plan(found)
     assert rows(found, "user_id") == [(1,), (3,)]
+
+
+def test_many_large_reports_are_added_before_they_are_fetched(spark, monkeypatch):
+    tasks, shape = 8, (10_000, 50)
+    reports = spark.range(tasks, numPartitions=tasks).mapInArrow(lambda _: report_sum([np.ones(shape)]), REPORT)
+    fetched, to_arrow = [], type(reports).toArrow
+
+    def noted(table: DataFrame):
+        fetched.append(to_arrow(table))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(reports), "toArrow", noted)
+    ids, sums = collect_sums(reports, tasks, *shape)
+    assert np.array_equal(ids, np.arange(shape[0])) and np.array_equal(sums, np.full(shape, tasks))
+    assert sum(table.nbytes for table in fetched) < 1.1 * sums.nbytes
