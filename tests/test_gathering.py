@@ -1,12 +1,17 @@
 """What jobs gather in the session's own process, and for how long. All rows here are made up."""
 
+import gc
+import re
+import weakref
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pytest
 from pyspark import Broadcast
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 
-from reelsift.operators.evaluation import hits
+from reelsift.operators.evaluation import hits, mean_metrics
 from reelsift.operators.features import FEATURES
 from reelsift.operators.interactions import TrainingData
 from reelsift.operators.ranking import BoostedRanker
@@ -21,7 +26,7 @@ from reelsift.scaling.joins import join_lookup
 from reelsift.scaling.matrix_sums import REPORT, collect_sums, report_sum
 from reelsift.scaling.sizes import fits_broadcast
 from reelsift.session import BROADCAST_BYTES, task_count
-from reelsift.storage.scratch import materialize, scratch_scope
+from reelsift.storage.scratch import broadcast_table, materialize, scratch_scope
 from tests.support import executed_plan, rows, settings, shuffled
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -155,3 +160,55 @@ def test_many_large_reports_are_added_before_they_are_fetched(spark, monkeypatch
     ids, sums = collect_sums(reports, tasks, *shape)
     assert np.array_equal(ids, np.arange(shape[0])) and np.array_equal(sums, np.full(shape, tasks))
     assert sum(table.nbytes for table in fetched) < 1.1 * sums.nbytes
+
+
+def test_a_lookup_table_that_fails_the_size_check_is_not_broadcast_when_no_key_is_hot(spark, users, small_heap):
+    # Some 16 MB as rows, which is above Spark's own threshold, and far below it as files.
+    wide = materialize(spark.range(USERS).selectExpr("id AS user_id", "array_repeat(id % 7, 1000) AS tastes"))
+    joined = join_lookup(users, wide, "user_id", "left").selectExpr("user_id", "array_max(tastes)")
+    assert set(re.findall(r"(\w+Join) \[user_id#\w+, salt#", executed_plan(joined))) == {"SortMergeJoin"}
+    assert rows(joined) == [(user, user % 7) for user in range(USERS)]
+
+
+def test_metrics_broadcast_no_row_per_user_that_the_heap_has_no_room_for(spark, small_heap):
+    relevant = materialize(spark.range(USERS).selectExpr("id AS user_id", "id % 2 AS movie_id"))
+    ranked = spark.range(USERS).selectExpr("id AS user_id", "1L AS movie_id", "1 AS rank_no")
+    metrics = mean_metrics(ranked, relevant, [1])
+    assert "BroadcastHashJoin [user_id" not in executed_plan(metrics)
+    assert rows(metrics, "recall_at_k", "evaluated_users") == [(0.5, USERS)]
+
+
+class Leftover:
+    """Garbage that only a collection can free."""
+
+    def __init__(self):
+        self.itself = self
+
+
+@pytest.fixture
+def released(spark, monkeypatch) -> Iterator[Callable[[], bool]]:
+    """With the session taken for a cluster's: whether Python and the JVM have released memory within the test."""
+    trims = []
+    monkeypatch.setattr("reelsift.session.is_local", lambda spark: False)
+    monkeypatch.setattr("reelsift.session._trim_native_heap", trims.append, raising=False)
+    gc.disable()
+    leftover = weakref.ref(Leftover())
+    yield lambda: leftover() is None and bool(trims)
+    gc.enable()
+
+
+def test_a_complete_stage_gives_its_memory_back(spark, tmp_path, released):
+    assert run_stage(spark, str(tmp_path), "movies", {}, lambda folder: 3).row_count == 3
+    assert released()
+
+
+def test_a_pass_of_a_fit_gives_its_memory_back(data, released):
+    BprRetriever(factors=2, epochs=1, min_samples=100).fit(data)
+    assert released()
+
+
+def test_a_broadcast_table_outlasts_the_memory_that_fetching_it_took(spark, users, released):
+    with scratch_scope():
+        shared = broadcast_table(users)
+        assert released()
+        assert spark.sparkContext.parallelize([0], 1).map(lambda _: len(shared.value)).collect() == [USERS]
